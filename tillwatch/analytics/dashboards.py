@@ -43,7 +43,7 @@ def activity_drilldown(activity: DataFrame) -> DataFrame:
     keys = ["event_date", "device", "location"]
     dated = activity.withColumn("event_date", F.to_date("window_start"))
     levels = dated.rollup(*keys).agg(
-        F.grouping_id().cast("int").alias("grouping_level"),
+        F.bit_count(F.grouping_id()).alias("grouping_level"),
         F.sum("event_count").alias("event_count"),
         F.count_distinct("user_id").alias("users"),
         F.avg("session_duration_seconds").alias("avg_duration_seconds"),

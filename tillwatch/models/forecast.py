@@ -14,8 +14,10 @@ from tillwatch.functions.times import WEEK
 from tillwatch.operators.hours import all_hours, by_day_and_hour
 
 _HALF_LIFE_DAYS = 28
-_REFITS = 2
-# An hour further than this many Poisson deviations from the fit is a surge or an outage.
+
+# An hour is a surge or an outage if it is off the fit by more than a factor plus so many Poisson
+# deviations. The first fit knows no weekdays yet and needs the wider factor.
+_OUTLIER_FACTORS = (2.0, 1.25)
 _OUTLIER_DEVIATIONS = 4
 
 
@@ -31,8 +33,9 @@ def forecast_week(
     """``forecast_orders`` per category and hour of a week, from the ``hourly_orders`` before it.
 
     The forecast is the product of an hour-of-day profile, a weekday factor and the category's
-    share. Recent days weigh most, which follows a trend and silences reset clocks. Surges and
-    outages are pulled in toward the fit, which is then repeated. All of it runs on one row per hour.
+    share. Recent days weigh most, which follows a trend and silences reset clocks. Starting from
+    each hour's median, surges and outages are pulled in toward the fit, which is then repeated.
+    All of this runs on one row per hour.
     """
     age = F.datediff(F.lit(first_day), "day")
     weight = F.when(age > 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
@@ -47,11 +50,13 @@ def forecast_week(
         .agg(total("orders").alias("orders"))
         .withColumn("weight", weight)
     )
-    fitted = _fit(series, F.col("orders"))
+    median = F.percentile("orders", 0.5, (F.col("weight") * 1000).cast("bigint"))
+    fitted = series.withColumn("expected", median.over(Window.partitionBy(F.hour("hour_start"))))
     expected = F.col("expected")
-    slack = _OUTLIER_DEVIATIONS * F.sqrt(expected + 1)
-    for _ in range(_REFITS):
-        fitted = _fit(fitted, F.least(F.greatest("orders", expected - slack), expected + slack))
+    noise = _OUTLIER_DEVIATIONS * F.sqrt(expected + 1)
+    for factor in _OUTLIER_FACTORS:
+        lowest, highest = expected / factor - noise, expected * factor + noise
+        fitted = _fit(fitted, F.least(F.greatest("orders", lowest), highest))
 
     def share(category: str) -> Column:
         own = total(F.when(F.col("category") == category, weight * F.col("orders")))

@@ -43,8 +43,8 @@ def activity_summary_job(
 def both_summaries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set up both tables, run both streams side by side, and show orders beside activity."""
     out = output_folder(spark, out_dir)
-    orders, activity = backlog(data_dir, ORDER), backlog(data_dir, ACTIVITY)
-    live = LiveSummaries(orders, activity, target=out, checkpoints=f"{out}/checkpoints")
+    sources = {summary: backlog(data_dir, summary.kind) for summary in SUMMARIES}
+    live = LiveSummaries(sources, target=out, checkpoints=f"{out}/checkpoints")
     live.run(spark, until_stopped=False)
     return orders_beside_activity(*(live.current(spark, summary) for summary in SUMMARIES))
 

@@ -149,6 +149,11 @@ class PublishedTopic(_FolderTopic):
 
     _file_schema = "value binary"
 
+    def stream(self, spark: SparkSession, notes_dir: str) -> DataFrame:
+        # A job may start before anything has been published.
+        Folder(spark, self.path).make()
+        return super().stream(spark, notes_dir)
+
     def _as_messages(self, files: DataFrame) -> DataFrame:
         return files.select(
             F.xxhash64("_metadata.file_name").alias("partition_id"),

@@ -75,8 +75,8 @@ def abandoned_carts(
 ) -> LiveTable:
     """An alert for each cart that is neither added to nor checked out within ``patience``.
 
-    Adding to a cart holds a session window open for that long, and a checkout only joins a window.
-    So only a window's last addition can be abandoned, and it is if no checkout follows it there.
+    Additions and checkouts share a session window for as long as they follow each other within
+    ``patience``. A cart is therefore abandoned exactly if its window ends on an addition.
     """
     table = ParquetLog(
         spark,
@@ -95,9 +95,9 @@ def abandoned_carts(
         events = events.select("session_id", "user_id", "event_type", "event_time", lagged)
 
         adds = F.col("event_type") == "add_to_cart"
-        gap = F.when(adds, duration_text(patience)).otherwise(duration_text(MICROSECOND))
+        window = F.session_window("clock", duration_text(patience))
         latest_first = F.struct(-micros("event_time"), nulls_last("user_id"))
-        carts = events.groupBy("session_id", F.session_window("clock", gap)).agg(
+        carts = events.groupBy("session_id", window).agg(
             F.max(F.when(adds, F.col("event_time"))).alias("cart_time"),
             F.max(F.when(~adds, F.col("event_time"))).alias("checkout_time"),
             F.min_by("user_id", F.when(adds, latest_first)).alias("user_id"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -109,39 +110,31 @@ def deduplicated_order_job(
 
 @dataclass(frozen=True)
 class LiveSummaries:
-    """Both summary jobs under one configuration, each with a checkpoint of its own."""
+    """Summary jobs under one configuration, each with its own source and its own checkpoint."""
 
-    orders: Source
-    activity: Source
+    sources: Mapping[Summary, Source]
     target: str | Database
     checkpoints: str
-    order_summary: Summary = ORDER_SUMMARY
-    activity_summary: Summary = ACTIVITY_SUMMARY
     connections: int = 1
     preview: bool = False
     interval: timedelta | None = None
 
-    def log(self, spark: SparkSession, summary: Summary) -> AppendTable:
-        return summary_log(spark, summary, self.target, connections=self.connections)
+    def run(self, spark: SparkSession, until_stopped: bool = True) -> None:
+        """Create missing tables and run all jobs; a failure of one ends all and is raised."""
+        jobs = []
+        for summary, source in self.sources.items():
+            log = self._log(spark, summary)
+            log.create()
+            checkpoint = f"{self.checkpoints}/{summary.table}"
+            job = summary_job(summary, source, log, checkpoint, preview=self.preview)
+            jobs.append(replace(job, interval=self.interval))
+        run_jobs(spark, jobs, until_stopped)
 
     def current(self, spark: SparkSession, summary: Summary) -> DataFrame:
-        return summary.current(self.log(spark, summary).read())
+        return summary.current(self._log(spark, summary).read())
 
-    def run(self, spark: SparkSession, until_stopped: bool = True) -> None:
-        """Create missing tables and run both jobs; a failure of either ends both and is raised."""
-        set_up_tables(spark, self.target)
-        feeds = {self.order_summary: self.orders, self.activity_summary: self.activity}
-        jobs = [
-            summary_job(
-                summary,
-                source,
-                self.log(spark, summary),
-                f"{self.checkpoints}/{summary.table}",
-                preview=self.preview,
-            )
-            for summary, source in feeds.items()
-        ]
-        run_jobs(spark, [replace(job, interval=self.interval) for job in jobs], until_stopped)
+    def _log(self, spark: SparkSession, summary: Summary) -> AppendTable:
+        return summary_log(spark, summary, self.target, connections=self.connections)
 
 
 def set_up_tables(spark: SparkSession, target: str | Database, reset: bool = False) -> None:
