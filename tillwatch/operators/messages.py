@@ -30,9 +30,11 @@ def decode(
     fields = kind.fields if fields is None else fields
     types = [f"{name}: {field_type(name)}" for name in fields]
     schema = f"array<struct<{', '.join([*types, 'timestamp: string'])}>>"
-    parsed = _evaluate_once(messages, "_items", F.from_json(_enclosed(), schema, _STRICT_JSON))
+    items = F.from_json(_enclosed(), schema, _STRICT_JSON)
+    sole = F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))
+    parsed = _evaluate_once(messages, "_event", sole[0])
 
-    event = F.when(F.size("_items") == 2, F.col("_items")[0])
+    event = F.col("_event")
     timed = _evaluate_once(parsed, "event_time", _event_time(event["timestamp"], zone))
     return timed.select(
         *messages.columns,
@@ -99,8 +101,14 @@ def _event_time(text: Column, zone: str) -> Column:
     if zone != "UTC":
         lacks_offset = text.rlike(r"^[\d-]+([T ][\d:.]*)?\s*$")
         instant = F.when(lacks_offset, F.to_utc_timestamp(instant, zone)).otherwise(instant)
+    # Spark would also read a bare year, and a bare time of day as one of today.
+    has_date = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+
     # As text, a JSON integer looks like quoted digits, so these rare messages are parsed again.
-    seconds = F.from_json(F.col("payload").cast("string"), "timestamp bigint")["timestamp"]
-    from_seconds = F.when(seconds.between(*_EPOCH_SECONDS), F.timestamp_seconds(seconds))
-    either = F.when(text.like("____-__-__%"), instant).when(text.isNotNull(), from_seconds)
+    seconds = text.try_cast("bigint")
+    document = F.try_parse_json(F.col("payload").cast("string"))
+    sent_as = F.schema_of_variant(F.try_variant_get(document, "$.timestamp", "variant"))
+    is_epoch = F.when(seconds.between(*_EPOCH_SECONDS), sent_as) == "BIGINT"
+
+    either = F.when(has_date, instant).when(is_epoch, F.timestamp_seconds(seconds))
     return either.cast("timestamp_ntz")
