@@ -38,7 +38,8 @@ class AwkwardShop:
 
     def tables(self) -> dict[str, list]:
         tables = {"products": [(number, CATEGORIES[number % 3]) for number in range(1, 40)]}
-        for name, fields in (("order", self._order), ("activity", self._step), ("view", self._view)):
+        makers = {"order": self._order, "activity": self._step, "view": self._view}
+        for name, fields in makers.items():
             events = [{**fields(), "event_time": self._archive_time()} for _ in range(self._size)]
             tables[f"{name}_events"] = self._with_repeats(list(map(self._with_nulls, events)))
             tables[f"{name}_messages"] = self._messages([fields() for _ in range(self._size)])
@@ -144,8 +145,9 @@ class AwkwardShop:
         if not math.isfinite(event.get("amount", 0)):
             event["amount"] = self._pick(("12.5", "NaN", True, {"value": 5}, [5], 12))
         if self._random.random() < 0.1:
-            event[self._pick(("UserId", "client", "a.b"))] = self._pick(({"user_id": 1}, [], None, 2.5))
+            unknown = self._pick(("UserId", "client", "a.b"))
+            event[unknown] = self._pick(({"user_id": 1}, [], None, 2.5))
         fields = list(self._with_nulls(event).items())
         self._random.shuffle(fields)
-        text = json.dumps(dict(fields), ensure_ascii=self._pick((True, False)), indent=self._pick((None,), 1))
-        return text.encode()
+        style = {"ensure_ascii": self._pick((True, False)), "indent": self._pick((None,), 1)}
+        return json.dumps(dict(fields), **style).encode()

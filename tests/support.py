@@ -97,7 +97,8 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(got) == len(wanted), f"only one side has {(got[len(wanted):] + wanted[len(got):])[:3]}"
+    surplus = got[len(wanted) :] + wanted[len(got) :]
+    assert not surplus, f"{len(got)} rows instead of {len(wanted)}, from {surplus[0]} on"
 
 
 def _same(left: object, right: object) -> bool:

@@ -29,7 +29,8 @@ def test_published_archive_streams_to_the_same_summary_as_a_backfill(
 
     orders, activity = (live.current(spark, summary) for summary in SUMMARIES)
     assert orders.isEmpty()
-    assert_same_rows(activity, run_sql(equivalent_sql()["activity_summary_backfill"], awkward_dir)[1])
+    _, backfilled = run_sql(equivalent_sql()["activity_summary_backfill"], awkward_dir)
+    assert_same_rows(activity, backfilled)
     main(["setup", config, "--reset"])
     assert live.current(spark, SUMMARIES[1]).isEmpty()
 

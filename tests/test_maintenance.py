@@ -42,7 +42,8 @@ def test_archive_moves_a_corrected_order_and_merges_messages_once(spark, out):
     stored = [{"order_id": "a", "event_time": at("23:59")}, {"order_id": "b"}, {"order_id": "b"}]
     archive.merge_events(frame(spark, "order_events", stored))
     bodies = [payload(at("00:01", day=1), order_id="a"), payload(at("00:01")), b"ping"]
-    messages = frame(spark, "order_messages", [(0, n, at("12:00"), b) for n, b in enumerate(bodies)])
+    received = [(0, offset, at("12:00"), body) for offset, body in enumerate(bodies)]
+    messages = frame(spark, "order_messages", received)
 
     for _ in range(2):
         archive.merge_messages(messages)

@@ -35,7 +35,7 @@ def stamped(values):
 
 def test_payload_that_is_no_object_gives_only_nulls(spark):
     whole = b'{"order_id": "a", "amount": 5, "timestamp": "2024-01-01T00:00:00"}'
-    broken = [None, b"", b" ", b"null", b"42", b'"text"', b"ping", b"\xff\xfe", b"{'order_id': 'a'}"]
+    broken = [None, b"", b" ", b"null", b"42", b'"text"', b"ping", b"\xff\xfe", b"{'amount': 5}"]
     broken += [b"[" + whole + b"]", whole + b" junk", whole + whole, whole + b"]", whole + b",{}"]
     broken += [whole.replace(b'"a"', b'"\xff"'), *(whole[:end] for end in range(1, len(whole)))]
 
@@ -77,7 +77,8 @@ def test_times_are_iso_text_or_epoch_seconds(spark):
 
 
 def test_zone_applies_only_to_times_without_an_offset(spark):
-    values = ["2024-01-01T13:00:00", "2024-01-01T12:00:00Z", "2024-01-01T07:00:00-05:00", 1704110400]
+    values = ["2024-01-01T13:00:00", "2024-01-01T12:00:00Z", "2024-01-01T07:00:00-05:00"]
+    values.append(1704110400)
     summer = stamped(["2024-07-01T14:00:00"])
 
     assert decoded(spark, stamped(values), "event_time", zone="Europe/Oslo") == [at("12:00")] * 4
@@ -101,7 +102,8 @@ def test_last_value_of_a_repeated_field_decides_its_type(spark):
 
 
 def test_wire_format_has_integer_ids_and_no_non_finite_amounts(spark):
-    orders = [("a", 7, 101, "Books", amount, "cod", at("00:00:00.000001")) for amount in (5.0, math.nan)]
+    time = at("00:00:00.000001")
+    orders = [("a", 7, 101, "Books", amount, "cod", time) for amount in (5.0, math.nan)]
     encoded = encode(frame(spark, "order_events", orders), ORDER).collect()
 
     expected = {
@@ -117,7 +119,7 @@ def test_wire_format_has_integer_ids_and_no_non_finite_amounts(spark):
 
 @pytest.mark.parametrize("kind", PUBLISHERS, ids=lambda kind: kind.name)
 def test_published_messages_decode_to_their_source(spark, data_dir, kind):
-    ids = [f"{name}::VARCHAR AS {name}" for name in ("user_id", "product_id") if name in kind.fields]
+    ids = [f"{name}::VARCHAR AS {name}" for name in kind.fields if name.endswith("_id")]
     amount = ["if(isfinite(amount), amount, NULL) AS amount"] if kind == ORDER else []
     sql = f"SELECT * REPLACE ({', '.join(ids + amount)}) FROM {kind.name}_events"
 

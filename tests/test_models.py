@@ -23,7 +23,8 @@ from tillwatch.plans import predictions
 CUTOFF = datetime(2024, 3, 18)
 CONTACTS = """
     SELECT DISTINCT user_id, product_id, event_time < TIMESTAMP '2024-03-18'
-    FROM (FROM view_events UNION ALL BY NAME FROM order_events) SEMI JOIN products USING (product_id)
+    FROM (FROM view_events UNION ALL BY NAME FROM order_events)
+    SEMI JOIN products USING (product_id)
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 """
 
@@ -77,9 +78,10 @@ def test_checkout_propensity_does_not_see_outcomes(spark, awkward_tables, awkwar
         {**row, "event_type": "checkout"} if (row["event_time"] or CUTOFF) >= CUTOFF else row
         for row in awkward_tables["activity_events"]
     ]
+    altered_dir = write_tables(tmp_path, activity_events=altered)
 
     scored = predictions.checkout_propensity(spark, awkward_dir)
-    rescored = predictions.checkout_propensity(spark, write_tables(tmp_path, activity_events=altered))
+    rescored = predictions.checkout_propensity(spark, altered_dir)
 
     assert_same_rows(scored.drop("probability"), run_sql(sql, awkward_dir)[1])
     assert all(0 <= row.probability <= 1 for row in scored.collect())
@@ -174,8 +176,9 @@ def test_forecast_shrugs_off_surges_reset_clocks_and_the_future(spark):
 
 def test_crawler_and_hijacked_session_stand_out(spark):
     def session(name, steps, users=(1,), pace=20):
+        start = at("00:00")
         return [
-            (None, users[n % len(users)], name, step, "mobile", None, at("00:00") + n * pace * SECOND)
+            (None, users[n % len(users)], name, step, "mobile", None, start + n * pace * SECOND)
             for n, step in enumerate(steps)
         ]
 

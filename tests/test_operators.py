@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, frame
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.similarity import audience_overlaps
+from tillwatch.operators.skew import HotKeys, salted_join
 from tillwatch.operators.timeline import Timeline
 from tillwatch.operators.walks import expected_visits
 from tillwatch.session import temporary_settings
@@ -30,7 +31,7 @@ def test_profile_slices_a_hot_key_evenly_even_if_its_rows_bunch_up(spark):
     timeline = Timeline.profile(rows, ["key"], "at")
 
     sizes = timeline.with_slice(rows, "slice").groupBy("key", "slice").count()
-    assert len(timeline.hot_keys) == 1
+    assert len(timeline.hot.hashes) == 1
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 10
 
 
@@ -44,7 +45,7 @@ def test_timeline_gives_the_same_result_however_it_is_cut(spark, cuts):
     ]
     table = frame(spark, "key bigint, at bigint, value bigint", rows)
     hot = table.where(F.col("key").isNull() | (F.col("key") == 1)).select(F.hash("key")).distinct()
-    timeline = Timeline(("key",), "at", tuple(row[0] for row in hot.collect()), cuts)
+    timeline = Timeline(HotKeys(("key",), tuple(row[0] for row in hot.collect())), "at", cuts)
 
     def values(key, wanted):
         return [v for k, place, v in rows if k == key and v is not None and wanted(place)]
@@ -64,6 +65,20 @@ def test_timeline_gives_the_same_result_however_it_is_cut(spark, cuts):
     )
 
 
+def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+    key = F.when(F.col("id") % 10 > 0, 7).otherwise(F.nullif(F.col("id"), F.lit(0)))
+    rows = spark.range(4000).select(key.alias("key"), "id")
+    lookup = spark.range(2000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+    with temporary_settings(spark, shuffled):
+        joined = salted_join(rows, lookup, ["key"], "left")
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+
+    assert_same_rows([row[:3] for row in placed], rows.join(lookup, "key", "left").collect())
+    assert len({row.task for row in placed if row.key == 7}) > 1
+
+
 @pytest.mark.parametrize("edges_in_memory", [1, 10**6])
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, edges_in_memory):
     chain = random.Random(2).sample(range(-50, 50), 100)

@@ -77,6 +77,17 @@ def test_database_table_without_batch_id_is_used_as_it_is(spark, out):
     assert_same_rows(table.read(), [(1, 1, NO_BATCH), (1, 2, NO_BATCH)])
 
 
+def test_column_types_shape_a_new_database_table(spark, out):
+    database = embedded_database(spark, out)
+    table = DatabaseTable(spark, database, "money", SCHEMA, column_types={"total": "DECIMAL(18,2)"})
+    table.create()
+
+    table.append(rows(spark, (1, 2)))
+
+    assert dict(spark.read.jdbc(database.url, "money").dtypes)["total"] == "decimal(18,2)"
+    assert table.read().collect() == [(1, 2, NO_BATCH)]
+
+
 def test_password_reaches_the_connector_but_not_the_logs():
     # These credentials are made up for the test.
     database = Database("jdbc:postgresql://db.example/shop", "reader", "not-a-real-secret")

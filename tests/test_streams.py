@@ -66,9 +66,10 @@ def test_result_survives_any_arrival_order_restarts_and_replays(
 
 def test_first_message_of_an_order_counts_across_restarts(spark, inbox, out):
     table = summary_table(spark, ORDER_SUMMARY, f"{out}/table")
+    first = payload(at("00:01"), order_id="a", amount=2)
     anonymous = payload(at("00:01"), amount=100)
     batches = [
-        [payload(at("00:01"), order_id="a", amount=2), payload(at("00:00"), order_id="a", amount=1)],
+        [first, payload(at("00:00"), order_id="a", amount=1)],
         [payload(at("00:01"), order_id="a", amount=4), anonymous, anonymous],
         [payload(at("00:02"), order_id="b", amount=10)],
     ]
@@ -153,7 +154,8 @@ def test_late_order_completes_a_burst_in_the_next_period(spark, inbox, out):
 
 def test_every_message_is_valid_or_quarantined_with_its_payload(spark, inbox, out):
     fields = {"order_id": "a", "user_id": 1, "product_id": 2, "category": "Books"}
-    good, cheap = (payload(at("00:00"), **fields, payment_method="cod", amount=n) for n in (5, 4.99))
+    good = payload(at("00:00"), **fields, payment_method="cod", amount=5)
+    cheap = payload(at("00:00"), **fields, payment_method="cod", amount=4.99)
     inbox.send(good, cheap, b"\xff", None)
     intake = quarantine(spark, ORDER, out, order_fault())
 

@@ -62,7 +62,8 @@ def test_backlog_keeps_times_before_the_epoch(spark, inbox, out):
 
 def test_closed_windows_leave_the_state(spark, inbox, out):
     inbox.send(order("00:00"), order("00:05"), order("01:00"))
-    job = summary_job(ORDER_SUMMARY, inbox.source, summary_log(spark, ORDER_SUMMARY, out), f"{out}/c")
+    log = summary_log(spark, ORDER_SUMMARY, out)
+    job = summary_job(ORDER_SUMMARY, inbox.source, log, f"{out}/c")
 
     query = job.start(spark, until_stopped=False)
     query.awaitTermination()
@@ -129,7 +130,7 @@ def test_live_summaries_run_until_stopped(spark, inbox, out):
         for sent in (1, 2):
             inbox.send(order("00:01"))
             deadline = time.monotonic() + 60
-            while [row.order_count for row in live.current(spark, ORDER_SUMMARY).collect()] != [sent]:
+            while live.current(spark, ORDER_SUMMARY).select("order_count").collect() != [(sent,)]:
                 assert runner.is_alive() and time.monotonic() < deadline
     finally:
         for query in spark.streams.active:

@@ -90,4 +90,5 @@ def test_removal_effect_without_any_conversion_or_of_a_host_that_never_converts(
     orders = frame(spark, "order_events", [{"user_id": 0, "event_time": at("00:00")}])
 
     assert_same_rows(removal_effects(orders, views), [("won", 1, 1.0), ("start", 1, 0.0)])
-    assert_same_rows(removal_effects(orders.limit(0), views), [("won", 1, None), ("start", 1, None)])
+    without_orders = removal_effects(orders.limit(0), views)
+    assert_same_rows(without_orders, [("won", 1, None), ("start", 1, None)])

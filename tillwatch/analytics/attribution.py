@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.users import timed_user_events
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.money import finite, total
+from tillwatch.functions.ordering import present
 from tillwatch.functions.text import url_host
 from tillwatch.functions.times import HALF_HOUR, WEEK, micros
 from tillwatch.operators.asof import match_nearest
@@ -25,7 +27,8 @@ _NEGLIGIBLE_EFFECT = 1e-9
 
 def touches(views: DataFrame, own_host: str = OWN_HOST) -> DataFrame:
     """The views that an outside site sent, with that site's ``host``."""
-    sent = timed_user_events(views).select("user_id", "event_time", url_host("referrer").alias("host"))
+    host = once(url_host("referrer")).alias("host")
+    sent = timed_user_events(views).where(present("referrer")).select("user_id", "event_time", host)
     return sent.where(~F.col("host").isin("", own_host))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.money import total
 from tillwatch.operators.summaries import Summary
 
 
@@ -21,34 +22,46 @@ def orders_beside_activity(orders: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def revenue_cube(orders: DataFrame) -> DataFrame:
-    """The current order summary by both keys (level 0), category (1), payment (2) and overall (3)."""
-    totals = [F.sum(name).alias(name) for name in ("total_revenue", "order_count")]
-    # Adding up the windows first keeps the cube from copying every row four times.
-    pairs = orders.groupBy("category", "payment_method").agg(*totals)
-    levels = pairs.cube("category", "payment_method").agg(
-        F.grouping_id().cast("int").alias("grouping_level"), *totals
-    )
-    return levels.select(
-        "grouping_level",
-        "category",
-        "payment_method",
-        "total_revenue",
-        "order_count",
-        F.try_divide("total_revenue", "order_count").alias("avg_order_value"),
-    )
+    """The current order summary by both keys (level 0), category, payment method and overall."""
+    keys = ["category", "payment_method"]
+    totals = [
+        F.sum("total_revenue").alias("total_revenue"),
+        total("order_count").alias("order_count"),
+    ]
+    # Adding up the windows first keeps every row from being copied once per level.
+    pairs = orders.groupBy(keys).agg(*totals)
+    levels = _by_level(pairs, [keys, ["category"], ["payment_method"]], totals)
+    return levels.withColumn("avg_order_value", F.try_divide("total_revenue", "order_count"))
 
 
 def activity_drilldown(activity: DataFrame) -> DataFrame:
-    """The current activity summary by day, device and location (level 0) up to overall (3)."""
+    """The current activity summary by day, device and location (level 0) up to overall."""
     keys = ["event_date", "device", "location"]
-    dated = activity.withColumn("event_date", F.to_date("window_start"))
-    levels = dated.rollup(*keys).agg(
-        F.bit_count(F.grouping_id()).alias("grouping_level"),
-        F.sum("event_count").alias("event_count"),
+    measures = [
+        total("event_count").alias("event_count"),
         F.count_distinct("user_id").alias("users"),
         F.avg("session_duration_seconds").alias("avg_duration_seconds"),
+    ]
+    dated = activity.withColumn("event_date", F.to_date("window_start"))
+    return _by_level(dated, [keys, keys[:2], keys[:1]], measures)
+
+
+def _by_level(rows: DataFrame, levels: list[list[str]], measures: list[Column]) -> DataFrame:
+    """Aggregate by each list of keys, numbered as ``grouping_level``, and last by no key at all.
+
+    The overall row is a plain aggregate because, unlike a grouping set, it exists without rows too.
+    """
+    keys = levels[0]
+    grouping_ids = [
+        sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)
+        for level in levels
+    ]
+    number = (F.array_position(F.lit(grouping_ids), F.grouping_id()) - 1).cast("int")
+    detail = rows.groupingSets(levels, *keys).agg(number.alias("grouping_level"), *measures)
+    overall = rows.agg(*measures)
+    return detail.select("grouping_level", *keys, *overall.columns).unionByName(
+        overall.withColumn("grouping_level", F.lit(len(levels))), allowMissingColumns=True
     )
-    return levels.select("grouping_level", *keys, "event_count", "users", "avg_duration_seconds")
 
 
 def overcount_audit(log: DataFrame, summary: Summary) -> DataFrame:

@@ -93,13 +93,13 @@ def _thin_out_hot_sessions(events: DataFrame, last_step: int) -> DataFrame:
     timeline = Timeline.profile(events, ["session_id"], "at")
     if not timeline.slices_keys:
         return events
-    hot = timeline.with_slice(events.where(timeline.is_hot()).distinct(), "slice")
+    hot = timeline.with_slice(events.where(timeline.hot.match()).distinct(), "slice")
     slices = Window.partitionBy("session_id", "slice")
     opened = hot.withColumn("opening", F.min("at").over(slices))
     chained = _with_chains(opened, slices, range(1, last_step + 1), last_step)
     decisive = [F.col(name) for name in chained.columns if name not in hot.columns]
     kept = chained.where(F.col("at").isin(decisive)).select(events.columns)
-    return events.where(~timeline.is_hot()).union(kept)
+    return events.where(~timeline.hot.match()).union(kept)
 
 
 def transitions(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:

@@ -98,7 +98,9 @@ def also_viewed(views: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def browse_rank(views: DataFrame, within: timedelta = HALF_HOUR, damping: float = 0.85) -> DataFrame:
+def browse_rank(
+    views: DataFrame, within: timedelta = HALF_HOUR, damping: float = 0.85
+) -> DataFrame:
     """PageRank of the products over users' moves from one product page to the next.
 
     Every jump starts the walk afresh at a random product, so a product's long-run share of visits

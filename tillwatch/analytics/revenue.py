@@ -31,7 +31,8 @@ def payment_mix(orders: DataFrame) -> DataFrame:
         return total(F.when(method == name, F.col(column)))
 
     return spellings.groupBy("order_date", "category").agg(
-        *[paid_by(name, "revenue").alias(f"{name}_revenue") for name in (*PAYMENT_METHODS, "other")],
+        *[paid_by(name, "revenue").alias(f"{name}_revenue") for name in PAYMENT_METHODS],
+        paid_by("other", "revenue").alias("other_revenue"),
         F.sum("orders").alias("order_count"),
         (paid_by("cod", "orders") / F.sum("orders")).alias("cod_share"),
     )
@@ -86,12 +87,12 @@ def volume_anomalies(
         .orderBy(F.unix_date("day"))
         .rangeBetween(-history_days, -1)
     )
-    usual = F.col("usual_count")
-    distances = F.transform("history", lambda count: F.abs(count - usual))
+    history, usual = F.col("history"), F.col("usual_count")
+    distances = F.transform(history, lambda count: F.abs(count - usual))
     limit = deviations * F.greatest("deviation", F.lit(1))
     return (
         series.withColumn("history", F.collect_list("order_count").over(days_before))
-        .withColumn("usual_count", F.when(F.size("history") >= min_history, _median(F.col("history"))))
+        .withColumn("usual_count", F.when(F.size(history) >= min_history, _median(history)))
         .select("hour_start", "order_count", "usual_count", _median(distances).alias("deviation"))
         .withColumn("is_anomaly", F.abs(F.col("order_count") - usual) > limit)
     )

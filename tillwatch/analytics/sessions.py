@@ -109,7 +109,7 @@ def hourly_concurrency(activity: DataFrame) -> DataFrame:
 
 
 def inconsistent_sessions(activity: DataFrame) -> DataFrame:
-    """Sessions with several users, devices or locations, or whose steps first occur out of order."""
+    """Sessions with several users, devices or locations, or whose steps begin out of order."""
     counted = {"users": "user_id", "devices": "device", "locations": "location"}
     # Most sessions have one variant, so the distinct counts run on a fraction of the rows.
     variants = (
@@ -131,7 +131,7 @@ def inconsistent_sessions(activity: DataFrame) -> DataFrame:
 
 
 def sample_sessions(activity: DataFrame, share: float = 0.1, seed: int = 0) -> DataFrame:
-    """All rows of about ``share`` of the sessions, chosen by a hash of the id and ``seed`` alone."""
+    """All rows of about ``share`` of the sessions, chosen by a hash of ``seed`` and the id."""
     tickets = 1 << 32
     ticket = F.pmod(F.xxhash64(F.lit(seed), "session_id"), F.lit(tickets))
     return activity.where(present("session_id") & (ticket < share * tickets))

@@ -12,6 +12,7 @@ from tillwatch.functions.ordering import present
 from tillwatch.functions.times import micros, week_start
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.ranking import with_quantile_scores
+from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
 
@@ -29,12 +30,8 @@ def active_users(activity: DataFrame) -> DataFrame:
     longest = 28
     days = timed_user_events(activity).select("user_id", F.to_date("event_time").alias("day"))
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
-    returns = (
-        days.distinct()
-        .withColumn("gap", gap)
-        .groupBy("day", F.isnull("gap").alias("is_new"), F.least("gap", F.lit(longest)).alias("gap"))
-        .count()
-    )
+    is_new, capped = F.isnull("gap").alias("is_new"), F.least("gap", F.lit(longest)).alias("gap")
+    returns = days.distinct().withColumn("gap", gap).groupBy("day", is_new, capped).count()
     spread = returns.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
     age = F.col("age")
 
@@ -121,17 +118,18 @@ def account_groups(activity: DataFrame) -> DataFrame:
     The users of a session are linked to its smallest one rather than to each other.
     """
     visits = activity.where(present("user_id")).select("session_id", "user_id")
+    visits = materialize(visits.distinct())
+    in_session = visits.where(present("session_id"))
     shared = (
-        visits.where(present("session_id"))
-        .groupBy("session_id")
-        .agg(F.min("user_id").alias("anchor"), F.max("user_id").alias("greatest"))
-        .where(F.col("anchor") != F.col("greatest"))
+        in_session.groupBy("session_id")
+        .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
+        .where(F.col("users") > 1)
     )
-    links = visits.join(materialize(shared), "session_id").select("user_id", "anchor")
+    links = salted_join(in_session, shared, ["session_id"]).select("user_id", "anchor")
     members = materialize(connected_components(links).toDF("user_id", "group_id"))
-    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     users = visits.select("user_id").distinct()
-    return users.join(members.join(sizes, "group_id"), "user_id", "left").select(
+    return users.join(salted_join(members, sizes, ["group_id"]), "user_id", "left").select(
         "user_id",
         F.coalesce("group_id", "user_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

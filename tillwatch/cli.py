@@ -14,6 +14,7 @@ from tillwatch.plans import all_jobs
 from tillwatch.session import build_session
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import RecordedTopic
+from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish
 from tillwatch.streaming.summaries import set_up_tables
 
@@ -70,7 +71,9 @@ def _run(arguments: argparse.Namespace) -> None:
     """Run the live order and activity summaries."""
     summaries = [_SUMMARIES[arguments.only]] if arguments.only else SUMMARIES
     live = Config.load(arguments.config).live_summaries(summaries)
-    live.run(build_session(), until_stopped=not arguments.backlog)
+    spark = build_session()
+    spark.streams.addListener(ProgressLogger())
+    live.run(spark, until_stopped=not arguments.backlog)
 
 
 def _setup(arguments: argparse.Namespace) -> None:

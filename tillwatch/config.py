@@ -61,7 +61,7 @@ class Config:
             case "folder":
                 return PublishedTopic(f"{topics['folder']}/{name}", start)
             case _:
-                return replace(backlog(topics["recordings"], kind), start=start)
+                return backlog(topics["recordings"], kind, start)
 
     def target(self) -> str | Database:
         tables = self._section("tables")

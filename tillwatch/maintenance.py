@@ -42,7 +42,8 @@ def repair(summary: Summary, table: UpsertTable, recount: DataFrame) -> DataFram
         )
     )
     if partitions := table.partitions_of(differing):
-        sound = table.read(partitions).select("*", group).join(differing.select(group), "group", "anti")
+        neighbours = table.read(partitions).select("*", group)
+        sound = neighbours.join(differing.select(group), "group", "left_anti")
         table.replace(sound.unionByName(differing, allowMissingColumns=True))
     return differing
 
@@ -75,29 +76,32 @@ class OrderArchive:
 
     def merge_messages(self, messages: DataFrame) -> None:
         """Merge order messages, as versions of origin ``topic``."""
-        unusable_payload = F.when(~present("order_id", "event_time"), F.col("payload"))
-        versions = decode(messages, ORDER).withColumns(
-            {"origin": F.lit("topic"), "payload": unusable_payload}
-        )
-        with cached(versions.drop("is_object")) as decoded:
-            self._merge(decoded)
+        kept_payload = F.when(~present("order_id", "event_time"), F.col("payload"))
+        decoded = decode(messages, ORDER).drop("is_object").withColumn("payload", kept_payload)
+        with cached(decoded):
+            self._merge(decoded.withColumn("origin", F.lit("topic")))
 
     def _merge(self, versions: DataFrame) -> None:
         usable = present("order_id", "event_time")
-        self.orders.merge(versions.where(usable), self._latest, touched=self._days_of_versions)
-
-        columns = self.set_aside.read([]).drop("copies")
-        unusable = columns.unionByName(versions.where(~usable), allowMissingColumns=True)
+        self._keep_latest(versions.where(usable).select(*ORDER.columns, "origin"))
+        self._set_aside(versions.where(~usable))
+
+    def _keep_latest(self, versions: DataFrame) -> None:
+        """Rewrite the days of the new versions and of the stored ones that they may replace."""
+        days = set()
+        if not self.orders.is_empty():
+            ids = versions.select("order_id").distinct()
+            rivals = self.orders.read().join(ids, "order_id", "left_semi")
+            days = self.orders.partitions_of(rivals.unionByName(versions))
+        self.orders.replace(self._latest(self.orders.read(days).unionByName(versions)), days)
+
+    def _set_aside(self, versions: DataFrame) -> None:
+        """Store each distinct version with its number of copies, which a repeat does not raise."""
+        layout = self.set_aside.read([]).drop("copies")
+        rows = layout.unionByName(versions, allowMissingColumns=True)
         self.set_aside.merge(
-            unusable.groupBy(columns.columns).agg(F.count("*").alias("copies")),
-            lambda rows: rows.groupBy(columns.columns).agg(F.max("copies").alias("copies")),
-        )
-
-    def _days_of_versions(self, versions: DataFrame) -> set[int]:
-        """The days of the new versions and of the stored ones that they may replace."""
-        rivals = self.orders.read().join(versions.select("order_id").distinct(), "order_id", "semi")
-        return self.orders.partitions_of(
-            rivals.select("event_time").union(versions.select("event_time"))
+            rows.groupBy(layout.columns).agg(F.count("*").alias("copies")),
+            lambda both: both.groupBy(layout.columns).agg(F.max("copies").alias("copies")),
         )
 
     @staticmethod

@@ -44,8 +44,9 @@ def forecast_week(
     week = hourly.sparkSession.range(7, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day")
     )
+    grid = all_hours(past.select("day").union(week).distinct())
     series = (
-        past.unionByName(all_hours(past.select("day").union(week).distinct()), True)
+        past.unionByName(grid, allowMissingColumns=True)
         .groupBy("day", "hour_start")
         .agg(total("orders").alias("orders"))
         .withColumn("weight", weight)
@@ -90,8 +91,8 @@ def _fit(series: DataFrame, orders: Column) -> DataFrame:
     """Set ``expected`` in every hour, past or future, from the weighted means of ``orders``."""
 
     def mean_by(key: Column) -> Column:
-        alike = Window.partitionBy(key)
-        return F.try_divide(F.sum(F.col("weight") * orders).over(alike), F.sum("weight").over(alike))
+        alike, weight = Window.partitionBy(key), F.col("weight")
+        return F.try_divide(F.sum(weight * orders).over(alike), F.sum(weight).over(alike))
 
     means = series.withColumns(
         {"at_hour": mean_by(F.hour("hour_start")), "on_weekday": mean_by(F.weekday("day"))}

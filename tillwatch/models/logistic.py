@@ -19,7 +19,7 @@ def fit(rows: DataFrame, features: Sequence[Column], label: str) -> LogisticRegr
     values = F.array(*[feature.cast("double") for feature in features])
     observed = rows.select(values.alias("values"), F.col(label).cast("double").alias("label"))
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id")
-    examples = observed.union(prior).select(array_to_vector(F.col("values")).alias("features"), "label")
+    examples = observed.union(prior).withColumn("features", array_to_vector(F.col("values")))
     return LogisticRegression(regParam=0.01, tol=1e-5).fit(examples)
 
 

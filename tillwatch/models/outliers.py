@@ -17,7 +17,11 @@ from tillwatch.storage import Folder
 # What is suspicious when it is high: the volume, stamina, pace and monotony of a crawler, and the
 # changes of identity in a stolen or shared session.
 _VOLUME_SIGNALS = ("event_count", "active_minutes", "peak_events_per_minute", "step_repeats")
-_IDENTITY_SIGNALS = {"user_id": "changes_user", "device": "changes_device", "location": "changes_location"}
+_IDENTITY_SIGNALS = {
+    "user_id": "changes_user",
+    "device": "changes_device",
+    "location": "changes_location",
+}
 SIGNALS = (*_VOLUME_SIGNALS, *_IDENTITY_SIGNALS.values())
 
 _BINS_PER_DOUBLING = 4
@@ -63,7 +67,7 @@ class NormalSessions:
     ``surprise`` holds, per signal and logarithmic bin, minus the base-10 logarithm of the share of
     sessions at that level or above, so 2 means one session in a hundred. Scoring by such tail
     shares follows Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative
-    Distribution Functions" (2022). The model has at most 256 numbers per signal.
+    Distribution Functions" (2022). The model has fewer than 300 numbers per signal.
     """
 
     surprise: dict[str, list[float]]
@@ -101,20 +105,29 @@ class NormalSessions:
             for name, value in surprise.items()
         ]
         is_unusual = F.col("anomaly_score") > -math.log10(rarity)
-        return behaviour.withColumn("anomaly_score", score).withColumns(
-            {"is_unusual": is_unusual, "main_reason": F.when(is_unusual, F.greatest(*reasons)["name"])}
+        return (
+            behaviour.withColumn("anomaly_score", score)
+            .withColumn("is_unusual", is_unusual)
+            .withColumn("main_reason", F.when(is_unusual, F.greatest(*reasons)["name"]))
         )
 
 
 def _bin(signal: str) -> Column:
+    if signal not in _VOLUME_SIGNALS:
+        return F.col(signal).cast("int")
     return F.floor(_BINS_PER_DOUBLING * F.log2(F.col(signal).cast("double") + 1)).cast("int")
 
 
 def _tail_surprise(counts: dict[int, int]) -> list[float]:
-    """The surprise of every bin up to one beyond the last that was seen."""
+    """The surprise of every bin up to well beyond the last that was seen.
+
+    Past the top tenth of sessions, it rises by at least 1 per doubling. Otherwise crawlers among
+    the training rows would make each other look normal, however far they are from real visitors.
+    """
     sessions = sum(counts.values())
-    tails = (
-        sum(count for other, count in counts.items() if other >= number)
-        for number in range(max(counts, default=0) + 2)
-    )
-    return [math.log10((sessions + 1) / (tail + 1)) for tail in tails]
+    levels = [0.0]
+    for number in range(1, max(counts, default=0) + 8 * _BINS_PER_DOUBLING):
+        tail = sum(count for other, count in counts.items() if other >= number)
+        floor = levels[-1] + 1 / _BINS_PER_DOUBLING if levels[-1] >= 1 else 0.0
+        levels.append(max(floor, math.log10((sessions + 1) / (tail + 1))))
+    return levels

@@ -13,6 +13,7 @@ from tillwatch.analytics.sessions import timed_session_events
 from tillwatch.events import DEVICES
 from tillwatch.functions.ordering import first_by, present
 from tillwatch.models import logistic
+from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
 # The precision of the prior on a user's effect: about eight sessions outweigh it.
@@ -67,9 +68,8 @@ class CheckoutModel:
     def score(self, sessions: DataFrame) -> DataFrame:
         """Add ``probability`` to rows with a ``session_start``, ``user_id`` and ``device``."""
         score = logistic.log_odds(self.context, _context()) + F.coalesce("effect", F.lit(0.0))
-        return sessions.join(self.user_effects, "user_id", "left").select(
-            *sessions.columns, logistic.probability(score).alias("probability")
-        )
+        known = salted_join(materialize(sessions), self.user_effects, ["user_id"], "left")
+        return known.select(*sessions.columns, logistic.probability(score).alias("probability"))
 
 
 def _context() -> list[Column]:

@@ -18,6 +18,7 @@ from tillwatch.operators.ranking import top_per_group
 from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize, no_rows
 
+_IMPLICIT_FEEDBACK = {"implicitPrefs": True, "alpha": 10.0, "regParam": 1.0}
 _SCORES = "user_id bigint, product_id bigint, score double"
 _SCORES_IN_MEMORY = 2_000_000
 
@@ -48,7 +49,7 @@ class TasteModel:
 
         user_factors = item_factors = no_rows(spark, "id int, features array<float>")
         if not contacts.isEmpty():
-            als = ALS(rank=rank, maxIter=passes, implicitPrefs=True, alpha=10, regParam=1, seed=seed)
+            als = ALS(rank=rank, maxIter=passes, seed=seed, **_IMPLICIT_FEEDBACK)
             ratings = contacts.join(users, "user_id").withColumn("rating", F.lit(1.0))
             fitted = als.setNumBlocks(shuffle_width(spark)).fit(ratings)
             user_factors, item_factors = fitted.userFactors, fitted.itemFactors
@@ -87,7 +88,8 @@ class TasteModel:
 
         def best(users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             product_ids, product_vectors = shared.value
-            scores = users["tastes"].flatten().to_numpy().reshape(len(users), -1) @ product_vectors.T
+            tastes = users["tastes"].flatten().to_numpy().reshape(len(users), -1)
+            scores = tastes @ product_vectors.T
             seen = np.searchsorted(product_ids, users["seen"].flatten().to_numpy())
             scores[users["seen"].value_parent_indices().to_numpy(), seen] = -np.inf
             rows = np.arange(len(users))
@@ -96,8 +98,10 @@ class TasteModel:
                 picks = scores.argmax(axis=1)
                 picked = scores[rows, picks].astype("float64")
                 scores[rows, picks] = -np.inf
-                found = {"user_id": users["user_id"], "product_id": product_ids[picks], "score": picked}
-                yield pa.record_batch(found).filter(pa.array(np.isfinite(picked)))
+                found = pa.record_batch(
+                    {"user_id": users["user_id"], "product_id": product_ids[picks], "score": picked}
+                )
+                yield found.filter(pa.array(np.isfinite(picked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -54,7 +54,8 @@ class SegmentModel:
             return scaling
         points = habits.select(array_to_vector(F.array(*scaling._point())).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(points)
-        return replace(scaling, centres=sorted(centre.tolist() for centre in fitted.clusterCenters()))
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        return replace(scaling, centres=sorted(centres))
 
     def save(self, spark: SparkSession, path: str) -> None:
         Folder(spark, path).write_text("segments.json", json.dumps(asdict(self)))
@@ -64,7 +65,7 @@ class SegmentModel:
         return cls(**json.loads(Folder(spark, path).read_text("segments.json")))
 
     def assign(self, habits: DataFrame) -> DataFrame:
-        """Add the ``segment`` of the nearest centre; segments are numbered by rising order count."""
+        """Add the ``segment`` of the nearest centre, numbered by rising order count."""
         point = self._point()
         distances = F.array(
             *[sum((x - c) ** 2 for x, c in zip(point, centre)) for centre in self.centres]

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
 _EDGES = "high bigint, low bigint"
@@ -20,8 +21,8 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
     ``edges`` has two columns of non-null integer nodes. Large-star and small-star steps alternate
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which takes a
     polylogarithmic number of passes however long the chains are. Each step is an aggregate and a
-    join, so a hub's neighbours never meet in one task. Between passes, tasks contract the edges
-    that they hold anyway, ``edges_in_memory`` at a time, which saves most of the passes.
+    salted join, so a hub's neighbours never meet in one task. Between passes, tasks contract the
+    edges that they hold anyway, ``edges_in_memory`` at a time, which saves most of the passes.
     """
     ends = [F.col(name).cast("bigint") for name in edges.columns]
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -45,9 +46,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    spans = _both_ways(links).groupBy("node").agg(
-        F.min("other").alias("least"), F.max("other").alias("greatest")
-    )
+    nodes = _both_ways(links).groupBy("node")
+    spans = nodes.agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
     unsettled = (F.col("least") < F.col("node")) & (F.col("least") != F.col("greatest"))
     return spans.where(unsettled).isEmpty()
 
@@ -55,7 +55,7 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least of itself and its neighbours."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    relinked = links.join(materialize(least), "low", "left")
+    relinked = salted_join(links, least, ["low"], "left")
     return relinked.select("high", F.coalesce("least", "low").alias("low"))
 
 
@@ -63,7 +63,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = links.join(materialize(least), "high")
+    relinked = salted_join(links, least, ["high"])
     return relinked.select(moved.alias("high"), F.col("least").alias("low"))
 
 

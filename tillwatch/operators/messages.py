@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.events import EventKind, field_type
+from tillwatch.functions.evaluation import once
 from tillwatch.functions.money import finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,10 +33,10 @@ def decode(
     schema = f"array<struct<{', '.join([*types, 'timestamp: string'])}>>"
     items = F.from_json(_enclosed(), schema, _STRICT_JSON)
     sole = F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))
-    parsed = _evaluate_once(messages, "_event", sole[0])
+    parsed = messages.withColumn("_event", once(sole[0]))
 
     event = F.col("_event")
-    timed = _evaluate_once(parsed, "event_time", _event_time(event["timestamp"], zone))
+    timed = parsed.withColumn("event_time", once(_event_time(event["timestamp"], zone)))
     return timed.select(
         *messages.columns,
         *[event[name].alias(name) for name in fields],
@@ -53,11 +54,11 @@ def timed_events(
 
 def top_level_fields(messages: DataFrame) -> DataFrame:
     """One row per top-level field of each JSON object, with ``field_name`` and ``json_type``."""
-    parsed = _evaluate_once(messages, "_items", F.try_parse_json(_enclosed()))
+    parsed = messages.withColumn("_items", once(F.try_parse_json(_enclosed())))
     first, second, third = (F.try_variant_get("_items", f"$[{n}]", "variant") for n in range(3))
     entries = F.when(second.isNotNull() & third.isNull(), first.try_cast("map<string, variant>"))
     exploded = parsed.select(*messages.columns, F.explode(entries).alias("field_name", "_value"))
-    typed = _evaluate_once(exploded, "_type", F.schema_of_variant("_value"))
+    typed = exploded.withColumn("_type", once(F.schema_of_variant("_value")))
     sql_type = F.col("_type")
     json_type = (
         F.when(sql_type == "STRING", "string")
@@ -91,11 +92,6 @@ def _enclosed() -> Column:
     return F.concat(F.lit("["), text, F.lit(",{}]"))
 
 
-def _evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which stops later filters from recomputing it."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
-
-
 def _event_time(text: Column, zone: str) -> Column:
     instant = text.try_cast("timestamp")
     if zone != "UTC":

@@ -9,7 +9,6 @@ with one row that sums up the slices before it. All other keys stay whole and pa
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,53 +17,36 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.session import shuffle_width
-
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 8192
+from tillwatch.operators.skew import HotKeys, profile
 
 
 @dataclass(frozen=True)
 class Timeline:
     """How to walk each key's rows along ``position``, a numeric column without nulls.
 
-    ``hot_keys`` holds hashes of ``keys`` and ``cuts`` the positions at which those are sliced.
-    They decide only how work is spread: every choice gives the same result.
+    The ``hot`` keys are sliced at the positions ``cuts``. Both decide only how the work is spread:
+    every choice gives the same result.
     """
 
-    keys: tuple[str, ...]
+    hot: HotKeys
     position: str
-    hot_keys: tuple[int, ...] = ()
     cuts: tuple[float, ...] = ()
 
     @classmethod
     def profile(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
-        """Choose hot keys and cuts in one pass over ``rows``, or over rows distributed like them.
-
-        Quantiles of the position are the cuts. Quantiles of the key's hash reveal the hot keys,
-        since only a key with more than a slice's share of the rows can be two of them.
-        """
-        slices = min(_SLICES_PER_TASK * shuffle_width(rows.sparkSession), _MAX_SLICES)
-        shares = [n / slices for n in range(1, slices)]
-        hashes, cuts = rows.select(_key_hash(keys).alias("_hash"), position).approxQuantile(
-            ["_hash", position], shares, 0.25 / slices
-        )
-        hot_keys = (int(value) for value, times in Counter(hashes).items() if times > 1)
-        finite_cuts = sorted(set(filter(math.isfinite, cuts)))
-        return cls(tuple(keys), position, tuple(hot_keys), tuple(finite_cuts))
+        """Choose hot keys and cuts in one pass over ``rows``, or rows distributed like them."""
+        hot, (cuts,) = profile(rows, keys, position)
+        return cls(hot, position, tuple(sorted(set(filter(math.isfinite, cuts)))))
 
     @property
     def slices_keys(self) -> bool:
-        return bool(self.hot_keys and self.cuts)
-
-    def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hot_keys)
+        return bool(self.hot.hashes and self.cuts)
 
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, which rises with position; null for other keys."""
         splits = [-math.inf, *self.cuts, math.inf]
         numbered = Bucketizer(splits=splits, inputCol=self.position, outputCol=name).transform(rows)
-        return numbered.withColumn(name, F.when(self.is_hot(), F.col(name).cast("int")))
+        return numbered.withColumn(name, F.when(self.hot.match(), F.col(name).cast("int")))
 
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` up to and including each row; positions must not tie."""
@@ -99,14 +81,14 @@ class Timeline:
         reverse: bool = False,
     ) -> DataFrame:
         direction = F.desc_nulls_first if reverse else F.asc_nulls_first
-        groups = [*self.keys]
+        groups = [*self.hot.columns]
         valued = rows.withColumn("_value", value)
         if self.slices_keys:
             groups.append("_slice")
             valued = self.with_slice(valued, "_slice")
-            totals = valued.where(self.is_hot()).groupBy(groups).agg(slice_total.alias("_value"))
+            totals = valued.where(self.hot.match()).groupBy(groups).agg(slice_total.alias("_value"))
             earlier_slices = (
-                Window.partitionBy(*self.keys)
+                Window.partitionBy(*self.hot.columns)
                 .orderBy(direction("_slice"))
                 .rowsBetween(Window.unboundedPreceding, -1)
             )
@@ -123,7 +105,3 @@ class Timeline:
 
 
 _last_value = partial(F.last, ignorenulls=True)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.hash(*keys) if keys else F.lit(0)

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.storage import materialize, scratch_folder, write_new_table
+from tillwatch.storage import cached, materialize, scratch_folder, write_new_table
 
 
 def expected_visits(
-    steps: DataFrame, starts: DataFrame, direct_nodes: int = 2048, tolerance: float = 1e-12
+    steps: DataFrame, starts: DataFrame, direct_nodes: int = 4096, tolerance: float = 1e-12
 ) -> DataFrame:
     """The expected number of ``visits`` that each ``walk`` pays to each ``node`` before it ends.
 
@@ -59,19 +59,24 @@ def _iterate(steps: DataFrame, starts: DataFrame, tolerance: float) -> DataFrame
     scratch = scratch_folder(starts.sparkSession)
     weight = F.col("weight").cast("double")
     state = starts.select("walk", "node", weight.alias("visits"), weight.alias("moving"))
-    for number in count():
-        unsettled = (F.sum("moving") > tolerance * F.sum("visits")).alias("unsettled")
-        if state.groupBy("walk").agg(unsettled).where("unsettled").isEmpty():
-            break
-        arriving = F.col("moving") * F.col("probability")
-        moved = state.join(steps, F.col("node") == F.col("source")).select(
-            "walk", F.col("target").alias("node"), arriving.alias("visits"), arriving.alias("moving")
-        )
-        totals = (
-            moved.unionByName(state.withColumn("moving", F.lit(0.0)))
-            .groupBy("walk", "node")
-            .agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving"))
-        )
-        state = write_new_table(totals, scratch / f"step-{number + 1}")
-        scratch.remove(f"step-{number}")
+    unsettled = (F.sum("moving") > tolerance * F.sum("visits")).alias("unsettled")
+    # The edges are shuffled once; after that only the weights travel.
+    with cached(steps.repartition("source")) as edges:
+        for number in count():
+            if state.groupBy("walk").agg(unsettled).where("unsettled").isEmpty():
+                break
+            state = write_new_table(_advance(state, edges), scratch / f"step-{number + 1}")
+            scratch.remove(f"step-{number}")
     return state.drop("moving")
+
+
+def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
+    """Move the weight that is under way one step on, and add it to the visits where it arrives."""
+    arriving = F.col("moving") * F.col("probability")
+    moved = state.join(steps, F.col("node") == F.col("source"))
+    return (
+        state.withColumn("moving", F.lit(0.0))
+        .union(moved.select("walk", "target", arriving, arriving))
+        .groupBy("walk", "node")
+        .agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving"))
+    )

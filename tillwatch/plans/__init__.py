@@ -29,7 +29,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def equivalent_sql() -> dict[str, str]:
-    """The SQL of each job that has some. In the files, ``{NAME}`` stands for another file's query."""
+    """The SQL of each job that has some. In a file, ``{NAME}`` stands for another file's query."""
     texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/*.sql")}
 
     def expand(name: str) -> str:

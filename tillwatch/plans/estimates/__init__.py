@@ -9,7 +9,9 @@ from tillwatch.sources.tables import read_table, read_tables
 from tillwatch.storage import output_folder, write_new_table
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Distinct users per device by day, week and overall, from stored daily sketches."""
     daily = estimates.daily_user_sketches(read_table(spark, data_dir, "activity_events"))
     stored = write_new_table(daily, f"{output_folder(spark, out_dir)}/daily_user_sketches")

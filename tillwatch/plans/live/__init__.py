@@ -14,8 +14,8 @@ from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, SUMMA
 from tillwatch.sinks.database import Database, embedded_database
 from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import read_table
-from tillwatch.sources.topics import LATEST, backlog
-from tillwatch.storage import output_folder
+from tillwatch.sources.topics import EARLIEST, LATEST, Start, backlog
+from tillwatch.storage import literal_rows, output_folder
 from tillwatch.streaming.summaries import (
     LiveSummaries,
     catch_up,
@@ -25,19 +25,28 @@ from tillwatch.streaming.summaries import (
 )
 
 
-def order_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_summary_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: Start = EARLIEST,
+    preview: bool = False,
+) -> DataFrame:
     """Stream revenue and order counts per window, category and payment method into their table."""
-    log = catch_up(spark, ORDER_SUMMARY, backlog(data_dir, ORDER), output_folder(spark, out_dir))
-    return ORDER_SUMMARY.current(log)
+    topic, out = backlog(data_dir, ORDER, start), output_folder(spark, out_dir)
+    return ORDER_SUMMARY.current(catch_up(spark, ORDER_SUMMARY, topic, out, preview=preview))
 
 
 def activity_summary_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: Start = EARLIEST,
+    preview: bool = False,
 ) -> DataFrame:
     """Stream event counts and time spans per window, user, device and location into their table."""
-    out = output_folder(spark, out_dir)
-    log = catch_up(spark, ACTIVITY_SUMMARY, backlog(data_dir, ACTIVITY), out)
-    return ACTIVITY_SUMMARY.current(log)
+    topic, out = backlog(data_dir, ACTIVITY, start), output_folder(spark, out_dir)
+    return ACTIVITY_SUMMARY.current(catch_up(spark, ACTIVITY_SUMMARY, topic, out, preview=preview))
 
 
 def both_summaries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +79,7 @@ def summary_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     set_up_tables(spark, out, reset=True)
     inspect("reset")
     schema = "table_name string, stage string, row_count bigint, column_names string"
-    return spark.createDataFrame(findings, schema)
+    return literal_rows(spark, schema, *findings)
 
 
 def order_summary_database(
@@ -104,8 +113,9 @@ def order_summary_from_latest(
     started_at: datetime = datetime(2024, 4, 1, 22, 32),
 ) -> DataFrame:
     """Run the order job as if started at the topic's latest offsets, skipping the backlog."""
-    topic = replace(backlog(data_dir, ORDER), start=LATEST, started_at=started_at)
-    return ORDER_SUMMARY.current(catch_up(spark, ORDER_SUMMARY, topic, output_folder(spark, out_dir)))
+    topic = replace(backlog(data_dir, ORDER, LATEST), started_at=started_at)
+    log = catch_up(spark, ORDER_SUMMARY, topic, output_folder(spark, out_dir))
+    return ORDER_SUMMARY.current(log)
 
 
 def order_revision_log(

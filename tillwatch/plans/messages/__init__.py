@@ -39,7 +39,9 @@ def order_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return rejected.select(*_PLACE, "reason", size.alias("payload_bytes"))
 
 
-def activity_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def activity_quarantine(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Validate the activity stream and list the diverted messages with all failed fields."""
     fault = failed_fields(ACTIVITY)
     rejected = _quarantined(spark, data_dir, out_dir, ACTIVITY, fault, "failed_fields")
@@ -91,10 +93,15 @@ def _decoded(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
 
 
 def _quarantined(
-    spark: SparkSession, data_dir: str, out_dir: str | None, kind: EventKind, fault: Column, name: str
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    kind: EventKind,
+    fault: Column,
+    fault_name: str,
 ) -> DataFrame:
     out = f"{output_folder(spark, out_dir)}/{kind.name}_validation"
-    intake = quarantine(spark, kind, out, fault, name)
+    intake = quarantine(spark, kind, out, fault, fault_name)
     intake.job(backlog(data_dir, kind), f"{out}/checkpoint").run(spark)
     return intake.rejected.read()
 

@@ -1,6 +1,7 @@
 WITH landed AS (
     SELECT session_id,
-           if(lacks_offset, timezone('UTC', timezone('Asia/Kolkata', event_time)), event_time) AS utc
+           if(lacks_offset, timezone('UTC', timezone('Asia/Kolkata', event_time)), event_time)
+               AS utc
     FROM {received_activity}
     WHERE event_time IS NOT NULL
 )

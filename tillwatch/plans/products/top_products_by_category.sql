@@ -5,8 +5,9 @@ WITH weekly AS (
     GROUP BY ALL
 )
 SELECT week_start, category,
-       (row_number() OVER (PARTITION BY week_start, category ORDER BY revenue DESC, product_id))::INT
-           AS product_rank,
+       row_number() OVER (
+           PARTITION BY week_start, category ORDER BY revenue DESC, product_id
+       )::INT AS product_rank,
        product_id, revenue, order_count
 FROM weekly
 QUALIFY product_rank <= 10

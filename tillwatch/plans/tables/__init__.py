@@ -53,7 +53,9 @@ def activity_summary_upsert(
     return _upserted(spark, ACTIVITY_SUMMARY, data_dir, out_dir)
 
 
-def order_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_archive_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the order topic into the order archive, keeping the latest version of each order."""
     archive = OrderArchive(spark, f"{output_folder(spark, out_dir)}/order_archive")
     archive.merge_events(read_table(spark, data_dir, "order_events"))
@@ -77,7 +79,9 @@ def current_activity_summary(
     return write_new_table(newest, f"{output_folder(spark, out_dir)}/compacted_activity_summary")
 
 
-def _upserted(spark: SparkSession, summary: Summary, data_dir: str, out_dir: str | None) -> DataFrame:
+def _upserted(
+    spark: SparkSession, summary: Summary, data_dir: str, out_dir: str | None
+) -> DataFrame:
     out, name = output_folder(spark, out_dir), f"merged_{summary.table}"
     table = summary_table(spark, summary, f"{out}/{name}")
     if table.is_empty():

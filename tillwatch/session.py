@@ -18,6 +18,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time taken to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _settings_lock = threading.RLock()
 
 
@@ -30,7 +36,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    builder = builder.config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 

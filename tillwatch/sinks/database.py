@@ -48,13 +48,20 @@ class DatabaseTable(AppendTable):
     """An append-only database table, written over at most ``connections`` connections.
 
     Spark maps the schema to the database's own types: unbounded text, 64-bit integers, double
-    precision and timestamps without a zone. A replayed batch is inserted again, so readers take
-    each group's newest revision, which repeats do not change. An existing table is used as it is,
-    even one without a ``batch_id`` column.
+    precision and timestamps without a zone. ``column_types`` overrides that for a new table, as in
+    ``{"total_revenue": "DECIMAL(18,2)"}``. An existing table is used as it is, even one without a
+    ``batch_id`` column. A replayed batch is inserted again, so readers take each group's newest
+    revision, which repeats do not change.
     """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, schema: str, connections: int = 1
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: str,
+        connections: int = 1,
+        column_types: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
@@ -67,6 +74,8 @@ class DatabaseTable(AppendTable):
             "preferTimestampNTZ": True,
             **database.connector_options(),
         }
+        if column_types:
+            self._options["createTableColumnTypes"] = ", ".join(map(" ".join, column_types.items()))
 
     def create(self) -> None:
         no_rows(self._spark, self._schema).write.save(mode="ignore", **self._options)

@@ -20,7 +20,7 @@ from tillwatch.functions.times import moment
 from tillwatch.session import configure
 from tillwatch.sources.base import Source
 from tillwatch.sources.tables import MESSAGE_SCHEMA, stream_files, table_path
-from tillwatch.storage import Folder, OwnFolder
+from tillwatch.storage import Folder, OwnFolder, literal_rows
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -128,7 +128,7 @@ class _FolderTopic(Source):
     def _resolve_start(self, spark: SparkSession, schema: str) -> DataFrame:
         if self.start != LATEST:
             offsets = [(int(partition), first - 1) for partition, first in self.start.items()]
-            return spark.createDataFrame(offsets, schema)
+            return literal_rows(spark, schema, *offsets)
         backlog = self.read(spark)
         if self.started_at is not None:
             backlog = backlog.where(F.col("broker_time") < moment(self.started_at))
@@ -166,6 +166,6 @@ class PublishedTopic(_FolderTopic):
         return {"format": "parquet", "path": self.path}
 
 
-def backlog(data_dir: str, kind: EventKind) -> RecordedTopic:
-    """The whole recording of a kind's topic as one batch, in which no message is late."""
-    return RecordedTopic(table_path(data_dir, f"{kind.name}_messages"), start=EARLIEST)
+def backlog(data_dir: str, kind: EventKind, start: Start = EARLIEST) -> RecordedTopic:
+    """The recording of a kind's topic as one batch, in which no message is late."""
+    return RecordedTopic(table_path(data_dir, f"{kind.name}_messages"), start)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillwatch.session import is_single_process
 
@@ -27,6 +28,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return posixpath.join(self.path, name)
 
+    def is_on_disk(self) -> bool:
+        """Whether this is a plain local or mounted folder."""
+        return self._files.getUri().getScheme() == "file"
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._to_path(self / name))
 
@@ -126,9 +131,16 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def literal_rows(spark: SparkSession, schema: StructType | str, *rows: Sequence) -> DataFrame:
+    """A handful of rows, or none, as a DataFrame that needs no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    values = F.array(*[F.struct(*map(F.lit, row)).cast(schema) for row in rows])
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(values.cast(ArrayType(schema)))).limit(len(rows))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty DataFrame that costs no tasks."""
-    return spark.createDataFrame([], schema).limit(0)
+    return literal_rows(spark, schema)
 
 
 @contextmanager

@@ -40,7 +40,8 @@ def view_summary(
             F.sum("view_count").alias("view_count"), F.count("user_id").alias("viewers")
         )
 
-    return _from_view_counts(spark, source, path, ["category", "device", "user_id"], summary, add_up)
+    fields = ["category", "device", "user_id"]
+    return _from_view_counts(spark, source, path, fields, summary, add_up)
 
 
 def trending_products(
@@ -64,7 +65,8 @@ def trending_products(
             "product_id",
             F.col("view_count").alias("previous_count"),
         )
-        return top.join(before, ["window_start", "product_id"], "left").fillna({"previous_count": 0})
+        listed = top.join(before, ["window_start", "product_id"], "left")
+        return listed.fillna({"previous_count": 0})
 
     return _from_view_counts(spark, source, path, ["product_id"], lists, rank, reach=(0, 1))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -13,11 +12,9 @@ from tillwatch.sinks.base import AppendTable, Batch
 from tillwatch.sinks.upsert import UpsertTable
 from tillwatch.storage import cached
 
-logger = logging.getLogger(__name__)
-
 Step = Callable[[DataFrame], DataFrame]
 
-_ROWS_PER_FILE = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -35,7 +32,6 @@ class Append:
         with cached(rows):
             # Unlike isEmpty, count runs every partition, so that each one commits its state.
             size = rows.count()
-            logger.info("batch %d of stream %s has %d rows", batch.number, batch.stream_id, size)
             if size == 0:
                 return
             if self.preview_rows:

@@ -64,7 +64,7 @@ def quarantine(
 
 
 def landing(spark: SparkSession, kind: EventKind, path: str) -> Intake:
-    """Events go to ``path/events`` by UTC date and hour; those without a time to ``path/untimed``."""
+    """Events go to ``path/events`` by UTC date and hour, or else to ``path/untimed``."""
     events = _event_table(spark, kind, f"{path}/events", ["event_date", "event_hour"])
     untimed = ParquetLog(spark, f"{path}/untimed", f"{MESSAGE_SCHEMA}, reason string")
     return Intake(kind, events, untimed, F.when(F.isnull("event_time"), "bad_timestamp"), "reason")

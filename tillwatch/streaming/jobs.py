@@ -13,6 +13,7 @@ from tillwatch.functions.times import duration_text
 from tillwatch.session import shuffle_width, temporary_settings
 from tillwatch.sinks.base import Batch
 from tillwatch.sources.base import PacedSource, Source
+from tillwatch.storage import Folder
 
 # Keep the state of the last three batches, and tidy it up every five minutes.
 STATE_UPKEEP = {
@@ -28,6 +29,14 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a plain disk, Spark's default way to commit a file starts several shell commands each time.
+_DISK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 _POLL_SECONDS = 0.5
 
 
@@ -68,8 +77,10 @@ class StreamJob:
         elif self.interval is not None:
             writer = writer.trigger(processingTime=duration_text(self.interval))
         # A query copies the session's settings as it starts, and keeps its shuffle width for good.
-        width = {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
-        with temporary_settings(spark, {**width, **STATE_UPKEEP, **self.settings}):
+        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **STATE_UPKEEP}
+        if Folder(spark, self.checkpoint).is_on_disk():
+            settings |= _DISK_CHECKPOINTS
+        with temporary_settings(spark, {**settings, **self.settings}):
             return writer.start()
 
     @property

@@ -14,6 +14,7 @@ from tillwatch.functions.times import HOUR, period_number
 from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.rolling import trailing_counts
+from tillwatch.operators.skew import salted_join
 from tillwatch.sinks.upsert import UpsertTable
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Refresh
@@ -112,7 +113,7 @@ def checkout_matches(
             forward=True,
             take=["partition_id", "msg_offset", "order_id", "amount"],
         )
-        return checkouts.join(nearest, ["user_id", "event_time"]).select(
+        return salted_join(checkouts, nearest, ["user_id", "event_time"]).select(
             "partition_id",
             "msg_offset",
             "user_id",

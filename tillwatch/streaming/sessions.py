@@ -29,7 +29,7 @@ from tillwatch.streaming.delivery import Append, Refresh
 from tillwatch.streaming.jobs import LARGE_STATE, LiveTable, StreamJob
 
 # Merging a session's events within each task keeps a crawler's session out of a single task.
-_SESSION_STATE = {
+_SETTINGS = {
     **LARGE_STATE,
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -62,7 +62,7 @@ def closed_sessions(
             whole_seconds_between(start, end).alias("session_duration_seconds"),
         )
 
-    job = StreamJob([source], sessions, Append(table), f"{path}/checkpoint", "append", _SESSION_STATE)
+    job = StreamJob([source], sessions, Append(table), f"{path}/checkpoint", settings=_SETTINGS)
     return LiveTable(job, lambda: table.read().drop("batch_id"))
 
 
@@ -106,7 +106,7 @@ def abandoned_carts(
         abandoned = carts.where(present("cart_time") & unpaid)
         return abandoned.withColumn("alert_time", F.col("cart_time") + patience)
 
-    job = StreamJob([source], alerts, Append(table), f"{path}/checkpoint", "append", _SESSION_STATE)
+    job = StreamJob([source], alerts, Append(table), f"{path}/checkpoint", settings=_SETTINGS)
     return LiveTable(job, lambda: table.read().drop("batch_id"))
 
 
@@ -132,17 +132,19 @@ def login_funnel(
         period_number("window_start", period),
     )
 
-    def changed_sessions(messages: DataFrame) -> DataFrame:
+    def progress(messages: DataFrame) -> DataFrame:
         login = F.when(F.col("event_type") == STEPS[0], F.col("event_time"))
-        progress = _session_events(messages, "event_type").groupBy("session_id").agg(
+        events = _session_events(messages, "event_type")
+        changed = events.groupBy("session_id").agg(
             F.min(login).alias("login_time"),
             steps_taken().alias("steps"),
             F.collect_set(period_number(login, period)).alias("login_periods"),
         )
-        return progress.where(present("login_time"))
+        return changed.where(present("login_time"))
 
     def login_periods(changes: DataFrame) -> set[int]:
-        return {number for (number,) in changes.select(F.explode("login_periods")).distinct().collect()}
+        periods = changes.select(F.explode("login_periods")).distinct()
+        return {number for (number,) in periods.collect()}
 
     def latest_progress(rows: DataFrame) -> DataFrame:
         return rows.groupBy("session_id").agg(
@@ -157,7 +159,7 @@ def login_funnel(
         return rows.groupBy(period_start("login_time", WINDOW).alias("window_start")).agg(*counts)
 
     refresh = Refresh(sessions, funnel, count_steps, combine=latest_progress, touched=login_periods)
-    job = StreamJob([source], changed_sessions, refresh, f"{path}/checkpoint", "update", LARGE_STATE)
+    job = StreamJob([source], progress, refresh, f"{path}/checkpoint", "update", LARGE_STATE)
     return LiveTable(job, funnel.read)
 
 

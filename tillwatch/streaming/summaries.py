@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.events import ORDER
 from tillwatch.functions.times import DAY, period_number
 from tillwatch.operators.messages import timed_events
-from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, SUMMARIES, Summary
+from tillwatch.operators.summaries import ORDER_SUMMARY, SUMMARIES, Summary
 from tillwatch.sinks.base import AppendTable
 from tillwatch.sinks.database import Database, DatabaseTable
 from tillwatch.sinks.files import ParquetLog
@@ -67,12 +67,21 @@ def summary_job(
 
 
 def catch_up(
-    spark: SparkSession, summary: Summary, source: Source, path: str, log: AppendTable | None = None
+    spark: SparkSession,
+    summary: Summary,
+    source: Source,
+    path: str,
+    log: AppendTable | None = None,
+    preview: bool = False,
 ) -> DataFrame:
-    """Run a summary's job over the backlog and return its log. Both default to living in ``path``."""
+    """Run a summary's job over the backlog and return its log.
+
+    The checkpoint lies in ``path``, and so does the log unless another is given.
+    """
     log = log or summary_log(spark, summary, path)
     log.create()
-    summary_job(summary, source, log, f"{path}/checkpoints/{summary.table}").run(spark)
+    checkpoint = f"{path}/checkpoints/{summary.table}"
+    summary_job(summary, source, log, checkpoint, preview=preview).run(spark)
     return log.read()
 
 
