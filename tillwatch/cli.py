@@ -5,7 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from tillwatch.config import Config, ConfigError
 from tillwatch.events import KINDS
@@ -67,19 +70,37 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    """A session that logs the progress of streams. One that was already open is left open."""
+    was_open = SparkSession.getActiveSession() is not None
+    spark, listener = build_session(), ProgressLogger()
+    if not was_open:
+        spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
+    spark.streams.addListener(listener)
+    try:
+        yield spark
+    finally:
+        if was_open:
+            spark.streams.removeListener(listener)
+        else:
+            # Stopping delivers the last progress events while Python can still receive them.
+            spark.stop()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run the live order and activity summaries."""
     summaries = [_SUMMARIES[arguments.only]] if arguments.only else SUMMARIES
     live = Config.load(arguments.config).live_summaries(summaries)
-    spark = build_session()
-    spark.streams.addListener(ProgressLogger())
-    live.run(spark, until_stopped=not arguments.backlog)
+    with _session() as spark:
+        live.run(spark, until_stopped=not arguments.backlog)
 
 
 def _setup(arguments: argparse.Namespace) -> None:
     """Create the summary tables where they are missing."""
     target = Config.load(arguments.config).target()
-    set_up_tables(build_session(), target, arguments.reset)
+    with _session() as spark:
+        set_up_tables(spark, target, arguments.reset)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -88,7 +109,8 @@ def _publish(arguments: argparse.Namespace) -> None:
     topic = Config.load(arguments.config).topic(kind)
     if isinstance(topic, RecordedTopic):
         raise ConfigError("recordings cannot be published to; give [topics] brokers or a folder")
-    publish(read_table(build_session(), arguments.data_dir, f"{kind.name}_events"), kind, topic)
+    with _session() as spark:
+        publish(read_table(spark, arguments.data_dir, f"{kind.name}_events"), kind, topic)
 
 
 def _job(arguments: argparse.Namespace) -> None:
@@ -99,11 +121,12 @@ def _job(arguments: argparse.Namespace) -> None:
     options = {"out_dir": arguments.out_dir} if arguments.out_dir else {}
     if not options.keys() <= inspect.signature(job).parameters.keys():
         raise ConfigError(f"{arguments.name} takes no --out-dir")
-    result = job(build_session(), arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.rows, truncate=False)
+    with _session() as spark:
+        result = job(spark, arguments.data_dir, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.rows, truncate=False)
 
 
 def _list(_: argparse.Namespace) -> None:
