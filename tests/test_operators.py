@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.itemsets import frequent_sets
-from tillwatch.operators.similarity import audience_overlaps
+from tillwatch.operators.similarity import nearest_items
 from tillwatch.operators.skew import HotKeys, salted_join
 from tillwatch.operators.timeline import Timeline
 from tillwatch.operators.walks import expected_visits
@@ -109,8 +109,8 @@ def test_expected_visits_sum_the_geometric_series(spark, direct_nodes):
     assert_same_rows(visits, first + second)
 
 
-@pytest.mark.parametrize("tile", [3, 256])
-def test_overlaps_are_exact_with_members_who_touched_everything(spark, tile):
+@pytest.mark.parametrize(("size", "tile"), [(3, 3), (50, 3), (50, 256)])
+def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, tile):
     chance = random.Random(3)
     contacts = [(member, chance.randrange(25)) for member in range(30) for _ in range(4)]
     contacts += [(100, item) for item in range(40)] + [(101, item) for item in range(18, 33)]
@@ -118,14 +118,27 @@ def test_overlaps_are_exact_with_members_who_touched_everything(spark, tile):
     for member, item in contacts:
         audiences[item].add(member)
 
-    overlaps = audience_overlaps(frame(spark, "member bigint, item bigint", contacts), tile)
+    nearest = nearest_items(frame(spark, "member bigint, item bigint", contacts), size, tile)
 
-    expected = [
-        (item, other, len(own & theirs), len(own & theirs) / len(own | theirs))
-        for (item, own), (other, theirs) in itertools.permutations(audiences.items(), 2)
-        if len(own & theirs) >= 2
-    ]
-    assert_same_rows(overlaps, expected)
+    expected = []
+    for item, own in audiences.items():
+        alike = [
+            (item, other, len(own & theirs), len(own & theirs) / len(own | theirs))
+            for other, theirs in audiences.items()
+            if other != item and len(own & theirs) >= 2
+        ]
+        alike.sort(key=lambda row: (-row[3], row[1]))
+        expected += [(*row, rank) for rank, row in enumerate(alike[:size], start=1)]
+    assert_same_rows(nearest, expected)
+
+
+def test_crawlers_that_sweep_a_large_catalog_do_not_cost_its_square(spark):
+    catalog = spark.range(200_000).toDF("item")
+    contacts = catalog.withColumn("member", F.explode(F.lit([1, 2, 3])))
+
+    nearest = nearest_items(contacts, size=2)
+
+    assert_same_rows(nearest.groupBy("other").count(), [(0, 199_999), (1, 199_999), (2, 2)])
 
 
 @pytest.mark.parametrize("lane_size", [2, 256])

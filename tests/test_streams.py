@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,16 @@ def test_result_survives_any_arrival_order_restarts_and_replays(
     assert_same_rows(result, run_sql(equivalent_sql()[name], awkward_dir)[1])
 
 
+@pytest.mark.parametrize("name", ["activity_summary_restart", "deduplicated_order_summary_stream"])
+def test_batch_that_is_lost_from_the_cache_is_computed_again(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tillwatch.streaming.delivery.cached", nullcontext)
+    monkeypatch.setattr("tillwatch.sinks.upsert.cached", nullcontext)
+
+    result = all_jobs()[name](spark, awkward_dir)
+
+    assert_same_rows(result, run_sql(equivalent_sql()[name], awkward_dir)[1])
+
+
 def test_first_message_of_an_order_counts_across_restarts(spark, inbox, out):
     table = summary_table(spark, ORDER_SUMMARY, f"{out}/table")
     first = payload(at("00:01"), order_id="a", amount=2)

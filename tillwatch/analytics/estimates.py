@@ -13,10 +13,10 @@ from tillwatch.functions.money import finite
 from tillwatch.functions.ordering import present
 from tillwatch.functions.sketches import distinct_sketch, percentiles
 from tillwatch.functions.times import week_start
+from tillwatch.operators.skew import for_sketching
 
 # 2^16 sampled hashes per set keep the error of a union near 0.4 percent.
 _THETA_BITS = 16
-_TASKS_PER_MERGE = 256
 
 
 def daily_user_sketches(activity: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def amount_percentiles(orders: DataFrame) -> DataFrame:
     """The approximate median and tail of the finite amounts per category and payment method."""
     estimates = percentiles(F.col("amount"), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return (
-        orders.where(finite("amount").isNotNull())
+        for_sketching(orders.where(finite("amount").isNotNull()))
         .groupBy("category", "payment_method")
         .agg(F.count("*").alias("amount_count"), *estimates)
     )
@@ -59,25 +59,19 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     """Per column, every value that holds ``share`` of its non-null rows, and none below half that.
 
     Each task keeps a frequent-items sketch whose counts are off by less than a fifth of ``share``,
-    and the cut lies midway between the two bounds. Sketches merge in two levels, so that no task
-    has to merge one from every other.
+    and the cut lies midway between the two bounds.
     """
-    cut = 0.75 * share
     tracked, listed = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-    texts = rows.select([F.col(name).cast("string") for name in columns])
+    texts = for_sketching(rows.select([F.col(name).cast("string") for name in columns]))
     values = texts.unpivot([], list(columns), "dimension", "value").where(present("value"))
-    lanes = values.withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    partial = lanes.groupBy("dimension", "lane").agg(
-        F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"),
-        F.count("*").alias("rows"),
-    )
-    merged = partial.groupBy("dimension").agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("rows").alias("total_rows"),
-    )
-    top = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), listed))
-    return merged.select("dimension", top.alias("key_value", "approx_count"), "total_rows").where(
-        F.col("approx_count") >= cut * F.col("total_rows")
+    return (
+        values.groupBy("dimension")
+        .agg(
+            F.call_function("approx_top_k", F.col("value"), listed, tracked).alias("top"),
+            F.count("*").alias("total_rows"),
+        )
+        .select("dimension", F.inline("top").alias("key_value", "approx_count"), "total_rows")
+        .where(F.col("approx_count") >= 0.75 * share * F.col("total_rows"))
     )
 
 
@@ -87,10 +81,9 @@ def category_buyer_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
     Buyers never meet in a join: each category becomes one Theta sketch, and each row of the result
     compares two of those.
     """
+    purchases = orders.where(present("user_id")).select("user_id", "product_id")
     sketches = (
-        orders.where(present("user_id"))
-        .select("user_id", "product_id")
-        .join(products, "product_id")
+        for_sketching(purchases.join(products, "product_id"))
         .groupBy("category")
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("buyers"))
         .withColumn("place", F.row_number().over(Window.orderBy("category")))

@@ -14,7 +14,7 @@ from tillwatch.functions.times import DAY, HALF_HOUR, MICROSECOND, micros, perio
 from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.ranking import top_per_group
-from tillwatch.operators.similarity import audience_overlaps
+from tillwatch.operators.similarity import nearest_items
 from tillwatch.operators.timeline import Timeline
 from tillwatch.operators.walks import expected_visits
 from tillwatch.storage import materialize
@@ -88,8 +88,7 @@ def also_viewed(views: DataFrame, size: int = 5) -> DataFrame:
     contacts = views.where(present("user_id", "product_id")).select(
         F.col("user_id").alias("member"), F.col("product_id").alias("item")
     )
-    order = [F.desc("similarity"), "other"]
-    return top_per_group(audience_overlaps(contacts), ["item"], order, size, "rank").select(
+    return nearest_items(contacts, size).select(
         F.col("item").alias("product_id"),
         F.col("rank").alias("neighbour_rank"),
         F.col("other").alias("other_product_id"),

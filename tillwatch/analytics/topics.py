@@ -22,6 +22,7 @@ from tillwatch.functions.times import (
 )
 from tillwatch.functions.words import bit_in_word, longest_inner_gap, word_number
 from tillwatch.operators.messages import decode, timed_events, top_level_fields
+from tillwatch.operators.skew import for_sketching
 from tillwatch.operators.summaries import Summary
 from tillwatch.operators.timeline import Timeline
 from tillwatch.storage import materialize
@@ -88,7 +89,7 @@ def ingest_delay(topics: Topics) -> DataFrame:
     delay = seconds_between("event_time", "broker_time")
     estimates = percentiles(delay, {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99})
     return (
-        _united(topics, lambda messages, kind: timed_events(messages, kind, fields=[]))
+        _united(topics, lambda messages, kind: timed_events(for_sketching(messages), kind, []))
         .groupBy("topic", period_start("broker_time", HOUR).alias("hour_start"))
         .agg(F.count("*").alias("messages"), *estimates, F.max(delay).alias("max_seconds"))
     )

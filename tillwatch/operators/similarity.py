@@ -5,37 +5,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.ranking import top_per_group
 from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize
 
 
-def audience_overlaps(contacts: DataFrame, tile: int = 256) -> DataFrame:
-    """Every ``item`` and ``other`` with two or more ``shared`` members, and their Jaccard index.
+def nearest_items(contacts: DataFrame, size: int, tile: int = 256) -> DataFrame:
+    """For each ``item``, the ``size`` ``other`` items with the most similar audience, by ``rank``.
 
-    ``contacts`` has the non-null columns ``member`` and ``item``; repeats do not matter. Each
-    overlap comes in both directions.
+    ``contacts`` has the non-null columns ``member`` and ``item``; repeats do not matter. Two items
+    must have at least two ``shared`` members. Their ``similarity`` is the Jaccard index, and ties
+    go to the smaller item. The result is exact, yet crawlers and shared accounts do not make the
+    work quadratic:
 
-    This is a set-similarity join with a prefix filter (Chaudhuri et al., "A Primitive Operator for
-    Similarity Joins", 2006). Two items that share two members share one besides the busiest member
-    of either. So an item seeks candidates through all members but its busiest, and that one is
-    afterwards looked up per candidate. An account that has touched everything is the busiest
-    member of every item and produces no candidates at all. Long item lists that remain are split
-    into tiles of about ``tile`` items, which spread over the cluster.
+    - Items with the very same audience, such as a long tail that only crawlers visit, are twins.
+      Only the first ``size`` + 1 of them can be anyone's neighbour, so only those are compared.
+    - Two items that share two members share one besides the busiest member of either (the prefix
+      filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006). So an item
+      seeks candidates through all members but its busiest, which is looked up afterwards.
+    - The long item lists that remain are split into tiles of about ``tile`` items a side.
     """
     contacts = materialize(contacts.select("member", "item").distinct())
-    audiences = contacts.groupBy("item").agg(F.count("*").alias("audience"))
-    shareable = contacts.join(materialize(audiences.where(F.col("audience") > 1)), "item")
-    reach = materialize(shareable.groupBy("member").agg(F.count("*").alias("reach")))
-    ranked = shareable.join(reach, "member")
-    busiest = F.max_by("member", F.struct("reach", "member")).alias("busiest")
-    items = materialize(ranked.groupBy("item", "audience").agg(busiest))
-
-    located = contacts.join(items, "item").join(reach, "member")
-    candidates = _shared_without_busiest(located, tile).join(items, "item")
-    seen_by_busiest = contacts.select(
-        F.col("member").alias("busiest"), F.col("item").alias("other"), F.lit(1).alias("also")
+    items = materialize(_audiences(contacts))
+    compared = materialize(top_per_group(items, ["twins"], ["item"], size + 1, "place"))
+
+    overlaps = _overlaps(contacts.join(compared, "item"), compared, tile)
+    nearest = top_per_group(overlaps, ["item"], [F.desc("similarity"), "other"], size, "rank")
+
+    first_twins = compared.where(F.col("place") <= size).select(
+        "twins", F.col("item").alias("other"), F.col("place").alias("rank")
     )
-    others = items.select(F.col("item").alias("other"), F.col("audience").alias("other_audience"))
+    alike = items.join(compared, "item", "left_anti").join(first_twins, "twins")
+    return nearest.union(alike.select("item", "other", "audience", F.lit(1.0), "rank"))
+
+
+def _with_reach(contacts: DataFrame) -> DataFrame:
+    reach = contacts.groupBy("member").agg(F.count("*").alias("reach"))
+    return contacts.join(materialize(reach), "member")
+
+
+def _audiences(contacts: DataFrame) -> DataFrame:
+    """Each item with two or more members: their number, the busiest, and a 128-bit digest."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"h{seed}") for seed in (1, 2)]
+    audiences = _with_reach(contacts).groupBy("item")
+    return audiences.agg(
+        F.count("*").alias("audience"),
+        F.max_by("member", F.struct("reach", "member")).alias("busiest"),
+        F.struct(*digest).alias("twins"),
+    ).where(F.col("audience") > 1)
+
+
+def _overlaps(contacts: DataFrame, items: DataFrame, tile: int) -> DataFrame:
+    """All items that share two or more members, in both directions."""
+    candidates = _shared_without_busiest(_with_reach(contacts), tile).join(items, "item")
+    seen_by_busiest = contacts.select("member", "item", F.lit(1)).toDF("busiest", "other", "also")
+    others = items.select("item", "audience").toDF("other", "other_audience")
     overlaps = (
         candidates.join(seen_by_busiest, ["busiest", "other"], "left")
         .withColumn("shared", F.col("shared") + F.coalesce("also", F.lit(0)))

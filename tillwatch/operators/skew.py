@@ -36,12 +36,22 @@ def profile(
     """
     slices = _slices(rows)
     shares = [n / slices for n in range(1, slices)]
-    narrow = rows.select(_key_hash(keys).alias("_hash"), *numbers)
+    narrow = for_sketching(rows.select(_key_hash(keys).alias("_hash"), *numbers))
     hashes, *cuts = narrow.approxQuantile(narrow.columns, shares, 0.25 / slices)
     repeated = (int(value) for value, times in Counter(hashes).items() if times > 1)
     return HotKeys(tuple(keys), tuple(repeated)), cuts
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Read ``rows`` in a few tasks per core, without a shuffle.
+
+    Every task yields a sketch, and a single task merges all those of a group. This ties their
+    number to the size of the cluster rather than to that of the table.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(2 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.events import ACTIVITY, ORDER, VIEW, EventKind
 from tillwatch.operators.messages import decode
 from tillwatch.operators.validation import failed_fields, order_fault
-from tillwatch.sources.tables import TableStream, read_table
+from tillwatch.sources.tables import TableStream, read_table, spread_single_file, table_path
 from tillwatch.sources.topics import PublishedTopic, backlog
 from tillwatch.storage import output_folder
 from tillwatch.streaming.intake import landing, quarantine
@@ -72,20 +72,19 @@ def activity_landing_local_zone(
 
 def publish_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the archived orders as messages for replay, and read them back."""
-    return _published(spark, read_table(spark, data_dir, "order_events"), ORDER, out_dir)
+    return _published(spark, data_dir, out_dir, ORDER)
 
 
 def publish_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the archived activity out as messages for replay, and read them back."""
-    events = TableStream(data_dir, "activity_events").stream(spark)
-    return _published(spark, events, ACTIVITY, out_dir)
+    return _published(spark, data_dir, out_dir, ACTIVITY, as_stream=True)
 
 
 def publish_product_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the archived product views as messages for replay, and read them back."""
-    return _published(spark, read_table(spark, data_dir, "view_events"), VIEW, out_dir)
+    return _published(spark, data_dir, out_dir, VIEW)
 
 
 def _decoded(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
@@ -107,8 +106,18 @@ def _quarantined(
 
 
 def _published(
-    spark: SparkSession, events: DataFrame, kind: EventKind, out_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    kind: EventKind,
+    as_stream: bool = False,
 ) -> DataFrame:
+    name = f"{kind.name}_events"
+    if as_stream:
+        events = TableStream(data_dir, name).stream(spark)
+    else:
+        events = read_table(spark, data_dir, name)
+    events = spread_single_file(events, table_path(data_dir, name))
     out = output_folder(spark, out_dir)
     topic = PublishedTopic(f"{out}/{kind.topic}")
     publish(events, kind, topic, checkpoint=f"{out}/checkpoints/{kind.topic}")

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.events import ACTIVITY, ORDER
 from tillwatch.functions.times import HOUR
 from tillwatch.maintenance import OrderArchive, backfill
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, Summary
 from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import read_table
+from tillwatch.sources.topics import backlog
 from tillwatch.storage import output_folder, write_new_table
 from tillwatch.streaming.summaries import summary_table, upsert_job
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order summary of the whole topic as one batch query, which stores nothing."""
-    return ORDER_SUMMARY.of_messages(read_table(spark, data_dir, "order_messages"))
+    return ORDER_SUMMARY.of_messages(backlog(data_dir, ORDER).read(spark))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity summary of the whole topic as one batch query, which stores nothing."""
-    return ACTIVITY_SUMMARY.of_messages(read_table(spark, data_dir, "activity_messages"))
+    return ACTIVITY_SUMMARY.of_messages(backlog(data_dir, ACTIVITY).read(spark))
 
 
 def order_summary_backfill(
@@ -59,7 +61,7 @@ def order_archive_merge(
     """Merge the order topic into the order archive, keeping the latest version of each order."""
     archive = OrderArchive(spark, f"{output_folder(spark, out_dir)}/order_archive")
     archive.merge_events(read_table(spark, data_dir, "order_events"))
-    archive.merge_messages(read_table(spark, data_dir, "order_messages"))
+    archive.merge_messages(backlog(data_dir, ORDER).read(spark))
     return archive.orders.read()
 
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import topics
 from tillwatch.events import ACTIVITY, KINDS, ORDER, EventKind
+from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import backlog
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, balance and missing offsets for each partition of the three topics."""
-    return topics.partition_health(_recordings(spark, data_dir, *KINDS))
+    stored = {kind: read_table(spark, data_dir, f"{kind.name}_messages") for kind in KINDS}
+    return topics.partition_health(stored)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

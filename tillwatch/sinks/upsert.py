@@ -49,7 +49,7 @@ class UpsertTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._keep_versions = keep_versions
-        self._version: _Version | None = None
+        self._version = _Version()
         self._written: dict[str, OwnFolder] = {}
         self._superseded: deque[list[tuple[OwnFolder, str]]] = deque()
 
@@ -124,13 +124,16 @@ class UpsertTable:
                     folder.remove()
 
     def _current(self) -> _Version:
-        known = self._version
-        if known is None or self._folder.exists(self._version_file(known.number + 1)):
-            numbers = self._folder.numbers("version", "_versions")
-            text = self._folder.read_text(self._version_file(numbers[-1])) if numbers else "{}"
+        """Find the newest version with growing and shrinking steps, without listing them all."""
+        number, step = self._version.number, 1
+        while step:
+            found = self._folder.exists(self._version_file(number + step))
+            number, step = (number + step, step * 2) if found else (number, step // 2)
+        if number != self._version.number:
+            text = self._folder.read_text(self._version_file(number))
             self._version = _Version(**json.loads(text))
         return self._version
 
     @staticmethod
     def _version_file(number: int) -> str:
-        return f"_versions/version={number}"
+        return f"_versions/{number}.json"

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.session import configure
+from tillwatch.session import configure, shuffle_width
 from tillwatch.sources.base import Source
+from tillwatch.storage import Folder
+
+_SIZES_WORTH_SPREADING = range(2**20, 256 * 2**20)
 
 MESSAGE_SCHEMA = "partition_id bigint, msg_offset bigint, broker_time timestamp_ntz, payload binary"
 ORDER_SUMMARY_SCHEMA = (
@@ -65,6 +68,17 @@ def stream_files(
     return reader.parquet(path)
 
 
+def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` to all cores if it is just one modest file.
+
+    Such a file may be a single row group, which only one task can read, and parsing or writing JSON
+    costs several times more than this shuffle. Larger inputs split by themselves.
+    """
+    if Folder(rows.sparkSession, path).file_size() in _SIZES_WORTH_SPREADING:
+        return rows.repartition(shuffle_width(rows.sparkSession))
+    return rows
+
+
 @dataclass(frozen=True)
 class TableStream(Source):
     """A table's rows as a stream: those it has now, then those of every file added to it."""

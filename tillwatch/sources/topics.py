@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import EventKind
 from tillwatch.functions.times import moment
-from tillwatch.session import configure
+from tillwatch.session import configure, shuffle_width
 from tillwatch.sources.base import Source
-from tillwatch.sources.tables import MESSAGE_SCHEMA, stream_files, table_path
+from tillwatch.sources.tables import MESSAGE_SCHEMA, spread_single_file, stream_files, table_path
 from tillwatch.storage import Folder, OwnFolder, literal_rows
 
 EARLIEST = "earliest"
@@ -60,8 +60,9 @@ class KafkaTopic(Source):
         return {"format": "kafka", **address, **self.options}
 
     def stream(self, spark: SparkSession, notes_dir: str) -> DataFrame:
-        records = configure(spark).readStream.load(format="kafka", **self.read_options())
-        return self.as_messages(records)
+        # Without this, one task reads all that a partition holds, however uneven partitions are.
+        options = {"minPartitions": str(shuffle_width(spark)), **self.read_options()}
+        return self.as_messages(configure(spark).readStream.load(format="kafka", **options))
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ class RecordedTopic(_FolderTopic):
     _file_schema = MESSAGE_SCHEMA
 
     def _as_messages(self, files: DataFrame) -> DataFrame:
-        return files
+        return spread_single_file(files, self.path)
 
 
 class PublishedTopic(_FolderTopic):

@@ -35,6 +35,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._to_path(self / name))
 
+    def file_size(self) -> int:
+        """The size in bytes if the path turns out to be a single file, else 0."""
+        if not self.exists():
+            return 0
+        status = self._files.getFileStatus(self._to_path(self.path))
+        return status.getLen() if status.isFile() else 0
+
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder that Spark would not treat as hidden, sorted."""
         if not self.exists(name):
