@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import nullcontext
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -132,6 +133,15 @@ def test_cart_is_undecided_until_the_watermark_has_passed_its_limit(spark, inbox
     assert alerts == [("left", at("00:00"), at("00:30"), "10")]
 
 
+def test_backlog_keeps_a_session_that_spans_the_epoch(spark, inbox, out):
+    times = [datetime(1969, 12, 31, 23, 20), datetime(1969, 12, 31, 23, 40), datetime(1970, 1, 1)]
+    inbox.send(*[payload(time, session_id="reset") for time in times], step("00:00", "login"))
+
+    closed = sessions.closed_sessions(spark, inbox.source, out).catch_up(spark)
+
+    assert closed.collect() == [("reset", None, times[0], times[-1], 3, 2400)]
+
+
 def test_late_checkout_saves_a_cart_that_is_still_undecided(spark, inbox, out):
     batches = [
         [step("00:00", "add_to_cart"), step("00:20", "checkout", "other")],

@@ -111,7 +111,7 @@ def estimated_audience(
         f"{_BOUNDS_SCHEMA}, event_count bigint, approx_users bigint, approx_sessions bigint",
     )
 
-    def estimates(messages: DataFrame) -> DataFrame:
+    def counts(messages: DataFrame) -> DataFrame:
         events = timed_events(messages, ACTIVITY, ["user_id", "session_id"])
         return group_by_window(events, length=window, delay=delay).agg(
             F.count("*").alias("event_count"),
@@ -122,5 +122,5 @@ def estimated_audience(
     def current() -> DataFrame:
         return newest_revisions(log.read(), BOUNDS, ["event_count"]).drop("batch_id", "revisions")
 
-    job = StreamJob([source], estimates, Append(log), f"{path}/checkpoint", "update")
+    job = StreamJob([source], counts, Append(log), f"{path}/checkpoint", "update", few_groups=True)
     return LiveTable(job, current)

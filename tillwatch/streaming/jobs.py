@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -46,7 +47,8 @@ class StreamJob:
 
     An error in ``write`` stops the job before the checkpoint passes the batch, and the next start
     replays that batch, so ``write`` must be safe to repeat. ``settings`` are Spark settings for
-    this job alone; ``interval`` spaces the batches of a job that runs until it is stopped.
+    this job alone; ``interval`` spaces the batches of a job that runs until it is stopped. A job
+    with ``few_groups`` keeps its state in fewer partitions, since each commits in every batch.
     """
 
     sources: Sequence[Source]
@@ -56,6 +58,7 @@ class StreamJob:
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
     interval: timedelta | None = None
+    few_groups: bool = False
 
     def run(self, spark: SparkSession, until_stopped: bool = False) -> None:
         """Work off the backlog and return, or with ``until_stopped`` keep going."""
@@ -77,7 +80,8 @@ class StreamJob:
         elif self.interval is not None:
             writer = writer.trigger(processingTime=duration_text(self.interval))
         # A query copies the session's settings as it starts, and keeps its shuffle width for good.
-        settings = {"spark.sql.shuffle.partitions": str(shuffle_width(spark)), **STATE_UPKEEP}
+        width = math.isqrt(shuffle_width(spark)) if self.few_groups else shuffle_width(spark)
+        settings = {"spark.sql.shuffle.partitions": str(width), **STATE_UPKEEP}
         if Folder(spark, self.checkpoint).is_on_disk():
             settings |= _DISK_CHECKPOINTS
         with temporary_settings(spark, {**settings, **self.settings}):

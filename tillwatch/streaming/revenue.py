@@ -51,7 +51,7 @@ def sliding_revenue(
     def current() -> DataFrame:
         return newest_revisions(log.read(), keys, ["order_count"]).drop("batch_id", "revisions")
 
-    job = StreamJob([source], totals, Append(log), f"{path}/checkpoint", "update")
+    job = StreamJob([source], totals, Append(log), f"{path}/checkpoint", "update", few_groups=True)
     return LiveTable(job, current)
 
 

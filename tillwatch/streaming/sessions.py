@@ -33,6 +33,11 @@ _SETTINGS = {
     **LARGE_STATE,
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+
+# Watermarks start in 1970 and would drop earlier times even from a first backlog. The clock of the
+# session windows therefore runs exactly 2,000 years ahead, which shows only in progress reports.
+_CLOCK_LEAD = timedelta(days=730_485)
+
 _FUNNEL_COUNTS = ("logged_in", "searched", "carted", "checked_out", "logged_out")
 
 
@@ -168,5 +173,5 @@ def _session_events(messages: DataFrame, *fields: str) -> DataFrame:
 
 
 def _watched(events: DataFrame, delay: timedelta) -> DataFrame:
-    clocked = events.withColumn("clock", F.col("event_time").cast("timestamp"))
+    clocked = events.withColumn("clock", F.col("event_time").cast("timestamp") + _CLOCK_LEAD)
     return clocked.withWatermark("clock", duration_text(delay))

@@ -56,13 +56,15 @@ def summary_job(
 
     With ``closed_only`` a group is written just once instead, when the watermark closes its window.
     """
+    per_user = "user_id" in summary.dimensions
     return StreamJob(
         sources=[source],
         transform=summary.of_messages,
         write=Append(log, summary.preview_rows if preview else 0),
         checkpoint=checkpoint,
         output_mode="append" if closed_only else "update",
-        settings=LARGE_STATE if "user_id" in summary.dimensions else {},
+        settings=LARGE_STATE if per_user else {},
+        few_groups=not per_user,
     )
 
 
