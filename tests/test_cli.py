@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -41,6 +41,23 @@ def test_job_command_saves_its_result(spark, awkward_dir, out):
     assert spark.read.parquet(out).count() == 5
 
 
+def test_job_command_passes_parameters_in_their_own_types(spark, awkward_dir, out):
+    command = ["job", "hourly_order_forecast", awkward_dir, "--out-dir", out]
+
+    main([*command, "--set", "first_day=2024-03-11"])
+
+    forecast = spark.read.parquet(f"{out}/order_forecast")
+    assert forecast.agg({"hour_start": "min"}).first()[0] == datetime(2024, 3, 11)
+
+
+@pytest.mark.parametrize("assignment", ["first_day=soon", "last_day=2024-03-11"])
+def test_job_command_rejects_a_wrong_parameter(awkward_dir, capsys, assignment):
+    with pytest.raises(SystemExit):
+        main(["job", "hourly_order_forecast", awkward_dir, "--set", assignment])
+
+    assert "first_day" in capsys.readouterr().err
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
 

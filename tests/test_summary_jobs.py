@@ -7,15 +7,19 @@ import threading
 import time
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import Inbox, assert_same_rows, at, frame, payload
 from tillwatch.events import ORDER
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sources.topics import EARLIEST, LATEST, KafkaTopic, PublishedTopic, RecordedTopic
+from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish
 from tillwatch.streaming.summaries import LiveSummaries, catch_up, summary_job, summary_log
 
@@ -168,13 +172,46 @@ def test_kafka_topic_passes_position_and_options_to_the_connector():
         replace(topic, start="yesterday")
 
 
-def test_kafka_records_become_messages(spark):
-    records = spark.sql(
-        "SELECT 2 AS partition, 9L AS offset, TIMESTAMP '2024-01-01T00:00:00Z' AS timestamp, "
-        "X'7B7D' AS value, 'orders' AS topic"
+def test_job_reads_the_records_that_the_kafka_connector_gives(spark, inbox, out, monkeypatch):
+    inbox.send(order("00:01", 10), order("00:02", 5), partition=3)
+    # No broker runs here: a file stream with the connector's columns stands in for it.
+    records = inbox.source.stream(spark, f"{out}/notes").selectExpr(
+        "payload AS value",
+        "int(partition_id) AS partition",
+        "msg_offset AS offset",
+        "timestamp(broker_time) AS timestamp",
     )
+    connector = Mock(return_value=records)
+    monkeypatch.setattr(DataStreamReader, "load", connector)
 
-    messages = KafkaTopic.as_messages(records)
+    log = catch_up(spark, ORDER_SUMMARY, KafkaTopic("broker.example:9092", "orders"), out)
 
-    assert messages.dtypes == frame(spark, "order_messages", []).dtypes
-    assert messages.collect() == [(2, 9, at("00:00"), b"{}")]
+    assert_same_rows(totals(log), [(at("00:00"), 15.0, 2)])
+    assert connector.call_args.kwargs.items() >= {"format": "kafka", "minPartitions": "4"}.items()
+    assert KafkaTopic.as_messages(records).dtypes == inbox.source.read(spark).dtypes
+
+
+def test_publishing_hands_the_topic_to_the_kafka_connector(spark, monkeypatch):
+    connector = Mock()
+    monkeypatch.setattr(DataFrameWriter, "save", connector)
+
+    publish(frame(spark, "order_events", [{}]), ORDER, KafkaTopic("broker.example:9092", "orders"))
+
+    address = {"kafka.bootstrap.servers": "broker.example:9092"}
+    connector.assert_called_once_with(format="kafka", mode="append", topic="orders", **address)
+
+
+def test_progress_log_warns_of_dropped_messages(spark, inbox, out, caplog):
+    inbox.send(order("01:00"))
+    catch_up(spark, ORDER_SUMMARY, inbox.source, out)
+    inbox.send(order("00:00"))
+    listener = ProgressLogger()
+    spark.streams.addListener(listener)
+    try:
+        catch_up(spark, ORDER_SUMMARY, inbox.source, out)
+        deadline = time.monotonic() + 30
+        while "1 late groups dropped" not in caplog.text:
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+    finally:
+        spark.streams.removeListener(listener)

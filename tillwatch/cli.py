@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,13 @@ from tillwatch.streaming.summaries import set_up_tables
 
 _KINDS = {kind.name: kind for kind in KINDS}
 _SUMMARIES = {summary.kind.name: summary for summary in SUMMARIES}
+_READERS = {
+    bool: json.loads,
+    int: int,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda minutes: timedelta(minutes=float(minutes)),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -63,6 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", help="one of those that 'list' shows")
     job.add_argument("data_dir")
     job.add_argument("--out-dir", help="where the job keeps its own tables and checkpoints")
+    job.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a parameter of the job, such as cutoff=2024-05-01; lengths of time are in minutes",
+    )
     job.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
     job.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 
@@ -118,9 +134,8 @@ def _job(arguments: argparse.Namespace) -> None:
     job = all_jobs().get(arguments.name)
     if job is None:
         raise ConfigError(f"there is no job {arguments.name}; see 'tillwatch list'")
-    options = {"out_dir": arguments.out_dir} if arguments.out_dir else {}
-    if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise ConfigError(f"{arguments.name} takes no --out-dir")
+    out_dir = [f"out_dir={arguments.out_dir}"] if arguments.out_dir else []
+    options = _job_options(job, [*out_dir, *arguments.set])
     with _session() as spark:
         result = job(spark, arguments.data_dir, **options)
         if arguments.save:
@@ -129,6 +144,22 @@ def _job(arguments: argparse.Namespace) -> None:
             result.show(arguments.rows, truncate=False)
 
 
+def _job_options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``NAME=VALUE`` texts as the job's optional parameters, typed like their defaults."""
+    _spark, _data_dir, *optional = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    options = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            known = ", ".join(defaults) or "none"
+            raise ConfigError(f"{job.__name__} has no parameter {name}; it has {known}")
+        try:
+            options[name] = _READERS.get(type(defaults[name]), str)(text)
+        except ValueError as error:
+            raise ConfigError(f"{name}: {error}") from error
+    return options
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in sorted(all_jobs().items()):

@@ -26,8 +26,9 @@ def frequent_sets(
 
     Sets grow level by level on bitmaps, as in Eclat (Zaki, "Scalable Algorithms for Association
     Mining", 2000): two frequent sets that differ in their last item give a candidate, whose
-    baskets are the AND of theirs. Rare items are gone before any set is formed, and a page packs
-    64 baskets of one owner, so an account with a huge basket every day pays once per page. MLlib's
+    baskets are the AND of theirs. Rare items are gone before any set is formed, which leaves no
+    basket with more items than the mean basket size divided by ``min_share``. A page packs 64
+    baskets of one owner, so an account with a huge basket every day pays once per page. MLlib's
     FP-growth has no size limit and would list every subset of what such baskets share.
     """
     by_page = entries.groupBy("owner", word_number("basket").alias("page"), "item")
@@ -57,15 +58,11 @@ def frequent_sets(
         )
     )
     levels = []
-    for size in range(2, max_size + 1):
-        found = _extend(found, size)
-        if size < max_size:
-            found = materialize(found)
-        counted = found.groupBy("items").agg(_baskets(), F.max("chance").alias("chance"))
-        levels.append(counted.where(is_frequent))
-        if size < max_size:
-            levels[-1] = materialize(levels[-1])
-            found = found.join(levels[-1], "items", "left_semi")
+    for size in range(2, max_size):
+        candidates = materialize(_extend(found, size))
+        levels.append(materialize(_counted(candidates).where(is_frequent)))
+        found = candidates.join(levels[-1], "items", "left_semi")
+    levels.append(_counted(_extend(found, max_size)).where(is_frequent))
 
     return reduce(DataFrame.unionByName, levels).select(
         "items", "baskets", support.alias("support"), (support / F.col("chance")).alias("lift")
@@ -76,6 +73,10 @@ def _baskets() -> Column:
     return F.sum(F.bit_count("bits")).alias("baskets")
 
 
+def _counted(found: DataFrame) -> DataFrame:
+    return found.groupBy("items").agg(_baskets(), F.max("chance").alias("chance"))
+
+
 def _extend(found: DataFrame, size: int) -> DataFrame:
     """Join sets that agree in all but their last item, where they share a basket of a page.
 

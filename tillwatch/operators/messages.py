@@ -32,6 +32,7 @@ def decode(
     types = [f"{name}: {field_type(name)}" for name in fields]
     schema = f"array<struct<{', '.join([*types, 'timestamp: string'])}>>"
     items = F.from_json(_enclosed(), schema, _STRICT_JSON)
+    # The transform only gives the parsed items a name, so that using them twice parses once.
     sole = F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))
     parsed = messages.withColumn("_event", once(sole[0]))
 

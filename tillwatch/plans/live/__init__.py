@@ -86,7 +86,7 @@ def order_summary_database(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    database: Database | None = None,
+    database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
 ) -> DataFrame:
@@ -98,7 +98,7 @@ def activity_summary_database(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    database: Database | None = None,
+    database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
 ) -> DataFrame:
@@ -153,10 +153,12 @@ def _into_database(
     summary: Summary,
     data_dir: str,
     out_dir: str | None,
-    database: Database | None,
+    database: Database | str | None,
     table: str | None,
     connections: int,
 ) -> DataFrame:
     out = output_folder(spark, out_dir)
+    if isinstance(database, str):
+        database = Database(url=database)
     log = summary_log(spark, summary, database or embedded_database(spark, out), table, connections)
     return summary.current(catch_up(spark, summary, backlog(data_dir, summary.kind), out, log))

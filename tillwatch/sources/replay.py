@@ -13,6 +13,9 @@ from tillwatch.sources.tables import MESSAGE_SCHEMA, stream_files
 from tillwatch.sources.topics import RecordedTopic, backlog
 from tillwatch.storage import Folder, OwnFolder
 
+# Small row groups let many tasks share a batch even if it was copied by few.
+_ROW_GROUP_BYTES = 2**20
+
 
 class Replay(PacedSource):
     """Streams a ``topic`` in one batch per clock ``period`` of broker time that has any.
@@ -35,7 +38,8 @@ class Replay(PacedSource):
             copy = OwnFolder(spark, notes.path, "replay")
             period = period_number("broker_time", self._period)
             numbered = self._topic.read(spark).withColumn("period", period)
-            numbered.write.partitionBy("period").parquet(copy / "waiting")
+            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("period").parquet(copy / "waiting")
             copy.make("inbox")
             notes.write_text("replay.txt", copy.name)
         copy = self._copy = Folder(spark, notes / notes.read_text("replay.txt"))

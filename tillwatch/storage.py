@@ -20,8 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         hadoop_settings = spark.sparkContext._jsc.hadoopConfiguration()
         self._files = self._to_path(self.path).getFileSystem(hadoop_settings)
 

@@ -93,11 +93,10 @@ def abandoned_carts(
         events = _session_events(messages, "user_id", "event_type")
         events = _watched(events.where(F.col("event_type").isin("add_to_cart", "checkout")), delay)
         # A window closes when the watermark reaches its end, but a checkout at that very instant
-        # would still save the cart. Windows therefore run one microsecond behind the clock.
-        lagged = (F.col("clock") + MICROSECOND).alias(
-            "clock", metadata=events.schema["clock"].metadata
-        )
-        events = events.select("session_id", "user_id", "event_type", "event_time", lagged)
+        # would still save the cart. So windows lie a microsecond later, under the same watermark.
+        watermark = events.schema["clock"].metadata
+        later = (F.col("clock") + MICROSECOND).alias("clock", metadata=watermark)
+        events = events.select("session_id", "user_id", "event_type", "event_time", later)
 
         adds = F.col("event_type") == "add_to_cart"
         window = F.session_window("clock", duration_text(patience))
