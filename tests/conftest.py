@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tillwatch-tests", "local[4]", settings)
+    session = build_session("tillwatch-tests", "local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

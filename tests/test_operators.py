@@ -109,6 +109,17 @@ def test_expected_visits_sum_the_geometric_series(spark, direct_nodes):
     assert_same_rows(visits, first + second)
 
 
+def test_iterated_walk_agrees_with_the_solved_one_even_if_it_swings(spark):
+    # The weight hops between 1 and 2 for ever, so its shape never settles.
+    steps = [(0, 1, 1.0), (1, 2, 0.1), (2, 1, 0.2), (3, 3, 0.99)]
+    graph = frame(spark, "source bigint, target bigint, probability double", steps)
+    starts = frame(spark, "walk bigint, node bigint, weight double", [(1, 0, 1.0), (2, 3, 1.0)])
+
+    iterated = expected_visits(graph, starts, direct_nodes=0)
+
+    assert_same_rows(iterated, expected_visits(graph, starts).collect())
+
+
 @pytest.mark.parametrize(("size", "tile"), [(3, 3), (50, 3), (50, 256)])
 def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, tile):
     chance = random.Random(3)

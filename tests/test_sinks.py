@@ -9,12 +9,16 @@ from tests.support import assert_same_rows, at, frame
 from tillwatch.sinks.base import NO_BATCH, Batch
 from tillwatch.sinks.database import Database, DatabaseTable, embedded_database
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import Layout, UpsertTable, by_hash
 from tillwatch.storage import Folder
 
 SCHEMA = "key bigint, total bigint"
 
 
+def by_key():
+    return Layout(F.col("key"), "key")
+
+
 def rows(spark, *values):
     return frame(spark, SCHEMA, values)
 
@@ -97,11 +101,11 @@ def test_password_reaches_the_connector_but_not_the_logs():
 
 
 def test_merge_rewrites_only_touched_partitions_and_ignores_replays(spark, out):
-    table = UpsertTable(spark, out, SCHEMA, F.col("key") % 2)
+    table = UpsertTable(spark, out, SCHEMA, Layout(F.col("key") % 2, "odd and even"))
     table.merge(rows(spark, (1, 10), (2, 20)), add_up, Batch("a", 0))
     untouched = table.read([0]).inputFiles()
 
-    for writer in (table, UpsertTable(spark, out, SCHEMA, table.partition)):
+    for writer in (table, UpsertTable(spark, out, SCHEMA, table.layout)):
         assert writer.merge(rows(spark, (1, 1), (3, 3)), add_up, Batch("a", 1)) == {1}
 
     assert_same_rows(table.read(), [(1, 11), (2, 20), (3, 3)])
@@ -112,7 +116,7 @@ def test_merge_that_dies_before_its_commit_leaves_no_trace(spark, out, monkeypat
     def die(*_):
         raise OSError("connection lost")
 
-    table = UpsertTable(spark, out, SCHEMA, F.col("key"))
+    table = UpsertTable(spark, out, SCHEMA, by_key())
     table.replace(rows(spark, (1, 10)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "write_text", die)
@@ -125,7 +129,7 @@ def test_merge_that_dies_before_its_commit_leaves_no_trace(spark, out, monkeypat
 
 
 def test_replace_can_empty_a_partition_and_other_readers_see_it(spark, out):
-    writer, reader = (UpsertTable(spark, out, SCHEMA, F.col("key")) for _ in range(2))
+    writer, reader = (UpsertTable(spark, out, SCHEMA, by_key()) for _ in range(2))
     writer.replace(rows(spark, (-1, 1), (2, 2)))
     assert reader.read().count() == 2
 
@@ -134,9 +138,16 @@ def test_replace_can_empty_a_partition_and_other_readers_see_it(spark, out):
     assert reader.read().collect() == [(-1, 1)]
 
 
+def test_table_refuses_another_layout(spark, out):
+    UpsertTable(spark, out, SCHEMA, by_hash("key", 2)).replace(rows(spark, (1, 1)))
+
+    with pytest.raises(ValueError, match="key in 2 buckets"):
+        UpsertTable(spark, out, SCHEMA, by_hash("key", 4)).merge(rows(spark, (1, 1)), add_up)
+
+
 def test_writer_removes_only_its_own_superseded_partitions(spark, out):
-    UpsertTable(spark, out, SCHEMA, F.col("key")).replace(rows(spark, (1, 1)))
-    table = UpsertTable(spark, out, SCHEMA, F.col("key"), keep_versions=1)
+    UpsertTable(spark, out, SCHEMA, by_key()).replace(rows(spark, (1, 1)))
+    table = UpsertTable(spark, out, SCHEMA, by_key(), keep_versions=1)
     table.merge(rows(spark, (1, 1), (2, 1)), add_up)
 
     for _ in range(3):

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, at, payload, run_sql
-from tillwatch.events import ACTIVITY, KINDS, ORDER
+from tillwatch.events import ACTIVITY, KINDS, ORDER, VIEW
+from tillwatch.functions.times import HOUR, MINUTE
 from tillwatch.operators.summaries import ORDER_SUMMARY
 from tillwatch.operators.validation import order_fault
 from tillwatch.plans import all_jobs, equivalent_sql
+from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import MESSAGE_SCHEMA, table_path
-from tillwatch.streaming import orders, revenue, sessions
+from tillwatch.streaming import audience, orders, revenue, sessions
 from tillwatch.streaming.intake import landing, quarantine
 from tillwatch.streaming.summaries import deduplicated_order_job, summary_table
 
@@ -76,6 +78,23 @@ def test_batch_that_is_lost_from_the_cache_is_computed_again(spark, awkward_dir,
     assert_same_rows(result, run_sql(equivalent_sql()[name], awkward_dir)[1])
 
 
+@pytest.mark.parametrize(
+    ("name", "build", "kinds"),
+    [
+        ("trending_products_stream", audience.trending_products, [VIEW]),
+        ("session_funnel_stream", sessions.login_funnel, [ACTIVITY]),
+        ("order_burst_alerts_stream", orders.order_bursts, [ORDER]),
+        ("checkout_order_match_stream", orders.checkout_matches, [ACTIVITY, ORDER]),
+    ],
+)
+def test_length_of_the_periods_does_not_matter(spark, awkward_dir, out, name, build, kinds):
+    sources = [replay(awkward_dir, kind, 2 * HOUR) for kind in kinds]
+
+    result = build(spark, *sources, out, period=4 * MINUTE).catch_up(spark)
+
+    assert_same_rows(result, run_sql(equivalent_sql()[name], awkward_dir)[1])
+
+
 def test_first_message_of_an_order_counts_across_restarts(spark, inbox, out):
     table = summary_table(spark, ORDER_SUMMARY, f"{out}/table")
     first = payload(at("00:01"), order_id="a", amount=2)

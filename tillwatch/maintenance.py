@@ -12,7 +12,7 @@ from tillwatch.operators.messages import decode
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.summaries import Summary
 from tillwatch.sinks.files import replace_partitions
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import Layout, UpsertTable, by_period
 from tillwatch.sources.tables import MESSAGE_SCHEMA
 from tillwatch.storage import cached, materialize
 
@@ -59,14 +59,13 @@ class OrderArchive:
     _SCHEMA = f"{ORDER.schema}, origin string"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.orders = UpsertTable(
-            spark, f"{path}/orders", self._SCHEMA, period_number("event_time", DAY)
-        )
+        by_day = by_period("event_time", DAY)
+        self.orders = UpsertTable(spark, f"{path}/orders", self._SCHEMA, by_day)
         self.set_aside = UpsertTable(
             spark,
             f"{path}/set_aside",
             f"{self._SCHEMA}, {MESSAGE_SCHEMA}, copies bigint",
-            F.coalesce(period_number("broker_time", DAY), F.lit(0)),
+            Layout(F.coalesce(period_number("broker_time", DAY), F.lit(0)), "day of arrival"),
         )
 
     def merge_events(self, events: DataFrame) -> None:

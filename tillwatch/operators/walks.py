@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.storage import cached, materialize, scratch_folder, write_new_table
 
+_STEPS_PER_CHECK = 4
+
 
 def expected_visits(
     steps: DataFrame, starts: DataFrame, direct_nodes: int = 4096, tolerance: float = 1e-12
@@ -25,7 +27,7 @@ def expected_visits(
 
     Events condense into graphs over products or sites, which are often small. A graph that is
     counted to have at most ``direct_nodes`` nodes and walks is solved as one linear system. Any
-    larger one is iterated with joins until a step adds less than ``tolerance`` of a walk's visits.
+    larger one is iterated with joins until each walk's visits are known to about ``tolerance``.
     """
     steps, starts = materialize(steps), materialize(starts)
     ends = steps.select(F.explode(F.array("source", "target")).alias("node"))
@@ -56,27 +58,43 @@ def _solve(steps: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _iterate(steps: DataFrame, starts: DataFrame, tolerance: float) -> DataFrame:
+    """Push the walks' weight along the edges until the visits still to come are known.
+
+    Long before the weight under way has died out, it settles into a fixed shape that only shrinks
+    by a constant ratio per step. From then on the remaining visits are a geometric series.
+    """
     scratch = scratch_folder(starts.sparkSession)
-    weight = F.col("weight").cast("double")
+    weight, moving, ratio = F.col("weight").cast("double"), F.col("moving"), F.col("ratio")
     state = starts.select("walk", "node", weight.alias("visits"), weight.alias("moving"))
-    unsettled = (F.sum("moving") > tolerance * F.sum("visits")).alias("unsettled")
+    shrinkage = F.coalesce(F.try_divide(F.sum(moving), F.sum("moved")), F.lit(0.0))
+    misfit = F.sum(F.abs(moving - ratio * F.col("moved")))
+    is_settled = misfit <= tolerance * F.sum(F.col("visits") * (1 - ratio) ** 2)
     # The edges are shuffled once; after that only the weights travel.
     with cached(steps.repartition("source")) as edges:
-        for number in count():
-            if state.groupBy("walk").agg(unsettled).where("unsettled").isEmpty():
+        for number in count(1):
+            state = write_new_table(_advance(state, edges), scratch / f"step-{number}")
+            scratch.remove(f"step-{number - 1}")
+            if number % _STEPS_PER_CHECK:
+                continue
+            ratios = materialize(state.groupBy("walk").agg(shrinkage.alias("ratio")))
+            rated = state.join(ratios, "walk")
+            if rated.groupBy("walk").agg(is_settled.alias("done")).where("NOT done").isEmpty():
                 break
-            state = write_new_table(_advance(state, edges), scratch / f"step-{number + 1}")
-            scratch.remove(f"step-{number}")
-    return state.drop("moving")
+    visits = F.col("visits") + moving * ratio / (1 - ratio)
+    return rated.select("walk", "node", visits.alias("visits"))
 
 
 def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
-    """Move the weight that is under way one step on, and add it to the visits where it arrives."""
-    arriving = F.col("moving") * F.col("probability")
-    moved = state.join(steps, F.col("node") == F.col("source"))
+    """Take one step: the weight that was ``moving`` has ``moved``, and visits where it arrives."""
+    arriving, nothing = F.col("moving") * F.col("probability"), F.lit(0.0)
+    left = state.select("walk", "node", "visits", nothing.alias("arrived"), "moving")
+    edges_taken = state.join(steps, F.col("node") == F.col("source"))
     return (
-        state.withColumn("moving", F.lit(0.0))
-        .union(moved.select("walk", "target", arriving, arriving))
+        left.union(edges_taken.select("walk", "target", arriving, arriving, nothing))
         .groupBy("walk", "node")
-        .agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving"))
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.sum("arrived").alias("moving"),
+            F.sum("moving").alias("moved"),
+        )
     )

@@ -6,18 +6,38 @@ import json
 from collections import deque
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import duration_text, period_number
 from tillwatch.sinks.base import Batch
 from tillwatch.storage import Folder, OwnFolder, cached, no_rows
 
 
+class Layout(NamedTuple):
+    """Each row's partition ``number``, a non-null integer, and a ``name`` for that rule."""
+
+    number: Column
+    name: str
+
+
+def by_period(column: str, length: timedelta) -> Layout:
+    return Layout(period_number(column, length), f"{column} by {duration_text(length)}")
+
+
+def by_hash(column: str, buckets: int) -> Layout:
+    return Layout(F.pmod(F.xxhash64(column), F.lit(buckets)), f"{column} in {buckets} buckets")
+
+
 @dataclass(frozen=True)
 class _Version:
     """The folder that holds each partition, and the last batch merged from each stream."""
 
+    layout: str
     number: int = -1
     folders: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -29,11 +49,11 @@ class _Version:
 class UpsertTable:
     """A table whose changed partitions are rewritten, for one writer at a time.
 
-    ``partition`` gives each row a non-null integer, such as its day or a hash bucket. Plain
-    Parquet has no MERGE, and overwriting in place loses rows if the job dies halfway. So changed
-    partitions go to a new folder, and a small version file then points readers to it and records
-    the batch, which makes a replay change nothing. Partitions that this object wrote are removed
-    ``keep_versions`` changes after they were superseded, which leaves readers time to finish.
+    Plain Parquet has no MERGE, and overwriting in place loses rows if the job dies halfway. So
+    changed partitions go to a new folder, and a small version file then points readers to it and
+    records the batch, which makes a replay change nothing. Partitions that this object wrote are
+    removed ``keep_versions`` changes after they were superseded, which leaves readers time to
+    finish. A table keeps the ``layout`` that it was first written with, and refuses any other.
     """
 
     def __init__(
@@ -41,15 +61,15 @@ class UpsertTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partition: Column,
+        layout: Layout,
         keep_versions: int = 20,
     ):
-        self.partition = partition
+        self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._keep_versions = keep_versions
-        self._version = _Version()
+        self._version = _Version(layout.name)
         self._written: dict[str, OwnFolder] = {}
         self._superseded: deque[list[tuple[OwnFolder, str]]] = deque()
 
@@ -66,7 +86,7 @@ class UpsertTable:
         return self._spark.read.schema(self._schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        return {part for (part,) in rows.select(self.partition).distinct().collect()}
+        return {part for (part,) in rows.select(self.layout.number).distinct().collect()}
 
     def merge(
         self,
@@ -98,13 +118,14 @@ class UpsertTable:
         if before.has(batch):
             return
         target = OwnFolder(self._spark, self._folder.path, f"v{before.number + 1}")
-        placed = rows.select(*self._schema.names, self.partition.alias("part"))
+        placed = rows.select(*self._schema.names, self.layout.number.alias("part"))
         placed.hint("rebalance", "part").write.parquet(target.path, "append", "part")
 
         filled = [str(part) for part in target.numbers("part")]
         replaced = {*filled, *map(str, partitions)}
         kept = {part: name for part, name in before.folders.items() if part not in replaced}
         after = _Version(
+            layout=before.layout,
             number=before.number + 1,
             folders=kept | dict.fromkeys(filled, target.name),
             batches=before.batches | dict([batch] if batch else []),
@@ -132,6 +153,8 @@ class UpsertTable:
         if number != self._version.number:
             text = self._folder.read_text(self._version_file(number))
             self._version = _Version(**json.loads(text))
+        if self._version.layout != self.layout.name:
+            raise ValueError(f"{self._folder.path} is laid out as {self._version.layout}")
         return self._version
 
     @staticmethod

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,13 @@ from pyspark.sql import functions as F
 from tillwatch.events import ACTIVITY, VIEW, WINDOW
 from tillwatch.functions.ordering import present
 from tillwatch.functions.sketches import distinct_sketch
-from tillwatch.functions.times import HOUR, period_number
+from tillwatch.functions.times import HOUR
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.windows import BOUNDS, group_by_window, with_window
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Append, Refresh, Step
 from tillwatch.streaming.jobs import LiveTable, StreamJob
@@ -32,7 +34,7 @@ def view_summary(
         spark,
         f"{path}/product_view_summary",
         f"{_BOUNDS_SCHEMA}, category string, device string, view_count bigint, viewers bigint",
-        period_number("window_start", period),
+        by_period("window_start", period),
     )
 
     def add_up(per_viewer: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def trending_products(
         f"{path}/trending_products",
         "window_start timestamp_ntz, product_rank int, product_id string, view_count bigint, "
         "previous_count bigint",
-        period_number("window_start", period),
+        by_period("window_start", period),
     )
 
     def rank(counts: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def trending_products(
         listed = top.join(before, ["window_start", "product_id"], "left")
         return listed.fillna({"previous_count": 0})
 
-    return _from_view_counts(spark, source, path, ["product_id"], lists, rank, reach=(0, 1))
+    reach = range(math.ceil(WINDOW / period) + 1)
+    return _from_view_counts(spark, source, path, ["product_id"], lists, rank, reach)
 
 
 def _from_view_counts(
@@ -78,11 +81,11 @@ def _from_view_counts(
     fields: list[str],
     report: UpsertTable,
     derive: Step,
-    reach: tuple[int, ...] = (0,),
+    reach: Sequence[int] = (0,),
 ) -> LiveTable:
     """Keep view counts per window and ``fields``, and a report that is derived from them."""
     columns = [_BOUNDS_SCHEMA, *(f"{name} string" for name in fields), "view_count bigint"]
-    counts = UpsertTable(spark, f"{path}/view_counts", ", ".join(columns), report.partition)
+    counts = UpsertTable(spark, f"{path}/view_counts", ", ".join(columns), report.layout)
 
     def single_views(messages: DataFrame) -> DataFrame:
         return with_window(timed_events(messages, VIEW, fields)).withColumn("view_count", F.lit(1))

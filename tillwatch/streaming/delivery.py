@@ -75,5 +75,5 @@ class Refresh:
         stale = {period + step for period in changed for step in self.reach}
         if stale:
             needed = {period - step for period in stale for step in self.reach}
-            fresh = self.derive(self.facts.read(needed)).where(self.report.partition.isin(stale))
-            self.report.replace(fresh, stale, batch)
+            fresh = self.derive(self.facts.read(needed))
+            self.report.replace(fresh.where(self.report.layout.number.isin(stale)), stale, batch)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import ACTIVITY, ORDER
 from tillwatch.functions.ordering import present
-from tillwatch.functions.times import HOUR, period_number
+from tillwatch.functions.times import HOUR
 from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.rolling import trailing_counts
 from tillwatch.operators.skew import salted_join
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Refresh
 from tillwatch.streaming.jobs import LiveTable, StreamJob
@@ -37,13 +37,13 @@ def order_bursts(
         spark,
         f"{path}/orders",
         "order_id string, user_id string, event_time timestamp_ntz",
-        period_number("event_time", period),
+        by_period("event_time", period),
     )
     alerts = UpsertTable(
         spark,
         f"{path}/burst_alerts",
         "user_id string, alert_time timestamp_ntz, recent_orders bigint, burst_start timestamp_ntz",
-        period_number("alert_time", period),
+        by_period("alert_time", period),
     )
 
     def identified(messages: DataFrame) -> DataFrame:
@@ -83,14 +83,14 @@ def checkout_matches(
         f"{path}/checkouts_and_orders",
         "is_order boolean, partition_id bigint, msg_offset bigint, user_id string, "
         "event_time timestamp_ntz, order_id string, amount double",
-        period_number("event_time", period),
+        by_period("event_time", period),
     )
     matches = UpsertTable(
         spark,
         f"{path}/checkout_matches",
         "partition_id bigint, msg_offset bigint, user_id string, checkout_time timestamp_ntz, "
         "order_id string, order_time timestamp_ntz, amount double",
-        period_number("checkout_time", period),
+        by_period("checkout_time", period),
     )
 
     def both(activity_messages: DataFrame, order_messages: DataFrame) -> DataFrame:

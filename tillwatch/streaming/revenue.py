@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import ORDER, WINDOW
 from tillwatch.functions.ordering import present
+from tillwatch.functions.times import WEEK
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.windows import BOUNDS, with_window
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import UpsertTable, by_hash, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Append, Merge, unchanged
 from tillwatch.streaming.jobs import LiveTable, StreamJob
@@ -68,7 +69,7 @@ def catalog_checked_revenue(
         f"{path}/catalog_revenue",
         "order_date date, catalog_category string, status string, order_count bigint, "
         "total_revenue double",
-        F.year("order_date"),
+        by_period("order_date", 13 * WEEK),
     )
     catalog = products.select("product_id", F.col("category").alias("catalog_category"))
 
@@ -99,8 +100,7 @@ def buyer_profiles(spark: SparkSession, source: Source, path: str, buckets: int
     """Each buyer's running totals, first and last order, and the payment method of the last.
 
     The table remembers where the last order stood in the topic, so an older order that arrives
-    later cannot replace its payment method. A batch rewrites the hash ``buckets`` of its buyers;
-    their number must stay the same for the life of the table.
+    later cannot replace its payment method. A batch rewrites the hash ``buckets`` of its buyers.
     """
     table = UpsertTable(
         spark,
@@ -108,7 +108,7 @@ def buyer_profiles(spark: SparkSession, source: Source, path: str, buckets: int
         "user_id string, order_count bigint, total_revenue double, first_order timestamp_ntz, "
         "last_order timestamp_ntz, last_partition_id bigint, last_msg_offset bigint, "
         "last_payment_method string",
-        F.pmod(F.xxhash64("user_id"), F.lit(buckets)),
+        by_hash("user_id", buckets),
     )
     place = ("last_partition_id", "last_msg_offset")
 

@@ -23,7 +23,7 @@ from tillwatch.functions.times import (
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Append, Refresh
 from tillwatch.streaming.jobs import LARGE_STATE, LiveTable, StreamJob
@@ -121,30 +121,26 @@ def login_funnel(
 
     The state store keeps each session's steps and first login. An earlier login that arrives late
     moves the session to another window, so the state also lists the periods that held a login,
-    and those are the ones recounted. ``period`` must be a multiple of the window.
+    and those are the ones recounted.
     """
-    sessions = UpsertTable(
-        spark,
-        f"{path}/sessions",
-        "session_id string, login_time timestamp_ntz, steps int",
-        period_number("login_time", period),
-    )
+    layout = by_period("window_start", period)
+    counts_schema = ", ".join(f"{name} bigint" for name in _FUNNEL_COUNTS)
     funnel = UpsertTable(
-        spark,
-        f"{path}/funnel",
-        ", ".join(["window_start timestamp_ntz", *(f"{name} bigint" for name in _FUNNEL_COUNTS)]),
-        period_number("window_start", period),
+        spark, f"{path}/funnel", f"window_start timestamp_ntz, {counts_schema}", layout
+    )
+    sessions = UpsertTable(
+        spark, f"{path}/steps", "session_id string, window_start timestamp_ntz, steps int", layout
     )
 
     def progress(messages: DataFrame) -> DataFrame:
-        login = F.when(F.col("event_type") == STEPS[0], F.col("event_time"))
+        login = F.when(F.col("event_type") == STEPS[0], period_start("event_time", WINDOW))
         events = _session_events(messages, "event_type")
         changed = events.groupBy("session_id").agg(
-            F.min(login).alias("login_time"),
+            F.min(login).alias("window_start"),
             steps_taken().alias("steps"),
             F.collect_set(period_number(login, period)).alias("login_periods"),
         )
-        return changed.where(present("login_time"))
+        return changed.where(present("window_start"))
 
     def login_periods(changes: DataFrame) -> set[int]:
         periods = changes.select(F.explode("login_periods")).distinct()
@@ -152,7 +148,7 @@ def login_funnel(
 
     def latest_progress(rows: DataFrame) -> DataFrame:
         return rows.groupBy("session_id").agg(
-            F.min("login_time").alias("login_time"), F.bit_or("steps").alias("steps")
+            F.min("window_start").alias("window_start"), F.bit_or("steps").alias("steps")
         )
 
     def count_steps(rows: DataFrame) -> DataFrame:
@@ -160,7 +156,7 @@ def login_funnel(
             F.count_if(reached("steps", number)).alias(name)
             for number, name in enumerate(_FUNNEL_COUNTS, start=1)
         ]
-        return rows.groupBy(period_start("login_time", WINDOW).alias("window_start")).agg(*counts)
+        return rows.groupBy("window_start").agg(*counts)
 
     refresh = Refresh(sessions, funnel, count_steps, combine=latest_progress, touched=login_periods)
     job = StreamJob([source], progress, refresh, f"{path}/checkpoint", "update", LARGE_STATE)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ORDER
-from tillwatch.functions.times import DAY, period_number
+from tillwatch.functions.times import DAY
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.summaries import ORDER_SUMMARY, SUMMARIES, Summary
 from tillwatch.sinks.base import AppendTable
 from tillwatch.sinks.database import Database, DatabaseTable
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Append, Merge, unchanged
 from tillwatch.streaming.jobs import LARGE_STATE, StreamJob, run_jobs
@@ -40,7 +40,7 @@ def summary_table(
     spark: SparkSession, summary: Summary, path: str, period: timedelta = DAY
 ) -> UpsertTable:
     """The table with one current row per group. A merge rewrites only the periods it touches."""
-    return UpsertTable(spark, path, summary.schema, period_number("window_start", period))
+    return UpsertTable(spark, path, summary.schema, by_period("window_start", period))
 
 
 def summary_job(
