@@ -150,6 +150,19 @@ def test_lists_are_the_best_unseen_products_however_the_catalog_is_cut(spark, sh
     assert_same_rows(model.recommend(5, shard_size), expected)
 
 
+def test_product_with_too_many_users_for_one_task_is_still_learnt_whole(spark):
+    niche = [(user, 1 + user % 8) for user in range(400)]
+    best_seller = [(user, 0) for user in range(16, 400)]
+    events = frame(spark, "user_id bigint, product_id bigint", niche + best_seller)
+    catalog = spark.range(12).toDF("product_id")
+
+    model = TasteModel.train(events, catalog, rank=2, users_per_item=100)
+
+    favourites = model.recommend(size=1).where(F.col("user_id") < 16)
+    assert_same_rows(favourites.select("user_id", "product_id"), [(user, 0) for user in range(16)])
+    assert model.products.count() == 12
+
+
 def test_forecast_beats_last_week(spark, sample_dir):
     week = predictions.hourly_order_forecast(spark, sample_dir).toPandas()
 

@@ -11,7 +11,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, at, frame
+from tillwatch.functions.times import MINUTE
+from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.similarity import nearest_items
@@ -178,3 +180,37 @@ def test_frequent_sets_equal_counting_every_subset(spark, lane_size):
     ]
     assert {len(row[0]) for row in expected} == {2, 3, 4}
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_nearest_match_equals_comparing_every_pair(spark, forward):
+    chance = random.Random(5)
+
+    def made_up(count):
+        keys = [None, *range(40), *[7] * 20]
+        times = [None, *(at("00:00") + n * MINUTE for n in range(12))]
+        labels = [None, "a", "b"]
+        return [tuple(map(chance.choice, (keys, times, labels))) for _ in range(count)]
+
+    events, candidates, reach = made_up(300), made_up(200), 2 * MINUTE
+    schema = "key bigint, event_time timestamp_ntz, label string"
+
+    def nearest(key, time):
+        usable = [(t, label) for k, t, label in candidates if k == key and None not in (k, t, time)]
+        gaps = [(t - time if forward else time - t, not label, label, t) for t, label in usable]
+        best = min((gap for gap in gaps if 0 * MINUTE <= gap[0] <= reach), default=[None] * 4)
+        return best[3], best[2]
+
+    matched = match_nearest(
+        frame(spark, schema, events),
+        frame(spark, schema, candidates),
+        ["key"],
+        reach,
+        forward=forward,
+        take=["label"],
+        amounts={"events": F.lit(1)},
+    )
+
+    totals = matched.groupBy("key", "event_time", "match.event_time", "match.label").sum("events")
+    expected = Counter((key, time, *nearest(key, time)) for key, time, _ in events)
+    assert_same_rows(totals, [(*row, count) for row, count in expected.items()])

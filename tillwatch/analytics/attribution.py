@@ -50,10 +50,10 @@ def by_last_referrer(
 def _credit(
     orders: DataFrame, causes: DataFrame, within: timedelta, columns: list[str], *keys: Column
 ) -> DataFrame:
-    measures = [F.count("*").alias("order_count"), total(finite("amount")).alias("revenue")]
-    credited = match_nearest(orders, causes, ["user_id"], within, take=columns, measures=measures)
+    amounts = {"order_count": F.lit(1), "revenue": finite("amount")}
+    credited = match_nearest(orders, causes, ["user_id"], within, take=columns, amounts=amounts)
     return credited.groupBy(*keys, *[F.col("match")[name].alias(name) for name in columns]).agg(
-        F.sum("order_count").alias("order_count"), F.sum("revenue").alias("revenue")
+        F.sum("order_count").alias("order_count"), total("revenue").alias("revenue")
     )
 
 
@@ -105,11 +105,14 @@ def _journey_moves(orders: DataFrame, touched: DataFrame) -> DataFrame:
         timed_user_events(orders).select("user_id", at, F.lit(_WON))
     )
     timeline = Timeline.profile(stops, ["user_id"], "at")
-    stops = stops.distinct().withColumn("is_order", F.col("target") == _WON)
-    left_at = F.when(F.col("is_order"), _START).otherwise(F.col("target"))
+    stops = timeline.hot.shrink(stops, lambda rows: rows.distinct())
+    stops = stops.withColumn("is_order", F.col("target") == _WON)
+    stop = F.struct("at", "target")
+    linked = timeline.preceding(stops, stop, "before", ties=["is_order", "target"])
+    source = F.coalesce(F.nullif(F.col("before.target"), F.lit(_WON)), F.lit(_START))
     return (
-        timeline.preceding(stops, left_at, "source", ties=["is_order", "target"])
-        .fillna({"source": _START})
+        linked.where(~stop.eqNullSafe(F.col("before")))
+        .withColumn("source", source)
         .where((F.col("source") != _START) | ~F.col("is_order"))
         .groupBy("source", "target")
         .count()

@@ -93,13 +93,16 @@ def _thin_out_hot_sessions(events: DataFrame, last_step: int) -> DataFrame:
     timeline = Timeline.profile(events, ["session_id"], "at")
     if not timeline.slices_keys:
         return events
-    hot = timeline.with_slice(events.where(timeline.hot.match()).distinct(), "slice")
-    slices = Window.partitionBy("session_id", "slice")
-    opened = hot.withColumn("opening", F.min("at").over(slices))
-    chained = _with_chains(opened, slices, range(1, last_step + 1), last_step)
-    decisive = [F.col(name) for name in chained.columns if name not in hot.columns]
-    kept = chained.where(F.col("at").isin(decisive)).select(events.columns)
-    return events.where(~timeline.hot.match()).union(kept)
+
+    def decisive_rows(rows: DataFrame) -> DataFrame:
+        sliced = timeline.with_slice(rows.distinct(), "slice")
+        slices = Window.partitionBy("session_id", "slice")
+        opened = sliced.withColumn("opening", F.min("at").over(slices))
+        chained = _with_chains(opened, slices, range(1, last_step + 1), last_step)
+        decisive = [F.col(name) for name in chained.columns if name not in sliced.columns]
+        return chained.where(F.col("at").isin(decisive)).select(rows.columns)
+
+    return timeline.hot.shrink(events, decisive_rows)
 
 
 def transitions(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
@@ -113,8 +116,11 @@ def transitions(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
         .where(present("step"))
     )
     timeline = Timeline.profile(events, ["session_id"], "at")
-    linked = timeline.preceding(events.distinct(), F.struct("step", "at"), "before", ties=["step"])
-    arrivals = linked.groupBy(
+    events = timeline.hot.shrink(events, lambda rows: rows.distinct())
+    event = F.struct("step", "at")
+    linked = timeline.preceding(events, event, "before", ties=["step"])
+    without_repeats = linked.where(~event.eqNullSafe(F.col("before")))
+    arrivals = without_repeats.groupBy(
         F.coalesce("before.step", F.lit(0)).alias("source"), F.col("step").alias("target")
     ).agg(F.count("*").alias("moves"), F.avg(F.col("at") - F.col("before.at")).alias("gap"))
 

@@ -16,7 +16,7 @@ from tillwatch.operators.itemsets import frequent_sets
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.similarity import nearest_items
 from tillwatch.operators.timeline import Timeline
-from tillwatch.operators.walks import expected_visits
+from tillwatch.operators.walks import iterated_visits
 from tillwatch.storage import materialize
 
 
@@ -48,7 +48,7 @@ def view_conversion(
         ["user_id", "product_id"],
         within,
         forward=True,
-        measures=[F.count("*").alias("views")],
+        amounts={"views": F.lit(1)},
     )
     counts = matched.groupBy("product_id").agg(
         F.sum("views").alias("views"),
@@ -109,7 +109,8 @@ def browse_rank(
         "user_id", F.col("product_id").alias("target"), micros("event_time").alias("at")
     )
     timeline = Timeline.profile(opened, ["user_id"], "at")
-    linked = timeline.preceding(opened.distinct(), F.struct("target", "at"), "before", ["target"])
+    opened = timeline.hot.shrink(opened, lambda rows: rows.distinct())
+    linked = timeline.preceding(opened, F.struct("target", "at"), "before", ties=["target"])
     is_move = (F.col("before.target") != F.col("target")) & (
         F.col("at") - F.col("before.at") <= within // MICROSECOND
     )
@@ -128,7 +129,7 @@ def browse_rank(
         "source", "target", (damping * F.col("count") / F.col("moves_out")).alias("probability")
     )
     starts = nodes.select(F.lit(0).alias("walk"), "node", F.lit(1.0).alias("weight"))
-    visits = expected_visits(steps, starts)
+    visits = iterated_visits(steps, starts)
     score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
     return nodes.join(visits, "node").select(
         F.col("node").alias("product_id"), "moves_in", "moves_out", score.alias("score")

@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.money import total
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize, no_rows
@@ -38,28 +39,42 @@ class TasteModel:
 
     @classmethod
     def train(
-        cls, events: DataFrame, catalog: DataFrame, rank: int = 16, passes: int = 8, seed: int = 0
+        cls,
+        events: DataFrame,
+        catalog: DataFrame,
+        rank: int = 16,
+        passes: int = 8,
+        seed: int = 0,
+        users_per_item: int = 1_000_000,
     ) -> TasteModel:
-        """Learn from ``events`` with a non-null ``user_id`` and a ``product_id`` in the catalog."""
+        """Learn from ``events`` with a non-null ``user_id`` and a ``product_id`` in the catalog.
+
+        ALS gathers the vectors of an item's whole audience in one task. A product with more than
+        ``users_per_item`` users therefore takes part as several items that share its audience.
+        Interest in it is interest in any of them, so its vector is the sum of theirs.
+        """
         spark = events.sparkSession
-        products = _numbered(catalog.select("product_id"), "item")
         pairs = events.select("user_id", "product_id").distinct()
-        contacts = materialize(pairs.join(products, "product_id"))
+        contacts = materialize(pairs.join(catalog, "product_id", "left_semi"))
         users = _numbered(contacts.select("user_id").distinct(), "user")
+        items = _numbered(_split_products(catalog, contacts, users_per_item), "item")
 
         user_factors = item_factors = no_rows(spark, "id int, features array<float>")
         if not contacts.isEmpty():
             als = ALS(rank=rank, maxIter=passes, seed=seed, **_IMPLICIT_FEEDBACK)
-            ratings = contacts.join(users, "user_id").withColumn("rating", F.lit(1.0))
-            fitted = als.setNumBlocks(shuffle_width(spark)).fit(ratings)
+            ratings = _with_items(contacts, items).join(users, "user_id")
+            als.setNumBlocks(shuffle_width(spark))
+            fitted = als.fit(ratings.select("user", "item", F.lit(1.0).alias("rating")))
             user_factors, item_factors = fitted.userFactors, fitted.itemFactors
 
-        no_taste = F.array_repeat(F.lit(0).cast("float"), rank)
+        summed = F.array(*[total(F.col("features")[axis]) for axis in range(rank)])
         users = users.join(user_factors.toDF("user", "tastes"), "user").drop("user")
-        products = products.join(item_factors.toDF("item", "tastes"), "item", "left").select(
-            "product_id", F.coalesce("tastes", no_taste).alias("tastes")
+        products = (
+            items.join(item_factors.withColumnRenamed("id", "item"), "item", "left")
+            .groupBy("product_id")
+            .agg(summed.cast("array<float>").alias("tastes"))
         )
-        return cls(materialize(users), materialize(products), contacts.drop("item"))
+        return cls(materialize(users), materialize(products), contacts)
 
     def recommend(self, size: int = 10, shard_size: int = 100_000) -> DataFrame:
         """Each user's ``size`` best products among all that they have had no contact with.
@@ -117,6 +132,22 @@ class TasteModel:
             shared.destroy()
 
 
+def _split_products(catalog: DataFrame, contacts: DataFrame, users_per_item: int) -> DataFrame:
+    """One row for each ``part`` of a product, with the number of ``parts`` that it has."""
+    audiences = contacts.groupBy("product_id").count()
+    parts = F.coalesce(F.ceil(F.col("count") / users_per_item), F.lit(1))
+    sized = catalog.join(audiences, "product_id", "left").select("product_id", parts.alias("parts"))
+    return sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+
+
+def _with_items(contacts: DataFrame, items: DataFrame) -> DataFrame:
+    """Deal each product's contacts to its parts."""
+    sizes = items.where(F.col("part") == 0).select("product_id", "parts")
+    part = F.pmod(F.xxhash64("user_id", "product_id"), "parts")
+    dealt = contacts.join(sizes, "product_id").select("user_id", "product_id", part.alias("part"))
+    return dealt.join(items, ["product_id", "part"])
+
+
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
     """Number ``rows`` densely with the 32-bit ids that ALS needs, without sorting them."""
     ticketed = materialize(rows.withColumn("_ticket", F.monotonically_increasing_id()))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.ordering import first_by, present
+from tillwatch.functions.ordering import nulls_last, present
 from tillwatch.functions.times import MICROSECOND, micros
 from tillwatch.operators.timeline import Timeline
 
@@ -21,37 +21,46 @@ def match_nearest(
     *,
     forward: bool = False,
     take: Sequence[str] = (),
-    measures: Sequence[Column] = (),
+    amounts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Match each key and ``event_time`` of ``events`` to the latest candidate at or before it.
+    """Match each of ``events`` to its key's latest candidate at or before its ``event_time``.
 
     With ``forward`` the match is the earliest candidate at or after it. Either may be at most
-    ``within`` away. The result has one row per distinct key and time, with the aggregates
-    ``measures`` over its events and a ``match`` struct of the candidate's ``event_time`` and
-    ``take`` columns. Among candidates of one instant the least by ``take`` wins, nulls last.
-    ``match`` is null if there is no candidate, or if the event lacks a key or time.
+    ``within`` away. Among candidates of one instant the least by ``take`` wins, nulls last.
+
+    The result has the keys, ``event_time``, the named ``amounts`` of the event and a ``match``
+    struct of the candidate's ``event_time`` and ``take`` columns. ``match`` is null if there is no
+    candidate, or if the event lacks a key or time. Events of one key and instant may come as a
+    single row, with their amounts added up.
 
     A range join pairs every event with every candidate in reach, which is quadratic for a busy
-    key. Here both sides shrink to one row per instant and are walked once in time order.
+    key. Here both sides are shuffled together and walked once in time order.
     """
-    instant = [*keys, "event_time"]
-    candidates = candidates.where(present(*instant))
-    offers = candidates.groupBy(instant).agg(first_by("event_time", *take).alias("_offer"))
-    asks = events.groupBy(instant).agg(*measures) if measures else events.select(instant).distinct()
-
-    # An event without a time needs some place on the timeline; its distance is null all the same.
-    position = F.coalesce(micros("event_time"), F.lit(0)).alias("_position")
-    both = events.select(*keys, position).union(candidates.select(*keys, position))
-    timeline = Timeline.profile(both, keys, "_position")
-
-    is_ask = F.isnull("_offer")
-    rows = asks.unionByName(offers, allowMissingColumns=True).select(
-        "*", position, (~is_ask if forward else is_ask).alias("_turn")
+    amounts = amounts or {}
+    # Looking back is looking ahead along a reversed clock. An event without a time needs some
+    # place on it; its distance is null all the same.
+    clock = F.coalesce(micros("event_time"), F.lit(0))
+    position = (clock if forward else -clock).alias("_position")
+    asks = events.select(
+        *keys, position, "event_time", *[value.alias(name) for name, value in amounts.items()]
+    )
+    offers = candidates.where(present(*keys, "event_time")).select(
+        *keys, position, nulls_last("event_time", *take).alias("_offer")
     )
-    nearest = timeline.following if forward else timeline.preceding
-    matched = nearest(rows, F.col("_offer"), "_nearest", ties=["_turn"]).where(is_ask)
+
+    def one_per_instant(rows: DataFrame) -> DataFrame:
+        # Only asks have an event_time, which keeps them apart from the offers of their instant.
+        return rows.groupBy(*keys, "_position", "event_time").agg(
+            F.min("_offer").alias("_offer"), *[F.sum(name).alias(name) for name in amounts]
+        )
+
+    rows = asks.unionByName(offers, allowMissingColumns=True)
+    timeline = Timeline.profile(rows, keys, "_position")
+    rows = timeline.hot.shrink(rows, one_per_instant)
+    # An ask's offer is null, which sorts it before the offers of its own instant.
+    matched = timeline.following(rows, F.col("_offer"), "_nearest", ties=["_offer"])
 
     distance = F.abs(micros("_nearest.event_time") - micros("event_time"))
-    match = F.struct(*[F.col(f"_nearest.{name}") for name in ("event_time", *take)])
-    in_reach = distance <= within // MICROSECOND
-    return matched.select(*asks.columns, F.when(in_reach, match).alias("match"))
+    nearest = F.struct(*[F.col(f"_nearest.{name}") for name in ("event_time", *take)])
+    match = F.when(distance <= within // MICROSECOND, nearest).alias("match")
+    return matched.where(F.isnull("_offer")).select(*keys, "event_time", *amounts, match)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,12 @@ class HotKeys:
     def match(self) -> Column:
         return _key_hash(self.columns).isin(list(self.hashes))
 
+    def shrink(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the rows of the hot keys through ``reduce``, and spare all others its shuffle."""
+        if not self.hashes:
+            return rows
+        return rows.where(~self.match()).unionByName(reduce(rows.where(self.match())))
+
 
 def profile(
     rows: DataFrame, keys: Sequence[str], *numbers: str

@@ -4,6 +4,8 @@ A window function sends all rows of a key to one task, which fails when a guest
 crawler holds a large share of a table. A ``Timeline`` finds such keys and cuts their rows into
 slices of even size along the ordering. Each slice is then an ordinary window partition, seeded
 with one row that sums up the slices before it. All other keys stay whole and pay nothing extra.
+
+Rows at the same position share a slice, so callers first merge those with ``timeline.hot.shrink``.
 """
 
 from __future__ import annotations
@@ -97,7 +99,7 @@ class Timeline:
             valued = valued.unionByName(seeds, allowMissingColumns=True)
         so_far = (
             Window.partitionBy(*groups)
-            .orderBy(*map(direction, [self.position, *ties]))
+            .orderBy(direction(self.position), *map(F.desc if reverse else F.asc, ties))
             .rowsBetween(Window.unboundedPreceding, 0 if own_row else -1)
         )
         scanned = valued.select(*rows.columns, fold("_value").over(so_far).alias(name))

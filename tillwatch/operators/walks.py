@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.storage import cached, materialize, scratch_folder, write_new_table
+from tillwatch.storage import materialize, scratch_folder, write_new_table
 
-_STEPS_PER_CHECK = 4
+# Steps that run as one Spark query before the state is stored and checked.
+_STEPS_PER_CHECK = 12
 
 
-def expected_visits(
-    steps: DataFrame, starts: DataFrame, direct_nodes: int = 4096, tolerance: float = 1e-12
-) -> DataFrame:
+def expected_visits(steps: DataFrame, starts: DataFrame, direct_nodes: int = 1024) -> DataFrame:
     """The expected number of ``visits`` that each ``walk`` pays to each ``node`` before it ends.
 
     ``steps`` has one row per ``source`` and ``target`` with its ``probability``. What a node's
@@ -25,9 +24,9 @@ def expected_visits(
     end. ``starts`` has the ``weight`` with which each ``walk`` begins at each ``node``. Pairs that
     are never visited may be missing from the result.
 
-    Events condense into graphs over products or sites, which are often small. A graph that is
-    counted to have at most ``direct_nodes`` nodes and walks is solved as one linear system. Any
-    larger one is iterated with joins until each walk's visits are known to about ``tolerance``.
+    A chain that is counted to have at most ``direct_nodes`` nodes and walks is a small matrix,
+    however many events it came from. It is solved as one linear system, which takes no longer if
+    walks hardly ever end. Any larger one goes to ``iterated_visits``.
     """
     steps, starts = materialize(steps), materialize(starts)
     ends = steps.select(F.explode(F.array("source", "target")).alias("node"))
@@ -36,7 +35,7 @@ def expected_visits(
     )
     if max(sizes.first()) <= direct_nodes:
         return _solve(steps, starts)
-    return _iterate(steps, starts, tolerance)
+    return iterated_visits(steps, starts)
 
 
 def _solve(steps: DataFrame, starts: DataFrame) -> DataFrame:
@@ -57,44 +56,44 @@ def _solve(steps: DataFrame, starts: DataFrame) -> DataFrame:
     return starts.sparkSession.createDataFrame(pa.Table.from_pandas(result), schema)
 
 
-def _iterate(steps: DataFrame, starts: DataFrame, tolerance: float) -> DataFrame:
-    """Push the walks' weight along the edges until the visits still to come are known.
+def iterated_visits(steps: DataFrame, starts: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """``expected_visits`` for a graph of any size, to about ``tolerance`` of each walk's total.
 
-    Long before the weight under way has died out, it settles into a fixed shape that only shrinks
-    by a constant ratio per step. From then on the remaining visits are a geometric series.
+    Joins push the walks' weight along the edges. Long before the weight under way has died out, it
+    settles into a fixed shape that only shrinks by a constant ratio per step. From then on the
+    remaining visits are a geometric series.
     """
+    links = materialize(_with_stays(steps, starts))
     scratch = scratch_folder(starts.sparkSession)
-    weight, moving, ratio = F.col("weight").cast("double"), F.col("moving"), F.col("ratio")
+    visits, moving, moved, ratio = map(F.col, ["visits", "moving", "moved", "ratio"])
+
+    # In one step, the weight that was moving has moved, and visits the nodes where it arrives.
+    arriving = moving * F.col("probability")
+    leaves_by, arrives_at = F.col("node") == F.col("source"), F.col("target").alias("node")
+    after_step = [
+        F.sum(visits * F.col("stays") + arriving).alias("visits"),
+        F.sum(arriving).alias("moving"),
+        F.sum(moving * F.col("stays")).alias("moved"),
+    ]
+    shrinkage = F.coalesce(F.try_divide(F.sum(moving), F.sum(moved)), F.lit(0.0))
+    misfit = F.sum(F.abs(moving - ratio * moved))
+    is_settled = misfit <= tolerance * F.sum(visits * (1 - ratio) ** 2)
+
+    weight = F.col("weight").cast("double")
     state = starts.select("walk", "node", weight.alias("visits"), weight.alias("moving"))
-    shrinkage = F.coalesce(F.try_divide(F.sum(moving), F.sum("moved")), F.lit(0.0))
-    misfit = F.sum(F.abs(moving - ratio * F.col("moved")))
-    is_settled = misfit <= tolerance * F.sum(F.col("visits") * (1 - ratio) ** 2)
-    # The edges are shuffled once; after that only the weights travel.
-    with cached(steps.repartition("source")) as edges:
-        for number in count(1):
-            state = write_new_table(_advance(state, edges), scratch / f"step-{number}")
-            scratch.remove(f"step-{number - 1}")
-            if number % _STEPS_PER_CHECK:
-                continue
-            ratios = materialize(state.groupBy("walk").agg(shrinkage.alias("ratio")))
-            rated = state.join(ratios, "walk")
-            if rated.groupBy("walk").agg(is_settled.alias("done")).where("NOT done").isEmpty():
-                break
-    visits = F.col("visits") + moving * ratio / (1 - ratio)
-    return rated.select("walk", "node", visits.alias("visits"))
-
-
-def _advance(state: DataFrame, steps: DataFrame) -> DataFrame:
-    """Take one step: the weight that was ``moving`` has ``moved``, and visits where it arrives."""
-    arriving, nothing = F.col("moving") * F.col("probability"), F.lit(0.0)
-    left = state.select("walk", "node", "visits", nothing.alias("arrived"), "moving")
-    edges_taken = state.join(steps, F.col("node") == F.col("source"))
-    return (
-        left.union(edges_taken.select("walk", "target", arriving, arriving, nothing))
-        .groupBy("walk", "node")
-        .agg(
-            F.sum("visits").alias("visits"),
-            F.sum("arrived").alias("moving"),
-            F.sum("moving").alias("moved"),
-        )
-    )
+    for number in count(1):
+        for _ in range(_STEPS_PER_CHECK):
+            state = state.join(links, leaves_by).groupBy("walk", arrives_at).agg(*after_step)
+        state = write_new_table(state, scratch / f"state-{number}")
+        scratch.remove(f"state-{number - 1}")
+        rated = state.join(state.groupBy("walk").agg(shrinkage.alias("ratio")), "walk")
+        if rated.groupBy("walk").agg(is_settled.alias("done")).where("NOT done").isEmpty():
+            break
+    return rated.select("walk", "node", (visits + moving * ratio / (1 - ratio)).alias("visits"))
+
+
+def _with_stays(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add a link that ``stays`` at each node, to carry its visits so far into the next step."""
+    nodes = starts.select("node").union(steps.select("target")).distinct()
+    moves = steps.select("source", "target", "probability", F.lit(0.0).alias("stays"))
+    return moves.union(nodes.select("node", "node", F.lit(0.0), F.lit(1.0)))

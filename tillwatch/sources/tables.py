@@ -72,10 +72,11 @@ def spread_single_file(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows read from ``path`` to all cores if it is just one modest file.
 
     Such a file may be a single row group, which only one task can read, and parsing or writing JSON
-    costs several times more than this shuffle. Larger inputs split by themselves.
+    costs several times more than this shuffle. Dealing by row number, unlike dealing in turn, needs
+    no sort to be repeatable. Larger inputs split by themselves.
     """
     if Folder(rows.sparkSession, path).file_size() in _SIZES_WORTH_SPREADING:
-        return rows.repartition(shuffle_width(rows.sparkSession))
+        return rows.repartition(shuffle_width(rows.sparkSession), "_metadata.row_index")
     return rows
 
 

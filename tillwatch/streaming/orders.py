@@ -106,7 +106,7 @@ def checkout_matches(
     def match(rows: DataFrame) -> DataFrame:
         checkouts = rows.where(~F.col("is_order"))
         nearest = match_nearest(
-            checkouts,
+            checkouts.select("user_id", "event_time").distinct(),
             rows.where("is_order"),
             ["user_id"],
             within,
