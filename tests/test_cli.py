@@ -13,6 +13,7 @@ from tillwatch.config import Config, ConfigError
 from tillwatch.events import ORDER
 from tillwatch.operators.summaries import SUMMARIES
 from tillwatch.plans import all_jobs, equivalent_sql
+from tillwatch.streaming.reports import LIVE_REPORTS
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -35,6 +36,28 @@ def test_published_archive_streams_to_the_same_summary_as_a_backfill(
     assert live.current(spark, SUMMARIES[1]).isEmpty()
 
 
+def test_all_live_reports_run_side_by_side_from_one_configuration(
+    spark, awkward_dir, tmp_path, out, capsys
+):
+    config = tmp_path / "shop.toml"
+    topics = f'[topics]\nrecordings = "{awkward_dir}"\nstart = "earliest"'
+    config.write_text(f'{topics}\n[reports]\nfolder = "{out}"')
+
+    main(["watch", str(config), *LIVE_REPORTS, "--backlog"])
+
+    results = {name: Config.load(config).live_report(spark, name).read() for name in LIVE_REPORTS}
+    assert not [name for name, rows in results.items() if rows.isEmpty()]
+    _, matches = run_sql(equivalent_sql()["checkout_order_match_stream"], awkward_dir)
+    assert_same_rows(results["checkout_matches"], matches)
+    main(["show", str(config), "abandoned_carts"])
+    assert "alert_time" in capsys.readouterr().out
+
+
+def test_live_report_refuses_a_zone_that_it_would_ignore(spark):
+    with pytest.raises(ConfigError, match="another zone"):
+        Config('[activity]\nzone = "Europe/Oslo"').live_report(spark, "closed_sessions")
+
+
 def test_job_command_saves_its_result(spark, awkward_dir, out):
     main(["job", "session_funnel", awkward_dir, "--save", out])
 
@@ -64,6 +87,13 @@ def test_list_describes_every_job(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
 
 
+def test_describe_explains_a_job_and_its_parameters(capsys):
+    main(["describe", "late_orders"])
+
+    printed = capsys.readouterr().out
+    assert "watermark" in printed and "period = 30 (minutes)" in printed
+
+
 def test_service_example_takes_credentials_from_the_environment(monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv("SHOP_DB_USER", "writer")

@@ -18,7 +18,7 @@ from tillwatch.models.outliers import NormalSessions, session_behaviour
 from tillwatch.models.recommendations import TasteModel
 from tillwatch.models.repeat_purchase import buyer_histories
 from tillwatch.models.segments import SegmentModel
-from tillwatch.plans import predictions
+from tillwatch.plans import equivalent_sql, predictions
 
 CUTOFF = datetime(2024, 3, 18)
 CONTACTS = """
@@ -205,3 +205,23 @@ def test_crawler_and_hijacked_session_stand_out(spark):
     flagged = dict(scored.where("is_unusual").select("session_id", "main_reason").collect())
     assert flagged.keys() == {"crawler", "hijacked"} and flagged["hijacked"] == "changes_user"
     assert scored.where(F.col("anomaly_score") >= 0).count() == 503
+
+
+def test_screened_summary_lacks_exactly_the_unusual_sessions(spark, tmp_path):
+    def events(session, count, user):
+        return [
+            (None, user, session, "search", None, "Oslo", at("00:04:59") + n * SECOND)
+            for n in range(count)
+        ]
+
+    kept = [row for n in range(400) for row in events(f"s{n}", 1 + n % 3, n % 50)]
+    kept += [*events(None, 30, None), {}]
+    folders = [tmp_path / "with", tmp_path / "without"]
+    for folder, rows in zip(folders, [kept + events("crawler", 400, 7), kept]):
+        folder.mkdir()
+        write_tables(folder, activity_events=rows)
+
+    screened = predictions.screened_activity_summary(spark, str(folders[0]))
+
+    _, expected = run_sql(equivalent_sql()["activity_summary_backfill"], str(folders[1]))
+    assert_same_rows(screened, expected)

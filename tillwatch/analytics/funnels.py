@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.sessions import timed_session_events
 from tillwatch.events import STEPS
+from tillwatch.functions.money import total
 from tillwatch.functions.ordering import first_by, present
 from tillwatch.functions.steps import reached, step_number, steps_taken
-from tillwatch.functions.times import micros
+from tillwatch.functions.times import DAY, micros, seconds_between
+from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.timeline import Timeline
+from tillwatch.storage import materialize
 
 
 def funnel(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
@@ -149,3 +153,35 @@ def transitions(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
         (moves / F.sum(moves).over(Window.partitionBy("source"))).alias("share"),
         (F.col("gap") / 1e6).alias("avg_gap_seconds"),
     )
+
+
+def cart_recovery(activity: DataFrame, orders: DataFrame, within: timedelta = DAY) -> DataFrame:
+    """Per day, the sessions that end on an unpaid cart, and those whose user orders soon after.
+
+    A session is dated by its last addition to the cart, and belongs to the least user who added.
+    """
+    adds = F.col("event_type") == "add_to_cart"
+    sessions = (
+        timed_session_events(activity)
+        .where(F.col("event_type").isin("add_to_cart", "checkout"))
+        .groupBy("session_id")
+        .agg(
+            F.max(F.when(adds, F.col("event_time"))).alias("cart_time"),
+            F.max(F.when(~adds, F.col("event_time"))).alias("checkout_time"),
+            F.min(F.when(adds, F.col("user_id"))).alias("user_id"),
+        )
+    )
+    unpaid = F.isnull("checkout_time") | (F.col("checkout_time") < F.col("cart_time"))
+    carts = sessions.where(present("cart_time") & unpaid)
+    carts = materialize(carts.select("user_id", F.col("cart_time").alias("event_time")))
+    matched = match_nearest(
+        carts, orders, ["user_id"], within, forward=True, amounts={"carts": F.lit(1)}
+    )
+    recovered = total(F.when(present("match"), F.col("carts")))
+    waited = F.sum(F.col("carts") * seconds_between("event_time", "match.event_time"))
+    return matched.groupBy(F.to_date("event_time").alias("cart_date")).agg(
+        F.sum("carts").alias("abandoned_carts"),
+        recovered.alias("recovered_carts"),
+        (recovered / F.sum("carts")).alias("recovery_rate"),
+        F.try_divide(waited, recovered).alias("avg_seconds_to_order"),
+    )

@@ -1,4 +1,4 @@
-"""The health of recorded topics: balance, gaps, drifting fields, delays and lateness."""
+"""The health of recorded topics: balance, gaps, drifting fields, repeats, delays and lateness."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.events import WINDOW, EventKind
 from tillwatch.functions.money import total
+from tillwatch.functions.ordering import nulls_last, present
 from tillwatch.functions.sketches import percentiles
 from tillwatch.functions.times import (
     HOUR,
@@ -84,6 +85,65 @@ def schema_drift(topics: Topics) -> DataFrame:
     return _united(topics, fields_in_use)
 
 
+def repeated_deliveries(topics: Topics) -> DataFrame:
+    """Per topic and hour of first arrival, the event ids that came again, and how.
+
+    An id is in conflict if its messages differ in a decoded field. Only a 64-bit digest of those
+    fields is shuffled, and repeats of an id merge before that.
+    """
+
+    def digested(messages: DataFrame, kind: EventKind) -> DataFrame:
+        own_id, *content = kind.columns
+        digest = F.xxhash64(nulls_last(*content)).alias("digest")
+        identified = decode(messages, kind).where(present(own_id))
+        return identified.select(F.col(own_id).alias("id"), "broker_time", digest)
+
+    first, last = F.min("broker_time"), F.max("broker_time")
+    by_id = _united(topics, digested).groupBy("topic", "id")
+    events = by_id.agg(
+        period_start(first, HOUR).alias("hour_start"),
+        F.count("*").alias("messages"),
+        (F.min("digest") != F.max("digest")).alias("conflicts"),
+        seconds_between(first, last).alias("seconds"),
+    )
+    return events.groupBy("topic", "hour_start").agg(
+        F.count("*").alias("events"),
+        F.sum("messages").alias("messages"),
+        F.count_if(F.col("messages") > 1).alias("repeated_events"),
+        F.count_if("conflicts").alias("conflicting_events"),
+        F.max("seconds").alias("longest_repeat_seconds"),
+    )
+
+
+def settling(
+    topics: Topics,
+    wait_minutes: Sequence[int] = (0, 1, 2, 5, 10, 30, 60),
+    window: timedelta = WINDOW,
+) -> DataFrame:
+    """For each wait after a window's end, the messages that have arrived and the whole windows."""
+    timed = _united(topics, lambda messages, kind: timed_events(messages, kind, []))
+    lag = seconds_between("window_end", "broker_time")
+    windows = (
+        timed.withColumn("window_end", period_end("event_time", window))
+        .groupBy("topic", "window_end")
+        .agg(
+            F.count("*").alias("messages"),
+            F.array(*[F.count_if(lag <= 60 * wait) for wait in wait_minutes]).alias("arrivals"),
+        )
+    )
+    waits = F.explode(F.map_from_arrays(F.lit(list(wait_minutes)), "arrivals"))
+    return (
+        windows.select("topic", "messages", waits.alias("wait_minutes", "arrived"))
+        .groupBy("topic", "wait_minutes")
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_if(F.col("arrived") == F.col("messages")).alias("complete_windows"),
+            F.sum("messages").alias("timed_messages"),
+            (F.sum("arrived") / F.sum("messages")).alias("arrived_share"),
+        )
+    )
+
+
 def ingest_delay(topics: Topics) -> DataFrame:
     """Approximate percentiles of the seconds from event to broker, per topic and hour."""
     delay = seconds_between("event_time", "broker_time")

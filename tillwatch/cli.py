@@ -1,4 +1,4 @@
-"""The command line: run the live summaries, set up their tables, publish events or run a job."""
+"""The command line: run live summaries and reports, set up tables, publish events, run jobs."""
 
 from __future__ import annotations
 
@@ -14,13 +14,16 @@ from pyspark.sql import SparkSession
 
 from tillwatch.config import Config, ConfigError
 from tillwatch.events import KINDS
+from tillwatch.functions.times import MINUTE
 from tillwatch.operators.summaries import SUMMARIES
 from tillwatch.plans import all_jobs
 from tillwatch.session import build_session
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import RecordedTopic
+from tillwatch.streaming.jobs import run_jobs
 from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish
+from tillwatch.streaming.reports import LIVE_REPORTS
 from tillwatch.streaming.summaries import set_up_tables
 
 _KINDS = {kind.name: kind for kind in KINDS}
@@ -59,6 +62,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--only", choices=_SUMMARIES, help="run one of the two jobs")
     run.add_argument("--backlog", action="store_true", help="end when the backlog is done")
 
+    report_name = {"choices": LIVE_REPORTS, "metavar": "REPORT", "help": ", ".join(LIVE_REPORTS)}
+    watch = add("watch", _watch)
+    watch.add_argument("config")
+    watch.add_argument("reports", nargs="+", **report_name)
+    watch.add_argument("--backlog", action="store_true", help="end when the backlog is done")
+
+    show = add("show", _show)
+    show.add_argument("config")
+    show.add_argument("report", **report_name)
+    show.add_argument("--rows", type=int, default=20, help="rows to print")
+
     setup = add("setup", _setup)
     setup.add_argument("config")
     setup.add_argument("--reset", action="store_true", help="replace both tables with empty ones")
@@ -83,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--rows", type=int, default=20, help="rows to print without --save")
 
     add("list", _list)
+    add("describe", _describe).add_argument("name", help="one of those that 'list' shows")
     return parser
 
 
@@ -112,6 +127,21 @@ def _run(arguments: argparse.Namespace) -> None:
         live.run(spark, until_stopped=not arguments.backlog)
 
 
+def _watch(arguments: argparse.Namespace) -> None:
+    """Keep live reports current, side by side."""
+    config = Config.load(arguments.config)
+    with _session() as spark:
+        jobs = [config.live_report(spark, name).job for name in sorted(set(arguments.reports))]
+        run_jobs(spark, jobs, until_stopped=not arguments.backlog)
+
+
+def _show(arguments: argparse.Namespace) -> None:
+    """Print a live report as it stands."""
+    config = Config.load(arguments.config)
+    with _session() as spark:
+        config.live_report(spark, arguments.report).read().show(arguments.rows, truncate=False)
+
+
 def _setup(arguments: argparse.Namespace) -> None:
     """Create the summary tables where they are missing."""
     target = Config.load(arguments.config).target()
@@ -131,9 +161,7 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
-    job = all_jobs().get(arguments.name)
-    if job is None:
-        raise ConfigError(f"there is no job {arguments.name}; see 'tillwatch list'")
+    job = _find_job(arguments.name)
     out_dir = [f"out_dir={arguments.out_dir}"] if arguments.out_dir else []
     options = _job_options(job, [*out_dir, *arguments.set])
     with _session() as spark:
@@ -144,10 +172,21 @@ def _job(arguments: argparse.Namespace) -> None:
             result.show(arguments.rows, truncate=False)
 
 
+def _find_job(name: str) -> Callable:
+    job = all_jobs().get(name)
+    if job is None:
+        raise ConfigError(f"there is no job {name}; see 'tillwatch list'")
+    return job
+
+
+def _optional_parameters(job: Callable) -> dict[str, object]:
+    _spark, _data_dir, *optional = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in optional}
+
+
 def _job_options(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """Read ``NAME=VALUE`` texts as the job's optional parameters, typed like their defaults."""
-    _spark, _data_dir, *optional = inspect.signature(job).parameters.values()
-    defaults = {parameter.name: parameter.default for parameter in optional}
+    defaults = _optional_parameters(job)
     options = {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in defaults:
@@ -164,3 +203,14 @@ def _list(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in sorted(all_jobs().items()):
         print(f"{name:<35}{job.__doc__.splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    """Explain a ready-made job and its parameters."""
+    job = _find_job(arguments.name)
+    print(inspect.getdoc(job))
+    if defaults := _optional_parameters(job):
+        print("\nParameters and their defaults:")
+    for name, default in defaults.items():
+        shown = f"{default / MINUTE:g} (minutes)" if isinstance(default, timedelta) else default
+        print(f"  {name} = {shown}")

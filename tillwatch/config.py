@@ -1,4 +1,4 @@
-"""The TOML file that says where topics, summary tables and checkpoints are."""
+"""The TOML file that says where topics, summary tables, checkpoints and live reports are."""
 
 from __future__ import annotations
 
@@ -11,10 +11,14 @@ from datetime import timedelta
 from pathlib import Path
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from tillwatch.events import KINDS, EventKind
 from tillwatch.operators.summaries import SUMMARIES, Summary
 from tillwatch.sinks.database import Database
 from tillwatch.sources.topics import LATEST, KafkaTopic, PublishedTopic, RecordedTopic, backlog
+from tillwatch.streaming.jobs import LiveTable
+from tillwatch.streaming.reports import LIVE_REPORTS
 from tillwatch.streaming.summaries import LiveSummaries
 
 _PER_KIND = {"topic", "start", "window_minutes", "delay_minutes", "zone"}
@@ -22,6 +26,7 @@ _KNOWN_KEYS = {
     "jobs": {"checkpoints", "interval_seconds", "preview"},
     "topics": {"brokers", "folder", "recordings", "start", "options"},
     "tables": {"url", "folder", "user", "password", "connections", "options"},
+    "reports": {"folder"},
     **{kind.name: _PER_KIND for kind in KINDS},
 }
 
@@ -72,16 +77,29 @@ class Config:
 
     def live_summaries(self, summaries: Sequence[Summary] = SUMMARIES) -> LiveSummaries:
         jobs = self._section("jobs")
-        interval = jobs.get("interval_seconds")
         return LiveSummaries(
             sources={self._tuned(summary): self.topic(summary.kind) for summary in summaries},
             target=self.target(),
             checkpoints=jobs[self._one_of("jobs", "checkpoints")],
             connections=self._section("tables").get("connections", 1),
             preview=jobs.get("preview", False),
-            interval=None if interval is None else timedelta(seconds=interval),
+            interval=self._interval(),
         )
 
+    def live_report(self, spark: SparkSession, name: str) -> LiveTable:
+        """One of ``LIVE_REPORTS`` on the configured topics, in its own folder below [reports]."""
+        report = LIVE_REPORTS[name]
+        for kind in report.kinds:
+            if self._section(kind.name).get("zone", "UTC") != "UTC":
+                raise ConfigError(f"{name} reads times as UTC, but [{kind.name}] sets another zone")
+        folder = self._section("reports")[self._one_of("reports", "folder")]
+        table = report.build(spark, *map(self.topic, report.kinds), f"{folder}/{name}")
+        return replace(table, job=replace(table.job, interval=self._interval()))
+
+    def _interval(self) -> timedelta | None:
+        seconds = self._section("jobs").get("interval_seconds")
+        return None if seconds is None else timedelta(seconds=seconds)
+
     def _tuned(self, summary: Summary) -> Summary:
         own = self._section(summary.kind.name)
         spans = {

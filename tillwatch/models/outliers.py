@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillwatch.events import STEPS
 from tillwatch.functions.ordering import present
 from tillwatch.functions.times import MINUTE, period_number
-from tillwatch.storage import Folder
+from tillwatch.operators.skew import salted_join
+from tillwatch.storage import Folder, materialize
 
 # What is suspicious when it is high: the volume, stamina, pace and monotony of a crawler, and the
 # changes of identity in a stolen or shared session.
@@ -112,6 +113,13 @@ class NormalSessions:
         )
 
 
+def without_unusual(activity: DataFrame, scored: DataFrame) -> DataFrame:
+    """All ``activity`` but that of the ``scored`` sessions that are unusual."""
+    flagged = materialize(scored.where("is_unusual").select("session_id", "is_unusual"))
+    marked = salted_join(activity, flagged, ["session_id"], "left")
+    return marked.where(F.isnull("is_unusual")).select(activity.columns)
+
+
 def _bin(signal: str) -> Column:
     if signal not in _VOLUME_SIGNALS:
         return F.col(signal).cast("int")

@@ -10,19 +10,41 @@ from tillwatch.sources.tables import read_table
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and orders by category, payment method, both and overall, from newest revisions."""
+    """Revenue and orders by category, payment method, both and overall, from newest revisions.
+
+    Adding up the revision log as it is would count most orders several times.
+
+    Returns revenue, orders and mean order value at four values of ``grouping_level``: 0 for both
+    keys, 1 for category, 2 for payment method and 3 for all. The level tells a key that was added
+    over from one that is null in the data.
+    """
     log = read_table(spark, data_dir, "order_summary_log")
     return dashboards.revenue_cube(ORDER_SUMMARY.current(log))
 
 
 def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, users and time spent from day down to device and location, from newest revisions."""
+    """Events, users and time spent from day down to device and location, from newest revisions.
+
+    The figures behind the traffic dashboard's drill-down. Users are counted afresh at each level,
+    since one user can be in many groups.
+
+    Returns events, distinct users and mean duration at four values of ``grouping_level``: 0 for
+    day, device and location, 1 for day and device, 2 for day and 3 for all.
+    """
     log = read_table(spark, data_dir, "activity_summary_log")
     return dashboards.activity_drilldown(ACTIVITY_SUMMARY.current(log))
 
 
 def summary_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how far a dashboard that adds up the revision logs overstates orders and events."""
+    """Per day, how far a dashboard that adds up the revision logs overstates orders and events.
+
+    Use it to judge old reports that summed running totals, and to find replays and lost
+    checkpoints.
+
+    Returns one row per log and day: ``naive_total`` beside ``true_total``, the rows and groups, the
+    ``replayed_rows`` that repeat another, and the ``conflicting_groups`` in which one count comes
+    with different measures.
+    """
     orders = read_table(spark, data_dir, "order_summary_log")
     activity = read_table(spark, data_dir, "activity_summary_log")
     return dashboards.overcount_audit(orders, ORDER_SUMMARY).union(
@@ -31,15 +53,37 @@ def summary_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's revenue per category and payment method, with the share of cash on delivery."""
+    """Each day's revenue per category and payment method, with the share of cash on delivery.
+
+    Cash on delivery is money not yet received, so its share is watched apart. Case and surrounding
+    spaces in a method do not matter, and unknown or missing methods count as other.
+
+    Returns one row per date and category, with a revenue column per method, the orders and
+    ``cod_share``.
+    """
     return revenue.payment_mix(read_table(spark, data_dir, "order_events"))
 
 
 def hourly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free hourly revenue per category, with the trailing day, day so far and week before."""
+    """Gap-free hourly revenue per category, with the trailing day, day so far and week before.
+
+    Charts need a row for quiet hours too. Every date with any order gets all 24 hours of every
+    category, with zeros where nothing was sold.
+
+    Returns each hour's orders and revenue, the revenue of the 24 hours ending with it, that since
+    midnight, and that of the same hour a week before.
+    """
     return revenue.hourly_trend(read_table(spark, data_dir, "order_events"))
 
 
 def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours whose order volume is far from the usual, such as flash sales and outages."""
+    """Hours whose order volume is far from the usual, such as flash sales and outages.
+
+    An hour is compared with the same hour of the trading days in the two weeks before. It stands
+    out if it is more than four median absolute deviations, and more than four orders, from their
+    median.
+
+    Returns every hour of every trading day with its count, ``usual_count``, ``deviation`` and
+    ``is_anomaly``. The last three are null until there are seven days to compare with.
+    """
     return revenue.volume_anomalies(read_table(spark, data_dir, "order_events"))

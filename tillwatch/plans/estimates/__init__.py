@@ -12,24 +12,52 @@ from tillwatch.storage import output_folder, write_new_table
 def approx_active_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Distinct users per device by day, week and overall, from stored daily sketches."""
+    """Distinct users per device by day, week and overall, from stored daily sketches.
+
+    Distinct counts cannot be added up, but sketches can be merged. One of at most 16 KB is stored
+    per day and device, so longer periods need no second pass over the events.
+
+    Returns one row per ``grain`` (day, week or all), period and device, with its exact events and
+    its users to about one percent.
+    """
     daily = estimates.daily_user_sketches(read_table(spark, data_dir, "activity_events"))
     stored = write_new_table(daily, f"{output_folder(spark, out_dir)}/daily_user_sketches")
     return estimates.users_per_period(stored)
 
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and tail of the order amount per category and payment method."""
+    """The approximate median and tail of the order amount per category and payment method.
+
+    Percentiles describe the typical order where a few wrong amounts would spoil a mean, and a
+    sketch spares the sort. Each estimate is a real amount whose rank is off by at most one in
+    10,000.
+
+    Returns one row per group with the count and the 50th, 90th and 99th percentile of its finite
+    amounts.
+    """
     return estimates.amount_percentiles(read_table(spark, data_dir, "order_events"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users, sessions and locations that dominate the activity traffic."""
+    """The users, sessions and locations that dominate the activity traffic.
+
+    This finds crawlers, shared accounts and the keys that will skew other jobs, without counting
+    every value. Each value with 0.2 percent of its column's rows is found, and none below 0.1.
+
+    Returns one row per ``dimension`` and value, with its estimated count and the column's non-null
+    rows.
+    """
     activity = read_table(spark, data_dir, "activity_events")
     return estimates.heavy_hitters(activity, ["user_id", "session_id", "location"])
 
 
 def approx_category_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers each two categories have in common, for cross-selling."""
+    """How many buyers each two categories have in common, for cross-selling.
+
+    Categories are the catalog's. Each is reduced to one sketch of its buyers, so the cost does not
+    depend on how much a buyer orders.
+
+    Returns one row per two categories with the estimated buyers of both and of either.
+    """
     orders, products = read_tables(spark, data_dir, "order_events", "products")
     return estimates.category_buyer_overlap(orders, products)

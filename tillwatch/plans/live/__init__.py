@@ -32,7 +32,17 @@ def order_summary_job(
     start: Start = EARLIEST,
     preview: bool = False,
 ) -> DataFrame:
-    """Stream revenue and order counts per window, category and payment method into their table."""
+    """Stream revenue and order counts per window, category and payment method into their table.
+
+    This is the feed of the sales dashboard. Each batch appends the running totals of the
+    five-minute groups that it changed to ``realtime_order_summary``. A window waits ten minutes for
+    late orders; the recording arrives as a single batch, so here none is late. A rerun on the same
+    ``out_dir`` reads only new messages, whatever ``start`` says. ``preview`` prints five rows of
+    each batch.
+
+    Returns each group's newest revision. ``order_count`` includes repeats and orders without an
+    amount, and ``total_revenue`` is null for a group that has no amount at all.
+    """
     topic, out = backlog(data_dir, ORDER, start), output_folder(spark, out_dir)
     return ORDER_SUMMARY.current(catch_up(spark, ORDER_SUMMARY, topic, out, preview=preview))
 
@@ -44,13 +54,28 @@ def activity_summary_job(
     start: Start = EARLIEST,
     preview: bool = False,
 ) -> DataFrame:
-    """Stream event counts and time spans per window, user, device and location into their table."""
+    """Stream event counts and time spans per window, user, device and location into their table.
+
+    This is the feed of the traffic dashboard. It works like ``order_summary_job``, but writes
+    ``user_activity_summary``, waits two minutes for late events and previews twenty rows.
+
+    Returns each group's newest revision: its ``event_count``, its first and last event time as
+    ``session_start`` and ``session_end``, and the whole seconds between them. Despite these names a
+    group ends with its five-minute window; ``session_summary`` follows real sessions.
+    """
     topic, out = backlog(data_dir, ACTIVITY, start), output_folder(spark, out_dir)
     return ACTIVITY_SUMMARY.current(catch_up(spark, ACTIVITY_SUMMARY, topic, out, preview=preview))
 
 
 def both_summaries_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set up both tables, run both streams side by side, and show orders beside activity."""
+    """Set up both tables, run both streams side by side, and show orders beside activity.
+
+    This is what ``tillwatch run`` does in production, here ended once both recordings are read.
+    Each stream has its own checkpoint, and a failure of one stops the other and is raised.
+
+    Returns one row per window of either table, with its orders, revenue, events and distinct users.
+    Counts are 0 and revenue is null where a table has nothing for the window.
+    """
     out = output_folder(spark, out_dir)
     sources = {summary: backlog(data_dir, summary.kind) for summary in SUMMARIES}
     live = LiveSummaries(sources, target=out, checkpoints=f"{out}/checkpoints")
@@ -59,7 +84,13 @@ def both_summaries_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def summary_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create, load, set up again and reset both summary tables, reading them after each stage."""
+    """Create, load, set up again and reset both summary tables, reading them after each stage.
+
+    A rehearsal, in a folder of its own, of moving the earlier revision logs into new tables. It
+    shows that repeating the setup keeps the rows and that only a reset empties them.
+
+    Returns the ``row_count`` and ``column_names`` of each table after each of the four stages.
+    """
     out = output_folder(spark)
     logs = {summary: summary_log(spark, summary, out) for summary in SUMMARIES}
     findings = []
@@ -90,7 +121,16 @@ def order_summary_database(
     table: str | None = None,
     connections: int = 1,
 ) -> DataFrame:
-    """Stream the order summary into a database table, by default in an embedded database."""
+    """Stream the order summary into a database table, by default in an embedded database.
+
+    Dashboards read a relational database rather than files. ``database`` is a JDBC address or a
+    ``Database`` with credentials, and ``table`` replaces the usual name. A missing table is
+    created. Batches are written over at most ``connections`` connections, to spare a small server.
+    The embedded default is seen only by the session's own process, so a cluster must name a
+    database.
+
+    Returns the rows of ``order_summary_job``, as read back from the database.
+    """
     return _into_database(spark, ORDER_SUMMARY, data_dir, out_dir, database, table, connections)
 
 
@@ -102,7 +142,13 @@ def activity_summary_database(
     table: str | None = None,
     connections: int = 1,
 ) -> DataFrame:
-    """Stream the activity summary into a database table, by default in an embedded database."""
+    """Stream the activity summary into a database table, by default in an embedded database.
+
+    The parameters are those of ``order_summary_database``. User ids and locations are stored as
+    text of any length, so ids with leading zeros and very long names come back as they were sent.
+
+    Returns the rows of ``activity_summary_job``, as read back from the database.
+    """
     return _into_database(spark, ACTIVITY_SUMMARY, data_dir, out_dir, database, table, connections)
 
 
@@ -112,7 +158,15 @@ def order_summary_from_latest(
     out_dir: str | None = None,
     started_at: datetime = datetime(2024, 4, 1, 22, 32),
 ) -> DataFrame:
-    """Run the order job as if started at the topic's latest offsets, skipping the backlog."""
+    """Run the order job as if started at the topic's latest offsets, skipping the backlog.
+
+    A new deployment usually should not work through weeks of old messages. Each partition is read
+    from behind the last offset that it had before ``started_at``. The position is kept in the
+    checkpoint, so a restart does not skip again.
+
+    Returns the columns of ``order_summary_job``. Offsets decide and event times do not, so a late
+    order can open a partial window from before the start.
+    """
     topic = replace(backlog(data_dir, ORDER, LATEST), started_at=started_at)
     log = catch_up(spark, ORDER_SUMMARY, topic, output_folder(spark, out_dir))
     return ORDER_SUMMARY.current(log)
@@ -121,7 +175,14 @@ def order_summary_from_latest(
 def order_revision_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Replay the order topic batch by batch and list every running total that the job emits."""
+    """Replay the order topic batch by batch and list every running total that the job emits.
+
+    This shows what a dashboard saw as the night went on. There is one batch for each ``period`` of
+    broker time that has messages. An order is dropped if its window ended at least ten minutes
+    before the greatest event time seen up to two batches earlier.
+
+    Returns one row per ``batch_id`` and group changed in it, with the totals up to that batch.
+    """
     out = output_folder(spark, out_dir)
     log = catch_up(spark, ORDER_SUMMARY, replay(data_dir, ORDER, period), out)
     return log.select("batch_id", *ORDER_SUMMARY.columns)
@@ -130,7 +191,12 @@ def order_revision_log(
 def activity_revision_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Replay the activity topic batch by batch and list every revision that the job emits."""
+    """Replay the activity topic batch by batch and list every revision that the job emits.
+
+    Batches and lateness are as in ``order_revision_log``, with a wait of two minutes.
+
+    Returns one row per ``batch_id`` and group changed in it, with its count and span so far.
+    """
     out = output_folder(spark, out_dir)
     log = catch_up(spark, ACTIVITY_SUMMARY, replay(data_dir, ACTIVITY, period), out)
     return log.select("batch_id", *ACTIVITY_SUMMARY.columns)
@@ -139,7 +205,14 @@ def activity_revision_log(
 def closed_order_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Replay the order topic and write each group once, when its window closes, so rows add up."""
+    """Replay the order topic and write each group once, when its window closes, so rows add up.
+
+    This trades freshness for a table without revisions, which suits exports and simple readers.
+    Batches and lateness are as in ``order_revision_log``.
+
+    Returns the final totals of every window that the watermark has passed. Windows that are still
+    open stay in the checkpoint.
+    """
     out = output_folder(spark, out_dir)
     log = summary_log(spark, ORDER_SUMMARY, out, "closed_order_windows")
     source = replay(data_dir, ORDER, period)

@@ -2,39 +2,64 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ACTIVITY, ORDER, VIEW, EventKind
 from tillwatch.operators.messages import decode
-from tillwatch.operators.validation import failed_fields, order_fault
 from tillwatch.sources.tables import TableStream, read_table, spread_single_file, table_path
 from tillwatch.sources.topics import PublishedTopic, backlog
 from tillwatch.storage import output_folder
-from tillwatch.streaming.intake import landing, quarantine
+from tillwatch.streaming.intake import landing, validation
 from tillwatch.streaming.publishing import publish
 
 _PLACE = ("partition_id", "msg_offset")
 
 
 def orders_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order message as a typed row, with nulls for what cannot be read."""
+    """Every order message as a typed row, with nulls for what cannot be read.
+
+    All jobs read the topic through this decoding, so it is the place to look when a figure seems
+    wrong. Ids and names become text whatever their JSON type. ``amount`` must be a JSON number.
+    Times are ISO-8601 text, UTC unless they carry an offset, or whole epoch seconds.
+
+    Returns one row per partition and offset. A bad field nulls only itself, and a payload that is
+    no JSON object nulls all.
+    """
     return _decoded(spark, data_dir, ORDER)
 
 
 def activity_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every activity message as a typed row, with nulls for what cannot be read."""
+    """Every activity message as a typed row, with nulls for what cannot be read.
+
+    The rules are those of ``orders_decoded``. Text is not trimmed or normalized.
+
+    Returns one row per partition and offset, with the six text fields and ``event_time``.
+    """
     return _decoded(spark, data_dir, ACTIVITY)
 
 
 def views_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product view message as a typed row, with nulls for what cannot be read."""
+    """Every product view message as a typed row, with nulls for what cannot be read.
+
+    The rules are those of ``orders_decoded``.
+
+    Returns one row per partition and offset, with the six text fields and ``event_time``.
+    """
     return _decoded(spark, data_dir, VIEW)
 
 
 def order_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the order stream and list the diverted messages with their first fault."""
-    rejected = _quarantined(spark, data_dir, out_dir, ORDER, order_fault(), "reason")
+    """Validate the order stream and list the diverted messages with their first fault.
+
+    Valid orders go to a typed table that readers can trust. The others keep their payload in a
+    quarantine table, to be fixed and sent again. A message must be a JSON object with a readable
+    time, three ids, an amount from 5 to 500, a known category and a known payment method, and is
+    tested in that order. A replayed batch adds nothing to either table.
+
+    Returns each quarantined message's place in the topic, its ``reason`` and its size in bytes.
+    """
+    rejected = _quarantined(spark, data_dir, out_dir, ORDER)
     size = F.octet_length("payload").cast("bigint")
     return rejected.select(*_PLACE, "reason", size.alias("payload_bytes"))
 
@@ -42,22 +67,42 @@ def order_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def activity_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Validate the activity stream and list the diverted messages with all failed fields."""
-    fault = failed_fields(ACTIVITY)
-    rejected = _quarantined(spark, data_dir, out_dir, ACTIVITY, fault, "failed_fields")
-    return rejected.select(*_PLACE, "failed_fields")
+    """Validate the activity stream and list the diverted messages with all failed fields.
+
+    Messages are divided as by ``order_quarantine``. The three ids and the location must not be
+    empty, step and device must be known ones, and the time must be readable. Naming every fault
+    tells a sender all that it has to fix.
+
+    Returns each quarantined message's place in the topic and its ``failed_fields``, joined by
+    commas.
+    """
+    return _quarantined(spark, data_dir, out_dir, ACTIVITY).select(*_PLACE, "failed_fields")
 
 
 def view_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the product view stream and list the diverted messages with all failed fields."""
-    rejected = _quarantined(spark, data_dir, out_dir, VIEW, failed_fields(VIEW), "failed_fields")
-    return rejected.select(*_PLACE, "failed_fields")
+    """Validate the product view stream and list the diverted messages with all failed fields.
+
+    Messages are divided as by ``order_quarantine``. A view needs its three ids, a known category
+    and device and a readable time. The referrer may be anything, since direct visits have none.
+
+    Returns each quarantined message's place in the topic and its ``failed_fields``, joined by
+    commas.
+    """
+    return _quarantined(spark, data_dir, out_dir, VIEW).select(*_PLACE, "failed_fields")
 
 
 def activity_landing_local_zone(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = "Asia/Kolkata"
 ) -> DataFrame:
-    """Land activity from senders in a local zone by UTC date and hour, and count each hour."""
+    """Land activity from senders in a local zone by UTC date and hour, and count each hour.
+
+    Activity times carry no offset, so a sender that stamps the local time of ``zone`` would put its
+    events in the wrong hour. They are converted on the way in; times with an offset and epoch
+    seconds are left alone. Messages without a readable time go to a side folder, and none is too
+    late.
+
+    Returns one row per stored hour, with its events, distinct sessions and first and last event.
+    """
     out = f"{output_folder(spark, out_dir)}/activity_landing"
     intake = landing(spark, ACTIVITY, out)
     intake.job(backlog(data_dir, ACTIVITY), f"{out}/checkpoint", zone).run(spark)
@@ -71,19 +116,37 @@ def activity_landing_local_zone(
 
 
 def publish_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the archived orders as messages for replay, and read them back."""
+    """Publish the archived orders as messages for replay, and read them back.
+
+    This feeds a new or rebuilt consumer with history. Every row becomes one keyless message with
+    integer ids and a time in microseconds with an offset. Null fields, and amounts that JSON cannot
+    express, are left out. The order job can read the folder as its topic.
+
+    Returns each ``message`` beside its decoded fields, which equal those of its source row.
+    """
     return _published(spark, data_dir, out_dir, ORDER)
 
 
 def publish_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the archived activity out as messages for replay, and read them back."""
+    """Stream the archived activity out as messages for replay, and read them back.
+
+    Like ``publish_orders``, but times have no offset, as is this topic's habit. The archive is read
+    as a stream with a checkpoint, so a rerun on the same ``out_dir`` publishes only new files.
+
+    Returns each ``message`` beside its decoded fields, which equal those of its source row.
+    """
     return _published(spark, data_dir, out_dir, ACTIVITY, as_stream=True)
 
 
 def publish_product_views(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the archived product views as messages for replay, and read them back."""
+    """Publish the archived product views as messages for replay, and read them back.
+
+    Like ``publish_orders``, in the format of the product view topic.
+
+    Returns each ``message`` beside its decoded fields, which equal those of its source row.
+    """
     return _published(spark, data_dir, out_dir, VIEW)
 
 
@@ -92,17 +155,10 @@ def _decoded(spark: SparkSession, data_dir: str, kind: EventKind) -> DataFrame:
 
 
 def _quarantined(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    kind: EventKind,
-    fault: Column,
-    fault_name: str,
+    spark: SparkSession, data_dir: str, out_dir: str | None, kind: EventKind
 ) -> DataFrame:
-    out = f"{output_folder(spark, out_dir)}/{kind.name}_validation"
-    intake = quarantine(spark, kind, out, fault, fault_name)
-    intake.job(backlog(data_dir, kind), f"{out}/checkpoint").run(spark)
-    return intake.rejected.read()
+    path = f"{output_folder(spark, out_dir)}/{kind.name}_validation"
+    return validation(spark, backlog(data_dir, kind), path, kind).catch_up(spark)
 
 
 def _published(

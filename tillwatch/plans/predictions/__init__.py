@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillwatch.analytics.products import product_contacts
 from tillwatch.functions.times import moment
 from tillwatch.models.forecast import beside_actuals, forecast_week, hourly_orders
-from tillwatch.models.outliers import NormalSessions, session_behaviour
+from tillwatch.models.outliers import NormalSessions, session_behaviour, without_unusual
 from tillwatch.models.propensity import CheckoutModel, session_outcomes
 from tillwatch.models.recommendations import TasteModel
 from tillwatch.models.repeat_purchase import RepeatPurchaseModel, buyer_histories
 from tillwatch.models.segments import SegmentModel, buyer_habits
+from tillwatch.operators.summaries import ACTIVITY_SUMMARY
 from tillwatch.sources.tables import read_table, read_tables
 from tillwatch.storage import materialize, output_folder, write_new_table
 
@@ -22,7 +23,15 @@ _CUTOFF = datetime(2024, 3, 18)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five segments of buyers, learnt from how often and how much they order."""
+    """Five segments of buyers, learnt from how often and how much they order.
+
+    K-means on the standardized logarithms of order count, days with an order and mean amount.
+    Scaling and centres are saved, so that ``SegmentModel`` can place new buyers without training
+    again.
+
+    Returns one row per buyer with the three measures and a ``segment`` from 0, the rarest buyers,
+    to 4.
+    """
     path = f"{output_folder(spark, out_dir)}/segment_model"
     habits = materialize(buyer_habits(read_table(spark, data_dir, "order_events")))
     SegmentModel.train(habits).save(spark, path)
@@ -32,7 +41,14 @@ def buyer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def checkout_propensity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = _CUTOFF
 ) -> DataFrame:
-    """For each session from the cutoff on, the probability at its start that it checks out."""
+    """For each session from the cutoff on, the probability at its start that it checks out.
+
+    An offer is best spent on a session that would not buy anyway. The model sees only the first
+    event's time and device and the user's earlier sessions. It is saved, and the saved copy scores.
+
+    Returns one row per session with its start, its ``probability`` and, to measure the model by,
+    whether it ``checked_out``.
+    """
     path = f"{output_folder(spark, out_dir)}/checkout_model"
     activity = read_table(spark, data_dir, "activity_events")
     CheckoutModel.train(session_outcomes(_before(activity, cutoff))).save(path)
@@ -44,7 +60,15 @@ def checkout_propensity(
 def repeat_purchase_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = _CUTOFF
 ) -> DataFrame:
-    """For each buyer, the probability of another order in the two weeks from the cutoff."""
+    """For each buyer, the probability of another order in the two weeks from the cutoff.
+
+    Low scores mark the buyers who are about to leave. The model learns from the last two weeks
+    before the cutoff how frequency and recency foretell an order. It is saved, and the saved copy
+    scores.
+
+    Returns one row per earlier buyer with ``past_orders``, ``probability`` and, to measure the
+    model by, whether they ``ordered_again``.
+    """
     path = f"{output_folder(spark, out_dir)}/repeat_purchase_model"
     orders = read_table(spark, data_dir, "order_events")
     RepeatPurchaseModel.train(orders, cutoff).save(path)
@@ -55,7 +79,13 @@ def repeat_purchase_model(
 def product_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = _CUTOFF
 ) -> DataFrame:
-    """Ten products for every user that are new to them, by the tastes in views and orders."""
+    """Ten products for every user that are new to them, by the tastes in views and orders.
+
+    Users who touched the same catalog products before the cutoff are taken to like the same others.
+    Every unseen product is scored for every user, and the lists are written to a table.
+
+    Returns up to ten rows per user, by ``product_rank``, with the product and its ``score``.
+    """
     views, orders, catalog = read_tables(spark, data_dir, "view_events", "order_events", "products")
     contacts = _before(product_contacts(views).union(product_contacts(orders)), cutoff)
     lists = TasteModel.train(contacts, catalog).recommend()
@@ -68,19 +98,48 @@ def hourly_order_forecast(
     out_dir: str | None = None,
     first_day: date = date(2024, 3, 25),
 ) -> DataFrame:
-    """A week's forecast of hourly orders per category, next to what really happened."""
+    """A week's forecast of hourly orders per category, next to what really happened.
+
+    For planning staff and capacity. It rests on the daily and weekly rhythm before ``first_day``,
+    with surges and outages damped, and is written to a table.
+
+    Returns one row per known category and hour with ``forecast_orders`` and, to measure it by, the
+    actual orders and those of a week before.
+    """
     hourly = materialize(hourly_orders(read_table(spark, data_dir, "order_events")))
     path = f"{output_folder(spark, out_dir)}/order_forecast"
     return beside_actuals(write_new_table(forecast_week(hourly, first_day), path), hourly)
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every session with an anomaly score, flagging likely crawlers and abused accounts."""
+    """Every session with an anomaly score, flagging likely crawlers and abused accounts.
+
+    No labels are needed: the saved model records how rare each level of volume, pace, monotony and
+    change of identity is among all sessions.
+
+    Returns one row per session with those signals, its ``anomaly_score`` (2 means as rare as one in
+    a hundred), whether it ``is_unusual`` and if so the ``main_reason``.
+    """
     path = f"{output_folder(spark, out_dir)}/session_model"
     behaviour = materialize(session_behaviour(read_table(spark, data_dir, "activity_events")))
     NormalSessions.train(behaviour).save(spark, path)
     return NormalSessions.load(spark, path).score(behaviour)
 
 
+def screened_activity_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The archive's activity summary without the events of crawlers and abused accounts.
+
+    Traffic figures for people only: the sessions that ``unusual_sessions`` flags are left out
+    whole. Events without a session id stay.
+
+    Returns one row per group, in the columns of ``activity_summary_job``.
+    """
+    scored = unusual_sessions(spark, data_dir, out_dir)
+    activity = read_table(spark, data_dir, "activity_events")
+    return ACTIVITY_SUMMARY.of_events(without_unusual(activity, scored))
+
+
 def _before(events: DataFrame, cutoff: datetime) -> DataFrame:
     return events.where(F.col("event_time") < moment(cutoff))

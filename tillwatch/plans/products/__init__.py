@@ -9,26 +9,60 @@ from tillwatch.sources.tables import read_table, read_tables
 
 
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's ten best-selling products by revenue in every catalog category."""
+    """Each week's ten best-selling products by revenue in every catalog category.
+
+    The catalog decides the category, since senders get it wrong, and products outside it are left
+    out. Revenue is added in whole cents, so ranks do not change from run to run.
+
+    Returns revenue and orders per week, category and ``product_rank``; ties go to the smaller id.
+    """
     return products.best_sellers(*read_tables(spark, data_dir, "order_events", "products"))
 
 
 def product_view_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every catalog product, the share of views after which the viewer orders it in a day."""
+    """For every catalog product, the share of views after which the viewer orders it in a day.
+
+    This finds product pages that draw visitors but do not sell. A view converts if that user orders
+    that product within 24 hours, and one order can convert several views.
+
+    Returns one row per product with its views, distinct viewers, converted views and
+    ``conversion``, which is null for a product that nobody viewed.
+    """
     tables = read_tables(spark, data_dir, "products", "view_events", "order_events")
     return products.view_conversion(*tables)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of two to four products that buyers often order on the same day, with their lift."""
+    """Sets of two to four products that buyers often order on the same day, with their lift.
+
+    These are candidates for bundles. A basket is what one user orders on one date. A set must lie
+    in at least three baskets and in one of every thousand.
+
+    Returns each set's ids, size and baskets, its ``support`` among all baskets, and its ``lift``:
+    how many times more often it occurs than it would by chance.
+    """
     return products.bought_together(read_table(spark, data_dir, "order_events"))
 
 
 def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the five products whose viewers overlap most with its own."""
+    """For each product, the five products whose viewers overlap most with its own.
+
+    The lists behind "customers also viewed". Similarity is the users who viewed both products over
+    those who viewed either, which keeps best-sellers from topping every list. A single shared
+    viewer is not enough.
+
+    Returns up to five rows per product, by ``neighbour_rank``, with shared viewers and similarity.
+    """
     return products.also_viewed(read_table(spark, data_dir, "view_events"))
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked by how much browsing flows toward them from other product pages."""
+    """Products ranked by how much browsing flows toward them from other product pages.
+
+    View counts show where visitors land; this shows where they end up. A user who opens another
+    product within 30 minutes makes a move, and the products are scored by PageRank over all moves.
+
+    Returns one row per viewed product with ``moves_in``, ``moves_out`` and a ``score``. The scores
+    add up to 1.
+    """
     return products.browse_rank(read_table(spark, data_dir, "view_events"))

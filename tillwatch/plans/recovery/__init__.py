@@ -24,21 +24,41 @@ from tillwatch.streaming.summaries import catch_up, summary_table
 def order_summary_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 4, 2)
 ) -> DataFrame:
-    """Stop the order job partway through the topic and resume it from its checkpoint alone."""
+    """Stop the order job partway through the topic and resume it from its checkpoint alone.
+
+    A rehearsal of a deployment. The first run gets what the broker received before ``stop_at`` and
+    the second the rest. Read position, open totals and watermark carry over, so nothing is counted
+    twice, and the second run drops orders for windows that the first had closed.
+
+    Returns each group's newest revision over both runs, in the columns of ``order_summary_job``.
+    """
     return _stop_and_resume(spark, ORDER_SUMMARY, data_dir, stop_at)
 
 
 def activity_summary_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2024, 4, 2, 0, 2)
 ) -> DataFrame:
-    """Stop the activity job partway through the topic and resume it from its checkpoint alone."""
+    """Stop the activity job partway through the topic and resume it from its checkpoint alone.
+
+    The rehearsal of ``order_summary_restart`` for the job whose state is large and kept on disk.
+
+    Returns each group's newest revision over both runs, in the columns of ``activity_summary_job``.
+    """
     return _stop_and_resume(spark, ACTIVITY_SUMMARY, data_dir, stop_at)
 
 
 def order_summary_failed_write(
     spark: SparkSession, data_dir: str, failing_batch: int = 1, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Fail one batch of the order job after its rows are stored, restart, and show the table."""
+    """Fail one batch of the order job after its rows are stored, restart, and show the table.
+
+    A rehearsal of the worst moment for a crash: ``failing_batch`` is in the table but not yet in
+    the checkpoint. The job must stop, and its replay must replace the first attempt, which leaves
+    the same table as ``order_revision_log``.
+
+    Returns each group's newest revision with its ``last_batch_id``, and the number of ``revisions``
+    stored, which would give a doubled batch away.
+    """
     out = output_folder(spark)
     unreliable = _UnconfirmedWrite(spark, out, ORDER_SUMMARY, failing_batch)
     try:
@@ -53,7 +73,14 @@ def order_summary_failed_write(
 def late_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Keep the order messages that the watermark drops in a side table, payloads included."""
+    """Keep the order messages that the watermark drops in a side table, payloads included.
+
+    Spark discards late rows without a trace. This finds them in the recording by the batches and
+    the rule of ``order_revision_log``, so that the lost revenue can be seen and sent again.
+
+    Returns one row per late message: its place in the topic, its batch, order id, amount and time,
+    the end of its window and the ``watermark`` that had passed it.
+    """
     late = late_messages(backlog(data_dir, ORDER).read(spark), ORDER_SUMMARY, period)
     stored = write_new_table(late, f"{output_folder(spark, out_dir)}/late_orders")
     place, order = ["partition_id", "msg_offset", "batch_id"], ["order_id", "amount", "event_time"]
@@ -63,14 +90,28 @@ def late_orders(
 def late_activity_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Store the streamed activity summary, then repair the groups that lost late events."""
+    """Store the streamed activity summary, then repair the groups that lost late events.
+
+    The nightly correction of the live figures. The table is first filled from the run of
+    ``activity_revision_log``, unless ``out_dir`` already has it, and is then held against a recount
+    of the whole topic. Only days with a difference are rewritten, and a second repair finds none.
+
+    Returns the repaired groups as recounted, with their ``streamed_count`` and the ``action``:
+    ``inserted`` for a group that was missing altogether, else ``updated``.
+    """
     return _stream_and_repair(spark, ACTIVITY_SUMMARY, data_dir, out_dir, period)
 
 
 def late_order_repair(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: timedelta = HALF_HOUR
 ) -> DataFrame:
-    """Store the streamed order summary, then repair the groups that lost late revenue."""
+    """Store the streamed order summary, then repair the groups that lost late revenue.
+
+    The counterpart of ``late_activity_repair``, starting from the run of ``order_revision_log``.
+
+    Returns the repaired groups as recounted, with their ``streamed_count`` and the ``action``
+    taken.
+    """
     return _stream_and_repair(spark, ORDER_SUMMARY, data_dir, out_dir, period)
 
 

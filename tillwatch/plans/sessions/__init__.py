@@ -5,44 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import funnels, sessions
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, read_tables
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, start, end and duration per session and user, across window edges."""
+    """Count, start, end and duration per session and user, across window edges.
+
+    The live activity summary cuts a visit at every fifth minute. Here a session is all events with
+    its id, however long it idles. Events without a session id or time are left out.
+
+    Returns one row per session and user, with the number of five-minute ``windows_touched``.
+    """
     return sessions.session_spans(read_table(spark, data_dir, "activity_events"))
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions reach each step from login to logout, in any time order."""
+    """How many sessions reach each step from login to logout, in any time order.
+
+    Senders' clocks do not keep steps in order, so a session reaches a step if it has that step and
+    all earlier ones at any time, or with no time at all.
+
+    Returns one row per step with its ``sessions``, their ``conversion`` from the first step and
+    their ``step_conversion`` from the one before.
+    """
     return funnels.funnel(read_table(spark, data_dir, "activity_events"))
 
 
 def ordered_funnel_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The funnel in strict step order per device, with the time needed to reach each step."""
+    """The funnel in strict step order per device, with the time needed to reach each step.
+
+    This shows where, and on which devices, the way to checkout is slow. A step counts only at or
+    after the moment at which the step before was reached. A session belongs to the device of its
+    first event.
+
+    Returns five rows per device with the ``sessions``, their ``conversion`` from login and their
+    ``avg_seconds`` since login.
+    """
     return funnels.ordered_funnel(read_table(spark, data_dir, "activity_events"))
 
 
 def step_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which step follows which, how often and how fast, and where sessions begin and end."""
+    """Which step follows which, how often and how fast, and where sessions begin and end.
+
+    Unlike a funnel, this also shows loops and shortcuts. Events of one instant are taken in funnel
+    order, and repeats of an event count once.
+
+    Returns one row per two neighbouring steps, with ``start`` and ``end`` as steps of their own:
+    the ``transitions``, their ``share`` of all that leave the first step, and the mean gap in
+    seconds.
+    """
     return funnels.transitions(read_table(spark, data_dir, "activity_events"))
 
 
+def abandoned_cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's unpaid carts are followed by an order within a day.
+
+    Many buyers come back by themselves, and reminders sent on ``abandoned_carts_stream`` have to
+    beat this rate. A cart is unpaid if its session has no checkout from its last addition on. Any
+    order of the same user recovers it, so the rate of the archive's last day is still too low.
+
+    Returns one row per date with its abandoned and recovered carts, their ratio, and the mean
+    seconds until the order.
+    """
+    return funnels.cart_recovery(*read_tables(spark, data_dir, "activity_events", "order_events"))
+
+
 def session_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and tail of session length, and the bounce share, per day and device."""
+    """Exact median and tail of session length, and the bounce share, per day and device.
+
+    A few sessions idle for hours, which makes a mean useless. A session belongs to the date and
+    device of its first event, and bounces if that is its only one.
+
+    Returns one row per date and device with its sessions, the median, 90th percentile and maximum
+    of their length in whole seconds, and ``bounce_share``.
+    """
     return sessions.duration_stats(read_table(spark, data_dir, "activity_events"))
 
 
 def concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peak number of sessions open at once in each hour, for capacity planning."""
+    """The peak number of sessions open at once in each hour, for capacity planning.
+
+    A session is open from its first to its last event, both included. The number can only rise when
+    one starts, so it is measured at those instants.
+
+    Returns one row per hour in which sessions start: their number, ``peak_open`` and the
+    ``peak_time`` at which it was first reached.
+    """
     return sessions.hourly_concurrency(read_table(spark, data_dir, "activity_events"))
 
 
 def session_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions that change user, device or location, or whose steps are stamped out of order."""
+    """Sessions that change user, device or location, or whose steps are stamped out of order.
+
+    Such sessions point to shared or stolen logins and to faulty clocks. Steps are out of order if
+    one first occurs before a step that should precede it.
+
+    Returns one row per suspect session, with its numbers of distinct users, devices and locations
+    and ``out_of_order``.
+    """
     return sessions.inconsistent_sessions(read_table(spark, data_dir, "activity_events"))
 
 
 def session_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable ten percent sample of whole sessions, which keeps funnels unbiased."""
+    """A repeatable ten percent sample of whole sessions, which keeps funnels unbiased.
+
+    Sampling rows would tear sessions apart. A hash of the id decides instead, so a session's fate
+    does not depend on the run or on the other sessions.
+
+    Returns all archived rows of the chosen sessions, unchanged.
+    """
     return sessions.sample_sessions(read_table(spark, data_dir, "activity_events"))

@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.events import ACTIVITY, ORDER, VIEW
 from tillwatch.functions.times import HOUR
-from tillwatch.operators.summaries import ORDER_SUMMARY
 from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import TableStream, read_table
 from tillwatch.sources.topics import backlog
 from tillwatch.storage import output_folder
 from tillwatch.streaming import audience, orders, revenue, sessions
-from tillwatch.streaming.summaries import deduplicated_order_job, summary_table
+from tillwatch.streaming.summaries import deduplicated_orders
 
 
 def product_view_summary_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Live views and exact viewers per window, category and device."""
+    """Live views and exact viewers per window, category and device.
+
+    The summary for the third topic. A streaming aggregate cannot count distinct users, so views are
+    stored per viewer and the hours that a batch touches are counted again. No view is too late.
+
+    Returns one row per five-minute window, category and device with ``view_count`` and ``viewers``.
+    """
     path = f"{output_folder(spark, out_dir)}/view_summary"
     return audience.view_summary(spark, backlog(data_dir, VIEW), path).catch_up(spark)
 
@@ -26,7 +31,14 @@ def product_view_summary_job(
 def trending_products_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The five most viewed products of each window, with their views in the window before."""
+    """The five most viewed products of each window, with their views in the window before.
+
+    The list for a "trending now" shelf, current after every batch. A late view corrects its own
+    window and the comparison in the next.
+
+    Returns up to five rows per five-minute window, by ``product_rank``, with ``view_count`` and
+    ``previous_count``.
+    """
     path = f"{output_folder(spark, out_dir)}/trending"
     return audience.trending_products(spark, backlog(data_dir, VIEW), path).catch_up(spark)
 
@@ -34,7 +46,13 @@ def trending_products_stream(
 def approx_live_audience_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Live estimates of distinct users and sessions per window, in state of a fixed size."""
+    """Live estimates of distinct users and sessions per window, in state of a fixed size.
+
+    Exact counts would keep every user of a window in the state. Two sketches do with 32 KB at an
+    error of about one percent, even in a flash sale.
+
+    Returns one row per five-minute window with its exact events and both estimates.
+    """
     path = f"{output_folder(spark, out_dir)}/audience"
     return audience.estimated_audience(spark, backlog(data_dir, ACTIVITY), path).catch_up(spark)
 
@@ -42,7 +60,15 @@ def approx_live_audience_stream(
 def session_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each session of the activity stream, once it has been idle for 30 minutes."""
+    """Each session of the activity stream, once it has been idle for 30 minutes.
+
+    The live form of ``session_summary``. A longer pause starts a new session, and a session's state
+    is freed when it is written. The job waits two minutes for late events; once it has worked off
+    its first backlog, it drops events whose session has closed.
+
+    Returns one row per closed session and user with its start, end, events and duration. Open
+    sessions stay in the checkpoint.
+    """
     path = f"{output_folder(spark, out_dir)}/sessions"
     return sessions.closed_sessions(spark, backlog(data_dir, ACTIVITY), path).catch_up(spark)
 
@@ -50,7 +76,13 @@ def session_summary_stream(
 def session_funnel_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """A live funnel per login window that stays right as steps arrive in any order."""
+    """A live funnel per login window that stays right as steps arrive in any order.
+
+    The live form of ``session_funnel``, here fed hour by hour. A session counts in the five-minute
+    window of its first login, and moves if an earlier login arrives late.
+
+    Returns one row per window with the sessions that have reached each of the five steps.
+    """
     path = f"{output_folder(spark, out_dir)}/login_funnel"
     return sessions.login_funnel(spark, replay(data_dir, ACTIVITY, HOUR), path).catch_up(spark)
 
@@ -58,7 +90,14 @@ def session_funnel_stream(
 def abandoned_carts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """An alert for each cart that is neither added to nor checked out for 30 minutes."""
+    """An alert for each cart that is neither added to nor checked out for 30 minutes.
+
+    These alerts trigger reminders, so each is written once, and only when the watermark, two
+    minutes behind the newest cart event, has passed its ``alert_time``. Undecided carts stay in the
+    checkpoint.
+
+    Returns one row per abandoned cart with its session, ``cart_time``, ``alert_time`` and user.
+    """
     path = f"{output_folder(spark, out_dir)}/carts"
     return sessions.abandoned_carts(spark, backlog(data_dir, ACTIVITY), path).catch_up(spark)
 
@@ -66,17 +105,28 @@ def abandoned_carts_stream(
 def deduplicated_order_summary_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The live order summary with each order counted once, however often senders repeat it."""
+    """The live order summary with each order counted once, however often senders repeat it.
+
+    The first message of an order id to reach the broker counts, even if later ones differ. Ids are
+    remembered across batches and restarts. Orders without an id cannot be told apart and all count.
+
+    Returns one current row per group, in the columns of ``order_summary_job``.
+    """
     path = f"{output_folder(spark, out_dir)}/deduplicated"
-    table = summary_table(spark, ORDER_SUMMARY, f"{path}/{ORDER_SUMMARY.table}")
-    deduplicated_order_job(replay(data_dir, ORDER, HOUR), table, f"{path}/checkpoint").run(spark)
-    return table.read()
+    return deduplicated_orders(spark, replay(data_dir, ORDER, HOUR), path).catch_up(spark)
 
 
 def sliding_revenue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Revenue per category over the last 15 minutes, refreshed every five."""
+    """Revenue per category over the last 15 minutes, refreshed every five.
+
+    Overlapping windows give a smoother line than the five-minute summary. Each order lies in three
+    of them, and none is too late.
+
+    Returns one row per window and category with its orders and the sum, mean and maximum of their
+    amounts.
+    """
     path = f"{output_folder(spark, out_dir)}/sliding"
     return revenue.sliding_revenue(spark, backlog(data_dir, ORDER), path).catch_up(spark)
 
@@ -84,14 +134,29 @@ def sliding_revenue_stream(
 def catalog_checked_revenue_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Streamed revenue by true catalog category, showing where the sender's category is wrong."""
+    """Streamed revenue by true catalog category, showing where the sender's category is wrong.
+
+    The order summary takes the sender's word for the category. This streams the order archive past
+    the catalog to show how much revenue that misfiles.
+
+    Returns orders and revenue per date, catalog category and ``status``: ``match``, ``mismatch``,
+    ``missing`` if the order names no category, or ``unknown_product``.
+    """
     path = f"{output_folder(spark, out_dir)}/catalog_check"
     source, catalog = TableStream(data_dir, "order_events"), read_table(spark, data_dir, "products")
     return revenue.catalog_checked_revenue(spark, source, catalog, path).catch_up(spark)
 
 
 def user_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A live profile of each buyer, with running totals and their latest payment method."""
+    """A live profile of each buyer, with running totals and their latest payment method.
+
+    The table that support and checkout pages look buyers up in, here fed hour by hour. Latest means
+    by event time, so an old order that arrives late adds to the totals but does not change the
+    method.
+
+    Returns one row per user with orders, revenue, first and last order time and
+    ``last_payment_method``.
+    """
     path = f"{output_folder(spark, out_dir)}/profiles"
     return revenue.buyer_profiles(spark, replay(data_dir, ORDER, HOUR), path).catch_up(spark)
 
@@ -99,7 +164,14 @@ def user_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 def order_burst_alerts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """An alert whenever a user has placed five or more orders within five minutes."""
+    """An alert whenever a user has placed five or more orders within five minutes.
+
+    Rapid runs of orders suggest a bot or a stolen card. A message that is merely sent again does
+    not count, and a late order can still complete a burst.
+
+    Returns one row per user and order time that ends such a run, with its ``recent_orders`` and its
+    ``burst_start``.
+    """
     path = f"{output_folder(spark, out_dir)}/bursts"
     return orders.order_bursts(spark, backlog(data_dir, ORDER), path).catch_up(spark)
 
@@ -107,7 +179,14 @@ def order_burst_alerts_stream(
 def checkout_order_match_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each checkout with the order that follows it within ten minutes, if any does."""
+    """Each checkout with the order that follows it within ten minutes, if any does.
+
+    Checkouts without an order reveal failing payments. A checkout takes its user's first order from
+    that instant on. It is stored at once, and corrected if its order arrives later.
+
+    Returns one row per checkout message with its place in the topic, user and time, and the id,
+    time and amount of its order, or nulls.
+    """
     path = f"{output_folder(spark, out_dir)}/checkouts"
     sources = backlog(data_dir, ACTIVITY), backlog(data_dir, ORDER)
     return orders.checkout_matches(spark, *sources, path).catch_up(spark)

@@ -1,10 +1,13 @@
-"""Building, merging and compacting the stored summaries and the order archive."""
+"""Building, merging, compacting and checking the stored summaries and the archive."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.events import ACTIVITY, ORDER
+from tillwatch.analytics.quality import field_quality
+from tillwatch.events import ACTIVITY, KINDS, ORDER
 from tillwatch.functions.times import HOUR
 from tillwatch.maintenance import OrderArchive, backfill
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, Summary
@@ -16,19 +19,36 @@ from tillwatch.streaming.summaries import summary_table, upsert_job
 
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order summary of the whole topic as one batch query, which stores nothing."""
+    """The order summary of the whole topic as one batch query, which stores nothing.
+
+    This serves one-off questions, and is the recount that the live table should equal.
+
+    Returns the rows of ``order_summary_job``.
+    """
     return ORDER_SUMMARY.of_messages(backlog(data_dir, ORDER).read(spark))
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity summary of the whole topic as one batch query, which stores nothing."""
+    """The activity summary of the whole topic as one batch query, which stores nothing.
+
+    This serves one-off questions, and is the recount that the live table should equal.
+
+    Returns the rows of ``activity_summary_job``.
+    """
     return ACTIVITY_SUMMARY.of_messages(backlog(data_dir, ACTIVITY).read(spark))
 
 
 def order_summary_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the order summary from the archive, replacing the days that it covers."""
+    """Rebuild the order summary from the archive, replacing the days that it covers.
+
+    This fills the dashboard for the time before the live job ran, or after the archive was
+    corrected. It shares the live job's definition, so both give the same figures. The table is
+    divided by date, and days without archived orders are left as they are.
+
+    Returns the whole table, one row per group, in the columns of ``order_summary_job``.
+    """
     path = f"{output_folder(spark, out_dir)}/daily_order_summary"
     return backfill(ORDER_SUMMARY, read_table(spark, data_dir, "order_events"), path)
 
@@ -36,7 +56,12 @@ def order_summary_backfill(
 def activity_summary_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the activity summary from the archive, replacing the days that it covers."""
+    """Rebuild the activity summary from the archive, replacing the days that it covers.
+
+    The counterpart of ``order_summary_backfill``. User ids become text, as in the live table.
+
+    Returns the whole table, one row per group, in the columns of ``activity_summary_job``.
+    """
     path = f"{output_folder(spark, out_dir)}/daily_activity_summary"
     return backfill(ACTIVITY_SUMMARY, read_table(spark, data_dir, "activity_events"), path)
 
@@ -44,21 +69,40 @@ def activity_summary_backfill(
 def order_summary_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the archive's order summary and merge the topic into it hour by hour."""
+    """Store the archive's order summary and merge the topic into it hour by hour.
+
+    History and live orders end up in one table without revisions. The table is the job's only
+    state, so no message is too late. A batch rewrites only the days that it touches, and a replayed
+    batch changes nothing. An order that is in both the archive and the topic counts twice.
+
+    Returns the whole table, one row per group, in the columns of ``order_summary_job``.
+    """
     return _upserted(spark, ORDER_SUMMARY, data_dir, out_dir)
 
 
 def activity_summary_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the archive's activity summary and merge the topic into it hour by hour."""
+    """Store the archive's activity summary and merge the topic into it hour by hour.
+
+    The counterpart of ``order_summary_upsert``: counts add up and time spans widen.
+
+    Returns the whole table, one row per group, in the columns of ``activity_summary_job``.
+    """
     return _upserted(spark, ACTIVITY_SUMMARY, data_dir, out_dir)
 
 
 def order_archive_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the order topic into the order archive, keeping the latest version of each order."""
+    """Merge the order topic into the order archive, keeping the latest version of each order.
+
+    Senders repeat orders, some with a corrected time or amount. The version with the latest event
+    time wins; ``OrderArchive`` says how ties fall. Versions without an id or a time go to a side
+    table. Merging the same messages again changes nothing.
+
+    Returns one row per order id, with the ``origin`` of its version: ``archive`` or ``topic``.
+    """
     archive = OrderArchive(spark, f"{output_folder(spark, out_dir)}/order_archive")
     archive.merge_events(read_table(spark, data_dir, "order_events"))
     archive.merge_messages(backlog(data_dir, ORDER).read(spark))
@@ -68,7 +112,14 @@ def order_archive_merge(
 def current_order_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compact the keyless log of order revisions into a new table of each group's newest one."""
+    """Compact the keyless log of order revisions into a new table of each group's newest one.
+
+    The log has no version column, but a group's count only rises, so the greatest count marks the
+    newest row. After a lost checkpoint a count can come twice; the greater revenue then wins. The
+    log itself is not changed.
+
+    Returns one row per group, with the number of ``revisions`` that the log had for it.
+    """
     newest = ORDER_SUMMARY.newest(read_table(spark, data_dir, "order_summary_log"))
     return write_new_table(newest, f"{output_folder(spark, out_dir)}/compacted_order_summary")
 
@@ -76,11 +127,32 @@ def current_order_summary(
 def current_activity_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compact the keyless log of activity revisions into a new table of each group's newest one."""
+    """Compact the keyless log of activity revisions into a new table of each group's newest one.
+
+    The greatest count wins, as in ``current_order_summary``, then the latest end, the earliest
+    start and the longest duration. All measures come from that one row.
+
+    Returns one row per group, with the number of ``revisions`` that the log had for it.
+    """
     newest = ACTIVITY_SUMMARY.newest(read_table(spark, data_dir, "activity_summary_log"))
     return write_new_table(newest, f"{output_folder(spark, out_dir)}/compacted_activity_summary")
 
 
+def archive_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and invalid values in every field of the three archives, day by day.
+
+    A jump in either count points to the day on which a sender broke. Values are judged by the rules
+    of the quarantine jobs.
+
+    Returns one row per ``kind`` of event, date and field, with its ``events`` and how many of them
+    have the field ``missing`` or ``invalid``. Events without a time fall under a null date.
+    """
+    profiles = [
+        field_quality(read_table(spark, data_dir, f"{kind.name}_events"), kind) for kind in KINDS
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def _upserted(
     spark: SparkSession, summary: Summary, data_dir: str, out_dir: str | None
 ) -> DataFrame:

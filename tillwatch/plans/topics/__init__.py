@@ -11,23 +11,75 @@ from tillwatch.sources.topics import backlog
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, balance and missing offsets for each partition of the three topics."""
+    """Volume, balance and missing offsets for each partition of the three topics.
+
+    Uneven partitions slow consumers down, and holes in the offsets may be lost messages.
+
+    Returns one row per topic and partition: its messages and share of the topic, its range of
+    offsets, the missing ones and their longest run, its bytes and its empty messages.
+    """
     stored = {kind: read_table(spark, data_dir, f"{kind.name}_messages") for kind in KINDS}
     return topics.partition_health(stored)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that senders really use, declared or not."""
+    """The fields and JSON types that senders really use, declared or not.
+
+    Decoding silently ignores a renamed field and nulls a quoted amount. This makes such changes in
+    the order and activity topics visible, and dates them.
+
+    Returns one row per topic, top-level field and JSON type, with its messages, when it was first
+    and last seen, and whether the name is ``in_schema``.
+    """
     return topics.schema_drift(_recordings(spark, data_dir, ORDER, ACTIVITY))
 
 
+def repeated_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often senders repeat an event, how much later, and whether the repeats disagree.
+
+    The summaries count repeats again. This shows by how much, and how long a consumer would have to
+    remember ids to catch them all.
+
+    Returns one row per topic and hour of first arrival: the distinct ids as ``events``, their
+    messages, the ids that came again, those that came with different content, and the longest time
+    from an id's first message to its last.
+    """
+    return topics.repeated_deliveries(_recordings(spark, data_dir, *KINDS))
+
+
+def window_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete a five-minute window is after each wait, so readers know when to trust it.
+
+    The newest windows of a live chart always look like a slump, because their stragglers are still
+    under way. This tells how many of them to mark as provisional.
+
+    Returns one row per topic and ``wait_minutes`` after a window's end: the windows, those that
+    were complete by then, and the share of all messages that had arrived.
+    """
+    return topics.settling(_recordings(spark, data_dir, *KINDS))
+
+
 def watermark_delay_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that each candidate watermark delay would lose, to choose the jobs' delays."""
+    """The messages that each candidate watermark delay would lose, to choose the jobs' delays.
+
+    A longer delay loses less but keeps more state and closes windows later. The order and activity
+    topics are judged as if streamed in one batch per minute.
+
+    Returns, per topic and delay of 0, 2, 10, 30 and 60 minutes, the messages with a readable time
+    and the number and share of them that would be dropped.
+    """
     return topics.delay_losses(_recordings(spark, data_dir, ORDER, ACTIVITY))
 
 
 def approx_ingest_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate percentiles of how long events take to reach the broker, per topic and hour."""
+    """Approximate percentiles of how long events take to reach the broker, per topic and hour.
+
+    A rising tail is the first sign of a struggling sender. Negative and huge delays come from wrong
+    clocks and are kept.
+
+    Returns one row per topic and hour of arrival with its messages, the estimated 50th, 95th and
+    99th percentile in seconds, and the exact maximum.
+    """
     return topics.ingest_delay(_recordings(spark, data_dir, *KINDS))
 
 

@@ -9,22 +9,46 @@ from tillwatch.sources.tables import read_table, read_tables
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-weekly active users per day, with new users and stickiness."""
+    """Exact daily, weekly and four-weekly active users per day, with new users and stickiness.
+
+    Any event makes a user active on its date.
+
+    Returns one row per date with activity: the users seen for the first time, the distinct users of
+    the 1, 7 and 28 days ending with it, and ``stickiness``, the day's share of the 28 days' users.
+    """
     return users.active_users(read_table(spark, data_dir, "activity_events"))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many buyers of each weekly cohort order again in later weeks, and what they spend."""
+    """How many buyers of each weekly cohort order again in later weeks, and what they spend.
+
+    This separates loyalty from growth. A buyer's cohort is the week, from Monday, of their first
+    order.
+
+    Returns one row per cohort and ``week_number`` since then that has orders, with its buyers, the
+    cohort's size, their ratio as ``retention``, and the revenue.
+    """
     return users.cohort_retention(read_table(spark, data_dir, "order_events"))
 
 
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's score from 1 to 5 on recency, frequency and spend."""
+    """Every buyer's score from 1 to 5 on recency, frequency and spend.
+
+    Campaigns pick their audience by these scores. A score is the fifth of all buyers that the value
+    falls in, with 5 the best. Equal values get the same, lower score.
+
+    Returns one row per buyer with the last order time, order count and spend, and the three scores.
+    """
     return users.value_scores(read_table(spark, data_dir, "order_events"))
 
 
 def weekly_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's users, split by whether they had a session, viewed a product and ordered."""
+    """Each week's users, split by whether they had a session, viewed a product and ordered.
+
+    This shows how many only browse, and reveals tracking gaps, such as buyers without any session.
+
+    Returns the exact ``users`` for each week and each combination of the three flags that occurs.
+    """
     return users.weekly_overlap(
         was_active=read_table(spark, data_dir, "activity_events"),
         viewed=read_table(spark, data_dir, "view_events"),
@@ -33,23 +57,51 @@ def weekly_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts that are connected, directly or through others, by shared sessions."""
+    """Groups of accounts that are connected, directly or through others, by shared sessions.
+
+    A group is likely one household, or one person with many accounts. Chains of any length count,
+    so a shared guest account can tie many together.
+
+    Returns one row per user with ``group_id``, the group's smallest user id, and ``group_size``. A
+    user without links is a group of one.
+    """
     return users.account_groups(read_table(spark, data_dir, "activity_events"))
 
 
 def revenue_by_device_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the device and location of the buyer's latest activity before each order."""
+    """Revenue by the device and location of the buyer's latest activity before each order.
+
+    Orders do not say where they were placed, so each borrows that from its buyer's last event in
+    the 30 minutes up to it.
+
+    Returns the orders and revenue per device and location. Orders without such an event share one
+    row in which ``matched`` is false, so every order counts once.
+    """
     orders, activity = read_tables(spark, data_dir, "order_events", "activity_events")
     return attribution.by_latest_activity(orders, activity)
 
 
 def referrer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue by the last outside site that sent the buyer to a product page."""
+    """Revenue by the last outside site that sent the buyer to a product page.
+
+    Last-touch attribution: an order goes to the site behind its buyer's latest product view from
+    outside the shop, on any product, in the seven days up to it.
+
+    Returns the orders and revenue per ``host``, with a null host for orders that no site led to.
+    """
     orders, views = read_tables(spark, data_dir, "order_events", "view_events")
     return attribution.by_last_referrer(orders, views)
 
 
 def referrer_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of conversions that would be lost without each outside site."""
+    """The share of conversions that would be lost without each outside site.
+
+    Last-touch attribution overlooks sites that start a journey which another one finishes. Here
+    users' journeys from site to site, up to an order or to nothing, form a Markov chain, and a site
+    is worth the drop in the chance of an order when every journey that enters it is lost.
+
+    Returns one row per ``host`` with its ``touches`` and its ``removal_effect`` from 0 to 1, which
+    is null if no journey ends in an order.
+    """
     orders, views = read_tables(spark, data_dir, "order_events", "view_events")
     return attribution.removal_effects(orders, views)

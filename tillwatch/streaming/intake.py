@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import EventKind
+from tillwatch.events import ORDER, EventKind
 from tillwatch.operators.messages import decode
+from tillwatch.operators.validation import failed_fields, order_fault
 from tillwatch.sinks.base import AppendTable, Batch
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sources.base import Source
 from tillwatch.sources.tables import MESSAGE_SCHEMA
 from tillwatch.storage import cached
-from tillwatch.streaming.jobs import StreamJob
+from tillwatch.streaming.jobs import LiveTable, StreamJob
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,18 @@ def quarantine(
     return Intake(kind, valid, rejected, fault, fault_name)
 
 
+def validation(spark: SparkSession, source: Source, path: str, kind: EventKind) -> LiveTable:
+    """A topic's quarantine under the shop's rules.
+
+    An order is kept with the first ``reason`` against it, other events with all ``failed_fields``.
+    """
+    if kind == ORDER:
+        intake = quarantine(spark, kind, path, order_fault())
+    else:
+        intake = quarantine(spark, kind, path, failed_fields(kind), "failed_fields")
+    return LiveTable(intake.job(source, f"{path}/checkpoint"), intake.rejected.read)
+
+
 def landing(spark: SparkSession, kind: EventKind, path: str) -> Intake:
     """Events go to ``path/events`` by UTC date and hour, or else to ``path/untimed``."""
     events = _event_table(spark, kind, f"{path}/events", ["event_date", "event_hour"])

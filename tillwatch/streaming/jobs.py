@@ -75,6 +75,7 @@ class StreamJob:
         writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
+            .queryName(self.checkpoint)
             .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self._on_batch)
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from uuid import UUID
 
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
@@ -15,10 +16,14 @@ logger = logging.getLogger(__name__)
 
 
 class ProgressLogger(StreamingQueryListener):
-    """Add this to ``spark.streams`` for one log line per batch."""
+    """Add this to ``spark.streams`` for one log line per batch, under the stream's name."""
+
+    def __init__(self) -> None:
+        self._names: dict[UUID, str] = {}
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        logger.info("stream %s started", event.id)
+        self._names[event.runId] = event.name or str(event.id)
+        logger.info("stream %s started", self._names[event.runId])
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         progress = event.progress
@@ -27,7 +32,7 @@ class ProgressLogger(StreamingQueryListener):
         logger.log(
             logging.WARNING if dropped else logging.INFO,
             "stream %s batch %d: %d messages in %d ms, %d groups open, %d late groups dropped",
-            progress.id,
+            progress.name or progress.id,
             progress.batchId,
             progress.numInputRows,
             progress.batchDuration,
@@ -36,4 +41,5 @@ class ProgressLogger(StreamingQueryListener):
         )
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        logger.info("stream %s %s", event.id, "failed" if event.exception else "ended")
+        name = self._names.pop(event.runId, event.id)
+        logger.info("stream %s %s", name, "failed" if event.exception else "ended")

@@ -19,7 +19,7 @@ from tillwatch.sinks.files import ParquetLog
 from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
 from tillwatch.streaming.delivery import Append, Merge, unchanged
-from tillwatch.streaming.jobs import LARGE_STATE, StreamJob, run_jobs
+from tillwatch.streaming.jobs import LARGE_STATE, LiveTable, StreamJob, run_jobs
 
 
 def summary_log(
@@ -119,6 +119,12 @@ def deduplicated_order_job(
     return StreamJob([source], first_messages, merge, checkpoint, "update", LARGE_STATE)
 
 
+def deduplicated_orders(spark: SparkSession, source: Source, path: str) -> LiveTable:
+    """The order summary with one current row per group and each order id counted once."""
+    table = summary_table(spark, ORDER_SUMMARY, f"{path}/{ORDER_SUMMARY.table}")
+    return LiveTable(deduplicated_order_job(source, table, f"{path}/checkpoint"), table.read)
+
+
 @dataclass(frozen=True)
 class LiveSummaries:
     """Summary jobs under one configuration, each with its own source and its own checkpoint."""
