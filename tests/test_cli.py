@@ -36,6 +36,21 @@ def test_published_archive_streams_to_the_same_summary_as_a_backfill(
     assert live.current(spark, SUMMARIES[1]).isEmpty()
 
 
+def test_recording_takes_each_message_once_and_serves_the_jobs(
+    spark, awkward_dir, out, monkeypatch
+):
+    monkeypatch.setenv("SHOP_DIR", out)
+    config, recordings = str(EXAMPLES / "folders.toml"), f"{out}/recordings"
+    main(["publish", config, "activity", awkward_dir])
+
+    for _ in range(2):
+        main(["record", config, "activity", recordings, "--backlog"])
+
+    _, expected = run_sql(equivalent_sql()["activity_summary_backfill"], awkward_dir)
+    for name in ("activity_summary", "activity_summary_job"):
+        assert_same_rows(all_jobs()[name](spark, recordings), expected)
+
+
 def test_all_live_reports_run_side_by_side_from_one_configuration(
     spark, awkward_dir, tmp_path, out, capsys
 ):

@@ -22,6 +22,16 @@ def test_backfill_replaces_its_days_and_leaves_the_others(spark, out):
     assert_same_rows(table.select("window_start", "total_revenue"), expected)
 
 
+def test_backfill_can_be_limited_to_a_range_of_days(spark, out):
+    backfill(ORDER_SUMMARY, orders(spark, *[(day, 1.0) for day in range(4)]), out)
+    corrected = orders(spark, *[(day, 2.0) for day in range(4)])
+
+    table = backfill(ORDER_SUMMARY, corrected, out, at("00:00", 1).date(), at("00:00", 2).date())
+
+    expected = [(at("10:00", day), revenue) for day, revenue in enumerate([1.0, 2.0, 2.0, 1.0])]
+    assert_same_rows(table.select("window_start", "total_revenue"), expected)
+
+
 def test_repair_makes_the_table_equal_the_recount_once(spark, out):
     table = summary_table(spark, ORDER_SUMMARY, out)
     table.replace(ORDER_SUMMARY.of_events(orders(spark, (0, 1.0), (1, 1.0))))

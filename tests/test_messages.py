@@ -66,6 +66,8 @@ def test_times_are_iso_text_or_epoch_seconds(spark):
         "2024-01-01T05:31:00.123456+05:30": at("00:01:00.123456"),
         "2024-01-01T00:01:00Z": at("00:01"),
         "2024-01-01T00:01:00.9": at("00:01:00.9"),
+        "2024-01-01T00:01:00,5": at("00:01:00.5"),
+        "2024-01-01T05:31+05:30": at("00:01"),
         1704067260: at("00:01"),
         -1: datetime(1969, 12, 31, 23, 59, 59),
     }

@@ -1,4 +1,4 @@
-"""The command line: run live summaries and reports, set up tables, publish events, run jobs."""
+"""The command line: run live summaries and reports, publish or record topics, run a job."""
 
 from __future__ import annotations
 
@@ -18,11 +18,11 @@ from tillwatch.functions.times import MINUTE
 from tillwatch.operators.summaries import SUMMARIES
 from tillwatch.plans import all_jobs
 from tillwatch.session import build_session
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.topics import RecordedTopic
 from tillwatch.streaming.jobs import run_jobs
 from tillwatch.streaming.progress import ProgressLogger
-from tillwatch.streaming.publishing import publish
+from tillwatch.streaming.publishing import publish, record
 from tillwatch.streaming.reports import LIVE_REPORTS
 from tillwatch.streaming.summaries import set_up_tables
 
@@ -82,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("kind", choices=_KINDS)
     publishing.add_argument("data_dir")
 
+    recording = add("record", _record)
+    recording.add_argument("config")
+    recording.add_argument("kind", choices=_KINDS)
+    recording.add_argument("data_dir")
+    recording.add_argument("--backlog", action="store_true", help="end when the backlog is done")
+
     job = add("job", _job)
     job.add_argument("name", help="one of those that 'list' shows")
     job.add_argument("data_dir")
@@ -159,6 +165,15 @@ def _publish(arguments: argparse.Namespace) -> None:
         publish(read_table(spark, arguments.data_dir, f"{kind.name}_events"), kind, topic)
 
 
+def _record(arguments: argparse.Namespace) -> None:
+    """Copy a topic's raw messages into a folder of tables, for the ready-made jobs to read."""
+    config, name = Config.load(arguments.config), f"{arguments.kind}_messages"
+    topic, checkpoint = config.topic(_KINDS[arguments.kind]), f"{config.checkpoints()}/{name}"
+    with _session() as spark:
+        path = table_path(arguments.data_dir, name)
+        record(spark, topic, path, checkpoint, until_stopped=not arguments.backlog)
+
+
 def _job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of tables."""
     job = _find_job(arguments.name)

@@ -75,14 +75,16 @@ class Config:
         credentials = tables.get("user"), tables.get("password")
         return Database(tables["url"], *credentials, tables.get("options", {}))
 
+    def checkpoints(self) -> str:
+        return self._section("jobs")[self._one_of("jobs", "checkpoints")]
+
     def live_summaries(self, summaries: Sequence[Summary] = SUMMARIES) -> LiveSummaries:
-        jobs = self._section("jobs")
         return LiveSummaries(
             sources={self._tuned(summary): self.topic(summary.kind) for summary in summaries},
             target=self.target(),
-            checkpoints=jobs[self._one_of("jobs", "checkpoints")],
+            checkpoints=self.checkpoints(),
             connections=self._section("tables").get("connections", 1),
-            preview=jobs.get("preview", False),
+            preview=self._section("jobs").get("preview", False),
             interval=self._interval(),
         )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,22 @@ from tillwatch.sources.tables import MESSAGE_SCHEMA
 from tillwatch.storage import cached, materialize
 
 
-def backfill(summary: Summary, events: DataFrame, path: str) -> DataFrame:
-    """Rebuild the days that ``events`` cover in a table divided by date, and return the table."""
+def backfill(
+    summary: Summary,
+    events: DataFrame,
+    path: str,
+    first_day: date = date.min,
+    last_day: date = date.max,
+) -> DataFrame:
+    """Rebuild the days that ``events`` cover in a table divided by date, and return the table.
+
+    Given ``first_day`` or ``last_day``, the days before and after them are left as they are.
+    """
+    time = F.col("event_time")
+    if first_day > date.min:
+        events = events.where(time >= F.lit(first_day).cast("timestamp_ntz"))
+    if last_day < date.max:
+        events = events.where(time < F.lit(last_day + DAY).cast("timestamp_ntz"))
     days = summary.of_events(events).withColumn("window_date", F.to_date("window_start"))
     return replace_partitions(days, path, "window_date").drop("window_date")
 

@@ -9,18 +9,24 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.storage import materialize
+
 
 def fit(rows: DataFrame, features: Sequence[Column], label: str) -> LogisticRegressionModel:
     """Fit a lightly regularized model of the boolean ``label``.
 
+    Equal examples are merged into one with a weight. The shop's features are counts and categories,
+    so the solver's many passes then read a small table however long the history is.
+
     As in Laplace's rule of succession, each outcome counts once in advance. That keeps the odds
     finite for a new shop whose history has one outcome only, or no rows at all.
     """
     values = F.array(*[feature.cast("double") for feature in features])
     observed = rows.select(values.alias("values"), F.col(label).cast("double").alias("label"))
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id")
-    examples = observed.union(prior).withColumn("features", array_to_vector(F.col("values")))
-    return LogisticRegression(regParam=0.01, tol=1e-5).fit(examples)
+    merged = materialize(observed.union(prior).groupBy("values", "label").count())
+    examples = merged.withColumn("features", array_to_vector(F.col("values")))
+    return LogisticRegression(regParam=0.01, tol=1e-5, weightCol="count").fit(examples)
 
 
 def log_odds(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwatch.analytics.users import timed_user_events
 from tillwatch.functions.times import DAY, WEEK, moment, seconds_between
 from tillwatch.models import logistic
-from tillwatch.storage import materialize
 
 HORIZON = 2 * WEEK
 
@@ -53,7 +52,7 @@ class RepeatPurchaseModel:
         cls, orders: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON
     ) -> RepeatPurchaseModel:
         """Learn from the last whole ``horizon`` before ``cutoff``; later orders are not read."""
-        examples = materialize(buyer_histories(orders, cutoff - horizon, horizon))
+        examples = buyer_histories(orders, cutoff - horizon, horizon)
         return cls(logistic.fit(examples, _features(), "ordered_again"))
 
     def save(self, path: str) -> None:

@@ -94,9 +94,11 @@ def _enclosed() -> Column:
 
 
 def _event_time(text: Column, zone: str) -> Column:
-    instant = text.try_cast("timestamp")
+    # ISO-8601 also allows a decimal comma, and an offset straight after the minutes.
+    respelled = F.regexp_replace(F.translate(text, ",", "."), r"T\d\d:\d\d(?=[Z+-])", "$0:00")
+    instant = F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp"))
     if zone != "UTC":
-        lacks_offset = text.rlike(r"^[\d-]+([T ][\d:.]*)?\s*$")
+        lacks_offset = text.rlike(r"^[\d-]+([T ][\d:.,]*)?\s*$")
         instant = F.when(lacks_offset, F.to_utc_timestamp(instant, zone)).otherwise(instant)
     # Spark would also read a bare year, and a bare time of day as one of today.
     has_date = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")

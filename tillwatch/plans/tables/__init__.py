@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,11 @@ def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_summary_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> DataFrame:
     """Rebuild the order summary from the archive, replacing the days that it covers.
 
@@ -50,11 +55,16 @@ def order_summary_backfill(
     Returns the whole table, one row per group, in the columns of ``order_summary_job``.
     """
     path = f"{output_folder(spark, out_dir)}/daily_order_summary"
-    return backfill(ORDER_SUMMARY, read_table(spark, data_dir, "order_events"), path)
+    events = read_table(spark, data_dir, "order_events")
+    return backfill(ORDER_SUMMARY, events, path, first_day, last_day)
 
 
 def activity_summary_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date = date.min,
+    last_day: date = date.max,
 ) -> DataFrame:
     """Rebuild the activity summary from the archive, replacing the days that it covers.
 
@@ -63,7 +73,8 @@ def activity_summary_backfill(
     Returns the whole table, one row per group, in the columns of ``activity_summary_job``.
     """
     path = f"{output_folder(spark, out_dir)}/daily_activity_summary"
-    return backfill(ACTIVITY_SUMMARY, read_table(spark, data_dir, "activity_events"), path)
+    events = read_table(spark, data_dir, "activity_events")
+    return backfill(ACTIVITY_SUMMARY, events, path, first_day, last_day)
 
 
 def order_summary_upsert(

@@ -1,11 +1,12 @@
-"""Publish typed events as the JSON messages that the streaming jobs read."""
+"""From tables to topics and back: publishing typed events, and recording raw messages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.events import EventKind
 from tillwatch.operators.messages import encode
+from tillwatch.sources.base import Source
 from tillwatch.sources.topics import KafkaTopic, PublishedTopic
 from tillwatch.storage import Folder
 
@@ -29,10 +30,28 @@ def publish(
         return
     if checkpoint is None:
         raise ValueError("publishing a stream needs a checkpoint")
-    writer = messages.writeStream
+    _write_stream(messages, topic.write_options(), checkpoint, until_stopped)
+
+
+def record(
+    spark: SparkSession, topic: Source, path: str, checkpoint: str, until_stopped: bool = False
+) -> None:
+    """Append each message of ``topic`` once, unchanged, to a recording in the folder ``path``.
+
+    A broker forgets messages after some days. Recounts, audits and replays read this copy instead.
+    """
+    _refuse_mixed_writers(Folder(spark, path), streaming=True)
+    messages = topic.stream(spark, f"{checkpoint}/inputs/0")
+    _write_stream(messages, {"format": "parquet", "path": path}, checkpoint, until_stopped)
+
+
+def _write_stream(
+    rows: DataFrame, target: dict[str, str], checkpoint: str, until_stopped: bool
+) -> None:
+    writer = rows.writeStream
     if not until_stopped:
         writer = writer.trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint, **topic.write_options()).awaitTermination()
+    writer.start(checkpointLocation=checkpoint, **target).awaitTermination()
 
 
 def _refuse_mixed_writers(folder: Folder, streaming: bool) -> None:
