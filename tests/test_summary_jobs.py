@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import Inbox, assert_same_rows, at, frame, payload
 from tillwatch.events import ORDER
+from tillwatch.maintenance import compact
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sources.topics import EARLIEST, LATEST, KafkaTopic, PublishedTopic, RecordedTopic
@@ -56,6 +57,18 @@ def test_log_holds_running_totals_and_a_rerun_adds_nothing(spark, inbox, out, tm
     assert written == {"batch_id=-1", "batch_id=0", "batch_id=2"}
 
 
+def test_job_resumes_on_a_compacted_log(spark, inbox, out):
+    for amount in (10, 5):
+        inbox.send(order("00:01", amount))
+        catch_up(spark, ORDER_SUMMARY, inbox.source, out)
+
+    compact(ORDER_SUMMARY, summary_log(spark, ORDER_SUMMARY, out))
+    inbox.send(order("00:02", 1))
+    log = catch_up(spark, ORDER_SUMMARY, inbox.source, out)
+
+    assert_same_rows(log.select("total_revenue", "order_count"), [(15.0, 2), (16.0, 3)])
+
+
 def test_backlog_keeps_times_before_the_epoch(spark, inbox, out):
     inbox.send(payload(datetime(1969, 12, 31, 23, 59, 59), amount=3), order("00:00"))
 

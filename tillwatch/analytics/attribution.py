@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.analytics.users import timed_user_events
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.evaluation import once
-from tillwatch.functions.money import finite, total
+from tillwatch.functions.money import finite
 from tillwatch.functions.ordering import present
 from tillwatch.functions.text import url_host
 from tillwatch.functions.times import HALF_HOUR, WEEK, micros

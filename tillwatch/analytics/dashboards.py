@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import total
+from tillwatch.functions.aggregates import total
 from tillwatch.operators.summaries import Summary
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.analytics.sessions import timed_session_events
 from tillwatch.events import STEPS
-from tillwatch.functions.money import total
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.ordering import first_by, present
 from tillwatch.functions.steps import reached, step_number, steps_taken
 from tillwatch.functions.times import DAY, micros, seconds_between
 from tillwatch.operators.asof import match_nearest
+from tillwatch.operators.carts import cart_events, if_addition, unpaid_carts
 from tillwatch.operators.timeline import Timeline
 from tillwatch.storage import materialize
 
@@ -160,19 +161,8 @@ def cart_recovery(activity: DataFrame, orders: DataFrame, within: timedelta = DA
 
     A session is dated by its last addition to the cart, and belongs to the least user who added.
     """
-    adds = F.col("event_type") == "add_to_cart"
-    sessions = (
-        timed_session_events(activity)
-        .where(F.col("event_type").isin("add_to_cart", "checkout"))
-        .groupBy("session_id")
-        .agg(
-            F.max(F.when(adds, F.col("event_time"))).alias("cart_time"),
-            F.max(F.when(~adds, F.col("event_time"))).alias("checkout_time"),
-            F.min(F.when(adds, F.col("user_id"))).alias("user_id"),
-        )
-    )
-    unpaid = F.isnull("checkout_time") | (F.col("checkout_time") < F.col("cart_time"))
-    carts = sessions.where(present("cart_time") & unpaid)
+    sessions = cart_events(timed_session_events(activity)).groupBy("session_id")
+    carts = unpaid_carts(sessions, F.min(if_addition(F.col("user_id"))).alias("user_id"))
     carts = materialize(carts.select("user_id", F.col("cart_time").alias("event_time")))
     matched = match_nearest(
         carts, orders, ["user_id"], within, forward=True, amounts={"carts": F.lit(1)}

@@ -8,7 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import exact_total, total
+from tillwatch.functions.aggregates import total
+from tillwatch.functions.money import exact_total
 from tillwatch.functions.ordering import present
 from tillwatch.functions.times import DAY, HALF_HOUR, MICROSECOND, micros, period_number, week_start
 from tillwatch.operators.asof import match_nearest

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import PAYMENT_METHODS
-from tillwatch.functions.money import finite, total
+from tillwatch.functions.aggregates import total
+from tillwatch.functions.money import finite
 from tillwatch.functions.ordering import present
 from tillwatch.functions.text import ascii_lower
 from tillwatch.functions.times import HOUR, period_number

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import WINDOW, EventKind
-from tillwatch.functions.money import total
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.ordering import nulls_last, present
 from tillwatch.functions.sketches import percentiles
 from tillwatch.functions.times import (

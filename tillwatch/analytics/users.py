@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import exact_total, finite, total
+from tillwatch.functions.aggregates import total
+from tillwatch.functions.money import exact_total, finite
 from tillwatch.functions.ordering import present
 from tillwatch.functions.times import micros, week_start
 from tillwatch.operators.components import connected_components

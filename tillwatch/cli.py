@@ -15,16 +15,18 @@ from pyspark.sql import SparkSession
 from tillwatch.config import Config, ConfigError
 from tillwatch.events import KINDS
 from tillwatch.functions.times import MINUTE
+from tillwatch.maintenance import compact
 from tillwatch.operators.summaries import SUMMARIES
 from tillwatch.plans import all_jobs
 from tillwatch.session import build_session
+from tillwatch.sinks.database import Database
 from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.topics import RecordedTopic
 from tillwatch.streaming.jobs import run_jobs
 from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish, record
 from tillwatch.streaming.reports import LIVE_REPORTS
-from tillwatch.streaming.summaries import set_up_tables
+from tillwatch.streaming.summaries import set_up_tables, summary_log
 
 _KINDS = {kind.name: kind for kind in KINDS}
 _SUMMARIES = {summary.kind.name: summary for summary in SUMMARIES}
@@ -77,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     setup.add_argument("config")
     setup.add_argument("--reset", action="store_true", help="replace both tables with empty ones")
 
+    add("compact", _compact).add_argument("config")
+
     publishing = add("publish", _publish)
     publishing.add_argument("config")
     publishing.add_argument("kind", choices=_KINDS)
@@ -155,6 +159,16 @@ def _setup(arguments: argparse.Namespace) -> None:
         set_up_tables(spark, target, arguments.reset)
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Shrink summary tables in a folder to their newest revisions; stop the jobs first."""
+    target = Config.load(arguments.config).target()
+    if isinstance(target, Database):
+        raise ConfigError("only tables in a folder can be compacted")
+    with _session() as spark:
+        for summary in SUMMARIES:
+            compact(summary, summary_log(spark, summary, target))
+
+
 def _publish(arguments: argparse.Namespace) -> None:
     """Publish a table of archived events to its topic."""
     kind = _KINDS[arguments.kind]

@@ -7,17 +7,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.aggregates import total
+
 
 def finite(amount: str) -> Column:
     """The amount, or null where it is infinite or not a number."""
     return F.when(F.abs(amount) < math.inf, F.col(amount))
 
 
-def total(value: Column | str) -> Column:
-    """Aggregate: the sum of the non-null values, and 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def exact_total(amount: str) -> Column:
     """Aggregate: the sum of the finite amounts, each taken to the nearest cent.
 

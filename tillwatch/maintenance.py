@@ -1,4 +1,4 @@
-"""Batch jobs that keep stored tables right: rebuilds, repairs and merges."""
+"""Batch jobs that keep stored tables right: rebuilds, compaction, repairs and merges."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from tillwatch.functions.times import DAY, period_number
 from tillwatch.operators.messages import decode
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.summaries import Summary
-from tillwatch.sinks.files import replace_partitions
+from tillwatch.sinks.files import ParquetLog, replace_partitions
 from tillwatch.sinks.upsert import Layout, UpsertTable, by_period
 from tillwatch.sources.tables import MESSAGE_SCHEMA
 from tillwatch.storage import cached, materialize
@@ -39,6 +39,15 @@ def backfill(
     return replace_partitions(days, path, "window_date").drop("window_date")
 
 
+def compact(summary: Summary, log: ParquetLog) -> None:
+    """Shrink a stopped job's log to each group's newest revision, in a few large files.
+
+    A log gains a folder with every batch, which slows its readers down over the weeks. The job can
+    resume on the compacted log from the checkpoint that it has.
+    """
+    log.rewrite(summary.current(log.read()))
+
+
 def repair(summary: Summary, table: UpsertTable, recount: DataFrame) -> DataFrame:
     """Bring the groups of ``table`` whose count differs from ``recount`` in line with it.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.events import CATEGORIES
-from tillwatch.functions.money import total
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.times import WEEK
 from tillwatch.operators.hours import all_hours, by_day_and_hour
 

@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.money import total
+from tillwatch.functions.aggregates import total
 from tillwatch.operators.ranking import top_per_group
 from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize, no_rows

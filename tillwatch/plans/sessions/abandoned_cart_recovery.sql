@@ -12,7 +12,8 @@ WITH carts AS (
     FROM carts AS c
     WHERE NOT EXISTS (
         FROM activity_events AS a
-        WHERE a.session_id = c.session_id AND a.event_type = 'checkout' AND a.event_time >= cart_time
+        WHERE a.session_id = c.session_id AND a.event_type = 'checkout'
+          AND a.event_time >= cart_time
     )
 )
 SELECT cart_time::DATE AS cart_date, count(*) AS abandoned_carts,

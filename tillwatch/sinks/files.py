@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.sinks.base import NO_BATCH, AppendTable, Batch
-from tillwatch.storage import Folder, no_rows
+from tillwatch.storage import Folder, OwnFolder, no_rows
 
 _LOADED = Batch("none", NO_BATCH)
 
@@ -36,9 +36,14 @@ class ParquetLog(AppendTable):
             self.reset()
 
     def reset(self) -> None:
+        self.rewrite(no_rows(self._spark, self._schema))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Open a new generation that holds just ``rows``. No job may be appending meanwhile."""
         generation = max(self._folder.numbers("generation"), default=-1) + 1
-        self._folder.make(f"generation={generation}")
-        self.append(no_rows(self._spark, self._schema))
+        draft = OwnFolder(self._spark, self._folder.path, "draft")
+        rows.select(self._columns).write.parquet(draft / _batch_folder(_LOADED))
+        self._folder.rename(draft.name, f"generation={generation}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         stream_id, number = batch or _LOADED
@@ -50,7 +55,7 @@ class ParquetLog(AppendTable):
             rows = rows.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(number)})
             _write_partitions(rows, location, [*self._partition_by, "stream_id", "batch_id"], mode)
         else:
-            rows.write.parquet(f"{location}/stream_id={stream_id}/batch_id={number}", mode)
+            rows.write.parquet(f"{location}/{_batch_folder(batch or _LOADED)}", mode)
 
     def read(self) -> DataFrame:
         schema = f"{self._schema}, batch_id bigint"
@@ -73,5 +78,9 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _batch_folder(batch: Batch) -> str:
+    return f"stream_id={batch.stream_id}/batch_id={batch.number}"
+
+
 def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, list(columns))

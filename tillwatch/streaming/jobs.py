@@ -22,8 +22,12 @@ STATE_UPKEEP = {
     "spark.sql.streaming.stateStore.maintenanceInterval": "300s",
 }
 
-# A megabyte of compressed messages is worth a task of its own.
-_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "1m"}
+_BATCH_SETTINGS = {
+    # A megabyte of compressed messages is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A batch is cached only while it is written, which is too short to repay compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 # State per user, session or order outgrows the heap; keep it on disk and upload only its changes.
 LARGE_STATE = {
@@ -85,7 +89,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=duration_text(self.interval))
         # A query copies the session's settings as it starts, and keeps its shuffle width for good.
         width = math.isqrt(shuffle_width(spark)) if self.few_groups else shuffle_width(spark)
-        settings = {"spark.sql.shuffle.partitions": str(width), **STATE_UPKEEP, **_SMALL_SPLITS}
+        settings = {"spark.sql.shuffle.partitions": str(width), **STATE_UPKEEP, **_BATCH_SETTINGS}
         if Folder(spark, self.checkpoint).is_on_disk():
             settings |= _DISK_CHECKPOINTS
         with temporary_settings(spark, {**settings, **self.settings}):

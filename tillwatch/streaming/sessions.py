@@ -20,6 +20,7 @@ from tillwatch.functions.times import (
     period_start,
     whole_seconds_between,
 )
+from tillwatch.operators.carts import cart_events, if_addition, unpaid_carts
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY
 from tillwatch.sinks.files import ParquetLog
@@ -91,23 +92,17 @@ def abandoned_carts(
 
     def alerts(messages: DataFrame) -> DataFrame:
         events = _session_events(messages, "user_id", "event_type")
-        events = _watched(events.where(F.col("event_type").isin("add_to_cart", "checkout")), delay)
+        events = _watched(cart_events(events), delay)
         # A window closes when the watermark reaches its end, but a checkout at that very instant
         # would still save the cart. So windows lie a microsecond later, under the same watermark.
         watermark = events.schema["clock"].metadata
         later = (F.col("clock") + MICROSECOND).alias("clock", metadata=watermark)
         events = events.select("session_id", "user_id", "event_type", "event_time", later)
 
-        adds = F.col("event_type") == "add_to_cart"
         window = F.session_window("clock", duration_text(patience))
         latest_first = F.struct(-micros("event_time"), nulls_last("user_id"))
-        carts = events.groupBy("session_id", window).agg(
-            F.max(F.when(adds, F.col("event_time"))).alias("cart_time"),
-            F.max(F.when(~adds, F.col("event_time"))).alias("checkout_time"),
-            F.min_by("user_id", F.when(adds, latest_first)).alias("user_id"),
-        )
-        unpaid = F.isnull("checkout_time") | (F.col("checkout_time") < F.col("cart_time"))
-        abandoned = carts.where(present("cart_time") & unpaid)
+        owner = F.min_by("user_id", if_addition(latest_first)).alias("user_id")
+        abandoned = unpaid_carts(events.groupBy("session_id", window), owner)
         return abandoned.withColumn("alert_time", F.col("cart_time") + patience)
 
     job = StreamJob([source], alerts, Append(table), f"{path}/checkpoint", settings=_SETTINGS)
