@@ -70,6 +70,17 @@ def test_log_stores_a_replayed_batch_once_and_keeps_other_streams(spark, out):
     assert log.read().count() == 2
 
 
+def test_partitioned_log_keeps_its_layout_through_a_rewrite(spark, out):
+    log = ParquetLog(spark, out, SCHEMA, partition_by=["key"])
+    log.create()
+    log.append(rows(spark, (1, 1), (1, 2)), Batch("a", 0))
+
+    log.rewrite(add_up(log.read()))
+    log.append(rows(spark, (2, 5)), Batch("a", 1))
+
+    assert_same_rows(log.read(), [(1, 3, NO_BATCH), (2, 5, 1)])
+
+
 def test_database_table_without_batch_id_is_used_as_it_is(spark, out):
     database = embedded_database(spark, out)
     rows(spark, (1, 1)).write.jdbc(database.url, "older")

@@ -106,8 +106,7 @@ def _journey_moves(orders: DataFrame, touched: DataFrame) -> DataFrame:
         timed_user_events(orders).select("user_id", at, F.lit(_WON))
     )
     timeline = Timeline.profile(stops, ["user_id"], "at")
-    stops = timeline.hot.shrink(stops, lambda rows: rows.distinct())
-    stops = stops.withColumn("is_order", F.col("target") == _WON)
+    stops = timeline.thin_crowds(stops).withColumn("is_order", F.col("target") == _WON)
     stop = F.struct("at", "target")
     linked = timeline.preceding(stops, stop, "before", ties=["is_order", "target"])
     source = F.coalesce(F.nullif(F.col("before.target"), F.lit(_WON)), F.lit(_START))

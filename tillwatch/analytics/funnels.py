@@ -100,12 +100,12 @@ def _thin_out_hot_sessions(events: DataFrame, last_step: int) -> DataFrame:
         return events
 
     def decisive_rows(rows: DataFrame) -> DataFrame:
-        sliced = timeline.with_slice(rows.distinct(), "slice")
+        sliced = timeline.with_slice(rows.distinct() if timeline.crowded else rows, "slice")
         slices = Window.partitionBy("session_id", "slice")
         opened = sliced.withColumn("opening", F.min("at").over(slices))
         chained = _with_chains(opened, slices, range(1, last_step + 1), last_step)
         decisive = [F.col(name) for name in chained.columns if name not in sliced.columns]
-        return chained.where(F.col("at").isin(decisive)).select(rows.columns)
+        return chained.where(F.col("at").isin(decisive)).select(rows.columns).distinct()
 
     return timeline.hot.shrink(events, decisive_rows)
 
@@ -121,7 +121,7 @@ def transitions(activity: DataFrame, steps: Sequence[str] = STEPS) -> DataFrame:
         .where(present("step"))
     )
     timeline = Timeline.profile(events, ["session_id"], "at")
-    events = timeline.hot.shrink(events, lambda rows: rows.distinct())
+    events = timeline.thin_crowds(events)
     event = F.struct("step", "at")
     linked = timeline.preceding(events, event, "before", ties=["step"])
     without_repeats = linked.where(~event.eqNullSafe(F.col("before")))

@@ -110,7 +110,7 @@ def browse_rank(
         "user_id", F.col("product_id").alias("target"), micros("event_time").alias("at")
     )
     timeline = Timeline.profile(opened, ["user_id"], "at")
-    opened = timeline.hot.shrink(opened, lambda rows: rows.distinct())
+    opened = timeline.thin_crowds(opened)
     linked = timeline.preceding(opened, F.struct("target", "at"), "before", ties=["target"])
     is_move = (F.col("before.target") != F.col("target")) & (
         F.col("at") - F.col("before.at") <= within // MICROSECOND

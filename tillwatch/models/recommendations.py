@@ -20,7 +20,7 @@ from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize, no_rows
 
 _IMPLICIT_FEEDBACK = {"implicitPrefs": True, "alpha": 10.0, "regParam": 1.0}
-_SCORES = "user_id bigint, product_id bigint, score double"
+_SCORES = "user_id bigint, product_rank int, product_id bigint, score double"
 _SCORES_IN_MEMORY = 2_000_000
 
 
@@ -86,11 +86,10 @@ class TasteModel:
         shards = max(1, math.ceil(self.products.count() / shard_size))
         shard = F.pmod(F.xxhash64("product_id"), F.lit(shards))
         shortlists = [self._best_within(shard == number, size) for number in range(shards)]
-        order = [F.desc("score"), "product_id"]
-        top = top_per_group(
-            reduce(DataFrame.union, shortlists), ["user_id"], order, size, "product_rank"
-        )
-        return top.select("user_id", "product_rank", "product_id", "score")
+        if shards == 1:
+            return shortlists[0]
+        candidates, order = reduce(DataFrame.union, shortlists), [F.desc("score"), "product_id"]
+        return top_per_group(candidates, ["user_id"], order, size, "product_rank")
 
     def _best_within(self, in_shard: Column, size: int) -> DataFrame:
         spark = self.users.sparkSession
@@ -108,15 +107,18 @@ class TasteModel:
             seen = np.searchsorted(product_ids, users["seen"].flatten().to_numpy())
             scores[users["seen"].value_parent_indices().to_numpy(), seen] = -np.inf
             rows = np.arange(len(users))
-            for _ in range(size):
+            for rank in range(1, size + 1):
                 # argmax takes the first of equal scores, which is the smallest product id.
                 picks = scores.argmax(axis=1)
                 picked = scores[rows, picks].astype("float64")
                 scores[rows, picks] = -np.inf
-                found = pa.record_batch(
-                    {"user_id": users["user_id"], "product_id": product_ids[picks], "score": picked}
-                )
-                yield found.filter(pa.array(np.isfinite(picked)))
+                found = {
+                    "user_id": users["user_id"],
+                    "product_rank": np.full(len(users), rank, "int32"),
+                    "product_id": product_ids[picks],
+                    "score": picked,
+                }
+                yield pa.record_batch(found).filter(pa.array(np.isfinite(picked)))
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

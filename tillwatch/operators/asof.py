@@ -56,7 +56,7 @@ def match_nearest(
 
     rows = asks.unionByName(offers, allowMissingColumns=True)
     timeline = Timeline.profile(rows, keys, "_position")
-    rows = timeline.hot.shrink(rows, one_per_instant)
+    rows = timeline.thin_crowds(rows, one_per_instant)
     # An ask's offer is null, which sorts it before the offers of its own instant.
     matched = timeline.following(rows, F.col("_offer"), "_nearest", ties=["_offer"])
 

@@ -64,7 +64,8 @@ def salted_join(
     """An inner or left join to a ``lookup`` with one row per key, even if a key is hot in ``rows``.
 
     The rows of a hot key are dealt into lanes by their other columns, and its lookup row is copied
-    into each lane. ``rows`` is read twice and should be cheap to scan.
+    into each lane. Exact copies share a lane, which is left to adaptive execution to split.
+    ``rows`` is read twice and should be cheap to scan.
     """
     hot, _ = profile(rows, keys)
     if not hot.hashes:

@@ -4,8 +4,6 @@ A window function sends all rows of a key to one task, which fails when a guest
 crawler holds a large share of a table. A ``Timeline`` finds such keys and cuts their rows into
 slices of even size along the ordering. Each slice is then an ordinary window partition, seeded
 with one row that sums up the slices before it. All other keys stay whole and pay nothing extra.
-
-Rows at the same position share a slice, so callers first merge those with ``timeline.hot.shrink``.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import methodcaller
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -26,24 +25,36 @@ from tillwatch.operators.skew import HotKeys, profile
 class Timeline:
     """How to walk each key's rows along ``position``, a numeric column without nulls.
 
-    The ``hot`` keys are sliced at the positions ``cuts``. Both decide only how the work is spread:
-    every choice gives the same result.
+    The ``hot`` keys are sliced at the positions ``cuts``, and the timeline is ``crowded`` if a
+    single position holds more than a slice's share of the rows. All three decide only how the work
+    is spread: every choice gives the same result.
     """
 
     hot: HotKeys
     position: str
     cuts: tuple[float, ...] = ()
+    crowded: bool = False
 
     @classmethod
     def profile(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Timeline:
         """Choose hot keys and cuts in one pass over ``rows``, or rows distributed like them."""
-        hot, (cuts,) = profile(rows, keys, position)
-        return cls(hot, position, tuple(sorted(set(filter(math.isfinite, cuts)))))
+        hot, (quantiles,) = profile(rows, keys, position)
+        cuts = tuple(sorted(set(filter(math.isfinite, quantiles))))
+        return cls(hot, position, cuts, crowded=len(cuts) < len(quantiles))
 
     @property
     def slices_keys(self) -> bool:
         return bool(self.hot.hashes and self.cuts)
 
+    def thin_crowds(
+        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = methodcaller("distinct")
+    ) -> DataFrame:
+        """On a crowded timeline, ``merge`` the hot keys' rows of one position, which no cut parts.
+
+        Other rows stay as they are, so the caller must still expect ties and repeats.
+        """
+        return self.hot.shrink(rows, merge) if self.crowded else rows
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of each row's slice, which rises with position; null for other keys."""
         splits = [-math.inf, *self.cuts, math.inf]

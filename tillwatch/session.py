@@ -22,6 +22,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams repeat their plans in every batch, but need more classes than the 100 kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _settings_lock = threading.RLock()

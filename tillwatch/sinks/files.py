@@ -42,20 +42,11 @@ class ParquetLog(AppendTable):
         """Open a new generation that holds just ``rows``. No job may be appending meanwhile."""
         generation = max(self._folder.numbers("generation"), default=-1) + 1
         draft = OwnFolder(self._spark, self._folder.path, "draft")
-        rows.select(self._columns).write.parquet(draft / _batch_folder(_LOADED))
+        self._write(rows, draft.path)
         self._folder.rename(draft.name, f"generation={generation}")
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        stream_id, number = batch or _LOADED
-        mode = "overwrite" if batch else "append"
-        location = self._folder / self._generation()
-        rows = rows.select(self._columns)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-            rows = rows.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(number)})
-            _write_partitions(rows, location, [*self._partition_by, "stream_id", "batch_id"], mode)
-        else:
-            rows.write.parquet(f"{location}/{_batch_folder(batch or _LOADED)}", mode)
+        self._write(rows, self._folder / self._generation(), batch)
 
     def read(self) -> DataFrame:
         schema = f"{self._schema}, batch_id bigint"
@@ -65,6 +56,17 @@ class ParquetLog(AppendTable):
         stored = self._spark.read.schema(schema).parquet(self._folder / generation)
         return stored.select(*self._columns, "batch_id")
 
+    def _write(self, rows: DataFrame, location: str, batch: Batch | None = None) -> None:
+        stream_id, number = batch or _LOADED
+        mode = "overwrite" if batch else "append"
+        rows = rows.select(self._columns)
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+            rows = rows.withColumns({"stream_id": F.lit(stream_id), "batch_id": F.lit(number)})
+            _write_partitions(rows, location, [*self._partition_by, "stream_id", "batch_id"], mode)
+        else:
+            rows.write.parquet(f"{location}/stream_id={stream_id}/batch_id={number}", mode)
+
     def _generation(self) -> str:
         return f"generation={max(self._folder.numbers('generation'), default=0)}"
 
@@ -78,9 +80,5 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def _batch_folder(batch: Batch) -> str:
-    return f"stream_id={batch.stream_id}/batch_id={batch.number}"
-
-
 def _write_partitions(rows: DataFrame, path: str, columns: Sequence[str], mode: str) -> None:
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, list(columns))
