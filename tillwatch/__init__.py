@@ -1,3 +1,10 @@
 """Live and batch analytics for the orders, sessions and product views of an online shop."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Task functions travel with their helpers, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -36,6 +36,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
     return links.select(node, F.col("low").alias("root")).distinct()
 
 
+def unite(parent: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Merge the sets of each pair. ``parent`` and the result name every set's least member."""
+    while (parent[first] != parent[second]).any():
+        roots = np.stack([parent[first], parent[second]])
+        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+    return parent
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     directions = F.array(
         F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
@@ -73,13 +83,7 @@ def _contract_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([end.to_numpy() for end in pa.Table.from_batches(batches).columns])
         nodes, places = np.unique(ends, return_inverse=True)
-        first, second = np.split(places, 2)
-        parent = np.arange(len(nodes))
-        while (parent[first] != parent[second]).any():
-            roots = np.stack([parent[first], parent[second]])
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while (parent[parent] != parent).any():
-                parent = parent[parent]
+        parent = unite(np.arange(len(nodes)), *np.split(places, 2))
         linked = nodes != nodes[parent]
         return pa.record_batch({"high": nodes[linked], "low": nodes[parent][linked]})
 

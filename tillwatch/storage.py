@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillwatch.session import is_single_process
+from tillwatch.session import is_single_process, temporary_settings
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Folder:
@@ -126,9 +128,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size of
     the rows, so a later join broadcasts them only if they are small, and otherwise shuffles both
-    sides in a form whose skewed partitions adaptive execution can split.
+    sides in a form whose skewed partitions adaptive execution can split. The shuffle files behind
+    the copy are freed at once, so a chain of steps needs the disk of its largest step only.
     """
-    return write_new_table(rows, scratch_folder(rows.sparkSession) / "rows")
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return write_new_table(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
 def write_new_table(rows: DataFrame, path: str) -> DataFrame:
