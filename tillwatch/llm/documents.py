@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,15 +26,37 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("bigint")
 
 
-def document_key() -> Column:
-    """A value, never null, that identifies a document in joins and sorts by id, nulls last."""
+def document_key(*ranks: Column) -> Column:
+    """A value, never null, that identifies a document and sorts by ``ranks``, then id, nulls last."""
+    ranking = [part for rank in ranks for part in (rank.isNull(), rank)]
     return F.struct(
+        *(part.alias(f"rank{n}") for n, part in enumerate(ranking)),
         F.isnull("doc_id").alias("no_id"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.hash(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash"),
     )
 
 
+def with_notes(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """Left join ``rows`` that hold texts to narrow ``notes``, without sorting the texts."""
+    return rows.join(notes.hint("shuffle_hash"), key, "left")
+
+
+def only_noted(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """Inner join ``rows`` that hold texts to narrow ``notes``, which are read twice.
+
+    A Bloom filter of the keys, of at most 2 ** 20 words, keeps other texts out of the shuffle. It
+    sieves well up to some ten million notes, and beyond that just lets more rows through.
+    """
+    lot = F.xxhash64(key)
+    word = F.shiftrightunsigned(lot, 44)
+    places = [F.shiftright(lot, 6 * n).bitwiseAND(63).cast("int") for n in range(3)]
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.expr("1L"), n) for n in places))
+    sieve = notes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(notes.hint("shuffle_hash"), key)
+
+
 def wrap(docs: DataFrame, **working: Column) -> DataFrame:
     """Tuck the caller's columns into the struct ``row``, where no ``working`` name can clash."""
     return docs.select(F.struct("*").alias("row"), *_named(working))

@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.llm.documents import only_noted
 from tillwatch.llm.lines import dedup_lines
 from tillwatch.llm.mixing import mix_sources, weights_in_turn
 from tillwatch.llm.nearest import VoronoiJoin
@@ -112,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    scored = train_toxicity(docs.join(labels.where(~held_out), "doc_id")).score(docs)
+    scored = train_toxicity(only_noted(docs, labels.where(~held_out), "doc_id")).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
