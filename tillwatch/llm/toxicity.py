@@ -5,11 +5,13 @@ The scaling follows Wang and Manning, "Baselines and Bigrams" (2012).
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,15 @@ from tillwatch.llm.fitting import minimize
 from tillwatch.storage import materialize
 
 _ODD = np.uint32(0x9E3779B1)
+_STRIPES = 256
 
 
 @dataclass(frozen=True)
 class CharacterGrams:
     """N-grams of ``shortest`` to ``longest`` characters, hashed into 2 ** ``bits`` buckets."""
 
-    shortest: int = 3
-    longest: int = 5
+    shortest: int = 4
+    longest: int = 7
     bits: int = 22
 
     def buckets(self, text: str) -> np.ndarray:
@@ -80,7 +83,7 @@ def train_toxicity(
     labelled: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     max_features: int = 4096,
-    min_evidence: float = 20.0,
+    min_evidence: float = 16.0,
     max_examples: int = 20_000,
     penalty: float = 1.0,
 ) -> ToxicityModel:
@@ -121,7 +124,11 @@ def train_toxicity(
 
 
 def _document_frequencies(examples: DataFrame, grams: CharacterGrams) -> DataFrame:
-    """Per ``bucket``, the ``clean`` and the ``toxic`` texts that have it. Tasks add up their own."""
+    """Per ``bucket``, the ``clean`` and the ``toxic`` texts that have it.
+
+    A task meets most buckets, so it counts in one dense table and sends that in compressed stripes,
+    which is several times smaller than a row per bucket.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2**grams.bits), np.int32)
@@ -129,11 +136,22 @@ def _document_frequencies(examples: DataFrame, grams: CharacterGrams) -> DataFra
             for text, label in zip(batch["text"], batch["label"].to_pylist()):
                 # An indexed addition counts a repeated index once.
                 counts[label][grams.buckets(text.as_py())] += 1
-        seen = np.flatnonzero(counts[0] | counts[1]).astype(np.int32)
-        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+        stripes = [zstandard.compress(part.tobytes(), 1) for part in np.hsplit(counts, _STRIPES)]
+        yield pa.record_batch({"stripe": np.arange(_STRIPES), "counts": stripes})
 
-    tallies = examples.drop("lot").mapInArrow(tally, "bucket int, clean int, toxic int")
-    return tallies.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(lambda: np.int64(0))
+        for batch in batches:
+            for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"]):
+                totals[stripe] += np.frombuffer(zstandard.decompress(counts.as_py()), np.int32)
+        for stripe, counts in totals.items():
+            clean, toxic = counts.reshape(2, -1)
+            seen = np.flatnonzero(clean | toxic)
+            buckets = seen + stripe * len(clean)
+            yield pa.record_batch({"bucket": buckets, "clean": clean[seen], "toxic": toxic[seen]})
+
+    tallies = examples.drop("lot").mapInArrow(tally, "stripe bigint, counts binary")
+    return tallies.repartition("stripe").mapInArrow(add_up, "bucket long, clean long, toxic long")
 
 
 def _g_statistic(all_clean: int, all_toxic: int) -> Column:
