@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +29,7 @@ _PIECES = pa.schema(
         ("ids", pa.binary()),
     ]
 )
-_SLICE_BYTES = 2**22
-_REMEMBERED_CHUNKS = 2**19
-_CHUNKS_PER_CALL = 1024
+_BYTES_PER_VOCABULARY = 2**25
 
 
 def token_pieces(
@@ -55,11 +53,10 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or ChunkEncoder(definition.value)
-            doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in slices(batch["text"], _SLICE_BYTES):
-                encoded = zip(encoder.encode(texts), doc_ids)
-                rows = [row for ids, doc in encoded for row in _cut(doc, ids + end, capacity)]
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
+            encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
+            rows = (row for doc_id, ids in encoded for row in _cut(doc_id, ids + end, capacity))
+            while some := list(islice(rows, 1024)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PIECES)))
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode, from_arrow_schema(_PIECES))
@@ -69,8 +66,8 @@ class ChunkEncoder:
     """Gives the ids of a tokenizer, but encodes each distinct word only once.
 
     A plain byte-level tokenizer splits text by a fixed pattern and never merges across the splits.
-    Texts are cut where that pattern is certain to split, and the ids of the chunks are remembered.
-    For any other tokenizer a chunk is a whole text.
+    Texts are cut where that pattern is certain to split, and the distinct chunks of many texts are
+    encoded together. For any other tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str):
@@ -80,10 +77,25 @@ class ChunkEncoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         self._splits_by_pattern = _is_plain_byte_level(self._tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._merge = self._tokenizer.model.tokenize
+        self._merges_words = self._splits_by_pattern and not any(
+            token.strip().isalpha() or token.isspace() for token in self._added
+        )
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, four bytes each."""
+        for many in slices(texts, _BYTES_PER_VOCABULARY):
+            chunks, firsts = zip(*map(self._chunks, slices(many)))
+            coded = pa.chunked_array(chunks).dictionary_encode()
+            distinct = (word for part in slices(coded.chunk(0).dictionary) for word in part.tolist())
+            known = pa.array(map(self._ids_of, distinct), pa.large_binary())
+            for part, first_chunks in zip(coded.chunks, firsts):
+                _, offsets, content = known.take(part.indices).buffers()
+                bounds = np.frombuffer(offsets, np.int64)[first_chunks].tolist()
+                yield from (content[start:stop].to_pybytes() for start, stop in pairwise(bounds))
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of ``texts`` and an empty one after them, and where each text's begin."""
         raw = texts.cast(pa.large_binary()).to_pylist()
         data = np.frombuffer(b"".join(raw), np.uint8)
         starts = np.cumsum([0, *map(len, raw)])
@@ -93,28 +105,15 @@ class ChunkEncoder:
                 is_cut[start:stop] = False
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
-
-        chunks = cut_at(data, cuts).dictionary_encode()
-        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
-        _, offsets, content = ids.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)[np.searchsorted(cuts, starts)]
-        return [content[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, chunks))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), _CHUNKS_PER_CALL):
-            places = new[first : first + _CHUNKS_PER_CALL]
-            texts = [chunks[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, text, encoding in zip(places, texts, encodings):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(text) <= 32:
-                    self._known[text] = ids[place]
-        return pa.array(ids, pa.large_binary())
+        return cut_at(data, np.append(cuts, len(data))), np.searchsorted(cuts, starts)
+
+    def _ids_of(self, chunk: str) -> bytes:
+        if self._merges_words and chunk.isascii() and chunk.removeprefix(" ").isalpha():
+            # The pattern would not split a plain word, so it goes straight to the merges.
+            ids = [token.id for token in self._merge(chunk.replace(" ", "Ġ"))]
+        else:
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
