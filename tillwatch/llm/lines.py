@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.documents import BLANKS, document_key, let, text_or_empty, unwrap, wrap
-from tillwatch.llm.repeats import first_occurrences, later_occurrences
+from tillwatch.llm.documents import (
+    BLANKS,
+    document_key,
+    let,
+    only_noted,
+    text_or_empty,
+    unwrap,
+    with_notes,
+    wrap,
+)
+from tillwatch.llm.repeats import with_first_place
 from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
@@ -37,30 +48,28 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     rows = wrap(docs, doc=document_key())
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    line = F.col("line")
-    occurrences = materialize(
-        _placed(numbered).select(
-            "place",
-            F.unhex(F.md5(line)).alias("digest"),
-            _blocks(line, lambda _: F.lit(2)).key.alias("halves"),
-        )
-    )
-    firsts = materialize(first_occurrences(occurrences, "halves"))
-    removed = later_occurrences(occurrences.drop("halves"), firsts).select("place")
+    digest = F.unhex(F.md5("line")).alias("digest")
+    halves = _blocks(F.col("line"), lambda _: F.lit(2), keys_only=True).alias("halves")
+    occurrences = materialize(_placed(numbered).select("place", digest, halves))
+    is_first = (F.col("place") == F.col("first")).alias("is_first")
+    ranked = materialize(with_first_place(occurrences).select("place", "halves", is_first))
+    removed = ranked.where(~F.col("is_first")).select("place")
     if max_edits:
-        distinct = firsts.select(F.col("first").alias("place"), "halves")
+        distinct = ranked.where("is_first")
         fragments = _fragments(texts, distinct, max_edits)
         removed = removed.union(_near_an_earlier_line(fragments, max_edits))
 
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
-    marked = rows.join(materialize(_numbers_by_document(removed)), "doc", "left")
+    marked = with_notes(rows, materialize(_numbers_by_document(removed)), "doc")
     cleaned = _without_lines(text_or_empty("row.text"), numbers)
     return unwrap(marked, text=cleaned, removed_lines=numbers)
 
 
 def _placed(numbered: DataFrame) -> DataFrame:
     """The ``place`` and trimmed text of each ``line`` that is not blank."""
-    line = F.btrim("line", F.lit(BLANKS))
+    # Trimming walks the whole line, so it is kept for the few that need it.
+    has_edge = reduce(or_, map(F.col("line").endswith, BLANKS), F.ascii("line") <= ord(" "))
+    line = F.when(has_edge, F.btrim("line", F.lit(BLANKS))).otherwise(F.col("line"))
     placed = numbered.select(F.struct("doc", "number").alias("place"), line.alias("line"))
     return placed.where(F.col("line") != "")
 
@@ -71,7 +80,7 @@ def _numbers_by_document(places: DataFrame) -> DataFrame:
 
 
 def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = texts.join(materialize(_numbers_by_document(places)), "doc")
+    wanted = only_noted(texts, materialize(_numbers_by_document(places)), "doc")
     lines = let(
         F.split("text", "\n"),
         lambda split: F.transform("numbers", lambda number: F.struct(number, split[number])),
@@ -90,7 +99,7 @@ def _fragments(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFra
     return materialize(_sharing_a_key(materialize(suspects.select("place", F.inline(blocks)))))
 
 
-def _blocks(line: Column, count: Callable[[Column], Column]) -> Column:
+def _blocks(line: Column, count: Callable[[Column], Column], keys_only: bool = False) -> Column:
     """Cut ``line`` into ``count(length)`` fragments, each with a key of all that surrounds it.
 
     Lines that are one edit apart agree before and after the edit, so they share the key of the
@@ -106,7 +115,7 @@ def _blocks(line: Column, count: Callable[[Column], Column]) -> Column:
             after = (length - F.floor(length * (number + 1) / count(length))).cast("int")
             key = F.xxhash64(length, number, F.left(line, before), F.right(line, after))
             fragment = F.substr(line, before + 1, F.length(line) - before - after)
-            return F.struct(key.alias("key"), fragment.alias("fragment"))
+            return key if keys_only else F.struct(key.alias("key"), fragment.alias("fragment"))
 
         return F.transform(F.sequence(F.lit(0).cast("bigint"), count(length) - 1), block)
 

@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.skew import salted_join
+from tillwatch.operators.skew import profile, salted_join
+from tillwatch.storage import materialize
+
+
+def with_first_place(pieces: DataFrame) -> DataFrame:
+    """Add to the stored ``pieces`` the ``first`` ``place`` at which their ``digest`` occurs.
+
+    Nearly all digests are rare, and a single shuffle brings the places of each together. Those that
+    would crowd a task are reduced within every task first, and are joined back in many lanes.
+    """
+    hot, _ = profile(pieces, ["digest"])
+    first = F.min("place").over(Window.partitionBy("digest"))
+    rare = pieces.where(~hot.match()).withColumn("first", first)
+    if not hot.hashes:
+        return rare
+    common = materialize(pieces.where(hot.match()))
+    firsts = common.groupBy("digest").agg(F.min("place").alias("first"))
+    return rare.unionByName(salted_join(common, firsts, ["digest"]))
 
 
 def first_occurrences(pieces: DataFrame, *details: str) -> DataFrame:
