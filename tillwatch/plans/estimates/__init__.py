@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analytics import estimates
 from tillwatch.sources.tables import read_table, read_tables
-from tillwatch.storage import output_folder, write_new_table
+from tillwatch.storage import output_folder, publish_table
 
 
 def approx_active_users(
@@ -21,7 +21,7 @@ def approx_active_users(
     its users to about one percent.
     """
     daily = estimates.daily_user_sketches(read_table(spark, data_dir, "activity_events"))
-    stored = write_new_table(daily, f"{output_folder(spark, out_dir)}/daily_user_sketches")
+    stored = publish_table(daily, f"{output_folder(spark, out_dir)}/daily_user_sketches")
     return estimates.users_per_period(stored)
 
 

@@ -17,7 +17,7 @@ from tillwatch.models.repeat_purchase import RepeatPurchaseModel, buyer_historie
 from tillwatch.models.segments import SegmentModel, buyer_habits
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY
 from tillwatch.sources.tables import read_table, read_tables
-from tillwatch.storage import materialize, output_folder, write_new_table
+from tillwatch.storage import materialize, new_edition, output_folder, publish_table
 
 _CUTOFF = datetime(2024, 3, 18)
 
@@ -34,7 +34,8 @@ def buyer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     path = f"{output_folder(spark, out_dir)}/segment_model"
     habits = materialize(buyer_habits(read_table(spark, data_dir, "order_events")))
-    SegmentModel.train(habits).save(spark, path)
+    with new_edition(spark, path) as draft:
+        SegmentModel.train(habits).save(spark, draft)
     return SegmentModel.load(spark, path).assign(habits)
 
 
@@ -51,7 +52,8 @@ def checkout_propensity(
     """
     path = f"{output_folder(spark, out_dir)}/checkout_model"
     activity = read_table(spark, data_dir, "activity_events")
-    CheckoutModel.train(session_outcomes(_before(activity, cutoff))).save(path)
+    with new_edition(spark, path) as draft:
+        CheckoutModel.train(session_outcomes(_before(activity, cutoff))).save(draft)
     later = session_outcomes(activity).where(F.col("session_start") >= moment(cutoff))
     scored = CheckoutModel.load(spark, path).score(later)
     return scored.select("session_id", "session_start", "checked_out", "probability")
@@ -71,7 +73,8 @@ def repeat_purchase_model(
     """
     path = f"{output_folder(spark, out_dir)}/repeat_purchase_model"
     orders = read_table(spark, data_dir, "order_events")
-    RepeatPurchaseModel.train(orders, cutoff).save(path)
+    with new_edition(spark, path) as draft:
+        RepeatPurchaseModel.train(orders, cutoff).save(draft)
     scored = RepeatPurchaseModel.load(path).score(buyer_histories(orders, cutoff))
     return scored.select("user_id", "past_orders", "ordered_again", "probability")
 
@@ -89,7 +92,7 @@ def product_recommendations(
     views, orders, catalog = read_tables(spark, data_dir, "view_events", "order_events", "products")
     contacts = _before(product_contacts(views).union(product_contacts(orders)), cutoff)
     lists = TasteModel.train(contacts, catalog).recommend()
-    return write_new_table(lists, f"{output_folder(spark, out_dir)}/recommendations")
+    return publish_table(lists, f"{output_folder(spark, out_dir)}/recommendations")
 
 
 def hourly_order_forecast(
@@ -108,7 +111,7 @@ def hourly_order_forecast(
     """
     hourly = materialize(hourly_orders(read_table(spark, data_dir, "order_events")))
     path = f"{output_folder(spark, out_dir)}/order_forecast"
-    return beside_actuals(write_new_table(forecast_week(hourly, first_day), path), hourly)
+    return beside_actuals(publish_table(forecast_week(hourly, first_day), path), hourly)
 
 
 def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,7 +125,8 @@ def unusual_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     path = f"{output_folder(spark, out_dir)}/session_model"
     behaviour = materialize(session_behaviour(read_table(spark, data_dir, "activity_events")))
-    NormalSessions.train(behaviour).save(spark, path)
+    with new_edition(spark, path) as draft:
+        NormalSessions.train(behaviour).save(spark, draft)
     return NormalSessions.load(spark, path).score(behaviour)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import posixpath
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,19 +39,13 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._to_path(self / name))
 
-    def file_size(self) -> int:
-        """The size in bytes if the path turns out to be a single file, else 0."""
-        if not self.exists():
-            return 0
-        status = self._files.getFileStatus(self._to_path(self.path))
-        return status.getLen() if status.isFile() else 0
-
-    def names(self, name: str = "") -> list[str]:
+    def names(self, name: str = "", folders_only: bool = False) -> list[str]:
         """The entries of a subfolder that Spark would not treat as hidden, sorted."""
         if not self.exists(name):
             return []
         entries = self._files.listStatus(self._to_path(self / name))
-        names = (entry.getPath().getName() for entry in entries)
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        names = (entry.getPath().getName() for entry in wanted)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def numbers(self, column: str, name: str = "") -> list[int]:
@@ -66,6 +63,19 @@ class Folder:
         if not self._files.rename(self._to_path(self / old), self._to_path(self / new)):
             raise OSError(f"could not rename {self / old} to {self / new}")
 
+    def move_out(self, name: str, destination: str) -> Self:
+        """Move a subfolder to the path ``destination`` and return it; an own folder stays own."""
+        if not self._files.rename(self._to_path(self / name), self._to_path(destination)):
+            raise OSError(f"could not rename {self / name} to {destination}")
+        moved = copy.copy(self)
+        moved.path, moved.name = destination, posixpath.basename(destination)
+        return moved
+
+    def retire(self, name: str) -> None:
+        """Move an entry into ``_retired``, where readers skip it and it can be got back."""
+        self.make("_retired")
+        self.rename(name, f"_retired/{name}-{time.time_ns()}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self / name))
         try:
@@ -141,6 +151,30 @@ def write_new_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def new_edition(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a place to write to, which becomes ``path`` if the block succeeds.
+
+    What ``path`` held before is retired beside it, not deleted.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder, draft = Folder(spark, parent), OwnFolder(spark, parent, "_draft")
+    try:
+        yield draft / name
+        if folder.exists(name):
+            folder.retire(name)
+        folder.rename(f"{draft.name}/{name}", name)
+    finally:
+        draft.remove()
+
+
+def publish_table(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the new edition of the Parquet table ``path``, and return a scan of it."""
+    with new_edition(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def literal_rows(spark: SparkSession, schema: StructType | str, *rows: Sequence) -> DataFrame:
     """A handful of rows, or none, as a DataFrame that needs no Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
