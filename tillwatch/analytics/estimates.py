@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillwatch.analytics.users import timed_user_events
 from tillwatch.functions.money import finite
 from tillwatch.functions.ordering import present
-from tillwatch.functions.sketches import distinct_sketch, percentiles
+from tillwatch.functions.sketches import distinct_sketch, percentiles, quantile_sketch
 from tillwatch.functions.times import week_start
-from tillwatch.operators.skew import for_sketching
+from tillwatch.operators.skew import salted_join, sketch_lane
 
 # 2^16 sampled hashes per set keep the error of a union near 0.4 percent.
 _THETA_BITS = 16
@@ -47,11 +47,13 @@ def users_per_period(daily: DataFrame) -> DataFrame:
 
 def amount_percentiles(orders: DataFrame) -> DataFrame:
     """The approximate median and tail of the finite amounts per category and payment method."""
-    estimates = percentiles(F.col("amount"), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    estimates = percentiles("amounts", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     return (
-        for_sketching(orders.where(finite("amount").isNotNull()))
+        orders.where(finite("amount").isNotNull())
+        .groupBy("category", "payment_method", sketch_lane(orders))
+        .agg(F.count("*").alias("rows"), quantile_sketch(F.col("amount")).alias("amounts"))
         .groupBy("category", "payment_method")
-        .agg(F.count("*").alias("amount_count"), *estimates)
+        .agg(F.sum("rows").alias("amount_count"), *estimates)
     )
 
 
@@ -62,13 +64,17 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     and the cut lies midway between the two bounds.
     """
     tracked, listed = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
-    texts = for_sketching(rows.select([F.col(name).cast("string") for name in columns]))
+    texts = rows.select([F.col(name).cast("string") for name in columns])
     values = texts.unpivot([], list(columns), "dimension", "value").where(present("value"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        values.groupBy("dimension")
+        values.groupBy("dimension", sketch_lane(rows))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy("dimension")
         .agg(
-            F.call_function("approx_top_k", F.col("value"), listed, tracked).alias("top"),
-            F.count("*").alias("total_rows"),
+            F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
+            F.sum("rows").alias("total_rows"),
         )
         .select("dimension", F.inline("top").alias("key_value", "approx_count"), "total_rows")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_rows"))
@@ -83,9 +89,11 @@ def category_buyer_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
     """
     purchases = orders.where(present("user_id")).select("user_id", "product_id")
     sketches = (
-        for_sketching(purchases.join(products, "product_id"))
-        .groupBy("category")
+        salted_join(purchases, products, ["product_id"])
+        .groupBy("category", sketch_lane(orders))
         .agg(F.theta_sketch_agg("user_id", _THETA_BITS).alias("buyers"))
+        .groupBy("category")
+        .agg(F.theta_union_agg("buyers", _THETA_BITS).alias("buyers"))
         .withColumn("place", F.row_number().over(Window.orderBy("category")))
     )
     earlier_places = F.explode(F.sequence(F.lit(0), F.col("place") - 1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.events import WINDOW, EventKind
 from tillwatch.functions.aggregates import total
 from tillwatch.functions.ordering import nulls_last, present
-from tillwatch.functions.sketches import percentiles
+from tillwatch.functions.sketches import percentiles, quantile_sketch
 from tillwatch.functions.times import (
     HOUR,
     MINUTE,
@@ -23,7 +23,7 @@ from tillwatch.functions.times import (
 )
 from tillwatch.functions.words import bit_in_word, longest_inner_gap, word_number
 from tillwatch.operators.messages import decode, timed_events, top_level_fields
-from tillwatch.operators.skew import for_sketching
+from tillwatch.operators.skew import sketch_lane
 from tillwatch.operators.summaries import Summary
 from tillwatch.operators.timeline import Timeline
 from tillwatch.storage import materialize
@@ -147,11 +147,18 @@ def settling(
 def ingest_delay(topics: Topics) -> DataFrame:
     """Approximate percentiles of the seconds from event to broker, per topic and hour."""
     delay = seconds_between("event_time", "broker_time")
-    estimates = percentiles(delay, {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99})
-    return (
-        _united(topics, lambda messages, kind: timed_events(for_sketching(messages), kind, []))
-        .groupBy("topic", period_start("broker_time", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("messages"), *estimates, F.max(delay).alias("max_seconds"))
+    shares = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+    timed = _united(topics, lambda messages, kind: timed_events(messages, kind, []))
+    hour = period_start("broker_time", HOUR).alias("hour_start")
+    lanes = timed.groupBy("topic", hour, sketch_lane(timed)).agg(
+        F.count("*").alias("rows"), quantile_sketch(delay).alias(
+            "delays"
+        ), F.max(delay).alias("most")
+    )
+    return lanes.groupBy("topic", "hour_start").agg(
+        F.sum("rows").alias("messages"),
+        *percentiles("delays", shares),
+        F.max("most").alias("max_seconds"),
     )
 
 

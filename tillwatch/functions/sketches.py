@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # 2^14 registers take at most 16 KB and give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
-# A percentile's rank is off by at most one in this many values.
-_RANK_ACCURACY = 10_000
+# A KLL sketch of this size misplaces a percentile by about 0.03 percent of the values.
+_QUANTILE_SKETCH_SIZE = 10_000
 
 
 def distinct_sketch(column: str) -> Column:
@@ -22,7 +22,13 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
 
 
-def percentiles(value: Column, shares: Mapping[str, float]) -> list[Column]:
-    """Aggregates: for each name, a value of the group near that share. All use one sketch."""
-    estimates = F.percentile_approx(value, list(shares.values()), _RANK_ACCURACY)
+def quantile_sketch(value: Column) -> Column:
+    """Aggregate: a sketch of the distribution of ``value``, which can be stored and merged."""
+    return F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE)
+
+
+def percentiles(sketches: str, shares: Mapping[str, float]) -> list[Column]:
+    """Aggregates over quantile ``sketches``: per name, a value of the group near that share."""
+    merged = F.kll_merge_agg_double(sketches, _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares.values())))
     return [estimates[place].alias(name) for place, name in enumerate(shares)]

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_width
+from tillwatch.storage import materialize
 
 _SLICES_PER_TASK = 4
 _MAX_SLICES = 8192
+_MAX_SKETCH_SIZE = 65_535
 
 
 @dataclass(frozen=True)
@@ -26,10 +30,10 @@ class HotKeys:
         return _key_hash(self.columns).isin(list(self.hashes))
 
     def shrink(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pass the rows of the hot keys through ``reduce``, and spare all others its shuffle."""
+        """Store what ``reduce`` makes of the hot keys' rows, and spare all others its shuffle."""
         if not self.hashes:
             return rows
-        return rows.where(~self.match()).unionByName(reduce(rows.where(self.match())))
+        return rows.where(~self.match()).unionByName(materialize(reduce(rows.where(self.match()))))
 
 
 def profile(
@@ -41,21 +45,27 @@ def profile(
     of the rows can be two quantiles of the keys' hashes. That also bounds how many keys are hot.
     """
     slices = _slices(rows)
-    shares = [n / slices for n in range(1, slices)]
-    narrow = for_sketching(rows.select(_key_hash(keys).alias("_hash"), *numbers))
-    hashes, *cuts = narrow.approxQuantile(narrow.columns, shares, 0.25 / slices)
+    shares, size = F.lit(np.arange(1, slices) / slices), min(32 * slices, _MAX_SKETCH_SIZE)
+    values = {"_hash": _key_hash(keys), **{name: F.col(name) for name in numbers}}
+    sketches = [F.kll_sketch_agg_double(v.cast("double"), size).alias(n) for n, v in values.items()]
+    lanes = rows.groupBy(sketch_lane(rows)).agg(*sketches)
+
+    def quantiles(name: str) -> Column:
+        merged = F.kll_merge_agg_double(name, size)
+        found = F.kll_sketch_get_quantile_double(merged, shares)
+        return F.when(F.kll_sketch_get_n_double(merged) > 0, found).otherwise(F.array())
+
+    hashes, *cuts = lanes.agg(*map(quantiles, values)).collect()[0]
     repeated = (int(value) for value, times in Counter(hashes).items() if times > 1)
     return HotKeys(tuple(keys), tuple(repeated)), cuts
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Read ``rows`` in a few tasks per core, without a shuffle.
+def sketch_lane(rows: DataFrame) -> Column:
+    """A further grouping key under which the sketches of all tasks are merged in two levels.
 
-    Every task yields a sketch, and a single task merges all those of a group. This ties their
-    number to the size of the cluster rather than to that of the table.
+    The scan keeps its own splits, and no task has to merge one sketch for each of them.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(2 * max(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+    return (F.spark_partition_id() % math.isqrt(_slices(rows))).alias("_lane")
 
 
 def salted_join(

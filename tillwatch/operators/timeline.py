@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.skew import HotKeys, profile
+from tillwatch.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -98,8 +99,9 @@ class Timeline:
         valued = rows.withColumn("_value", value)
         if self.slices_keys:
             groups.append("_slice")
-            valued = self.with_slice(valued, "_slice")
-            totals = valued.where(self.hot.match()).groupBy(groups).agg(slice_total.alias("_value"))
+            # Stored, the hot rows serve the seeds and the walk without another scan.
+            hot = materialize(self.with_slice(valued.where(self.hot.match()), "_slice"))
+            totals = hot.groupBy(groups).agg(slice_total.alias("_value"))
             earlier_slices = (
                 Window.partitionBy(*self.hot.columns)
                 .orderBy(direction("_slice"))
@@ -107,7 +109,8 @@ class Timeline:
             )
             # Seeds have no position, which sorts them to the front of their slice.
             seeds = totals.withColumn("_value", fold("_value").over(earlier_slices))
-            valued = valued.unionByName(seeds, allowMissingColumns=True)
+            seeded = hot.unionByName(seeds, allowMissingColumns=True)
+            valued = valued.where(~self.hot.match()).unionByName(seeded, allowMissingColumns=True)
         so_far = (
             Window.partitionBy(*groups)
             .orderBy(direction(self.position), *map(F.desc if reverse else F.asc, ties))
