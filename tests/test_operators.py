@@ -8,6 +8,8 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,15 +96,13 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, edges_in_memory):
     assert_same_rows(labels, [(node, min(group)) for group in groups for node in group])
 
 
-@pytest.mark.parametrize("direct_nodes", [0, 100])
-def test_expected_visits_sum_the_geometric_series(spark, direct_nodes):
+def test_expected_visits_sum_the_geometric_series(spark):
     steps = [("a", "a", 0.05), ("a", "b", 0.5), ("c", "a", 1.0)]
     starts = [(1, "a", 1.0), (2, "c", 2.0), (2, "lonely", 1.0)]
 
     visits = expected_visits(
         frame(spark, "source string, target string, probability double", steps),
         frame(spark, "walk bigint, node string, weight double", starts),
-        direct_nodes,
     )
 
     stays = 1 / 0.95
@@ -117,13 +117,15 @@ def test_iterated_walk_agrees_with_the_solved_one_even_if_it_swings(spark):
     graph = frame(spark, "source bigint, target bigint, probability double", steps)
     starts = frame(spark, "walk bigint, node bigint, weight double", [(1, 0, 1.0), (2, 3, 1.0)])
 
-    iterated = expected_visits(graph, starts, direct_nodes=0)
+    iterated = expected_visits(graph, starts)
 
-    assert_same_rows(iterated, expected_visits(graph, starts).collect())
+    assert_same_rows(iterated, [(1, 0, 1.0), (1, 1, 1 / 0.98), (1, 2, 0.1 / 0.98), (2, 3, 100.0)])
 
 
-@pytest.mark.parametrize(("size", "tile"), [(3, 3), (50, 3), (50, 256)])
-def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, tile):
+@pytest.mark.parametrize(
+    ("size", "tile", "heavy"), [(3, 3, 1), (3, 4, 9), (50, 3, 9), (50, 256, 9)]
+)
+def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, tile, heavy):
     chance = random.Random(3)
     contacts = [(member, chance.randrange(25)) for member in range(30) for _ in range(4)]
     contacts += [(100, item) for item in range(40)] + [(101, item) for item in range(18, 33)]
@@ -131,7 +133,7 @@ def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, t
     for member, item in contacts:
         audiences[item].add(member)
 
-    nearest = nearest_items(frame(spark, "member bigint, item bigint", contacts), size, tile)
+    nearest = nearest_items(frame(spark, "member bigint, item bigint", contacts), size, tile, heavy)
 
     expected = []
     for item, own in audiences.items():
@@ -145,6 +147,23 @@ def test_neighbours_are_exact_with_members_who_touched_everything(spark, size, t
     assert_same_rows(nearest, expected)
 
 
+def test_neighbours_are_exact_with_fifty_crawlers_on_different_large_lists(spark):
+    # Listing the pairs of these crawlers would take 2.5 billion rows.
+    touched = np.random.default_rng(1).random((20_000, 250)) < [0.5] * 50 + [0.001] * 200
+    contacts = spark.createDataFrame(pa.table(np.nonzero(touched), ["item", "member"]))
+
+    nearest = nearest_items(contacts, size=5).where("item % 400 = 0")
+
+    expected = []
+    for item in range(0, len(touched), 400):
+        shared = (touched & touched[item]).sum(axis=1)
+        similarity = shared / (touched | touched[item]).sum(axis=1)
+        order = [other for other in np.argsort(-similarity, kind="stable")[:6] if other != item]
+        best = zip(map(int, order), shared[order].tolist(), similarity[order].tolist(), range(1, 6))
+        expected += [(item, *row) for row in best]
+    assert_same_rows(nearest, expected)
+
+
 def test_crawlers_that_sweep_a_large_catalog_do_not_cost_its_square(spark):
     catalog = spark.range(200_000).toDF("item")
     contacts = catalog.withColumn("member", F.explode(F.lit([1, 2, 3])))

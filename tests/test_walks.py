@@ -6,8 +6,11 @@ import itertools
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
+
 from tests.support import assert_same_rows, at, frame, run_sql
 from tillwatch.analytics.attribution import removal_effects
+from tillwatch.functions.times import SECOND
 from tillwatch.plans.products import product_browse_rank
 from tillwatch.plans.users import referrer_removal_effect
 
@@ -81,6 +84,37 @@ def test_removal_effect_equals_removing_each_host_in_turn(spark, data_dir):
     assert_same_rows(referrer_removal_effect(spark, data_dir), expected)
 
 
+def test_removal_effects_of_two_thousand_hosts_equal_removing_them(spark):
+    dice = np.random.default_rng(1)
+    paths = [dice.integers(2000, size=size).tolist() for size in [*dice.integers(1, 9, 4000), 9000]]
+    views = [
+        {"user_id": user, "referrer": f"http://h{host}", "event_time": at("00:00") + n * SECOND}
+        for user, path in enumerate(paths)
+        for n, host in enumerate(path)
+    ]
+    orders = [{"user_id": user, "event_time": at("23:00")} for user in range(0, len(paths), 3)]
+
+    effects = removal_effects(
+        frame(spark, "order_events", orders), frame(spark, "view_events", views)
+    )
+
+    start, won, lost = 2000, 2001, 2002
+    counts = np.zeros((2003, 2003))
+    for user, path in enumerate(paths):
+        np.add.at(counts, ([start, *path], [*path, lost if user % 3 else won]), 1)
+
+    def chance_to_win(removed):
+        steps = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+        steps[removed] = 0
+        return np.linalg.solve(np.eye(2003) - steps, np.eye(2003)[won])[start]
+
+    found, whole = {row.host: row for row in effects.collect()}, chance_to_win(lost)
+    hosts = sorted(set(paths[-1][:8]))
+    expected = [(f"h{n}", int(counts[n].sum()), float(1 - chance_to_win(n) / whole)) for n in hosts]
+    assert len(found) == len(set().union(*paths))
+    assert_same_rows([found[f"h{host}"] for host in hosts], expected)
+
+
 def test_removal_effect_without_any_conversion_or_of_a_host_that_never_converts(spark):
     views = [
         {"user_id": user, "referrer": f"http://{host}", "event_time": at("00:00")}

@@ -16,7 +16,7 @@ from tillwatch.functions.text import url_host
 from tillwatch.functions.times import HALF_HOUR, WEEK, micros
 from tillwatch.operators.asof import match_nearest
 from tillwatch.operators.timeline import Timeline
-from tillwatch.operators.walks import expected_visits
+from tillwatch.operators.walks import returns_and_arrivals
 from tillwatch.storage import materialize
 
 OWN_HOST = "shop.example"
@@ -62,38 +62,16 @@ def removal_effects(orders: DataFrame, views: DataFrame, own_host: str = OWN_HOS
     """The share of conversions that each outside site's removal would cost.
 
     A journey is a user's touches up to an order (won) or after their last one (lost). Journeys
-    define a Markov chain over the sites. Removing a site loses the walks that pass it and then
-    win, and the chain's expected visits give that chance for all sites in one solution.
+    define a Markov chain over the sites, and removing a site loses the walks that pass it and then
+    win. Those that pass it are its touches divided by the visits that one such walk pays it.
     """
     moves = materialize(_journey_moves(orders, touches(views, own_host)))
-    # Every touch is left again, if only to be lost, so a site's arrivals are also its departures.
-    start_or_target = F.array(F.when(F.col("source") == _START, _START), "target")
-    departures = (
-        moves.select(F.explode(F.array_compact(start_or_target)).alias("source"), "count")
-        .where(F.col("source") != _WON)
-        .groupBy("source")
-        .agg(F.sum("count").alias("touches"))
-    )
-    departures = materialize(departures)
-    steps = moves.join(departures, "source").select(
-        "source", "target", (F.col("count") / F.col("touches")).alias("probability")
-    )
-    starts = departures.select("source", "source", F.lit(1.0)).toDF("walk", "node", "weight")
-    visits = expected_visits(steps, starts)
-
-    def visits_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("visits")))
-
-    walk, node = F.col("walk"), F.col("node")
-    sites = visits.groupBy(F.when(walk == _START, node).otherwise(walk).alias("host")).agg(
-        F.try_divide(visits_where(walk == _START), visits_where(walk == node)).alias("passed"),
-        visits_where(node == _WON).alias("then_won"),
-    )
-    won = visits.agg(visits_where((walk == _START) & (node == _WON))).scalar()
-    effect = F.try_divide(F.col("passed") * F.col("then_won"), won)
-    hosts = departures.where(F.col("source") != _START).withColumnRenamed("source", "host")
-    return hosts.join(sites, "host").select(
-        "host",
+    arrivals = moves.groupBy(F.col("target").alias("node")).agg(F.sum("count").alias("touches"))
+    conversions = moves.where(F.col("target") == _WON).agg(F.sum("count")).scalar()
+    effect = F.col("touches") / F.col("visits") * F.col("goal_chance") / conversions
+    sites = arrivals.join(returns_and_arrivals(moves, _WON), "node").where(F.col("node") != _WON)
+    return sites.select(
+        F.col("node").alias("host"),
         "touches",
         F.when(effect < _NEGLIGIBLE_EFFECT, 0.0).otherwise(effect).alias("removal_effect"),
     )

@@ -5,25 +5,38 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwatch.functions.aggregates import total
 from tillwatch.operators.ranking import top_per_group
+from tillwatch.operators.skew import salted_join
 from tillwatch.session import shuffle_width
-from tillwatch.storage import materialize, no_rows
+from tillwatch.storage import materialize
 
-_IMPLICIT_FEEDBACK = {"implicitPrefs": True, "alpha": 10.0, "regParam": 1.0}
-_SCORES = "user_id bigint, product_rank int, product_id bigint, score double"
+# A contact weighs this much more than its absence, and each one adds this penalty to its vectors.
+_CONFIDENCE, _PENALTY = 10.0, 1.0
+_CONTACTS_PER_TILE = 2_000_000
 _SCORES_IN_MEMORY = 2_000_000
 
 
+class _Side(NamedTuple):
+    """Users or products, by the ``name`` of their id column, dealt into so many ``blocks``."""
+
+    name: str
+    blocks: int
+
+    def own_block(self) -> Column:
+        return F.pmod(F.xxhash64(self.name), self.blocks).cast("int").alias(f"{self.name}_block")
+
+    def every_block(self) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1))).alias(f"{self.name}_block")
+
+
 @dataclass(frozen=True)
 class TasteModel:
     """Vectors of ``tastes`` for users and products, whose dot product is a user's interest.
@@ -31,6 +44,9 @@ class TasteModel:
     They come from alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008)
     on the distinct ``contacts``, so a crawler's repeated views weigh no more than a single one.
     Catalog products that nobody has touched have the zero vector.
+
+    All work is done in tiles, each a block of about ``block_size`` users by one of products. The
+    size of the blocks changes the result by rounding only.
     """
 
     users: DataFrame
@@ -43,118 +59,143 @@ class TasteModel:
         events: DataFrame,
         catalog: DataFrame,
         rank: int = 16,
-        passes: int = 8,
+        passes: int = 6,
         seed: int = 0,
-        users_per_item: int = 1_000_000,
+        block_size: int = 32_768,
     ) -> TasteModel:
         """Learn from ``events`` with a non-null ``user_id`` and a ``product_id`` in the catalog.
 
-        ALS gathers the vectors of an item's whole audience in one task. A product with more than
-        ``users_per_item`` users therefore takes part as several items that share its audience.
-        Interest in it is interest in any of them, so its vector is the sum of theirs.
+        The normal equations of a product are sums over its users. Every tile adds up its own part
+        of them, so the audience of a best-seller never meets in one task, nor does a crawler's
+        list.
         """
-        spark = events.sparkSession
-        pairs = events.select("user_id", "product_id").distinct()
-        contacts = materialize(pairs.join(catalog, "product_id", "left_semi"))
-        users = _numbered(contacts.select("user_id").distinct(), "user")
-        items = _numbered(_split_products(catalog, contacts, users_per_item), "item")
-
-        user_factors = item_factors = no_rows(spark, "id int, features array<float>")
-        if not contacts.isEmpty():
-            als = ALS(rank=rank, maxIter=passes, seed=seed, **_IMPLICIT_FEEDBACK)
-            ratings = _with_items(contacts, items).join(users, "user_id")
-            als.setNumBlocks(shuffle_width(spark))
-            fitted = als.fit(ratings.select("user", "item", F.lit(1.0).alias("rating")))
-            user_factors, item_factors = fitted.userFactors, fitted.itemFactors
-
-        summed = F.array(*[total(F.col("features")[axis]) for axis in range(rank)])
-        users = users.join(user_factors.toDF("user", "tastes"), "user").drop("user")
-        products = (
-            items.join(item_factors.withColumnRenamed("id", "item"), "item", "left")
-            .groupBy("product_id")
-            .agg(summed.cast("array<float>").alias("tastes"))
-        )
-        return cls(materialize(users), materialize(products), contacts)
-
-    def recommend(self, size: int = 10, shard_size: int = 100_000) -> DataFrame:
+        catalog = catalog.select("product_id")
+        pairs = materialize(events.select("user_id", "product_id").distinct())
+        contacts = materialize(salted_join(pairs, catalog, ["product_id"]))
+        by_user, by_product = _sides(contacts, catalog, block_size)
+
+        noise = [
+            F.xxhash64(F.lit(seed), F.lit(axis), "product_id") / 2.0**63 for axis in range(rank)
+        ]
+        products = catalog.withColumn("tastes", F.array(*[value / rank**0.5 for value in noise]))
+        for _ in range(passes):
+            users = materialize(_best_fit(contacts, by_user, by_product, products, rank))
+            products = materialize(_best_fit(contacts, by_product, by_user, users, rank))
+        tastes = F.coalesce("tastes", F.lit([0.0] * rank))
+        products = catalog.join(products, "product_id", "left").withColumn("tastes", tastes)
+        return cls(users, materialize(products), contacts)
+
+    def recommend(self, size: int = 10, block_size: int = 32_768) -> DataFrame:
         """Each user's ``size`` best products among all that they have had no contact with.
 
-        The catalog is counted and cut into shards of about ``shard_size`` products. One shard at a
-        time is broadcast and multiplied with the users' vectors inside their tasks, which pass on
-        only each user's best, so scores for all users and products never exist as rows.
+        A tile multiplies its vectors and passes on only each user's best, so scores for all users
+        and products never exist as rows.
         """
-        shards = max(1, math.ceil(self.products.count() / shard_size))
-        shard = F.pmod(F.xxhash64("product_id"), F.lit(shards))
-        shortlists = [self._best_within(shard == number, size) for number in range(shards)]
-        if shards == 1:
-            return shortlists[0]
-        candidates, order = reduce(DataFrame.union, shortlists), [F.desc("score"), "product_id"]
-        return top_per_group(candidates, ["user_id"], order, size, "product_rank")
-
-    def _best_within(self, in_shard: Column, size: int) -> DataFrame:
-        spark = self.users.sparkSession
-        catalog = self.products.where(in_shard).toArrow().sort_by("product_id").combine_chunks()
-        if catalog.num_rows == 0:
-            return no_rows(spark, _SCORES)
-        vectors = catalog["tastes"].chunk(0).flatten().to_numpy().reshape(catalog.num_rows, -1)
-        shared = spark.sparkContext.broadcast((catalog["product_id"].to_numpy(), vectors))
-        users_at_once = max(1, _SCORES_IN_MEMORY // catalog.num_rows)
-
-        def best(users: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            product_ids, product_vectors = shared.value
-            tastes = users["tastes"].flatten().to_numpy().reshape(len(users), -1)
-            scores = tastes @ product_vectors.T
-            seen = np.searchsorted(product_ids, users["seen"].flatten().to_numpy())
-            scores[users["seen"].value_parent_indices().to_numpy(), seen] = -np.inf
-            rows = np.arange(len(users))
-            for rank in range(1, size + 1):
-                # argmax takes the first of equal scores, which is the smallest product id.
-                picks = scores.argmax(axis=1)
-                picked = scores[rows, picks].astype("float64")
-                scores[rows, picks] = -np.inf
-                found = {
-                    "user_id": users["user_id"],
-                    "product_rank": np.full(len(users), rank, "int32"),
-                    "product_id": product_ids[picks],
-                    "score": picked,
-                }
-                yield pa.record_batch(found).filter(pa.array(np.isfinite(picked)))
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), users_at_once):
-                    yield from best(batch.slice(start, users_at_once))
-
-        # A user's list holds distinct products of one shard, so the shard's size bounds it.
-        seen = F.collect_list("product_id").alias("seen")
-        lists = self.contacts.where(in_shard).groupBy("user_id").agg(seen)
-        try:
-            return materialize(self.users.join(lists, "user_id", "left").mapInArrow(score, _SCORES))
-        finally:
-            shared.destroy()
-
-
-def _split_products(catalog: DataFrame, contacts: DataFrame, users_per_item: int) -> DataFrame:
-    """One row for each ``part`` of a product, with the number of ``parts`` that it has."""
-    audiences = contacts.groupBy("product_id").count()
-    parts = F.coalesce(F.ceil(F.col("count") / users_per_item), F.lit(1))
-    sized = catalog.join(audiences, "product_id", "left").select("product_id", parts.alias("parts"))
-    return sized.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-
-
-def _with_items(contacts: DataFrame, items: DataFrame) -> DataFrame:
-    """Deal each product's contacts to its parts."""
-    sizes = items.where(F.col("part") == 0).select("product_id", "parts")
-    part = F.pmod(F.xxhash64("user_id", "product_id"), "parts")
-    dealt = contacts.join(sizes, "product_id").select("user_id", "product_id", part.alias("part"))
-    return dealt.join(items, ["product_id", "part"])
-
-
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Number ``rows`` densely with the 32-bit ids that ALS needs, without sorting them."""
-    ticketed = materialize(rows.withColumn("_ticket", F.monotonically_increasing_id()))
-    task = F.shiftright("_ticket", 33)
-    sizes = dict(ticketed.groupBy(task).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    number = F.lit(list(starts))[task] + F.col("_ticket") - F.shiftleft(task, 33)
-    return ticketed.select(*rows.columns, number.cast("int").alias(name))
+
+        def shortlist(users: pa.Table, products: pa.Table) -> pa.Table:
+            columns = zip(*_best_unseen(users, products.sort_by("product_id"), size))
+            return pa.table([*map(np.concatenate, columns)], ["user_id", "product_id", "score"])
+
+        by_user, by_product = _sides(self.contacts, self.products, block_size)
+        users = self.users.select("*", by_user.own_block(), by_product.every_block())
+        products = self.products.select("*", by_user.every_block(), by_product.own_block())
+        seen = self.contacts.select("*", by_user.own_block(), by_product.own_block())
+        tiles = _by_tile(users.unionByName(seen, True)).cogroup(_by_tile(products))
+        scored = tiles.applyInArrow(shortlist, "user_id bigint, product_id bigint, score double")
+        order = [F.desc("score"), "product_id"]
+        lists = top_per_group(scored, ["user_id"], order, size, "product_rank")
+        return lists.select("user_id", "product_rank", "product_id", "score")
+
+
+def _sides(contacts: DataFrame, catalog: DataFrame, block_size: int) -> tuple[_Side, _Side]:
+    pairs, users = contacts.agg(F.count("*"), F.approx_count_distinct("user_id")).first()
+    product_blocks = max(math.ceil(catalog.count() / block_size), 1)
+    tiles = max(pairs / _CONTACTS_PER_TILE, shuffle_width(contacts.sparkSession))
+    user_blocks = math.ceil(max(users / block_size, tiles / product_blocks))
+    return _Side("user_id", user_blocks), _Side("product_id", product_blocks)
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return rows.groupBy("user_id_block", "product_id_block")
+
+
+def _best_fit(
+    contacts: DataFrame, own: _Side, other: _Side, fixed: DataFrame, rank: int
+) -> DataFrame:
+    """The vectors of one side that fit the ``fixed`` vectors of the ``other`` side best."""
+    own_id, other_id, everyone = own.name, other.name, _gram_matrix(fixed, rank)
+    # With a 1 appended to each vector, its outer product also holds the vector and a count.
+    cells = np.triu_indices(rank + 1)
+
+    def add_up(pairs: pa.Table, vectors: pa.Table) -> pa.Table:
+        vectors = vectors.sort_by(other_id)
+        axes = np.vstack([_matrix(vectors["tastes"], rank).T, np.ones(len(vectors))])
+        places = np.searchsorted(vectors[other_id].to_numpy(), pairs[other_id].to_numpy())
+        met = axes.take(places, axis=1)
+        ids, rows = np.unique(pairs[own_id].to_numpy(), return_inverse=True)
+        sums = [np.bincount(rows, met[i] * met[j], len(ids)) for i, j in zip(*cells)]
+        return pa.table({own_id: ids, "sums": _lists(np.transpose(sums))})
+
+    def solve(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by(own_id)
+        ids, starts = np.unique(parts[own_id].to_numpy(), return_index=True)
+        sums = np.zeros((len(ids), rank + 1, rank + 1))
+        totals = np.add.reduceat(_matrix(parts["sums"], len(cells[0])), starts)
+        sums[:, cells[0], cells[1]] = sums[:, cells[1], cells[0]] = totals
+        outer, vector, count = sums[:, :-1, :-1], sums[:, :-1, -1:], sums[:, -1:, -1:]
+        system = everyone + _CONFIDENCE * outer + _PENALTY * count * np.eye(rank)
+        tastes = np.linalg.solve(system, (1 + _CONFIDENCE) * vector)[:, :, 0]
+        return pa.table({own_id: ids, "tastes": _lists(tastes)})
+
+    pairs = contacts.select("*", own.own_block(), other.own_block())
+    vectors = fixed.select("*", own.every_block(), other.own_block())
+    tiles = _by_tile(pairs).cogroup(_by_tile(vectors))
+    parts = tiles.applyInArrow(add_up, f"{own_id} bigint, sums array<double>")
+    shard = F.pmod(F.hash(own_id), own.blocks * other.blocks)
+    return parts.groupBy(shard).applyInArrow(solve, f"{own_id} bigint, tastes array<double>")
+
+
+def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all ``vectors``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (_matrix(batch["tastes"], rank) for batch in batches)
+        gram = sum((matrix.T @ matrix for matrix in matrices), np.zeros((rank, rank)))
+        yield pa.record_batch({"cell": np.arange(rank**2), "value": gram.ravel()})
+
+    parts = vectors.select("tastes").mapInArrow(multiply, "cell bigint, value double")
+    cells = sorted(parts.groupBy("cell").sum("value").collect())
+    return np.reshape([value for _, value in cells] or np.zeros(rank**2), (rank, rank))
+
+
+def _best_unseen(rows: pa.Table, products: pa.Table, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Users, products and scores of a tile, whose ``rows`` are users' vectors and contacts."""
+    yield np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    if not len(products):
+        return
+    rows = rows.sort_by("user_id")
+    users, seen = (rows.filter(pc.is_valid(rows[name])) for name in ("tastes", "product_id"))
+    user_ids, product_ids = users["user_id"].to_numpy(), products["product_id"].to_numpy()
+    seen_by = np.searchsorted(user_ids, seen["user_id"].to_numpy())
+    seen_at = np.searchsorted(product_ids, seen["product_id"].to_numpy())
+    rank, step = len(products["tastes"][0]), max(_SCORES_IN_MEMORY // len(products), 1)
+    tastes, offers = _matrix(users["tastes"], rank), _matrix(products["tastes"], rank).T
+    for first in range(0, len(users), step):
+        scores = tastes[first : first + step] @ offers
+        own = slice(*np.searchsorted(seen_by, [first, first + step]))
+        scores[seen_by[own] - first, seen_at[own]] = -np.inf
+        for _ in range(size):
+            # argmax takes the first of equal scores, which is the smallest product id.
+            picks = scores.argmax(axis=1)
+            found = np.flatnonzero(scores[np.arange(len(picks)), picks] > -np.inf)
+            yield user_ids[first + found], product_ids[picks[found]], scores[found, picks[found]]
+            scores[found, picks[found]] = -np.inf
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.asarray(pc.list_flatten(vectors), np.float64).reshape(-1, width)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel().astype(np.float64))

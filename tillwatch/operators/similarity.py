@@ -2,35 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillwatch.functions.words import bit_in_word, word_number
 from tillwatch.operators.ranking import top_per_group
+from tillwatch.operators.skew import salted_join
 from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize
 
+_ITEMS_PER_BLOCK = 8192
+_SEEKERS_AT_ONCE = 256
+
 
-def nearest_items(contacts: DataFrame, size: int, tile: int = 256) -> DataFrame:
+def nearest_items(contacts: DataFrame, size: int, tile: int = 256, heavy: int = 512) -> DataFrame:
     """For each ``item``, the ``size`` ``other`` items with the most similar audience, by ``rank``.
 
-    ``contacts`` has the non-null columns ``member`` and ``item``; repeats do not matter. Two items
+    ``contacts`` has the non-null integers ``member`` and ``item``; repeats do not matter. Two items
     must have at least two ``shared`` members. Their ``similarity`` is the Jaccard index, and ties
-    go to the smaller item. The result is exact, yet crawlers and shared accounts do not make the
-    work quadratic:
+    go to the smaller item. The result is exact, yet the pairs in a crawler's list are never listed:
 
     - Items with the very same audience, such as a long tail that only crawlers visit, are twins.
       Only the first ``size`` + 1 of them can be anyone's neighbour, so only those are compared.
-    - Two items that share two members share one besides the busiest member of either (the prefix
-      filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006). So an item
-      seeks candidates through all members but its busiest, which is looked up afterwards.
-    - The long item lists that remain are split into tiles of about ``tile`` items a side.
+    - The ``heavy`` busiest members with more than ``tile`` items become bits in a mask per item.
+      Pairs are listed through the other members only, in tiles of about ``tile`` items a side, and
+      the masks complete their counts.
+    - That gives each item a similarity to beat. Only if heavy members alone could reach it is the
+      item compared with the other masks, block by block, and each block passes on only its best.
     """
     contacts = materialize(contacts.select("member", "item").distinct())
-    items = materialize(_audiences(contacts))
+    members = materialize(contacts.groupBy("member").agg(F.count("*").alias("reach")))
+    busiest = members.where(F.col("reach") > tile).orderBy(F.desc("reach"), "member").limit(heavy)
+    busiest = np.array([row.member for row in busiest.collect()], np.int64)
+    bit = F.when(F.col("reach") > tile, F.array_position(F.lit(busiest), F.col("member")))
+    members = members.withColumn("bit", F.nullif(bit, F.lit(0)) - 1)
+    located = materialize(salted_join(contacts, members, ["member"]))
+
+    items = materialize(_audiences(located, len(busiest) // 64 + 1))
     compared = materialize(top_per_group(items, ["twins"], ["item"], size + 1, "place"))
-
-    overlaps = _overlaps(contacts.join(compared, "item"), compared, tile)
-    nearest = top_per_group(overlaps, ["item"], [F.desc("similarity"), "other"], size, "rank")
+    light = salted_join(located.where(F.isnull("bit")), compared.select("item"), ["item"])
+    listed = materialize(_best(_listed_overlaps(light, compared, tile), size))
+    both = listed.drop("rank").union(_heavy_overlaps(compared, listed, size))
+    measures = [F.max(name).alias(name) for name in ("shared", "similarity")]
+    nearest = _best(both.groupBy("item", "other").agg(*measures), size)
 
     first_twins = compared.where(F.col("place") <= size).select(
         "twins", F.col("item").alias("other"), F.col("place").alias("rank")
@@ -39,32 +59,35 @@ def nearest_items(contacts: DataFrame, size: int, tile: int = 256) -> DataFrame:
     return nearest.union(alike.select("item", "other", "audience", F.lit(1.0), "rank"))
 
 
-def _with_reach(contacts: DataFrame) -> DataFrame:
-    reach = contacts.groupBy("member").agg(F.count("*").alias("reach"))
-    return contacts.join(materialize(reach), "member")
+def _best(overlaps: DataFrame, size: int) -> DataFrame:
+    return top_per_group(overlaps, ["item"], [F.desc("similarity"), "other"], size, "rank")
 
 
-def _audiences(contacts: DataFrame) -> DataFrame:
-    """Each item with two or more members: their number, the busiest, and a 128-bit digest."""
+def _audiences(located: DataFrame, words: int) -> DataFrame:
+    """Each item with two or more members: their number, a 128-bit digest, and the heavy ones."""
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "member")).alias(f"h{seed}") for seed in (1, 2)]
-    audiences = _with_reach(contacts).groupBy("item")
-    return audiences.agg(
+    in_word = (F.when(word_number("bit") == word, bit_in_word("bit")) for word in range(words))
+    audiences = located.groupBy("item").agg(
         F.count("*").alias("audience"),
-        F.max_by("member", F.struct("reach", "member")).alias("busiest"),
         F.struct(*digest).alias("twins"),
-    ).where(F.col("audience") > 1)
+        F.count("bit").alias("heavy"),
+        F.array(*[F.bit_or(bit.otherwise(0)) for bit in in_word]).alias("mask"),
+    )
+    return audiences.where(F.col("audience") > 1)
 
 
-def _overlaps(contacts: DataFrame, items: DataFrame, tile: int) -> DataFrame:
-    """All items that share two or more members, in both directions."""
-    candidates = _shared_without_busiest(_with_reach(contacts), tile).join(items, "item")
-    seen_by_busiest = contacts.select("member", "item", F.lit(1)).toDF("busiest", "other", "also")
-    others = items.select("item", "audience").toDF("other", "other_audience")
+def _listed_overlaps(light: DataFrame, items: DataFrame, tile: int) -> DataFrame:
+    """All items that share two or more members, one of them ``light``, in both directions."""
+    sides = items.select("item", "audience", "mask")
+    in_both = F.zip_with(
+        "mask", "other_mask", lambda one, other: F.bit_count(one.bitwiseAND(other))
+    )
     overlaps = (
-        candidates.join(seen_by_busiest, ["busiest", "other"], "left")
-        .withColumn("shared", F.col("shared") + F.coalesce("also", F.lit(0)))
+        _shared_members(light, tile)
+        .join(sides, "item")
+        .join(sides.toDF("other", "other_audience", "other_mask"), "other")
+        .withColumn("shared", F.aggregate(in_both, F.col("shared"), lambda so_far, n: so_far + n))
         .where(F.col("shared") > 1)
-        .join(others, "other")
     )
     either = F.col("audience") + F.col("other_audience") - F.col("shared")
     directions = F.array(
@@ -76,43 +99,83 @@ def _overlaps(contacts: DataFrame, items: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def _shared_without_busiest(located: DataFrame, tile: int) -> DataFrame:
-    """Count the members, other than its busiest, that each item shares with each greater item."""
+def _shared_members(located: DataFrame, tile: int) -> DataFrame:
+    """Count the members that each item shares with each greater item."""
     tiles = F.ceil(F.col("reach") / tile).cast("int")
-    own = F.pmod(F.hash("item"), tiles)
     # Tile (i, j) of a member pairs its items of lane i with those of lane j, so an item joins all
     # tiles in its lane's row and column.
     spread = located.select(
         "member",
         "item",
-        "busiest",
-        own.alias("lane"),
+        F.pmod(F.hash("item"), tiles).alias("lane"),
         F.explode(F.sequence(F.lit(0), tiles - 1)).alias("facing"),
     ).withColumns({"i": F.least("lane", "facing"), "j": F.greatest("lane", "facing")})
 
-    def items_of(lane: str, seeking: bool) -> Column:
-        chosen = F.col("lane") == F.col(lane)
-        if seeking:
-            chosen &= F.col("member") != F.col("busiest")
-        return F.collect_list(F.when(chosen, F.col("item")))
-
-    def block(seekers: str, targets: str) -> Column:
-        return F.struct(
-            items_of(seekers, True).alias("seekers"), items_of(targets, False).alias("targets")
-        )
+    def items_of(lane: str) -> Column:
+        return F.collect_list(F.when(F.col("lane") == F.col(lane), F.col("item")))
 
-    blocks = F.when(F.col("i") == F.col("j"), F.array(block("i", "j"))).otherwise(
-        F.array(block("i", "j"), block("j", "i"))
-    )
     # The width is fixed because tiles are small but their work is not; Spark would merge them.
     by_tile = spread.repartition(shuffle_width(located.sparkSession), "member", "i", "j")
     return (
         by_tile.groupBy("member", "i", "j")
-        .agg(blocks.alias("blocks"))
-        .select(F.inline("blocks"))
-        .select(F.explode("seekers").alias("item"), "targets")
-        .select("item", F.explode("targets").alias("other"))
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other")
+        .agg(items_of("i").alias("of_i"), items_of("j").alias("of_j"))
+        .select("i", "j", F.explode("of_i").alias("a"), "of_j")
+        .select("i", "j", "a", F.explode("of_j").alias("b"))
+        .where((F.col("i") != F.col("j")) | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("item"), F.greatest("a", "b").alias("other"))
         .agg(F.count("*").alias("shared"))
     )
+
+
+def _heavy_overlaps(items: DataFrame, listed: DataFrame, size: int) -> DataFrame:
+    """The best partners by heavy members alone, for the items whose lists these might enter.
+
+    A pair that also shares a light member is underrated here, but it is ``listed`` in full.
+    """
+    targets = items.where(F.col("heavy") > 1).select("item", "audience", "heavy", "mask")
+    bars = listed.where(F.col("rank") == size).select("item", F.col("similarity").alias("bar"))
+    within_reach = F.col("heavy") / F.col("audience") >= F.coalesce("bar", F.lit(0))
+    seekers = materialize(targets.join(bars, "item", "left").where(within_reach))
+
+    def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        columns = zip(*_best_by_masks(asking, offered.sort_by("item"), size))
+        return pa.table([*map(np.concatenate, columns)], ["item", "other", "shared", "similarity"])
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        block = F.pmod(F.hash("item"), blocks[own]).alias(own)
+        copies = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other)
+        width = shuffle_width(rows.sparkSession)
+        return rows.select("*", block, copies).repartition(width, "i", "j").groupBy("i", "j")
+
+    sides = {"i": seekers, "j": targets}
+    blocks = {axis: math.ceil(rows.count() / _ITEMS_PER_BLOCK) or 1 for axis, rows in sides.items()}
+    tiles = dealt(seekers, "i", "j").cogroup(dealt(targets, "j", "i"))
+    return tiles.applyInArrow(
+        compare, "item bigint, other bigint, shared bigint, similarity double"
+    )
+
+
+def _best_by_masks(asking: pa.Table, offered: pa.Table, size: int) -> Iterator[tuple]:
+    """Arrays of items, their best ``offered`` partners, shared heavy members and similarities."""
+
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bits = np.unpackbits(np.asarray(pc.list_flatten(table["mask"])).view(np.uint8))
+        matrix = bits.reshape(len(table), -1).astype(np.float32)
+        return table["item"].to_numpy(), table["audience"].to_numpy(), matrix
+
+    yield *np.empty((3, 0), np.int64), np.empty(0)
+    if not len(offered):
+        return
+    others, other_audiences, other_bits = unpacked(offered)
+    for first in range(0, len(asking), _SEEKERS_AT_ONCE):
+        items, audiences, bits = unpacked(asking.slice(first, _SEEKERS_AT_ONCE))
+        shared = bits @ other_bits.T
+        shared[(shared < 2) | (items[:, None] == others)] = 0
+        similarity = shared / (audiences[:, None] + other_audiences - shared)
+        for _ in range(size):
+            # argmax takes the first of equal values, which is the smallest item.
+            picks = similarity.argmax(axis=1)
+            rows = np.flatnonzero(similarity[np.arange(len(items)), picks])
+            best = rows, picks[rows]
+            yield items[rows], others[picks[rows]], shared[best].astype(np.int64), similarity[best]
+            similarity[best] = 0

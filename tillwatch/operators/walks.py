@@ -2,62 +2,89 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import shuffle_width
 from tillwatch.storage import materialize, scratch_folder, write_new_table
 
 # Steps that run as one Spark query before the state is stored and checked.
 _STEPS_PER_CHECK = 12
+_SEARCH_DIRECTIONS = 40
 
 
-def expected_visits(steps: DataFrame, starts: DataFrame, direct_nodes: int = 1024) -> DataFrame:
-    """The expected number of ``visits`` that each ``walk`` pays to each ``node`` before it ends.
+def returns_and_arrivals(moves: DataFrame, goal: str) -> DataFrame:
+    """For a walk from each ``node``, its expected ``visits`` to that node and its ``goal_chance``.
 
-    ``steps`` has one row per ``source`` and ``target`` with its ``probability``. What a node's
-    probabilities lack of 1 is the chance that a walk ends there, and every walk must be able to
-    end. ``starts`` has the ``weight`` with which each ``walk`` begins at each ``node``. Pairs that
-    are never visited may be missing from the result.
+    ``moves`` condenses real paths: the ``count`` of moves from each ``source`` to each ``target``.
+    A walk leaves a node as the paths that arrived there did, so it ends where they ended.
 
-    A chain that is counted to have at most ``direct_nodes`` nodes and walks is a small matrix,
-    however many events it came from. It is solved as one linear system, which takes no longer if
-    walks hardly ever end. Any larger one goes to ``iterated_visits``.
+    Each node's return is a linear system of its own. The nodes are dealt into blocks, and a task
+    solves its block against the condensed chain, one sparse system at a time. Memory follows the
+    number of distinct moves, and one row comes out per node.
     """
-    steps, starts = materialize(steps), materialize(starts)
-    ends = steps.select(F.explode(F.array("source", "target")).alias("node"))
-    sizes = starts.unionByName(ends, allowMissingColumns=True).agg(
-        F.count_distinct("node"), F.count_distinct("walk")
+    blocks = shuffle_width(moves.sparkSession)
+
+    def solve(chain: pa.Table) -> pa.Table:
+        ends = np.concatenate([chain["source"], chain["target"]])
+        nodes, places = np.unique(ends, return_inverse=True)
+        source, target = np.split(places, 2)
+        arrivals = np.bincount(target, chain["count"].to_numpy(), len(nodes))
+        # Scaled by the roots of the arrivals, no step lengthens a vector, so the solver converges.
+        scale = np.divide(1, np.sqrt(arrivals), out=np.zeros(len(nodes)), where=arrivals > 0)
+        weight = chain["count"].to_numpy() * scale[source] * scale[target]
+
+        def less_one_step(values: np.ndarray) -> np.ndarray:
+            return values - np.bincount(source, weight * values[target], len(nodes))
+
+        def visits_to(is_node: np.ndarray) -> np.ndarray:
+            return scale * _conjugate_residuals(less_one_step, is_node * np.sqrt(arrivals))
+
+        own = np.flatnonzero(arrivals)[chain["block"][0].as_py() :: blocks]
+        visits = [visits_to(np.arange(len(nodes)) == node)[node] for node in own]
+        columns = pa.array(nodes[own], pa.string()), np.array(visits), visits_to(nodes == goal)[own]
+        return pa.table(columns, ["node", "visits", "goal_chance"])
+
+    block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    copies = moves.select("source", "target", "count", block).repartitionById(blocks, "block")
+    return copies.groupBy("block").applyInArrow(
+        solve, "node string, visits double, goal_chance double"
     )
-    if max(sizes.first()) <= direct_nodes:
-        return _solve(steps, starts)
-    return iterated_visits(steps, starts)
-
-
-def _solve(steps: DataFrame, starts: DataFrame) -> DataFrame:
-    edges, seeds = steps.toArrow().to_pandas(), starts.toArrow().to_pandas()
-    nodes = pd.Index(np.unique(np.concatenate([edges.source, edges.target, seeds.node])))
-    walks = pd.Index(seeds.walk.unique())
 
-    system = np.eye(len(nodes))
-    cells = nodes.get_indexer(edges.target), nodes.get_indexer(edges.source)
-    system[cells] -= edges.probability.to_numpy()
-    weights = np.zeros((len(nodes), len(walks)))
-    weights[nodes.get_indexer(seeds.node), walks.get_indexer(seeds.walk)] = seeds.weight
-    visits = np.linalg.solve(system, weights)
-
-    node, walk = visits.nonzero()
-    result = pd.DataFrame({"walk": walks[walk], "node": nodes[node], "visits": visits[node, walk]})
-    schema = starts.select("walk", "node", F.lit(0.0).alias("visits")).schema
-    return starts.sparkSession.createDataFrame(pa.Table.from_pandas(result), schema)
 
+def _conjugate_residuals(
+    times: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray
+) -> np.ndarray:
+    """Solve times(x) = wanted by generalized conjugate residuals (Eisenstat et al., 1983)."""
+    solution, residual = np.zeros(len(wanted)), wanted.copy()
+    directions, images = np.empty((2, _SEARCH_DIRECTIONS, len(wanted)))
+    used, enough = 0, 1e-14 * np.linalg.norm(wanted)
+    while np.linalg.norm(residual) > enough:
+        image = times(residual)
+        overlaps = images[:used] @ image
+        image -= overlaps @ images[:used]
+        length = np.linalg.norm(image)
+        directions[used] = (residual - overlaps @ directions[:used]) / length
+        images[used] = image / length
+        gain = images[used] @ residual
+        solution += gain * directions[used]
+        residual -= gain * images[used]
+        used = (used + 1) % _SEARCH_DIRECTIONS
+    return solution
+
+
+def expected_visits(steps: DataFrame, starts: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """The expected number of ``visits`` that each ``walk`` pays to each ``node`` before it ends.
 
-def iterated_visits(steps: DataFrame, starts: DataFrame, tolerance: float = 1e-12) -> DataFrame:
-    """``expected_visits`` for a graph of any size, to about ``tolerance`` of each walk's total.
+    ``steps`` has one row per ``source`` and ``target`` with its ``probability``. What a node's
+    probabilities lack of 1 is the chance that a walk ends there, and every walk must be able to
+    end. ``starts`` has the ``weight`` with which each ``walk`` begins at each ``node``. The result
+    is right to about ``tolerance`` of each walk's total, and may lack pairs that are never visited.
 
     Joins push the walks' weight along the edges. Long before the weight under way has died out, it
     settles into a fixed shape that only shrinks by a constant ratio per step. From then on the
