@@ -132,8 +132,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     assert hits(lists.get) > hits(lambda user: [p for p in popular if p not in seen[user]][:10])
 
 
-@pytest.mark.parametrize("shard_size", [4, 100])
-def test_lists_are_the_best_unseen_products_however_the_catalog_is_cut(spark, shard_size):
+@pytest.mark.parametrize("block_size", [4, 100])
+def test_lists_are_the_best_unseen_products_however_the_catalog_is_cut(spark, block_size):
     tastes = {1: [1.0, 0.0], 2: [-1.0, 2.0], 2**40: [1.0, 1.0], 4: [1.0, 1.0]}
     vectors = {product: [float(product % 4), float(product % 3)] for product in range(14)}
     seen = {1: [3], 2: [2, 8], 2**40: range(12), 4: range(14)}
@@ -147,20 +147,25 @@ def test_lists_are_the_best_unseen_products_however_the_catalog_is_cut(spark, sh
     for user, taste in tastes.items():
         unseen = [(-np.dot(taste, v), p) for p, v in vectors.items() if p not in seen[user]]
         expected += [(user, n, p, float(-s)) for n, (s, p) in enumerate(sorted(unseen)[:5], 1)]
-    assert_same_rows(model.recommend(5, shard_size), expected)
+    assert_same_rows(model.recommend(5, block_size), expected)
 
 
-def test_product_with_too_many_users_for_one_task_is_still_learnt_whole(spark):
+def test_scores_do_not_depend_on_how_an_audience_is_split(spark):
     niche = [(user, 1 + user % 8) for user in range(400)]
     best_seller = [(user, 0) for user in range(16, 400)]
     events = frame(spark, "user_id bigint, product_id bigint", niche + best_seller)
     catalog = spark.range(12).toDF("product_id")
 
-    model = TasteModel.train(events, catalog, rank=2, users_per_item=100)
+    model, whole = (TasteModel.train(events, catalog, rank=2, block_size=n) for n in (7, 10_000))
 
-    favourites = model.recommend(size=1).where(F.col("user_id") < 16)
-    assert_same_rows(favourites.select("user_id", "product_id"), [(user, 0) for user in range(16)])
+    everyone = np.array([row.tastes for row in model.users.orderBy("user_id").collect()])
+    fans = everyone[16:]
+    system = everyone.T @ everyone + 10 * fans.T @ fans + len(fans) * np.eye(2)
+    exact = np.linalg.solve(system, 11 * fans.sum(axis=0))
+    assert model.products.where("product_id = 0").first().tastes == pytest.approx(exact)
     assert model.products.count() == 12
+    scores = [fitted.recommend(size=12).drop("product_rank") for fitted in (model, whole)]
+    assert_same_rows(scores[0], scores[1].collect())
 
 
 def test_forecast_beats_last_week(spark, sample_dir):
@@ -207,6 +212,21 @@ def test_crawler_and_hijacked_session_stand_out(spark):
     assert scored.where(F.col("anomaly_score") >= 0).count() == 503
 
 
+def test_hijacked_sessions_stand_out_even_when_they_are_common(spark):
+    # Every twentieth session changes its account, and the one after it changes its device.
+    events = [
+        (None, place * (n % 20 == 0), f"s{n}", step, str(place * (n % 20 == 1)), None, at("00:00"))
+        for n in range(2000)
+        for place, step in enumerate(STEPS)
+    ]
+    behaviour = session_behaviour(frame(spark, "activity_events", events))
+
+    flagged = NormalSessions.train(behaviour).score(behaviour).where("is_unusual")
+
+    expected = [(f"s{n}", "changes_user") for n in range(0, 2000, 20)]
+    assert_same_rows(flagged.select("session_id", "main_reason"), expected)
+
+
 def test_screened_summary_lacks_exactly_the_unusual_sessions(spark, tmp_path):
     def events(session, count, user):
         return [

@@ -25,6 +25,8 @@ _IDENTITY_SIGNALS = {
 }
 SIGNALS = (*_VOLUME_SIGNALS, *_IDENTITY_SIGNALS.values())
 
+# People do switch devices and travel within a visit, but they do not become somebody else.
+_IDENTITY_WEIGHTS = {"changes_user": 1.0, "changes_device": 0.3, "changes_location": 0.3}
 _BINS_PER_DOUBLING = 4
 
 
@@ -75,6 +77,15 @@ class NormalSessions:
 
     @classmethod
     def train(cls, behaviour: DataFrame) -> NormalSessions:
+        """Fit on the sessions of one account, then again without those far beyond that first fit.
+
+        Abuse thus stays out of what counts as normal, however common it is.
+        """
+        single = behaviour.where(~F.col("changes_user"))
+        return cls._fit(cls._fit(single).score(single, rarity=0.001).where(~F.col("is_unusual")))
+
+    @classmethod
+    def _fit(cls, behaviour: DataFrame) -> NormalSessions:
         bins = behaviour.select([_bin(name).alias(name) for name in SIGNALS])
         histogram = bins.unpivot([], SIGNALS, "signal", "bin").groupBy("signal", "bin").count()
         counts: dict[str, dict[int, int]] = {name: {} for name in SIGNALS}
@@ -92,17 +103,20 @@ class NormalSessions:
     def score(self, behaviour: DataFrame, rarity: float = 0.01) -> DataFrame:
         """Add ``anomaly_score``, the ``main_reason`` for it, and whether a session ``is_unusual``.
 
-        The volume signals rise together, so they count with their mean; each change of identity
-        counts in full. A session is unusual if that makes it rarer than ``rarity``.
+        The volume signals rise together, so they count with their mean. A change of account counts
+        in full, and one of device or city in part. A session is unusual if that makes it rarer than
+        ``rarity``.
         """
         surprise = {
             name: F.lit(levels)[F.least(_bin(name), F.lit(len(levels) - 1))]
             for name, levels in self.surprise.items()
         }
         volume = sum(surprise[name] for name in _VOLUME_SIGNALS) / len(_VOLUME_SIGNALS)
-        score = volume + sum(surprise[name] for name in _IDENTITY_SIGNALS.values())
+        score = volume + sum(surprise[name] * weight for name, weight in _IDENTITY_WEIGHTS.items())
         reasons = [
-            F.struct(value.alias("surprise"), F.lit(name).alias("name"))
+            F.struct(
+                (value * _IDENTITY_WEIGHTS.get(name, 1)).alias("weight"), F.lit(name).alias("name")
+            )
             for name, value in surprise.items()
         ]
         is_unusual = F.col("anomaly_score") > -math.log10(rarity)
