@@ -38,6 +38,8 @@ def test_payload_that_is_no_object_gives_only_nulls(spark):
     broken = [None, b"", b" ", b"null", b"42", b'"text"', b"ping", b"\xff\xfe", b"{'amount': 5}"]
     broken += [b"[" + whole + b"]", whole + b" junk", whole + whole, whole + b"]", whole + b",{}"]
     broken += [whole.replace(b'"a"', b'"\xff"'), *(whole[:end] for end in range(1, len(whole)))]
+    broken += [whole.replace(b'"a"', text) for text in (b'"a\n', b'"a\n"', b'"\\q"', b"01", b"NaN")]
+    broken += [whole + b",{}] junk", whole + b',"x"]', whole[:-1] + b",}", whole.replace(b",", b"")]
 
     rows = decode(frame(spark, "payload binary", [(body,) for body in broken]), ORDER)
 
@@ -47,12 +49,20 @@ def test_payload_that_is_no_object_gives_only_nulls(spark):
 
 def test_text_fields_keep_any_json_value(spark):
     values = [b"7", b'"007"', b'""', b"true", b"null", b'{"a":[1]}', b'" Z\\u00fcrich\\n"']
+    values += [b"1e3", b"2.50", b"1" * 30]
     payloads = [b'{"User_id": 1, "user_id": ' + value + b"}" for value in values]
 
-    expected = ["7", "007", "", "true", None, '{"a":[1]}', " Zürich\n"]
+    expected = ["7", "007", "", "true", None, '{"a":[1]}', " Zürich\n", "1e3", "2.50", "1" * 30]
     assert decoded(spark, payloads, "user_id") == expected
 
 
+def test_very_long_and_very_wide_payloads_are_decoded(spark):
+    bodies = [{"note": 'a"\n' * 200_000}, {f"field{n}": n for n in range(50_000)}]
+    payloads = [json.dumps({**body, "amount": 5}).encode() for body in bodies]
+
+    assert decoded(spark, payloads, "amount") == [5.0, 5.0]
+
+
 def test_bad_amount_nulls_only_itself(spark):
     values = [b"5", b"-1.25e1", b'"12.5"', b'"NaN"', b'""', b"true", b'{"order_id": "x"}', b"[5]"]
     payloads = [b'{"amount": ' + value + b', "order_id": "a"}' for value in values]
@@ -68,11 +78,16 @@ def test_times_are_iso_text_or_epoch_seconds(spark):
         "2024-01-01T00:01:00.9": at("00:01:00.9"),
         "2024-01-01T00:01:00,5": at("00:01:00.5"),
         "2024-01-01T05:31+05:30": at("00:01"),
+        "2024-01-01 01:01:00+01": at("00:01"),
+        "20240101T000100Z": at("00:01"),
+        "20240101T0531+0530": at("00:01"),
+        "20240101T000100,5": at("00:01:00.5"),
         1704067260: at("00:01"),
         -1: datetime(1969, 12, 31, 23, 59, 59),
     }
     unreadable = ["", "now", "12:00:00", "2024", "01/02/2024 10:00", "2024-02-30T00:00:00", True]
     unreadable += ["1704067260", 1704067260.5, 1704067260000, 10**30, {"timestamp": 1}]
+    unreadable += ["2024-01-01T1:2:3", "2024-01-01T00:01:00 EST", "20241301T000100Z"]
 
     assert decoded(spark, stamped(readable), "event_time") == list(readable.values())
     assert decoded(spark, stamped(unreadable), "event_time") == [None] * len(unreadable)

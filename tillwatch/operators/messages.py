@@ -13,6 +13,21 @@ from tillwatch.functions.money import finite
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The grammar of JSON (RFC 8259) for an object without nested values.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u\p{XDigit}{4})[^"\\\x00-\x1f]*+)*+"'
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_NUMBER = rf"{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_COLON = f"{_SPACE}:{_SPACE}"
+_MEMBER = f'(?:"amount"{_COLON}{_NUMBER}|{_STRING}{_COLON}(?:{_STRING}|{_INTEGER}|null|true|false))'
+_MEMBERS = f'(?:{_MEMBER}{_SPACE}(?:,{_SPACE}(?=")|(?=}})))*+'
+_PLAIN_OBJECT = rf"\A{_SPACE}\{{{_SPACE}{_MEMBERS}}}{_SPACE}\z"
+
+# ISO-8601 calendar dates, with or without a time and an offset, in extended and in basic format.
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_EXTENDED_TIME = rf"\A\d{{4}}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?{_OFFSET}?)?\z"
+_BASIC_TIME = rf"\A(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:[.,]\d+)?)?({_OFFSET}?)\z"
+
 # The epoch seconds of the years 1 to 9999. A time beyond them, such as milliseconds sent as
 # seconds, is unreadable; taken at its word it would push a watermark past all real events.
 _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
@@ -30,11 +45,9 @@ def decode(
     """
     fields = kind.fields if fields is None else fields
     types = [f"{name}: {field_type(name)}" for name in fields]
-    schema = f"array<struct<{', '.join([*types, 'timestamp: string'])}>>"
-    items = F.from_json(_enclosed(), schema, _STRICT_JSON)
-    # The transform only gives the parsed items a name, so that using them twice parses once.
-    sole = F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, found[0]))
-    parsed = messages.withColumn("_event", once(sole[0]))
+    schema = ", ".join([*types, "timestamp: string"])
+    event = F.from_json(_object_text(fields), f"struct<{schema}>", _STRICT_JSON)
+    parsed = messages.withColumn("_event", once(event))
 
     event = F.col("_event")
     timed = parsed.withColumn("event_time", once(_event_time(event["timestamp"], zone)))
@@ -55,10 +68,8 @@ def timed_events(
 
 def top_level_fields(messages: DataFrame) -> DataFrame:
     """One row per top-level field of each JSON object, with ``field_name`` and ``json_type``."""
-    parsed = messages.withColumn("_items", once(F.try_parse_json(_enclosed())))
-    first, second, third = (F.try_variant_get("_items", f"$[{n}]", "variant") for n in range(3))
-    entries = F.when(second.isNotNull() & third.isNull(), first.try_cast("map<string, variant>"))
-    exploded = parsed.select(*messages.columns, F.explode(entries).alias("field_name", "_value"))
+    parsed = messages.withColumn("_entries", once(_entries(_payload_text())))
+    exploded = parsed.select(*messages.columns, F.explode("_entries").alias("field_name", "_value"))
     typed = exploded.withColumn("_type", once(F.schema_of_variant("_value")))
     sql_type = F.col("_type")
     json_type = (
@@ -83,25 +94,49 @@ def encode(events: DataFrame, kind: EventKind) -> DataFrame:
     return events.select(F.to_json(event, options).cast("binary").alias("value"))
 
 
-def _enclosed() -> Column:
-    """The payload as the first of two array items.
+def _payload_text() -> Column:
+    return F.try_validate_utf8(F.col("payload").cast("string"))
+
+
+def _object_text(fields: Sequence[str]) -> Column:
+    """The payload if all of it is one well-formed JSON object, or else null.
 
-    Spark's parsers stop at the end of the first value and would accept an object followed by
-    garbage. Inside the array, exactly two items come out only if the payload is one whole value.
+    ``from_json`` ignores what follows the first value and reads on after a syntax error, so it
+    cannot tell. One pattern settles the usual flat payloads, and the rest is parsed strictly.
+    There, numbers in text fields are quoted, since Spark would respell 1e3 as 1000.0.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    return F.concat(F.lit("["), text, F.lit(",{}]"))
+    text = _payload_text()
+    names = "|".join(name for name in fields if field_type(name) == "string")
+    quoted = F.regexp_replace(text, f'([{{,]{_SPACE}"(?:{names})"{_COLON})({_NUMBER})', '$1"$2"')
+    return F.when(text.rlike(_PLAIN_OBJECT), text).when(_entries(text).isNotNull(), quoted)
 
 
-def _event_time(text: Column, zone: str) -> Column:
-    # ISO-8601 also allows a decimal comma, and an offset straight after the minutes.
-    respelled = F.regexp_replace(F.translate(text, ",", "."), r"T\d\d:\d\d(?=[Z+-])", "$0:00")
+def _entries(text: Column) -> Column:
+    """The fields of a JSON object as a map, and null for any other ``text``.
+
+    The strict parser stops after the first value too. So the text is parsed as the first item of
+    an array whose second item must then be the text's own digest, which no payload can contain.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+    is_whole = F.try_variant_get(items, "$[1]", "string") == F.md5(text)
+    return F.when(is_whole, F.try_variant_get(items, "$[0]", "map<string, variant>"))
+
+
+def _instant(text: Column, zone: str) -> Column:
+    """Read ISO-8601 ``text`` in extended format."""
+    # Spark knows neither the decimal comma, nor an offset straight after the minutes.
+    respelled = F.regexp_replace(F.translate(text, ",", "."), r"[T ]\d\d:\d\d(?=[Z+-])", "$0:00")
     instant = F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp"))
-    if zone != "UTC":
-        lacks_offset = text.rlike(r"^[\d-]+([T ][\d:.,]*)?\s*$")
-        instant = F.when(lacks_offset, F.to_utc_timestamp(instant, zone)).otherwise(instant)
-    # Spark would also read a bare year, and a bare time of day as one of today.
-    has_date = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+    if zone == "UTC":
+        return instant
+    lacks_offset = text.rlike(r"^[\d-]+([T ][\d:.,]*)?$")
+    return F.when(lacks_offset, F.to_utc_timestamp(instant, zone)).otherwise(instant)
+
+
+def _event_time(text: Column, zone: str) -> Column:
+    # Spark alone would also read a bare year, single digits and zone names, but no basic format.
+    punctuated = F.regexp_replace(text, _BASIC_TIME, "$1-$2-$3T$4:$5:$6$7")
+    extended = F.regexp_replace(punctuated, r":(?!\d)", ":00")
 
     # As text, a JSON integer looks like quoted digits, so these rare messages are parsed again.
     seconds = text.try_cast("bigint")
@@ -109,5 +144,9 @@ def _event_time(text: Column, zone: str) -> Column:
     sent_as = F.schema_of_variant(F.try_variant_get(document, "$.timestamp", "variant"))
     is_epoch = F.when(seconds.between(*_EPOCH_SECONDS), sent_as) == "BIGINT"
 
-    either = F.when(has_date, instant).when(is_epoch, F.timestamp_seconds(seconds))
-    return either.cast("timestamp_ntz")
+    return (
+        F.when(text.rlike(_EXTENDED_TIME), _instant(text, zone))
+        .when(text.rlike(_BASIC_TIME), _instant(extended, zone))
+        .when(is_epoch, F.timestamp_seconds(seconds))
+        .cast("timestamp_ntz")
+    )
