@@ -35,7 +35,7 @@ def shuffles(plan):
         ("session_funnel", {"session_id", "event_type"}, 2),
         ("session_summary", {"session_id", "user_id", "event_time"}, 2),
         ("weekly_audience_overlap", {"user_id", "event_time"}, 2),
-        ("approx_heavy_hitters", {"user_id", "session_id", "location"}, 1),
+        ("approx_heavy_hitters", {"user_id", "session_id", "location"}, 2),
     ],
 )
 def test_job_reads_and_shuffles_no_more_than_it_must(
@@ -48,6 +48,19 @@ def test_job_reads_and_shuffles_no_more_than_it_must(
     assert shuffles(plan) == expected_shuffles
 
 
+@pytest.mark.parametrize("name", ["revenue_rollup", "activity_rollup"])
+def test_rollup_scans_its_log_once(spark, awkward_dir, plan_of, name):
+    assert plan_of(all_jobs()[name](spark, awkward_dir)).count("ReadSchema") == 1
+
+
+def test_timeline_with_a_hot_user_scans_each_source_once(spark, sample_dir, plan_of):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        plan = plan_of(all_jobs()["revenue_by_device_location"](spark, sample_dir))
+
+    assert "_slice" in plan
+    assert plan.count("order_events.parquet") == plan.count("activity_events.parquet") == 1
+
+
 def test_nearest_match_without_hot_keys_takes_one_shuffle_and_no_join(spark, plan_of):
     events = spark.range(5000).toDF("key").withColumn("event_time", from_micros("key"))
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.events import WINDOW
 from tillwatch.functions.aggregates import total
+from tillwatch.functions.times import period_start
 from tillwatch.operators.summaries import Summary
+from tillwatch.storage import literal_rows
 
 
 def orders_beside_activity(orders: DataFrame, activity: DataFrame) -> DataFrame:
@@ -21,6 +24,30 @@ def orders_beside_activity(orders: DataFrame, activity: DataFrame) -> DataFrame:
     return both.fillna(0, ["order_count", "event_count", "active_users"])
 
 
+def reports_by_window(
+    audience: DataFrame,
+    sessions: DataFrame,
+    carts: DataFrame,
+    funnel: DataFrame,
+    matches: DataFrame,
+) -> DataFrame:
+    """For each window of the live audience, the counts of the other live reports on activity."""
+
+    def per_window(rows: DataFrame, time: str, **counted: str) -> DataFrame:
+        counts = [F.count(column).alias(name) for name, column in counted.items()]
+        return rows.groupBy(period_start(time, WINDOW).alias("window_start")).agg(*counts)
+
+    board = audience.select("window_start", "event_count")
+    for counts in (
+        per_window(sessions, "session_start", closed_sessions="*"),
+        per_window(carts, "cart_time", abandoned_carts="*"),
+        funnel.select("window_start", "logged_in", "checked_out"),
+        per_window(matches, "checkout_time", checkouts="*", matched_checkouts="order_time"),
+    ):
+        board = board.join(counts, "window_start", "left")
+    return board.fillna(0)
+
+
 def revenue_cube(orders: DataFrame) -> DataFrame:
     """The current order summary by both keys (level 0), category, payment method and overall."""
     keys = ["category", "payment_method"]
@@ -49,19 +76,20 @@ def activity_drilldown(activity: DataFrame) -> DataFrame:
 def _by_level(rows: DataFrame, levels: list[list[str]], measures: list[Column]) -> DataFrame:
     """Aggregate by each list of keys, numbered as ``grouping_level``, and last by no key at all.
 
-    The overall row is a plain aggregate because, unlike a grouping set, it exists without rows too.
+    Grouping sets give nothing without rows, so one blank row stands in to keep the overall level.
     """
-    keys = levels[0]
+    keys, levels = levels[0], [*levels, []]
     grouping_ids = [
         sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in level)
         for level in levels
     ]
     number = (F.array_position(F.lit(grouping_ids), F.grouping_id()) - 1).cast("int")
-    detail = rows.groupingSets(levels, *keys).agg(number.alias("grouping_level"), *measures)
-    overall = rows.agg(*measures)
-    return detail.select("grouping_level", *keys, *overall.columns).unionByName(
-        overall.withColumn("grouping_level", F.lit(len(levels))), allowMissingColumns=True
-    )
+    blank = literal_rows(rows.sparkSession, "is_blank boolean", [True])
+    has_rows = F.bool_or(F.isnull("is_blank")).alias("has_rows")
+    sets = rows.unionByName(blank, allowMissingColumns=True).groupingSets(levels, *keys)
+    totals = sets.agg(number.alias("grouping_level"), has_rows, *measures)
+    shown = totals.where(F.col("has_rows") | (F.col("grouping_level") == len(levels) - 1))
+    return shown.select("grouping_level", *shown.drop("grouping_level", "has_rows").columns)
 
 
 def overcount_audit(log: DataFrame, summary: Summary) -> DataFrame:
