@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, payload, run_sql, write_tables
 from tillwatch.cli import main
 from tillwatch.config import Config, ConfigError
 from tillwatch.events import ORDER
@@ -68,9 +68,17 @@ def test_all_live_reports_run_side_by_side_from_one_configuration(
     assert "alert_time" in capsys.readouterr().out
 
 
-def test_live_report_refuses_a_zone_that_it_would_ignore(spark):
-    with pytest.raises(ConfigError, match="another zone"):
-        Config('[activity]\nzone = "Europe/Oslo"').live_report(spark, "closed_sessions")
+def test_checkout_in_local_time_matches_its_order_with_an_offset(spark, tmp_path, out):
+    checkout = payload(at("13:00"), user_id=1, event_type="checkout")
+    order = payload(user_id=1, order_id="a", timestamp="2024-01-01T12:05:00+00:00")
+    tables = {"activity_messages": checkout, "order_messages": order}
+    write_tables(tmp_path, **{name: [(0, 0, at("12:06"), body)] for name, body in tables.items()})
+    topics = f'[topics]\nrecordings = "{tmp_path}"\nstart = "earliest"'
+    config = Config(f'{topics}\n[reports]\nfolder = "{out}"\n[activity]\nzone = "Europe/Oslo"')
+
+    matches = config.live_report(spark, "checkout_matches").catch_up(spark)
+
+    assert matches.select("checkout_time", "order_id").collect() == [(at("12:00"), "a")]
 
 
 def test_job_command_saves_its_result(spark, awkward_dir, out):

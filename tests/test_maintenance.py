@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.support import assert_same_rows, at, frame, payload
-from tillwatch.maintenance import OrderArchive, backfill, repair
+from tillwatch.archive import DailyClose, EventArchive
+from tillwatch.events import ORDER, VIEW
+from tillwatch.maintenance import AgeingSummary, backfill, repair
 from tillwatch.operators.summaries import ORDER_SUMMARY
 from tillwatch.streaming.summaries import summary_table
 
@@ -48,7 +52,7 @@ def test_repair_makes_the_table_equal_the_recount_once(spark, out):
 
 
 def test_archive_moves_a_corrected_order_and_merges_messages_once(spark, out):
-    archive = OrderArchive(spark, out)
+    archive = EventArchive(spark, ORDER, out)
     stored = [{"order_id": "a", "event_time": at("23:59")}, {"order_id": "b"}, {"order_id": "b"}]
     archive.merge_events(frame(spark, "order_events", stored))
     bodies = [payload(at("00:01", day=1), order_id="a"), payload(at("00:01")), b"ping"]
@@ -58,9 +62,50 @@ def test_archive_moves_a_corrected_order_and_merges_messages_once(spark, out):
     for _ in range(2):
         archive.merge_messages(messages)
 
-    merged = archive.orders.read().select("order_id", "event_time", "origin")
+    merged = archive.events.read().select("order_id", "event_time", "origin")
     assert merged.collect() == [("a", at("00:01", day=1), "topic")]
     assert_same_rows(
         archive.set_aside.read().select("order_id", "payload", "copies"),
         [("b", None, 2), (None, bodies[1], 1), (None, b"ping", 1)],
     )
+
+
+def test_close_publishes_nothing_until_all_merges_succeed_and_then_only_changed_days(spark, out):
+    night = DailyClose(spark, out)
+    stored = [{"order_id": str(day), "event_time": at("23:59", day)} for day in (0, 1, 5)]
+    night.archives[ORDER].merge_events(frame(spark, "order_events", stored))
+    night.publish()
+    before, stamps = night.read().collect(), night.archives[ORDER].events.stamps()
+    bodies = [payload(at("00:01", day), order_id=name) for day, name in ((1, "0"), (5, "5"))]
+    topic = frame(spark, "order_messages", [(0, n, at("12:00"), b) for n, b in enumerate(bodies)])
+
+    with pytest.raises(AttributeError):
+        night.close({ORDER: topic, VIEW: None})
+    assert_same_rows(night.read(), before)
+    DailyClose(spark, out).close({ORDER: topic})
+
+    expected = [(at("00:00", 1).date(), 2), (at("00:00", 5).date(), 1)]
+    assert_same_rows(night.read().select("event_date", "order_count"), expected)
+    assert max(night.archives[ORDER].events.stamps().items()) == max(stamps.items())
+
+
+def test_ageing_folds_only_the_days_before_the_cutoff_and_only_once(spark, out):
+    times = [at("00:00"), at("23:59:59.999999"), at("00:00", 1), at("10:00", 1)]
+    events = frame(spark, "order_events", [{"event_time": time, "amount": 2.0} for time in times])
+    stored = AgeingSummary(spark, ORDER_SUMMARY, out)
+    stored.load(ORDER_SUMMARY.of_events(events))
+    recent = max(stored.table.stamps().items())
+
+    stored.age(at("00:00", 1).date())
+    version = stored.table.version
+    stored.age(at("00:00", 1).date())
+
+    assert_same_rows(
+        stored.table.read().drop(*ORDER_SUMMARY.dimensions),
+        [
+            ("day", at("00:00"), at("00:00", 1), 2, 2, 4.0),
+            ("window", at("00:00", 1), at("00:05", 1), 1, 1, 2.0),
+            ("window", at("10:00", 1), at("10:05", 1), 1, 1, 2.0),
+        ],
+    )
+    assert (stored.table.version, max(stored.table.stamps().items())) == (version, recent)

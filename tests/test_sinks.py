@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,8 @@ from tests.support import assert_same_rows, at, frame
 from tillwatch.sinks.base import NO_BATCH, Batch
 from tillwatch.sinks.database import Database, DatabaseTable, embedded_database
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import Layout, UpsertTable, by_hash
-from tillwatch.storage import Folder
+from tillwatch.sinks.upsert import Layout, UpsertTable, by_hash, obsolete_folders
+from tillwatch.storage import Folder, new_edition, publish_table
 
 SCHEMA = "key bigint, total bigint"
 
@@ -111,30 +112,40 @@ def test_password_reaches_the_connector_but_not_the_logs():
     assert "not-a-real-secret" not in repr(database)
 
 
-def test_merge_rewrites_only_touched_partitions_and_ignores_replays(spark, out):
-    table = UpsertTable(spark, out, SCHEMA, Layout(F.col("key") % 2, "odd and even"))
-    table.merge(rows(spark, (1, 10), (2, 20)), add_up, Batch("a", 0))
+def test_merge_leaves_other_partitions_alone_and_ignores_replays(spark, out):
+    table = UpsertTable(spark, out, SCHEMA, Layout(F.col("key") % 2, "odd and even"), add_up)
+    table.merge(rows(spark, (1, 10), (2, 20)), Batch("a", 0))
     untouched = table.read([0]).inputFiles()
 
-    for writer in (table, UpsertTable(spark, out, SCHEMA, table.layout)):
-        assert writer.merge(rows(spark, (1, 1), (3, 3)), add_up, Batch("a", 1)) == {1}
+    for writer in (table, UpsertTable(spark, out, SCHEMA, table.layout, add_up)):
+        writer.merge(rows(spark, (1, 1), (3, 3)), Batch("a", 1))
 
     assert_same_rows(table.read(), [(1, 11), (2, 20), (3, 3)])
     assert table.read([0]).inputFiles() == untouched
 
 
+def test_many_merges_leave_few_folders_to_read(spark, out):
+    table = UpsertTable(spark, out, SCHEMA, by_hash("key", 1), add_up, fan_in=2)
+
+    for number in range(9):
+        table.merge(rows(spark, (number % 3, 1)))
+
+    assert_same_rows(table.read(), [(0, 3), (1, 3), (2, 3)])
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_merge_that_dies_before_its_commit_leaves_no_trace(spark, out, monkeypatch):
     def die(*_):
         raise OSError("connection lost")
 
-    table = UpsertTable(spark, out, SCHEMA, by_key())
+    table = UpsertTable(spark, out, SCHEMA, by_key(), add_up)
     table.replace(rows(spark, (1, 10)))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Folder, "write_text", die)
-        table.merge(rows(spark, (1, 1)), add_up, Batch("a", 0))
+        table.merge(rows(spark, (1, 1)), Batch("a", 0))
     assert table.read().collect() == [(1, 10)]
 
-    table.merge(rows(spark, (1, 1)), add_up, Batch("a", 0))
+    table.merge(rows(spark, (1, 1)), Batch("a", 0))
 
     assert table.read().collect() == [(1, 11)]
 
@@ -153,18 +164,42 @@ def test_table_refuses_another_layout(spark, out):
     UpsertTable(spark, out, SCHEMA, by_hash("key", 2)).replace(rows(spark, (1, 1)))
 
     with pytest.raises(ValueError, match="key in 2 buckets"):
-        UpsertTable(spark, out, SCHEMA, by_hash("key", 4)).merge(rows(spark, (1, 1)), add_up)
+        UpsertTable(spark, out, SCHEMA, by_hash("key", 4)).merge(rows(spark, (1, 1)))
 
 
-def test_writer_removes_only_its_own_superseded_partitions(spark, out):
-    UpsertTable(spark, out, SCHEMA, by_key()).replace(rows(spark, (1, 1)))
+def test_writer_removes_its_own_superseded_folders_and_lists_those_of_others(spark, out):
+    UpsertTable(spark, out, SCHEMA, by_key()).replace(rows(spark, (1, 1), (3, 1)))
     table = UpsertTable(spark, out, SCHEMA, by_key(), keep_versions=1)
-    table.merge(rows(spark, (1, 1), (2, 1)), add_up)
+    table.replace(rows(spark, (1, 2), (2, 1)))
 
-    for _ in range(3):
-        table.merge(rows(spark, (1, 1)), add_up)
+    for total in (3, 4, 5):
+        table.replace(rows(spark, (1, total)))
 
     folder = Folder(spark, out)
     left = {name.split("-")[0]: folder.numbers("part", name) for name in folder.names()}
-    assert left == {"v0": [1], "v1": [2], "v3": [1], "v4": [1]}
-    assert_same_rows(table.read(), [(1, 5), (2, 1)])
+    assert left == {"v0": [1, 3], "v1": [2], "v3": [1], "v4": [1]}
+    assert list(obsolete_folders(spark, out, 1)) == [folder / f"{folder.names()[0]}/part=1"]
+    assert_same_rows(table.read(), [(1, 5), (2, 1), (3, 1)])
+
+
+def test_plain_parquet_readers_agree_with_the_log_after_a_rewrite_and_a_reset(spark, out):
+    log = ParquetLog(spark, f"{out}/log", SCHEMA)
+    log.append(rows(spark, (1, 1), (1, 2)), Batch("a", 0))
+
+    log.rewrite(add_up(log.read()))
+    assert spark.read.parquet(f"{out}/log").select("key", "total").collect() == [(1, 3)]
+    log.reset()
+
+    assert spark.read.parquet(f"{out}/log").isEmpty() and not pq.read_table(f"{out}/log").num_rows
+    assert list(obsolete_folders(spark, out)) == [f"{out}/log/_retired"]
+
+
+def test_a_failed_edition_leaves_the_published_table_as_it_was(spark, out):
+    publish_table(rows(spark, (1, 1)), f"{out}/table")
+
+    with pytest.raises(OSError), new_edition(spark, f"{out}/table") as draft:
+        rows(spark, (1, 2)).write.parquet(draft)
+        raise OSError("connection lost")
+
+    assert spark.read.parquet(f"{out}/table").collect() == [(1, 1)]
+    assert publish_table(rows(spark, (1, 3)), f"{out}/table").collect() == [(1, 3)]

@@ -10,7 +10,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, at, payload, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    forget_last_commits,
+    payload,
+    run_sql,
+    write_tables,
+)
 from tillwatch.events import ACTIVITY, KINDS, ORDER, VIEW
 from tillwatch.functions.times import HOUR, MINUTE
 from tillwatch.operators.summaries import ORDER_SUMMARY
@@ -20,17 +28,10 @@ from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import MESSAGE_SCHEMA, table_path
 from tillwatch.streaming import audience, orders, revenue, sessions
 from tillwatch.streaming.intake import landing, quarantine
+from tillwatch.streaming.session_windows import late_message_table
 from tillwatch.streaming.summaries import deduplicated_order_job, summary_table
 
 
-def forget_last_commits(folder):
-    """Make every stream below ``folder`` replay its last batch, as after a crash."""
-    for commits in Path(folder).rglob("commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        for file in [commits / str(last), *commits.glob(f".{last}.*")]:
-            file.unlink()
-
-
 def step(clock, event_type, session_id="s", user_id=1):
     return payload(at(clock), event_type=event_type, session_id=session_id, user_id=user_id)
 
@@ -71,7 +72,6 @@ def test_result_survives_any_arrival_order_restarts_and_replays(
 @pytest.mark.parametrize("name", ["activity_summary_restart", "deduplicated_order_summary_stream"])
 def test_batch_that_is_lost_from_the_cache_is_computed_again(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr("tillwatch.streaming.delivery.cached", nullcontext)
-    monkeypatch.setattr("tillwatch.sinks.upsert.cached", nullcontext)
 
     result = all_jobs()[name](spark, awkward_dir)
 
@@ -138,6 +138,56 @@ def test_open_session_waits_in_the_checkpoint_and_closes_once(spark, inbox, out)
     assert closed_after(step("01:03", "search", "other")) == whole
 
 
+def test_every_message_counts_in_a_session_or_is_kept_as_late(spark, inbox, out):
+    def run():
+        closed = sessions.closed_sessions(spark, inbox.source, out).catch_up(spark)
+        return closed.where("session_id != 'clock'").collect()
+
+    dice = random.Random(1)
+    inbox.send(step("04:02", "login", "clock"))
+    run()
+    for _ in range(3):
+        times = [at("02:00") + dice.randrange(15) * 10 * MINUTE for _ in range(100)]
+        inbox.send(*[payload(time, session_id=dice.randrange(25)) for time in times])
+    too_late = step("03:30", "login", "too late")
+    inbox.send(
+        too_late, step("03:30:00.000001", "login", "in time"), step("09:00", "login", "clock")
+    )
+    run()
+    forget_last_commits(out)
+
+    closed, late = run(), late_message_table(spark, out).read().collect()
+
+    assert sum(session.event_count for session in closed) + len(late) == 302
+    assert too_late in [message.payload for message in late]
+    assert max(message.event_time for message in late) == at("03:30")
+
+
+def test_reports_in_a_local_zone_equal_those_of_the_same_instants_in_utc(spark, tmp_path):
+    # London's clocks went back at 01:00 UTC on 27 October 2024, so 01:50 came twice.
+    stamps = {
+        "local": ["01:50", "01:51", "01:52", "03:00"],
+        "utc": ["00:50Z", "00:51Z", "00:52Z", "03:00Z"],
+    }
+    steps = [("s", "login"), ("left", "add_to_cart"), ("s", "checkout"), ("t", "checkout")]
+    order = payload(user_id=1, timestamp="2024-10-27T00:55:00")
+    expected = [
+        (datetime(2024, 10, 27, 0, 50), 3, 2, 1, 1, 0, 1, 1),
+        (datetime(2024, 10, 27, 3, 0), 1, 0, 0, 0, 0, 1, 0),
+    ]
+
+    for name, clocks in stamps.items():
+        bodies = [
+            payload(user_id=1, session_id=session, event_type=kind, timestamp=f"2024-10-27T{clock}")
+            for (session, kind), clock in zip(steps, clocks)
+        ]
+        activity = [(0, offset, at("12:00"), body) for offset, body in enumerate(bodies)]
+        (tmp_path / name).mkdir()
+        placed = [(0, 0, at("12:00"), order)]
+        tables = write_tables(tmp_path / name, activity_messages=activity, order_messages=placed)
+        assert_same_rows(all_jobs()["live_reports_local_zone"](spark, tables), expected)
+
+
 def test_cart_is_undecided_until_the_watermark_has_passed_its_limit(spark, inbox, out):
     def alerts_after(*messages):
         inbox.send(*messages)

@@ -20,6 +20,7 @@ from tillwatch.maintenance import compact
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sources.topics import EARLIEST, LATEST, KafkaTopic, PublishedTopic, RecordedTopic
+from tillwatch.storage import Folder
 from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish
 from tillwatch.streaming.summaries import LiveSummaries, catch_up, summary_job, summary_log
@@ -89,6 +90,44 @@ def test_closed_windows_leave_the_state(spark, inbox, out):
     assert spark.conf.get("spark.sql.streaming.minBatchesToRetain", None) is None
 
 
+def test_job_keeps_three_batches_of_its_checkpoint_and_tidies_up_every_five_minutes(
+    spark, inbox, out
+):
+    intervals = set()
+
+    def note_interval(rows, _batch):
+        rows.count()
+        intervals.add(
+            rows.sparkSession.conf.get("spark.sql.streaming.stateStore.maintenanceInterval")
+        )
+
+    for _ in range(8):
+        inbox.send(order("00:01"))
+    job = summary_job(ORDER_SUMMARY, replace(inbox.source, files_per_batch=1), Mock(), out)
+    in_step = {"spark.sql.streaming.asyncLogPurge.enabled": "false"}
+    replace(job, write=note_interval, settings=in_step).run(spark)
+
+    assert intervals == {"300s"}
+    assert Folder(spark, out).names("commits") == ["4", "5", "6", "7"]
+
+
+@pytest.mark.parametrize(("start", "track_runs"), [(EARLIEST, False), (LATEST, True)])
+def test_totals_stay_right_on_a_new_checkpoint(spark, inbox, out, start, track_runs):
+    def run(source, checkpoints):
+        live = LiveSummaries({ORDER_SUMMARY: source}, out, checkpoints, track_runs=track_runs)
+        live.run(spark, until_stopped=False)
+        return live
+
+    inbox.send(order("00:01", 10), order("00:02", 20))
+    run(inbox.source, f"{out}/lost")
+    run(replace(inbox.source, start=start), f"{out}/new")
+    inbox.send(order("00:03", 5))
+    live = run(inbox.source, f"{out}/new")
+    compact(ORDER_SUMMARY, live.log(spark, ORDER_SUMMARY))
+
+    assert_same_rows(totals(live.current(spark, ORDER_SUMMARY)), [(at("00:00"), 35.0, 3)])
+
+
 def test_duration_cuts_both_ends_to_whole_seconds(spark):
     events = [{"event_time": at("00:00:00.9")}, {"event_time": at("00:00:01.1")}]
 
@@ -97,15 +136,17 @@ def test_duration_cuts_both_ends_to_whole_seconds(spark):
     assert summary.select("event_count", "session_duration_seconds").collect() == [(2, 1)]
 
 
-def test_preview_prints_five_whole_rows(spark, inbox, out, capsys):
-    category = "a category whose name is far longer than twenty characters"
-    inbox.send(*[payload(at("00:00"), category=category, payment_method=n) for n in range(8)])
-    log = summary_log(spark, ORDER_SUMMARY, out)
+@pytest.mark.parametrize(("summary", "shown"), [(ORDER_SUMMARY, 5), (ACTIVITY_SUMMARY, 20)])
+def test_preview_prints_a_few_whole_rows(spark, inbox, out, capsys, summary, shown):
+    name = "a name that is far longer than twenty characters"
+    fields = {"category": name, "location": name}
+    inbox.send(*[payload(at("00:00"), **fields, payment_method=n, user_id=n) for n in range(28)])
+    log = summary_log(spark, summary, out)
 
-    summary_job(ORDER_SUMMARY, inbox.source, log, f"{out}/c", preview=True).run(spark)
+    summary_job(summary, inbox.source, log, f"{out}/c", preview=True).run(spark)
 
-    assert capsys.readouterr().out.count(category) == 5
-    assert log.read().count() == 8
+    assert capsys.readouterr().out.count(name) == shown
+    assert log.read().count() == 28
 
 
 def test_latest_skips_the_backlog_and_the_checkpoint_then_decides(spark, inbox, out):

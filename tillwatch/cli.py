@@ -20,18 +20,20 @@ from tillwatch.operators.summaries import SUMMARIES
 from tillwatch.plans import all_jobs
 from tillwatch.session import build_session
 from tillwatch.sinks.database import Database
+from tillwatch.sinks.upsert import obsolete_folders
 from tillwatch.sources.tables import read_table, table_path
 from tillwatch.sources.topics import RecordedTopic
 from tillwatch.streaming.jobs import run_jobs
 from tillwatch.streaming.progress import ProgressLogger
 from tillwatch.streaming.publishing import publish, record
 from tillwatch.streaming.reports import LIVE_REPORTS
-from tillwatch.streaming.summaries import set_up_tables, summary_log
+from tillwatch.streaming.summaries import set_up_tables
 
 _KINDS = {kind.name: kind for kind in KINDS}
 _SUMMARIES = {summary.kind.name: summary for summary in SUMMARIES}
 _READERS = {
     bool: json.loads,
+    dict: json.loads,
     int: int,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
@@ -80,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     setup.add_argument("--reset", action="store_true", help="replace both tables with empty ones")
 
     add("compact", _compact).add_argument("config")
+    add("obsolete", _obsolete).add_argument("folder")
 
     publishing = add("publish", _publish)
     publishing.add_argument("config")
@@ -154,19 +157,26 @@ def _show(arguments: argparse.Namespace) -> None:
 
 def _setup(arguments: argparse.Namespace) -> None:
     """Create the summary tables where they are missing."""
-    target = Config.load(arguments.config).target()
+    tables = Config.load(arguments.config).summary_tables()
     with _session() as spark:
-        set_up_tables(spark, target, arguments.reset)
+        set_up_tables([tables.log(spark, summary) for summary in SUMMARIES], arguments.reset)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
     """Shrink summary tables in a folder to their newest revisions; stop the jobs first."""
-    target = Config.load(arguments.config).target()
-    if isinstance(target, Database):
+    tables = Config.load(arguments.config).summary_tables()
+    if isinstance(tables.target, Database):
         raise ConfigError("only tables in a folder can be compacted")
     with _session() as spark:
         for summary in SUMMARIES:
-            compact(summary, summary_log(spark, summary, target))
+            compact(summary, tables.log(spark, summary))
+
+
+def _obsolete(arguments: argparse.Namespace) -> None:
+    """List the folders that no table needs any more, for you to remove."""
+    with _session() as spark:
+        for path in obsolete_folders(spark, arguments.folder):
+            print(path)
 
 
 def _publish(arguments: argparse.Namespace) -> None:

@@ -21,11 +21,12 @@ from tillwatch.streaming.jobs import LiveTable
 from tillwatch.streaming.reports import LIVE_REPORTS
 from tillwatch.streaming.summaries import LiveSummaries
 
-_PER_KIND = {"topic", "start", "window_minutes", "delay_minutes", "zone"}
+_PER_KIND = {"topic", "start", "window_minutes", "delay_minutes", "zone", "column_types"}
+_OF_DATABASES = {"url", "user", "password", "connections", "options", "rejects"}
 _KNOWN_KEYS = {
     "jobs": {"checkpoints", "interval_seconds", "preview"},
     "topics": {"brokers", "folder", "recordings", "start", "options"},
-    "tables": {"url", "folder", "user", "password", "connections", "options"},
+    "tables": {"folder", "track_runs", *_OF_DATABASES},
     "reports": {"folder"},
     **{kind.name: _PER_KIND for kind in KINDS},
 }
@@ -79,23 +80,34 @@ class Config:
         return self._section("jobs")[self._one_of("jobs", "checkpoints")]
 
     def live_summaries(self, summaries: Sequence[Summary] = SUMMARIES) -> LiveSummaries:
-        return LiveSummaries(
+        return replace(
+            self.summary_tables(),
             sources={self._tuned(summary): self.topic(summary.kind) for summary in summaries},
-            target=self.target(),
             checkpoints=self.checkpoints(),
-            connections=self._section("tables").get("connections", 1),
             preview=self._section("jobs").get("preview", False),
             interval=self._interval(),
         )
 
+    def summary_tables(self) -> LiveSummaries:
+        """The summary tables alone, without jobs that feed them."""
+        tables = self._section("tables")
+        return LiveSummaries(
+            sources={},
+            target=self.target(),
+            checkpoints="",
+            connections=tables.get("connections", 1),
+            column_types={k.name: self._section(k.name).get("column_types", {}) for k in KINDS},
+            rejects=tables.get("rejects"),
+            track_runs=tables.get("track_runs", False),
+        )
+
     def live_report(self, spark: SparkSession, name: str) -> LiveTable:
         """One of ``LIVE_REPORTS`` on the configured topics, in its own folder below [reports]."""
         report = LIVE_REPORTS[name]
-        for kind in report.kinds:
-            if self._section(kind.name).get("zone", "UTC") != "UTC":
-                raise ConfigError(f"{name} reads times as UTC, but [{kind.name}] sets another zone")
+        names = ["zone", *(f"{kind.name}_zone" for kind in report.kinds[1:])]
+        zones = {n: self._section(k.name).get("zone", "UTC") for n, k in zip(names, report.kinds)}
         folder = self._section("reports")[self._one_of("reports", "folder")]
-        table = report.build(spark, *map(self.topic, report.kinds), f"{folder}/{name}")
+        table = report.build(spark, *map(self.topic, report.kinds), f"{folder}/{name}", **zones)
         return replace(table, job=replace(table.job, interval=self._interval()))
 
     def _interval(self) -> timedelta | None:

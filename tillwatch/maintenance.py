@@ -1,4 +1,4 @@
-"""Batch jobs that keep stored tables right: rebuilds, compaction, repairs and merges."""
+"""Batch jobs that keep the stored summaries right and small: rebuilds, repairs and ageing."""
 
 from __future__ import annotations
 
@@ -7,16 +7,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.events import ORDER
-from tillwatch.functions.ordering import present
-from tillwatch.functions.times import DAY, period_number
-from tillwatch.operators.messages import decode
-from tillwatch.operators.revisions import newest_revisions
+from tillwatch.events import ACTIVITY, ORDER
+from tillwatch.functions.times import DAY, period_end, period_start
 from tillwatch.operators.summaries import Summary
 from tillwatch.sinks.files import ParquetLog, replace_partitions
-from tillwatch.sinks.upsert import Layout, UpsertTable, by_period
-from tillwatch.sources.tables import MESSAGE_SCHEMA
-from tillwatch.storage import cached, materialize
+from tillwatch.sinks.upsert import UpsertTable, by_period
+from tillwatch.storage import materialize
+
+# Besides the count, the measure of each summary that adds up: its column, its aged name and type.
+_AMOUNTS = {
+    ORDER: ("total_revenue", "total_revenue", "double"),
+    ACTIVITY: ("session_duration_seconds", "active_seconds", "bigint"),
+}
 
 
 def backfill(
@@ -45,7 +47,9 @@ def compact(summary: Summary, log: ParquetLog) -> None:
     A log gains a folder with every batch, which slows its readers down over the weeks. The job can
     resume on the compacted log from the checkpoint that it has.
     """
-    log.rewrite(summary.current(log.read()))
+    revisions = log.read()
+    newest = summary.current_per_run if "run_start" in revisions.columns else summary.current
+    log.rewrite(newest(revisions))
 
 
 def repair(summary: Summary, table: UpsertTable, recount: DataFrame) -> DataFrame:
@@ -73,63 +77,48 @@ def repair(summary: Summary, table: UpsertTable, recount: DataFrame) -> DataFram
     return differing
 
 
-class OrderArchive:
-    """The latest version of every order, in ``path/orders`` by day.
+class AgeingSummary:
+    """A stored summary with a row per window for recent days and a row per day for older ones.
 
-    The latest event time wins, then the archive over the topic, then the greatest values, so the
-    order in which versions are merged does not matter. Versions without an order id or a time
-    cannot be ranked and are kept in ``path/set_aside``.
+    Besides its ``grain``, period and dimensions, a row has the ``group_count`` of windows behind
+    it, their ``total_count``, and their ``total_revenue`` or ``active_seconds``.
     """
 
-    _SCHEMA = f"{ORDER.schema}, origin string"
-
-    def __init__(self, spark: SparkSession, path: str):
-        by_day = by_period("event_time", DAY)
-        self.orders = UpsertTable(spark, f"{path}/orders", self._SCHEMA, by_day)
-        self.set_aside = UpsertTable(
-            spark,
-            f"{path}/set_aside",
-            f"{self._SCHEMA}, {MESSAGE_SCHEMA}, copies bigint",
-            Layout(F.coalesce(period_number("broker_time", DAY), F.lit(0)), "day of arrival"),
+    def __init__(self, spark: SparkSession, summary: Summary, path: str):
+        self._summary = summary
+        self._source, self._amount, kind = _AMOUNTS[summary.kind]
+        columns = [
+            "grain string, period_start timestamp_ntz, period_end timestamp_ntz",
+            *(f"{name} string" for name in summary.dimensions),
+            f"group_count bigint, total_count bigint, {self._amount} {kind}",
+        ]
+        self.table = UpsertTable(spark, path, ", ".join(columns), by_period("period_start", DAY))
+
+    def load(self, current: DataFrame) -> None:
+        """Store a ``current`` summary in place of its days, except for those already aged."""
+        windows = current.select(
+            F.lit("window").alias("grain"),
+            F.col("window_start").alias("period_start"),
+            F.col("window_end").alias("period_end"),
+            *self._summary.dimensions,
+            F.lit(1).alias("group_count"),
+            F.col(self._summary.counter).alias("total_count"),
+            F.col(self._source).alias(self._amount),
         )
-
-    def merge_events(self, events: DataFrame) -> None:
-        """Merge typed orders, as versions of origin ``archive``."""
-        as_text = {name: F.col(name).cast("string") for name in ("user_id", "product_id")}
-        self._merge(events.withColumns({**as_text, "origin": F.lit("archive")}))
-
-    def merge_messages(self, messages: DataFrame) -> None:
-        """Merge order messages, as versions of origin ``topic``."""
-        kept_payload = F.when(~present("order_id", "event_time"), F.col("payload"))
-        decoded = decode(messages, ORDER).drop("is_object").withColumn("payload", kept_payload)
-        with cached(decoded):
-            self._merge(decoded.withColumn("origin", F.lit("topic")))
-
-    def _merge(self, versions: DataFrame) -> None:
-        usable = present("order_id", "event_time")
-        self._keep_latest(versions.where(usable).select(*ORDER.columns, "origin"))
-        self._set_aside(versions.where(~usable))
-
-    def _keep_latest(self, versions: DataFrame) -> None:
-        """Rewrite the days of the new versions and of the stored ones that they may replace."""
-        days = set()
-        if not self.orders.is_empty():
-            ids = versions.select("order_id").distinct()
-            rivals = self.orders.read().join(ids, "order_id", "left_semi")
-            days = self.orders.partitions_of(rivals.unionByName(versions))
-        self.orders.replace(self._latest(self.orders.read(days).unionByName(versions)), days)
-
-    def _set_aside(self, versions: DataFrame) -> None:
-        """Store each distinct version with its number of copies, which a repeat does not raise."""
-        layout = self.set_aside.read([]).drop("copies")
-        rows = layout.unionByName(versions, allowMissingColumns=True)
-        self.set_aside.merge(
-            rows.groupBy(layout.columns).agg(F.count("*").alias("copies")),
-            lambda both: both.groupBy(layout.columns).agg(F.max("copies").alias("copies")),
-        )
-
-    @staticmethod
-    def _latest(versions: DataFrame) -> DataFrame:
-        values = ["amount", "user_id", "product_id", "category", "payment_method"]
-        recency = ["event_time", F.col("origin") == "archive", *values]
-        return newest_revisions(versions, ["order_id"], recency).drop("revisions")
+        aged = self.table.partitions_of(self.table.read().where(F.col("grain") == "day"))
+        self.table.replace(windows.where(~self.table.layout.number.isin(aged)))
+
+    def age(self, cutoff: date) -> None:
+        """Fold the windows before ``cutoff`` into days. Readers see all of that or none of it."""
+        is_due = (F.col("grain") == "window") & (F.to_date("period_start") < cutoff)
+        if days := self.table.partitions_of(self.table.read().where(is_due)):
+            daily = self.table.read(days).groupBy(
+                F.lit("day").alias("grain"),
+                period_start("period_start", DAY).alias("period_start"),
+                period_end("period_start", DAY).alias("period_end"),
+                *self._summary.dimensions,
+            )
+            sums = [
+                F.sum(name).alias(name) for name in ("group_count", "total_count", self._amount)
+            ]
+            self.table.replace(daily.agg(*sums))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.analytics.dashboards import orders_beside_activity
 from tillwatch.events import ACTIVITY, ORDER
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.times import HALF_HOUR
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, SUMMARIES, Summary
 from tillwatch.sinks.database import Database, embedded_database
@@ -24,6 +27,20 @@ from tillwatch.streaming.summaries import (
     summary_log,
 )
 
+# Column types that a database administrator might choose for the two tables.
+_NARROW_ORDER_TYPES = {
+    "category": "VARCHAR(50)",
+    "payment_method": "VARCHAR(50)",
+    "total_revenue": "DECIMAL(10,2)",
+    "order_count": "INT",
+}
+_NARROW_ACTIVITY_TYPES = {
+    "user_id": "INT",
+    "device": "VARCHAR(20)",
+    "location": "VARCHAR(100)",
+    "event_count": "INT",
+}
+
 
 def order_summary_job(
     spark: SparkSession,
@@ -83,36 +100,94 @@ def both_summaries_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return orders_beside_activity(*(live.current(spark, summary) for summary in SUMMARIES))
 
 
-def summary_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_tables_setup(
+    spark: SparkSession, data_dir: str, database: Database | str | None = None
+) -> DataFrame:
     """Create, load, set up again and reset both summary tables, reading them after each stage.
 
-    A rehearsal, in a folder of its own, of moving the earlier revision logs into new tables. It
-    shows that repeating the setup keeps the rows and that only a reset empties them.
+    A rehearsal of moving the earlier revision logs into new tables, in a folder of its own or in a
+    ``database`` that does not have them yet. It shows that repeating the setup keeps the rows and
+    that only a reset empties them.
 
     Returns the ``row_count`` and ``column_names`` of each table after each of the four stages.
     """
     out = output_folder(spark)
-    logs = {summary: summary_log(spark, summary, out) for summary in SUMMARIES}
-    findings = []
+    target = _database(spark, database, out) if database else out
+    findings = [
+        (summary.table, stage, stored.count(), ",".join(stored.columns))
+        for stage, summary, stored in _rehearse_setup(spark, data_dir, target)
+    ]
+    schema = "table_name string, stage string, row_count bigint, column_names string"
+    return literal_rows(spark, schema, *findings)
 
-    def inspect(stage: str) -> None:
-        for summary, log in logs.items():
-            stored = log.read().drop("batch_id")
-            findings.append((summary.table, stage, stored.count(), ",".join(stored.columns)))
 
-    set_up_tables(spark, out)
-    inspect("created")
-    for summary, log in logs.items():
-        log.append(read_table(spark, data_dir, f"{summary.kind.name}_summary_log"))
-    inspect("loaded")
-    set_up_tables(spark, out)
-    inspect("set_up_again")
-    set_up_tables(spark, out, reset=True)
-    inspect("reset")
-    schema = "table_name string, stage string, row_count bigint, column_names string"
+def summary_database_setup(
+    spark: SparkSession, data_dir: str, database: Database | str | None = None, connections: int = 4
+) -> DataFrame:
+    """Create, load, set up again and reset both summary tables in a database, checking each stage.
+
+    The rehearsal of ``summary_tables_setup`` for the database behind the dashboards, by default an
+    embedded one. Both tables are created or reset in one transaction, and no other is touched. As
+    the rehearsal ends with a reset, it refuses a database whose summary tables already hold rows.
+
+    Returns for each table and stage its rows, its ``distinct_rows``, the sum of its counts and its
+    ``column_names``, as the database then holds them.
+    """
+    target, findings = _database(spark, database, output_folder(spark)), []
+    for stage, summary, stored in _rehearse_setup(spark, data_dir, target, connections):
+        copies = F.col("count")
+        measures = total(copies), F.count("*"), total(copies * F.col(summary.counter))
+        counts = stored.groupBy(stored.columns).count().agg(*measures).first()
+        findings.append((summary.table, stage, *counts, ",".join(stored.columns)))
+    schema = (
+        "table_name string, stage string, row_count bigint, distinct_rows bigint, "
+        "total_count bigint, column_names string"
+    )
     return literal_rows(spark, schema, *findings)
 
 
+def summary_database_column_types(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: Database | str | None = None,
+    order_types: Mapping[str, str] = _NARROW_ORDER_TYPES,
+    activity_types: Mapping[str, str] = _NARROW_ACTIVITY_TYPES,
+    connections: int = 4,
+) -> DataFrame:
+    """Run both live jobs into database tables of the given types, and set aside what does not fit.
+
+    Narrow columns are cheaper to index, but senders do not respect them. A revision with too long a
+    text, an id that is no plain integer or a sum out of range goes unchanged to a Parquet table in
+    ``rejects`` instead of being cut, merged or lost. Tables that exist keep their types.
+
+    Returns each group's newest revision from both tables, and whether it is ``stored`` in the
+    database. ``total_count`` is its orders or events; columns of the other table are null.
+    """
+    out = output_folder(spark, out_dir)
+    live = LiveSummaries(
+        sources={summary: backlog(data_dir, summary.kind) for summary in SUMMARIES},
+        target=_database(spark, database, out),
+        checkpoints=f"{out}/checkpoints",
+        connections=connections,
+        column_types={ORDER.name: order_types, ACTIVITY.name: activity_types},
+        rejects=f"{out}/rejects",
+    )
+    live.run(spark, until_stopped=False)
+
+    tables = []
+    for summary in SUMMARIES:
+        stored = live.log(spark, summary).read().withColumn("stored", F.lit(True))
+        rejected = summary_log(spark, summary, live.rejects).read()
+        newest = summary.newest(stored.union(rejected.withColumn("stored", F.lit(False))))
+        named = newest.withColumn("table_name", F.lit(summary.table))
+        tables.append(named.withColumnRenamed(summary.counter, "total_count"))
+    return DataFrame.unionByName(*tables, allowMissingColumns=True).select(
+        *("table_name", "window_start", *ORDER_SUMMARY.dimensions, *ACTIVITY_SUMMARY.dimensions),
+        *("total_count", "total_revenue", "session_duration_seconds", "stored"),
+    )
+
+
 def order_summary_database(
     spark: SparkSession,
     data_dir: str,
@@ -120,18 +195,20 @@ def order_summary_database(
     database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
+    column_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream the order summary into a database table, by default in an embedded database.
 
     Dashboards read a relational database rather than files. ``database`` is a JDBC address or a
     ``Database`` with credentials, and ``table`` replaces the usual name. A missing table is
-    created. Batches are written over at most ``connections`` connections, to spare a small server.
-    The embedded default is seen only by the session's own process, so a cluster must name a
-    database.
+    created, with any ``column_types`` given. Batches are written, and the table is read, over at
+    most ``connections`` connections, to spare a small server. The embedded default is seen only by
+    the session's own process, so a cluster must name a database.
 
     Returns the rows of ``order_summary_job``, as read back from the database.
     """
-    return _into_database(spark, ORDER_SUMMARY, data_dir, out_dir, database, table, connections)
+    options = {"name": table, "connections": connections, "column_types": column_types}
+    return _into_database(spark, ORDER_SUMMARY, data_dir, out_dir, database, **options)
 
 
 def activity_summary_database(
@@ -141,6 +218,7 @@ def activity_summary_database(
     database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
+    column_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Stream the activity summary into a database table, by default in an embedded database.
 
@@ -149,7 +227,8 @@ def activity_summary_database(
 
     Returns the rows of ``activity_summary_job``, as read back from the database.
     """
-    return _into_database(spark, ACTIVITY_SUMMARY, data_dir, out_dir, database, table, connections)
+    options = {"name": table, "connections": connections, "column_types": column_types}
+    return _into_database(spark, ACTIVITY_SUMMARY, data_dir, out_dir, database, **options)
 
 
 def order_summary_from_latest(
@@ -227,11 +306,36 @@ def _into_database(
     data_dir: str,
     out_dir: str | None,
     database: Database | str | None,
-    table: str | None,
-    connections: int,
+    **table_options: object,
 ) -> DataFrame:
     out = output_folder(spark, out_dir)
-    if isinstance(database, str):
-        database = Database(url=database)
-    log = summary_log(spark, summary, database or embedded_database(spark, out), table, connections)
+    log = summary_log(spark, summary, _database(spark, database, out), **table_options)
     return summary.current(catch_up(spark, summary, backlog(data_dir, summary.kind), out, log))
+
+
+def _database(spark: SparkSession, database: Database | str | None, out: str) -> Database:
+    if isinstance(database, str):
+        return Database(url=database)
+    return database or embedded_database(spark, out)
+
+
+def _rehearse_setup(
+    spark: SparkSession, data_dir: str, target: str | Database, connections: int = 1
+) -> Iterator[tuple[str, Summary, DataFrame]]:
+    """Go through the four stages, and after each yield both tables to be read there and then."""
+    logs = [summary_log(spark, summary, target, connections=connections) for summary in SUMMARIES]
+
+    def tables(stage: str) -> Iterator[tuple[str, Summary, DataFrame]]:
+        return ((stage, own, log.read().drop("batch_id")) for own, log in zip(SUMMARIES, logs))
+
+    set_up_tables(logs)
+    if isinstance(target, Database) and not all(log.read().isEmpty() for log in logs):
+        raise ValueError("the rehearsal would empty summary tables that are in use")
+    yield from tables("created")
+    for summary, log in zip(SUMMARIES, logs):
+        log.append(read_table(spark, data_dir, f"{summary.kind.name}_summary_log"))
+    yield from tables("loaded")
+    set_up_tables(logs)
+    yield from tables("set_up_again")
+    set_up_tables(logs, reset=True)
+    yield from tables("reset")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -10,15 +11,22 @@ from pyspark.sql import functions as F
 
 from tillwatch.analytics.topics import late_messages
 from tillwatch.events import ORDER
+from tillwatch.functions.aggregates import total
 from tillwatch.functions.times import HALF_HOUR, moment
 from tillwatch.maintenance import repair
 from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, Summary
 from tillwatch.sinks.base import Batch
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sources.replay import replay
-from tillwatch.sources.topics import EARLIEST, RecordedTopic, backlog
-from tillwatch.storage import output_folder, write_new_table
-from tillwatch.streaming.summaries import catch_up, summary_table
+from tillwatch.sources.topics import EARLIEST, LATEST, RecordedTopic, backlog
+from tillwatch.storage import output_folder, publish_table
+from tillwatch.streaming.summaries import (
+    catch_up,
+    run_start_of,
+    summary_job,
+    summary_log,
+    summary_table,
+)
 
 
 def order_summary_restart(
@@ -47,6 +55,44 @@ def activity_summary_restart(
     return _stop_and_resume(spark, ACTIVITY_SUMMARY, data_dir, stop_at)
 
 
+def order_summary_lost_checkpoint(
+    spark: SparkSession,
+    data_dir: str,
+    lost_at: datetime = datetime(2024, 4, 2, 0, 2),
+    restart_at: datetime = datetime(2024, 4, 2, 0, 3),
+) -> DataFrame:
+    """Lose the order job's checkpoint, start anew at the latest offsets, and add both runs up.
+
+    A rehearsal of the recovery that ``track_runs`` offers. Totals and batch ids begin again at
+    ``restart_at``, so every revision carries the start of its run, and the table alone tells the
+    runs apart. Orders that came between ``lost_at`` and the restart are read by neither.
+
+    Returns one row per group with the sum of each run's newest revision, and with those revisions'
+    counts as ``first_run_count`` and ``second_run_count``.
+    """
+    out = output_folder(spark)
+    log = summary_log(spark, ORDER_SUMMARY, out, track_runs=True)
+    topic, received = backlog(data_dir, ORDER), RecordedTopic(f"{out}/inbox", start=EARLIEST)
+    topic.read(spark).where(F.col("broker_time") < moment(lost_at)).write.parquet(received.path)
+    runs = {
+        datetime(1970, 1, 1): received,
+        restart_at: replace(topic, start=LATEST, started_at=restart_at),
+    }
+    for number, (now, source) in enumerate(runs.items()):
+        checkpoint = f"{out}/checkpoints/{number}"
+        start = run_start_of(spark, checkpoint, now)
+        summary_job(ORDER_SUMMARY, source, log, checkpoint, run_start=start).run(spark)
+
+    is_second = F.col("run_start") == moment(restart_at)
+    groups = ORDER_SUMMARY.current_per_run(log.read()).groupBy(*ORDER_SUMMARY.keys)
+    return groups.agg(
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("order_count").alias("order_count"),
+        total(F.when(~is_second, F.col("order_count"))).alias("first_run_count"),
+        total(F.when(is_second, F.col("order_count"))).alias("second_run_count"),
+    )
+
+
 def order_summary_failed_write(
     spark: SparkSession, data_dir: str, failing_batch: int = 1, period: timedelta = HALF_HOUR
 ) -> DataFrame:
@@ -82,7 +128,7 @@ def late_orders(
     the end of its window and the ``watermark`` that had passed it.
     """
     late = late_messages(backlog(data_dir, ORDER).read(spark), ORDER_SUMMARY, period)
-    stored = write_new_table(late, f"{output_folder(spark, out_dir)}/late_orders")
+    stored = publish_table(late, f"{output_folder(spark, out_dir)}/late_orders")
     place, order = ["partition_id", "msg_offset", "batch_id"], ["order_id", "amount", "event_time"]
     return stored.select(*place, *order, "window_end", "watermark")
 

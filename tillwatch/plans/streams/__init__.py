@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.analytics.dashboards import reports_by_window
 from tillwatch.events import ACTIVITY, ORDER, VIEW
 from tillwatch.functions.times import HOUR
 from tillwatch.sources.replay import replay
@@ -11,6 +12,7 @@ from tillwatch.sources.tables import TableStream, read_table
 from tillwatch.sources.topics import backlog
 from tillwatch.storage import output_folder
 from tillwatch.streaming import audience, orders, revenue, sessions
+from tillwatch.streaming.jobs import run_jobs
 from tillwatch.streaming.summaries import deduplicated_orders
 
 
@@ -20,7 +22,7 @@ def product_view_summary_job(
     """Live views and exact viewers per window, category and device.
 
     The summary for the third topic. A streaming aggregate cannot count distinct users, so views are
-    stored per viewer and the hours that a batch touches are counted again. No view is too late.
+    stored per viewer and the groups that a batch touches are counted again. No view is too late.
 
     Returns one row per five-minute window, category and device with ``view_count`` and ``viewers``.
     """
@@ -64,7 +66,7 @@ def session_summary_stream(
 
     The live form of ``session_summary``. A longer pause starts a new session, and a session's state
     is freed when it is written. The job waits two minutes for late events; once it has worked off
-    its first backlog, it drops events whose session has closed.
+    its first backlog, messages that are too late to count go to the table ``late_messages``.
 
     Returns one row per closed session and user with its start, end, events and duration. Open
     sessions stay in the checkpoint.
@@ -190,3 +192,28 @@ def checkout_order_match_stream(
     path = f"{output_folder(spark, out_dir)}/checkouts"
     sources = backlog(data_dir, ACTIVITY), backlog(data_dir, ORDER)
     return orders.checkout_matches(spark, *sources, path).catch_up(spark)
+
+
+def live_reports_local_zone(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = "Europe/London"
+) -> DataFrame:
+    """Run five live reports side by side for senders that stamp activity in local time.
+
+    Activity times without an offset are read as times of ``zone`` and stored in UTC, so checkouts
+    line up with orders. A local time that occurs twice is the earlier instant, and a skipped one
+    moves forward. Each report has its own table and checkpoint, and a failure of one stops all.
+
+    Returns one row per five-minute window with its events, the closed sessions and abandoned carts
+    that began in it, its funnel from login to checkout, and its checkouts, all and matched.
+    """
+    out = f"{output_folder(spark, out_dir)}/local_reports"
+    activity, placed = backlog(data_dir, ACTIVITY), backlog(data_dir, ORDER)
+    reports = [
+        audience.estimated_audience(spark, activity, f"{out}/audience", zone=zone),
+        sessions.closed_sessions(spark, activity, f"{out}/sessions", zone=zone),
+        sessions.abandoned_carts(spark, activity, f"{out}/carts", zone=zone),
+        sessions.login_funnel(spark, activity, f"{out}/login_funnel", zone=zone),
+        orders.checkout_matches(spark, activity, placed, f"{out}/checkouts", zone=zone),
+    ]
+    run_jobs(spark, [report.job for report in reports])
+    return reports_by_window(*(report.read() for report in reports))

@@ -6,16 +6,18 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.analytics.quality import field_quality
+from tillwatch.archive import DailyClose, EventArchive
 from tillwatch.events import ACTIVITY, KINDS, ORDER
 from tillwatch.functions.times import HOUR
-from tillwatch.maintenance import OrderArchive, backfill
-from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, Summary
+from tillwatch.maintenance import AgeingSummary, backfill
+from tillwatch.operators.summaries import ACTIVITY_SUMMARY, ORDER_SUMMARY, SUMMARIES, Summary
 from tillwatch.sources.replay import replay
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.topics import backlog
-from tillwatch.storage import output_folder, write_new_table
+from tillwatch.storage import output_folder, publish_table
 from tillwatch.streaming.summaries import summary_table, upsert_job
 
 
@@ -83,7 +85,7 @@ def order_summary_upsert(
     """Store the archive's order summary and merge the topic into it hour by hour.
 
     History and live orders end up in one table without revisions. The table is the job's only
-    state, so no message is too late. A batch rewrites only the days that it touches, and a replayed
+    state, so no message is too late. A batch writes only the groups that it changes, and a replayed
     batch changes nothing. An order that is in both the archive and the topic counts twice.
 
     Returns the whole table, one row per group, in the columns of ``order_summary_job``.
@@ -109,15 +111,66 @@ def order_archive_merge(
     """Merge the order topic into the order archive, keeping the latest version of each order.
 
     Senders repeat orders, some with a corrected time or amount. The version with the latest event
-    time wins; ``OrderArchive`` says how ties fall. Versions without an id or a time go to a side
+    time wins; ``EventArchive`` says how ties fall. Versions without an id or a time go to a side
     table. Merging the same messages again changes nothing.
 
     Returns one row per order id, with the ``origin`` of its version: ``archive`` or ``topic``.
     """
-    archive = OrderArchive(spark, f"{output_folder(spark, out_dir)}/order_archive")
+    archive = EventArchive(spark, ORDER, f"{output_folder(spark, out_dir)}/order_archive")
     archive.merge_events(read_table(spark, data_dir, "order_events"))
     archive.merge_messages(backlog(data_dir, ORDER).read(spark))
-    return archive.orders.read()
+    return archive.events.read()
+
+
+def daily_close_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The nightly run: merge all topics into their archives and publish sales and traffic per day.
+
+    Unlike the live tables, this counts every event once, in its latest version, by the rules of
+    ``order_archive_merge``. The first run stores the given archives and their daily table. The
+    topics are then merged in, and only after all three merges are the days that gained or lost a
+    version published anew. A rerun, also after a failure, leads to the same tables.
+
+    Returns one row per date with its orders, revenue and distinct buyers, its activity events and
+    distinct sessions, its product views, and the distinct ``visitors`` of all three kinds.
+    """
+    night = DailyClose(spark, f"{output_folder(spark, out_dir)}/daily_close")
+    if missing := [kind for kind, archive in night.archives.items() if archive.events.version < 0]:
+        for kind in missing:
+            night.archives[kind].merge_events(read_table(spark, data_dir, f"{kind.name}_events"))
+        night.publish()
+    night.close({kind: backlog(data_dir, kind).read(spark) for kind in KINDS})
+    return night.read()
+
+
+def summary_retention_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_cutoff: date = date(2024, 1, 26),
+    cutoff: date = date(2024, 1, 29),
+) -> DataFrame:
+    """Keep both summaries small by folding the five-minute groups before a cutoff into days.
+
+    The newest revisions of both logs are stored and then aged as on two nights, up to
+    ``first_cutoff`` and up to ``cutoff``. No day's totals change, readers find each day in exactly
+    one grain, and ageing again changes nothing. The logs themselves are left as they are.
+
+    Returns the rows of both tables by ``summary`` and ``grain``, ``window`` or ``day``, with the
+    number of groups behind each row and their totals. Columns of the other summary are null.
+    """
+    out, tables = output_folder(spark, out_dir), []
+    for summary in SUMMARIES:
+        name = summary.kind.name
+        stored = AgeingSummary(spark, summary, f"{out}/retained_{name}_summary")
+        stored.load(summary.current(read_table(spark, data_dir, f"{name}_summary_log")))
+        stored.age(min(first_cutoff, cutoff))
+        stored.age(cutoff)
+        tables.append(stored.table.read().withColumn("summary", F.lit(name)))
+    return DataFrame.unionByName(*tables, allowMissingColumns=True).select(
+        *("summary", "grain", "period_start", "period_end"),
+        *(ORDER_SUMMARY.dimensions + ACTIVITY_SUMMARY.dimensions),
+        *("group_count", "total_count", "total_revenue", "active_seconds"),
+    )
 
 
 def current_order_summary(
@@ -132,7 +185,7 @@ def current_order_summary(
     Returns one row per group, with the number of ``revisions`` that the log had for it.
     """
     newest = ORDER_SUMMARY.newest(read_table(spark, data_dir, "order_summary_log"))
-    return write_new_table(newest, f"{output_folder(spark, out_dir)}/compacted_order_summary")
+    return publish_table(newest, f"{output_folder(spark, out_dir)}/compacted_order_summary")
 
 
 def current_activity_summary(
@@ -146,7 +199,7 @@ def current_activity_summary(
     Returns one row per group, with the number of ``revisions`` that the log had for it.
     """
     newest = ACTIVITY_SUMMARY.newest(read_table(spark, data_dir, "activity_summary_log"))
-    return write_new_table(newest, f"{output_folder(spark, out_dir)}/compacted_activity_summary")
+    return publish_table(newest, f"{output_folder(spark, out_dir)}/compacted_activity_summary")
 
 
 def archive_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:

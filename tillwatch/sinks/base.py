@@ -29,6 +29,10 @@ class AppendTable(ABC):
     def reset(self) -> None:
         """Replace the table with an empty one."""
 
+    @abstractmethod
+    def writers(self, rows: int) -> int:
+        """The most tasks that should share the writing of so many ``rows``."""
+
     @abstractmethod
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add the rows of a micro-batch or, without ``batch``, load rows from elsewhere."""

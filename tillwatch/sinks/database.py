@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillwatch.session import is_single_process
 from tillwatch.sinks.base import NO_BATCH, AppendTable, Batch
-from tillwatch.storage import Folder, no_rows
+from tillwatch.sinks.column_types import fits, text_limit
+from tillwatch.storage import Folder
 
 _ROWS_PER_REQUEST = 10_000
 
@@ -28,7 +32,7 @@ class Database:
 
     def connector_options(self) -> dict[str, str]:
         given = {"url": self.url, "user": self.user, "password": self.password, **self.options}
-        return {key: value for key, value in given.items() if value is not None}
+        return {key: str(value) for key, value in given.items() if value is not None}
 
 
 def embedded_database(spark: SparkSession, path: str) -> Database:
@@ -45,13 +49,15 @@ def embedded_database(spark: SparkSession, path: str) -> Database:
 
 
 class DatabaseTable(AppendTable):
-    """An append-only database table, written over at most ``connections`` connections.
+    """An append-only database table, written and read over at most ``connections`` connections.
 
     Spark maps the schema to the database's own types: unbounded text, 64-bit integers, double
     precision and timestamps without a zone. ``column_types`` overrides that for a new table, as in
     ``{"total_revenue": "DECIMAL(18,2)"}``. An existing table is used as it is, even one without a
-    ``batch_id`` column. A replayed batch is inserted again, so readers take each group's newest
-    revision, which repeats do not change.
+    ``batch_id`` column. A row with a value that its column cannot hold is never cut: it goes to
+    ``rejects``, or without those fails the write. A replayed batch is inserted again, so readers
+    take each group's newest revision, which repeats do not change. Reads are split by ranges of the
+    time column ``split_by``.
     """
 
     def __init__(
@@ -62,43 +68,136 @@ class DatabaseTable(AppendTable):
         schema: str,
         connections: int = 1,
         column_types: Mapping[str, str] | None = None,
+        rejects: AppendTable | None = None,
+        split_by: str | None = None,
     ):
         self._spark = spark
+        self._name = name
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
+        self._connections = connections
+        self._rejects = rejects
+        self._split_by = split_by
         self._options = {
-            "format": "jdbc",
             "dbtable": name,
-            "numPartitions": connections,
-            "batchsize": _ROWS_PER_REQUEST,
-            "fetchsize": _ROWS_PER_REQUEST,
-            "preferTimestampNTZ": True,
+            "numPartitions": str(connections),
+            "batchsize": str(_ROWS_PER_REQUEST),
+            "fetchsize": str(_ROWS_PER_REQUEST),
+            "preferTimestampNTZ": "true",
             **database.connector_options(),
         }
+        if unknown := sorted((column_types or {}).keys() - self._schema.names):
+            raise ValueError(f"{name} has no column {', '.join(unknown)} to give a type to")
         if column_types:
             self._options["createTableColumnTypes"] = ", ".join(map(" ".join, column_types.items()))
 
+    @staticmethod
+    def set_up_together(tables: Sequence[DatabaseTable], reset: bool = False) -> None:
+        """Create the missing ``tables`` of one database, or with ``reset`` all of them anew.
+
+        This is one transaction, so where definitions are transactional, as in PostgreSQL and Derby,
+        a failure leaves every table as it was.
+        """
+        jdbc = tables[0]._jdbc_package().JdbcUtils
+        with tables[0]._connection() as connection:
+            found = [jdbc.tableExists(connection, table._java_options()) for table in tables]
+            connection.setAutoCommit(False)
+            try:
+                for table, exists in zip(tables, found):
+                    if exists and reset:
+                        jdbc.dropTable(connection, table._name, table._java_options())
+                    if reset or not exists:
+                        schema = table._spark._jsparkSession.parseDataType(table._schema.json())
+                        jdbc.createTable(
+                            connection, table._name, schema, False, table._java_options()
+                        )
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def create(self) -> None:
-        no_rows(self._spark, self._schema).write.save(mode="ignore", **self._options)
+        self.set_up_together([self])
 
     def reset(self) -> None:
-        no_rows(self._spark, self._schema).write.save(mode="overwrite", **self._options)
+        self.set_up_together([self], reset=True)
+
+    def writers(self, rows: int) -> int:
+        return min(rows, self._connections)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         number = F.lit(batch.number if batch else NO_BATCH).cast("bigint")
         rows = rows.withColumn("batch_id", number).select(self._schema.names)
-        if not self._has_batch_id(self._stored()):
-            rows = rows.drop("batch_id")
-        rows.write.save(mode="append", **self._options)
+        stored = {column.name.lower(): column for column in self._load().schema}
+        columns = [stored[name] for name in rows.columns if name != "batch_id" or name in stored]
+
+        fitting = fits(rows.schema, columns)
+        if fitting is not None:
+            misfits, rows = rows.where(~fitting), rows.where(fitting)
+            if not misfits.isEmpty():
+                if self._rejects is None:
+                    raise ValueError(f"{misfits.first()} does not fit the types of {self._name}")
+                self._rejects.append(misfits, batch)
+        typed = rows.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in columns])
+        for part in _without_null_text(typed, columns):
+            part.write.save(format="jdbc", mode="append", **self._options)
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        if not self._has_batch_id(stored):
+        stored = self._load()
+        if ranges := self._even_ranges(stored):
+            options = dict(self._options)
+            stored = self._spark.read.jdbc(
+                options["url"], self._name, predicates=ranges, properties=options
+            )
+        if "batch_id" not in map(str.lower, stored.columns):
             stored = stored.withColumn("batch_id", F.lit(NO_BATCH))
         return stored.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
 
-    def _stored(self) -> DataFrame:
-        return self._spark.read.load(**self._options)
-
-    @staticmethod
-    def _has_batch_id(stored: DataFrame) -> bool:
-        return "batch_id" in map(str.lower, stored.columns)
+    def _even_ranges(self, stored: DataFrame) -> list[str]:
+        """Conditions that cut the table into even parts, by the database's own counts per time."""
+        if self._split_by is None or self._connections == 1:
+            return []
+        spelled = next(name for name in stored.columns if name.lower() == self._split_by)
+        time = self._dialect().quoteIdentifier(spelled)
+        query = f"SELECT {time}, COUNT(*) AS n FROM {self._name} GROUP BY {time}"
+        counts = sorted(self._load(dbtable=f"({query}) counts").dropna().collect())
+        *before, size = accumulate((rows for _, rows in counts), initial=0)
+        ends = {n * self._connections // size: value for n, (value, _) in zip(before, counts)}
+        cuts = [f"{{ts '{value.isoformat(' ')}'}}" for value in ends.values()][:-1]
+        if not cuts:
+            return []
+        middle = [f"{time} > {low} AND {time} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{time} <= {cuts[0]} OR {time} IS NULL", *middle, f"{time} > {cuts[-1]}"]
+
+    def _load(self, **options: str) -> DataFrame:
+        return self._spark.read.load(format="jdbc", **self._options | options)
+
+    @contextmanager
+    def _connection(self) -> Iterator[JavaObject]:
+        connection = self._dialect().createConnectionFactory(self._java_options()).apply(-1)
+        try:
+            yield connection
+        finally:
+            connection.close()
+
+    def _java_options(self) -> JavaObject:
+        settings = self._spark._jvm.PythonUtils.toScalaMap(self._options)
+        return self._jdbc_package().JdbcOptionsInWrite(settings)
+
+    def _dialect(self) -> JavaObject:
+        return self._spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _jdbc_package(self) -> JavaObject:
+        return self._spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+
+def _without_null_text(rows: DataFrame, columns: Sequence[StructField]) -> Iterator[DataFrame]:
+    """Split ``rows`` by which VARCHAR columns are null, and leave those columns out.
+
+    Spark sends null text to some databases as a CLOB, which they refuse for such a column.
+    """
+    limited = [column.name for column in columns if text_limit(column)]
+    if not limited:
+        yield rows
+        return
+    nulls = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in limited]))
+    for (names,) in rows.select(nulls).distinct().collect():
+        yield rows.where(nulls == F.lit(names).cast("array<string>")).drop(*names)

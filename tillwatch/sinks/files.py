@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tillwatch.sinks.base import NO_BATCH, AppendTable, Batch
 from tillwatch.storage import Folder, OwnFolder, no_rows
 
 _LOADED = Batch("none", NO_BATCH)
+_ROWS_PER_FILE = 250_000
 
 
 class ParquetLog(AppendTable):
@@ -19,7 +21,8 @@ class ParquetLog(AppendTable):
 
     Files lie under ``generation=G/[partition_by=.../]stream_id=S/batch_id=N``. A replayed batch
     replaces its own earlier attempt, while a job with a new checkpoint writes beside the old rows.
-    A reset opens a new generation and deletes nothing, so a mistaken one can be undone.
+    A reset or rewrite opens a new generation and moves the old one to ``_retired``, which Parquet
+    readers skip. Nothing is deleted, so a mistaken reset can be undone.
     """
 
     def __init__(
@@ -40,10 +43,15 @@ class ParquetLog(AppendTable):
 
     def rewrite(self, rows: DataFrame) -> None:
         """Open a new generation that holds just ``rows``. No job may be appending meanwhile."""
-        generation = max(self._folder.numbers("generation"), default=-1) + 1
-        draft = OwnFolder(self._spark, self._folder.path, "draft")
+        earlier = self._folder.numbers("generation")
+        draft = OwnFolder(self._spark, self._folder.path, "_draft")
         self._write(rows, draft.path)
-        self._folder.rename(draft.name, f"generation={generation}")
+        self._folder.rename(draft.name, f"generation={max(earlier, default=-1) + 1}")
+        for generation in earlier:
+            self._folder.retire(f"generation={generation}")
+
+    def writers(self, rows: int) -> int:
+        return math.ceil(rows / _ROWS_PER_FILE)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         self._write(rows, self._folder / self._generation(), batch)

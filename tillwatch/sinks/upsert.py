@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +17,13 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import duration_text, period_number
 from tillwatch.sinks.base import Batch
-from tillwatch.storage import Folder, OwnFolder, cached, no_rows
+from tillwatch.storage import Folder, OwnFolder, no_rows
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Layout(NamedTuple):
@@ -35,25 +43,26 @@ def by_hash(column: str, buckets: int) -> Layout:
 
 @dataclass(frozen=True)
 class _Version:
-    """The folder that holds each partition, and the last batch merged from each stream."""
+    """Per partition its folders, oldest first, with their tiers; per stream its last batch."""
 
     layout: str
     number: int = -1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, dict[str, int]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.stream_id, -1) >= batch.number
-
 
 class UpsertTable:
-    """A table whose changed partitions are rewritten, for one writer at a time.
+    """A table with one row per group, for one writer at a time.
+
+    Plain Parquet has no MERGE, and overwriting in place loses rows if the job dies halfway. So a
+    merge writes just its changes to a new folder, and a small version file then points readers to
+    it and records the batch, which makes a replay change nothing. Reading reduces the rows of a
+    group with ``combine``. Whenever a partition has ``fan_in`` folders of one tier, they become one
+    of the next, so a row is rewritten only a logarithmic number of times.
 
-    Plain Parquet has no MERGE, and overwriting in place loses rows if the job dies halfway. So
-    changed partitions go to a new folder, and a small version file then points readers to it and
-    records the batch, which makes a replay change nothing. Partitions that this object wrote are
-    removed ``keep_versions`` changes after they were superseded, which leaves readers time to
-    finish. A table keeps the ``layout`` that it was first written with, and refuses any other.
+    Folders that this object wrote are removed ``keep_versions`` changes after they were superseded,
+    which leaves readers time to finish. Those of earlier runs are listed by ``obsolete_folders``. A
+    table keeps the ``layout`` that it was first written with, and refuses any other.
     """
 
     def __init__(
@@ -62,101 +71,156 @@ class UpsertTable:
         path: str,
         schema: str,
         layout: Layout,
+        combine: Step = unchanged,
+        fan_in: int = 8,
         keep_versions: int = 20,
     ):
         self.layout = layout
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
+        self._combine = combine
+        self._fan_in = fan_in
         self._keep_versions = keep_versions
         self._version = _Version(layout.name)
         self._written: dict[str, OwnFolder] = {}
-        self._superseded: deque[list[tuple[OwnFolder, str]]] = deque()
+        self._superseded: deque[set[tuple[str, str]]] = deque()
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
 
     def is_empty(self) -> bool:
         return not self._current().folders
 
+    def has(self, batch: Batch) -> bool:
+        return self._current().batches.get(batch.stream_id, -1) >= batch.number
+
+    def stamps(self) -> dict[int, str]:
+        """For each partition, a text that changes whenever its rows do."""
+        return {int(part): [*names][-1] for part, names in self._current().folders.items()}
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all. Later changes do not show."""
         folders = self._current().folders
         wanted = folders if partitions is None else folders.keys() & map(str, partitions)
-        if not wanted:
-            return no_rows(self._spark, self._schema)
-        paths = [self._folder / f"{folders[part]}/part={part}" for part in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        settled = self._scan({part: folders[part] for part in wanted if len(folders[part]) == 1})
+        if split := {part: folders[part] for part in wanted if len(folders[part]) > 1}:
+            return settled.union(self._combine(self._scan(split)).select(self._schema.names))
+        return settled
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         return {part for (part,) in rows.select(self.layout.number).distinct().collect()}
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-        touched: Callable[[DataFrame], set[int]] | None = None,
-    ) -> set[int]:
-        """Add ``changes``, reduce old and new rows with ``combine``, and return the partitions hit.
-
-        Only the partitions of the changes are read and rewritten. Where a change can move a row
-        to another partition, ``touched`` must find the partitions that rows may leave as well.
-        """
-        new_rows = changes.select(self._schema.names)
-        if self._current().number < 0:
-            self.replace(combine(self.read().union(new_rows)), (), batch)
-            return set(map(int, self._current().folders))
-        with cached(changes):
-            partitions = (touched or self.partitions_of)(changes)
-            if partitions:
-                self.replace(combine(self.read(partitions).union(new_rows)), partitions, batch)
-        return partitions
-
-    def replace(
-        self, rows: DataFrame, partitions: Collection[int] = (), batch: Batch | None = None
-    ) -> None:
-        """Make ``rows`` the whole content of the partitions they cover and of ``partitions``."""
-        before = self._current()
-        if before.has(batch):
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``changes`` to their groups, unless the table has that ``batch`` already."""
+        if batch and self.has(batch):
             return
-        target = OwnFolder(self._spark, self._folder.path, f"v{before.number + 1}")
-        placed = rows.select(*self._schema.names, self.layout.number.alias("part"))
+        folders = self._current().folders
+        name, filled = self._store(self._combine(changes))
+        self._commit({part: folders.get(part, {}) | {name: 0} for part in filled}, batch)
+        for tier in count():
+            if not self._compact(tier):
+                break
+
+    def replace(self, rows: DataFrame, partitions: Collection[int] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions they cover and of ``partitions``."""
+        name, filled = self._store(rows)
+        self._commit({str(part): {} for part in partitions} | {part: {name: 1} for part in filled})
+
+    def _compact(self, tier: int) -> bool:
+        """Combine the folders of ``tier`` in all partitions that have enough, if there are any."""
+        due, rest = {}, {}
+        for part, tiers in self._current().folders.items():
+            names = [name for name in tiers if tiers[name] == tier]
+            if len(names) >= self._fan_in:
+                due[part], rest[part] = names, {n: t for n, t in tiers.items() if t != tier}
+        if due:
+            name, filled = self._store(self._combine(self._scan(due)))
+            self._commit(rest | {part: rest[part] | {name: tier + 1} for part in filled})
+        return bool(due)
+
+    def _scan(self, folders: Mapping[str, Iterable[str]]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        paths = [self._folder / "/".join(place) for place in sorted(_places(folders))]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _store(self, rows: DataFrame) -> tuple[str, list[str]]:
+        """Write ``rows`` to a new folder, and return its name and the partitions in it."""
+        target = OwnFolder(self._spark, self._folder.path, f"v{self.version + 1}")
+        typed = [F.col(column.name).cast(column.dataType) for column in self._schema]
+        placed = rows.select(*typed, self.layout.number.alias("part"))
         placed.hint("rebalance", "part").write.parquet(target.path, "append", "part")
+        if filled := target.numbers("part"):
+            self._written[target.name] = target
+        else:
+            target.remove()
+        return target.name, list(map(str, filled))
 
-        filled = [str(part) for part in target.numbers("part")]
-        replaced = {*filled, *map(str, partitions)}
-        kept = {part: name for part, name in before.folders.items() if part not in replaced}
+    def _commit(self, changed: dict[str, dict[str, int]], batch: Batch | None = None) -> None:
+        before = self._current()
         after = _Version(
             layout=before.layout,
             number=before.number + 1,
-            folders=kept | dict.fromkeys(filled, target.name),
+            folders={part: names for part, names in (before.folders | changed).items() if names},
             batches=before.batches | dict([batch] if batch else []),
         )
-        self._folder.write_text(self._version_file(after.number), json.dumps(asdict(after)))
+        self._folder.write_text(_version_file(after.number), json.dumps(asdict(after)))
         self._version = after
-        self._retire(replaced)
-        self._written |= dict.fromkeys(filled, target)
-
-    def _retire(self, replaced: set[str]) -> None:
-        own = replaced & self._written.keys()
-        self._superseded.append([(self._written.pop(part), part) for part in own])
-        while len(self._superseded) > self._keep_versions:
-            for folder, part in self._superseded.popleft():
-                folder.remove(f"part={part}")
+        self._superseded.append(_places(before.folders) - _places(after.folders))
+        if len(self._superseded) > self._keep_versions:
+            self._remove_own(self._superseded.popleft())
+
+    def _remove_own(self, places: set[tuple[str, str]]) -> None:
+        for name, part in places:
+            if folder := self._written.get(name):
+                folder.remove(part)
                 if not folder.names():
-                    folder.remove()
+                    self._written.pop(name).remove()
 
     def _current(self) -> _Version:
         """Find the newest version with growing and shrinking steps, without listing them all."""
         number, step = self._version.number, 1
         while step:
-            found = self._folder.exists(self._version_file(number + step))
+            found = self._folder.exists(_version_file(number + step))
             number, step = (number + step, step * 2) if found else (number, step // 2)
         if number != self._version.number:
-            text = self._folder.read_text(self._version_file(number))
+            text = self._folder.read_text(_version_file(number))
             self._version = _Version(**json.loads(text))
         if self._version.layout != self.layout.name:
             raise ValueError(f"{self._folder.path} is laid out as {self._version.layout}")
         return self._version
 
-    @staticmethod
-    def _version_file(number: int) -> str:
-        return f"_versions/{number}.json"
+
+def obsolete_folders(spark: SparkSession, path: str, keep_versions: int = 20) -> Iterator[str]:
+    """The folders anywhere below ``path`` that no table needs any more. Nothing is removed.
+
+    These are retired editions, and the parts of merged tables that were superseded, or left by a
+    failed write, more than ``keep_versions`` changes ago.
+    """
+    folder = Folder(spark, path)
+    if folder.exists("_retired"):
+        yield folder / "_retired"
+    if not folder.exists("_versions"):
+        for name in folder.names(folders_only=True):
+            if "=" not in name and not name.startswith("checkpoint"):
+                yield from obsolete_folders(spark, folder / name, keep_versions)
+        return
+    recent = range(len(folder.names("_versions")))[-keep_versions - 1 :]
+    versions = (json.loads(folder.read_text(_version_file(number))) for number in recent)
+    needed = set().union(*(_places(version["folders"]) for version in versions))
+    for name in folder.names():
+        written_as = re.fullmatch(r"v(\d+)-\w+", name)
+        if written_as and int(written_as[1]) <= recent.start:
+            parts = (part for part in folder.names(name) if (name, part) not in needed)
+            yield from (folder / f"{name}/{part}" for part in parts)
+
+
+def _places(folders: Mapping[str, Iterable[str]]) -> set[tuple[str, str]]:
+    return {(name, f"part={part}") for part, names in folders.items() for name in names}
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number}.json"

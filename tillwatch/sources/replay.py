@@ -2,59 +2,84 @@
 
 from __future__ import annotations
 
+from collections import deque
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.events import EventKind
 from tillwatch.functions.times import period_number
 from tillwatch.sources.base import PacedSource
 from tillwatch.sources.tables import MESSAGE_SCHEMA, stream_files
-from tillwatch.sources.topics import RecordedTopic, backlog
+from tillwatch.sources.topics import POSITION_SCHEMA, RecordedTopic, backlog, beyond
 from tillwatch.storage import Folder, OwnFolder
 
-# Small row groups let many tasks share a batch even if it was copied by few.
-_ROW_GROUP_BYTES = 2**20
+# A restart replays at most the last batch, so the messages of earlier ones are not read again.
+_BATCHES_KEPT = 3
 
 
 class Replay(PacedSource):
     """Streams a ``topic`` in one batch per clock ``period`` of broker time that has any.
 
     What a watermark drops depends on where batches are cut, so this is how a night is reproduced
-    exactly. One pass without a shuffle sorts the messages into a folder per period, inside the
-    job's checkpoint. The folders then move into the watched inbox one at a time, between two
-    batches. A batch can thus span any number of files, and the stream never sees half a move.
+    exactly. Every start stages the messages beyond the offsets staged before: one pass without a
+    shuffle sorts them into a folder per period, inside the job's checkpoint. The folders then move
+    into the watched inbox one at a time, between two batches, so the stream never sees half a move.
+    A run removes its own folders once their batches are done.
     """
 
     def __init__(self, topic: RecordedTopic, period: timedelta):
         self._topic = topic
         self._period = period
-        self._copy: Folder | None = None
-        self._periods: list[int] = []
+        self._inbox: Folder | None = None
+        self._waiting: deque[tuple[Folder, int]] = deque()
+        self._released: deque[Folder] = deque()
 
     def stream(self, spark: SparkSession, notes_dir: str) -> DataFrame:
         notes = Folder(spark, notes_dir)
-        if not notes.exists("replay.txt"):
-            copy = OwnFolder(spark, notes.path, "replay")
-            period = period_number("broker_time", self._period)
-            numbered = self._topic.read(spark).withColumn("period", period)
-            writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.partitionBy("period").parquet(copy / "waiting")
-            copy.make("inbox")
-            notes.write_text("replay.txt", copy.name)
-        copy = self._copy = Folder(spark, notes / notes.read_text("replay.txt"))
-        self._periods = copy.numbers("period", "inbox") + copy.numbers("period", "waiting")
-        self._release(0)
-        return stream_files(spark, copy / "inbox", MESSAGE_SCHEMA)
+        names = [notes.read_text(f"stage={number}") for number in notes.numbers("stage")]
+        stages = [Folder(spark, notes / name) for name in names]
+        if fresh := self._stage(spark, notes, stages[-1] if stages else None):
+            notes.write_text(f"stage={len(stages)}", fresh.name)
+            stages.append(fresh)
+        self._waiting = deque(
+            (stage, period) for stage in stages for period in stage.numbers("period", "waiting")
+        )
+        self._inbox = Folder(spark, notes / "inbox")
+        self.batch_written(max(self._inbox.numbers("after"), default=-1))
+        return stream_files(spark, self._inbox.path, MESSAGE_SCHEMA)
 
     def batch_written(self, number: int) -> None:
-        self._release(number + 1)
+        slot = f"after={number}"
+        self._inbox.make(slot)
+        if not self._waiting or self._inbox.names(slot):
+            return
+        stage, period = self._waiting.popleft()
+        arrived = stage.move_out(f"waiting/period={period}", self._inbox / f"{slot}/messages")
+        if isinstance(arrived, OwnFolder):
+            self._released.append(arrived)
+        if len(self._released) > _BATCHES_KEPT:
+            self._released.popleft().remove()
 
-    def _release(self, number: int) -> None:
-        if number < len(self._periods):
-            name = f"period={self._periods[number]}"
-            if self._copy.exists(f"waiting/{name}"):
-                self._copy.rename(f"waiting/{name}", f"inbox/{name}")
+    def _stage(self, spark: SparkSession, notes: Folder, last: Folder | None) -> OwnFolder | None:
+        """Copy the messages that came after the ``last`` stage, and note the offsets reached."""
+        messages, offsets = self._topic.read(spark), []
+        if last:
+            offsets.append(spark.read.schema(POSITION_SCHEMA).parquet(last / "offsets"))
+            messages = beyond(messages, offsets[0])
+        stage = OwnFolder(spark, notes.path, "replay")
+        numbered = messages.withColumn("period", period_number("broker_time", self._period))
+        numbered.write.parquet(stage / "waiting", partitionBy="period")
+        if not stage.names("waiting"):
+            stage.remove()
+            return None
+        staged = spark.read.schema(MESSAGE_SCHEMA).parquet(stage / "waiting")
+        seen = reduce(DataFrame.union, offsets, staged.select("partition_id", "msg_offset"))
+        reached = seen.groupBy("partition_id").agg(F.max("msg_offset").alias("last_skipped"))
+        reached.write.parquet(stage / "offsets")
+        return stage
 
 
 def replay(data_dir: str, kind: EventKind, period: timedelta) -> Replay:

@@ -19,7 +19,7 @@ from tillwatch.events import EventKind
 from tillwatch.functions.times import moment
 from tillwatch.session import configure, shuffle_width
 from tillwatch.sources.base import Source
-from tillwatch.sources.tables import MESSAGE_SCHEMA, spread_single_file, stream_files, table_path
+from tillwatch.sources.tables import MESSAGE_SCHEMA, stream_files, table_path
 from tillwatch.storage import Folder, OwnFolder, literal_rows
 
 EARLIEST = "earliest"
@@ -28,6 +28,17 @@ LATEST = "latest"
 # Where a job without a checkpoint begins: EARLIEST, LATEST or the first offset of each partition.
 Start = str | Mapping[int, int]
 
+POSITION_SCHEMA = "partition_id bigint, last_skipped bigint"
+
+
+def beyond(messages: DataFrame, position: DataFrame) -> DataFrame:
+    """The ``messages`` after a ``position``, and all those of partitions that it does not name."""
+    return (
+        messages.join(position, "partition_id", "left")
+        .where(F.isnull("last_skipped") | (F.col("msg_offset") > F.col("last_skipped")))
+        .drop("last_skipped")
+    )
+
 
 def _check_start(start: Start) -> None:
     if isinstance(start, str) and start not in (EARLIEST, LATEST):
@@ -107,29 +118,22 @@ class _FolderTopic(Source):
         files = stream_files(spark, self.path, self._file_schema, self.files_per_batch)
         messages = self._as_messages(files)
         skipped = self._skipped_offsets(spark, Folder(spark, notes_dir))
-        if skipped is None:
-            return messages
-        return (
-            messages.join(skipped, "partition_id", "left")
-            .where(F.isnull("last_skipped") | (F.col("msg_offset") > F.col("last_skipped")))
-            .drop("last_skipped")
-        )
+        return messages if skipped is None else beyond(messages, skipped)
 
     def _skipped_offsets(self, spark: SparkSession, notes: Folder) -> DataFrame | None:
-        schema = "partition_id bigint, last_skipped bigint"
         if not notes.exists("start.json"):
             saved = None
             if self.start != EARLIEST:
                 saved = f"{OwnFolder(spark, notes.path, 'start').name}/offsets"
-                self._resolve_start(spark, schema).write.parquet(notes / saved)
+                self._resolve_start(spark).write.parquet(notes / saved)
             notes.write_text("start.json", json.dumps({"skipped": saved}))
         saved = json.loads(notes.read_text("start.json"))["skipped"]
-        return spark.read.schema(schema).parquet(notes / saved) if saved else None
+        return spark.read.schema(POSITION_SCHEMA).parquet(notes / saved) if saved else None
 
-    def _resolve_start(self, spark: SparkSession, schema: str) -> DataFrame:
+    def _resolve_start(self, spark: SparkSession) -> DataFrame:
         if self.start != LATEST:
             offsets = [(int(partition), first - 1) for partition, first in self.start.items()]
-            return literal_rows(spark, schema, *offsets)
+            return literal_rows(spark, POSITION_SCHEMA, *offsets)
         backlog = self.read(spark)
         if self.started_at is not None:
             backlog = backlog.where(F.col("broker_time") < moment(self.started_at))
@@ -142,7 +146,7 @@ class RecordedTopic(_FolderTopic):
     _file_schema = MESSAGE_SCHEMA
 
     def _as_messages(self, files: DataFrame) -> DataFrame:
-        return spread_single_file(files, self.path)
+        return files
 
 
 class PublishedTopic(_FolderTopic):

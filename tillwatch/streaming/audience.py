@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +16,23 @@ from tillwatch.operators.ranking import top_per_group
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.windows import BOUNDS, group_by_window, with_window
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable, by_period
+from tillwatch.sinks.upsert import Step, UpsertTable, by_period
 from tillwatch.sources.base import Source
-from tillwatch.streaming.delivery import Append, Refresh, Step
+from tillwatch.streaming.delivery import Append, Influence, Refresh, report_table
 from tillwatch.streaming.jobs import LiveTable, StreamJob
 
 _BOUNDS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
 
 
 def view_summary(
-    spark: SparkSession, source: Source, path: str, period: timedelta = HOUR
+    spark: SparkSession, source: Source, path: str, period: timedelta = HOUR, zone: str = "UTC"
 ) -> LiveTable:
     """Views and exact distinct viewers per window, category and device."""
-    summary = UpsertTable(
+    summary = report_table(
         spark,
         f"{path}/product_view_summary",
         f"{_BOUNDS_SCHEMA}, category string, device string, view_count bigint, viewers bigint",
+        [*BOUNDS, "category", "device"],
         by_period("window_start", period),
     )
 
@@ -43,18 +42,27 @@ def view_summary(
         )
 
     fields = ["category", "device", "user_id"]
-    return _from_view_counts(spark, source, path, fields, summary, add_up)
+    influence = Influence(["category", "device"], "window_start", "window_start", WINDOW)
+    refresh = Refresh(_view_counts(spark, path, fields, period), summary, add_up, influence, period)
+    job = StreamJob([source], _single_views(fields, zone), refresh, f"{path}/checkpoint")
+    return LiveTable(job, refresh.read)
 
 
 def trending_products(
-    spark: SparkSession, source: Source, path: str, size: int = 5, period: timedelta = HOUR
+    spark: SparkSession,
+    source: Source,
+    path: str,
+    size: int = 5,
+    period: timedelta = HOUR,
+    zone: str = "UTC",
 ) -> LiveTable:
     """The ``size`` most viewed products of each window, with their views in the window before."""
-    lists = UpsertTable(
+    lists = report_table(
         spark,
         f"{path}/trending_products",
         "window_start timestamp_ntz, product_rank int, product_id string, view_count bigint, "
         "previous_count bigint",
+        ["window_start", "product_rank"],
         by_period("window_start", period),
     )
 
@@ -70,31 +78,32 @@ def trending_products(
         listed = top.join(before, ["window_start", "product_id"], "left")
         return listed.fillna({"previous_count": 0})
 
-    reach = range(math.ceil(WINDOW / period) + 1)
-    return _from_view_counts(spark, source, path, ["product_id"], lists, rank, reach)
+    fields = ["product_id"]
+    influence = Influence([], "window_start", "window_start", WINDOW, reach=(0, 1))
+    refresh = Refresh(_view_counts(spark, path, fields, period), lists, rank, influence, period)
+    job = StreamJob([source], _single_views(fields, zone), refresh, f"{path}/checkpoint")
+    return LiveTable(job, refresh.read)
 
 
-def _from_view_counts(
-    spark: SparkSession,
-    source: Source,
-    path: str,
-    fields: list[str],
-    report: UpsertTable,
-    derive: Step,
-    reach: Sequence[int] = (0,),
-) -> LiveTable:
-    """Keep view counts per window and ``fields``, and a report that is derived from them."""
+def _view_counts(
+    spark: SparkSession, path: str, fields: list[str], period: timedelta
+) -> UpsertTable:
+    """The table of views per window and ``fields``."""
     columns = [_BOUNDS_SCHEMA, *(f"{name} string" for name in fields), "view_count bigint"]
-    counts = UpsertTable(spark, f"{path}/view_counts", ", ".join(columns), report.layout)
-
-    def single_views(messages: DataFrame) -> DataFrame:
-        return with_window(timed_events(messages, VIEW, fields)).withColumn("view_count", F.lit(1))
 
     def combine(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*BOUNDS, *fields).agg(F.sum("view_count").alias("view_count"))
 
-    refresh = Refresh(counts, report, derive, combine, combine, reach)
-    return LiveTable(StreamJob([source], single_views, refresh, f"{path}/checkpoint"), report.read)
+    layout = by_period("window_start", period)
+    return UpsertTable(spark, f"{path}/view_counts", ", ".join(columns), layout, combine)
+
+
+def _single_views(fields: list[str], zone: str) -> Step:
+    def decode(messages: DataFrame) -> DataFrame:
+        views = with_window(timed_events(messages, VIEW, fields, zone))
+        return views.select(*BOUNDS, *fields, F.lit(1).alias("view_count"))
+
+    return decode
 
 
 def estimated_audience(
@@ -103,6 +112,7 @@ def estimated_audience(
     path: str,
     window: timedelta = WINDOW,
     delay: timedelta | None = None,
+    zone: str = "UTC",
 ) -> LiveTable:
     """Events and estimated distinct users and sessions per window, from two fixed-size sketches.
 
@@ -115,7 +125,7 @@ def estimated_audience(
     )
 
     def counts(messages: DataFrame) -> DataFrame:
-        events = timed_events(messages, ACTIVITY, ["user_id", "session_id"])
+        events = timed_events(messages, ACTIVITY, ["user_id", "session_id"], zone)
         return group_by_window(events, length=window, delay=delay).agg(
             F.count("*").alias("event_count"),
             F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.functions.times import MICROSECOND, floor_divide, period_number
+from tillwatch.operators.revisions import newest_revisions
 from tillwatch.sinks.base import AppendTable, Batch
-from tillwatch.sinks.upsert import UpsertTable
+from tillwatch.sinks.upsert import Layout, Step, UpsertTable, unchanged
 from tillwatch.storage import cached
 
-Step = Callable[[DataFrame], DataFrame]
-
-_ROWS_PER_FILE = 250_000
-
-
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 @dataclass(frozen=True)
 class Append:
@@ -36,44 +31,97 @@ class Append:
                 return
             if self.preview_rows:
                 rows.show(self.preview_rows, truncate=False)
-            self.table.append(rows.coalesce(math.ceil(size / _ROWS_PER_FILE)), batch)
+            self.table.append(rows.coalesce(self.table.writers(size)), batch)
 
 
 @dataclass(frozen=True)
 class Merge:
-    """Reduces every batch with ``summarize`` and merges it into a table with ``combine``."""
+    """Reduces every batch with ``summarize`` and merges it into a table."""
 
     table: UpsertTable
-    summarize: Step
-    combine: Step
+    summarize: Step = unchanged
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.merge(self.summarize(rows), self.combine, batch)
+        if self.table.has(batch):
+            # A replayed batch must still run, so that each partition commits its state.
+            rows.count()
+        self.table.merge(self.summarize(rows), batch)
+
+
+@dataclass(frozen=True)
+class Influence:
+    """The rows of a report that a fact can change.
+
+    Time is cut into slots of length ``slot``. A fact whose ``fact_time`` is in slot s bears on the
+    rows with the same ``keys`` whose ``report_time`` is in slot s + n, for every n in ``reach``.
+    """
+
+    keys: Sequence[str]
+    fact_time: str
+    report_time: str
+    slot: timedelta
+    reach: Sequence[int] = (0,)
+
+    def cell(self, time: str) -> Column:
+        return F.struct(period_number(time, self.slot).alias("slot"), *self.keys)
+
+    def periods(self, cells: DataFrame, period: timedelta) -> list[int]:
+        """The numbers of the periods that the slots of ``cells`` overlap."""
+        slot, length = self.slot // MICROSECOND, period // MICROSECOND
+        first, last = F.col("cell.slot") * slot, (F.col("cell.slot") + 1) * slot - 1
+        numbers = F.explode(F.sequence(floor_divide(first, length), floor_divide(last, length)))
+        return [number for (number,) in cells.select(numbers).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """Merges every batch into a table of facts and recomputes the report's affected periods.
+    """Adds every batch to a table of facts and recomputes the report rows under its ``influence``.
 
     This serves results that a streaming aggregate cannot hold, such as ranks, distinct counts and
-    nearest matches. Since no watermark is involved, a message of any age corrects its period.
-
-    Both tables are partitioned by the same numbered periods. Facts of period p bear on the report
-    for the periods p + n, for every n in ``reach``.
+    nearest matches. Since no watermark is involved, a message of any age corrects the report.
+    ``facts`` is divided by ``period`` of fact time, and ``report`` is a ``report_table``.
     """
 
     facts: UpsertTable
     report: UpsertTable
     derive: Step
-    summarize: Step = unchanged
-    combine: Step = unchanged
-    reach: Sequence[int] = (0,)
-    touched: Callable[[DataFrame], set[int]] | None = None
+    influence: Influence
+    period: timedelta
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        changed = self.facts.merge(self.summarize(rows), self.combine, batch, self.touched)
-        stale = {period + step for period in changed for step in self.reach}
-        if stale:
-            needed = {period - step for period in stale for step in self.reach}
-            fresh = self.derive(self.facts.read(needed))
-            self.report.replace(fresh.where(self.report.layout.number.isin(stale)), stale, batch)
+        if self.facts.is_empty():
+            self.facts.merge(rows, batch)
+            self._publish(self.derive(self.facts.read()), batch)
+            return
+        influence = self.influence
+        of_fact, of_row = map(influence.cell, (influence.fact_time, influence.report_time))
+        stale = _shifted(rows.select(of_fact.alias("cell")), influence.reach)
+        needed = _shifted(stale, [-step for step in influence.reach])
+        with cached(rows), cached(stale):
+            self.facts.merge(rows, batch)
+            stored = self.facts.read(influence.periods(needed, self.period))
+            with cached(stored.join(needed, of_fact == F.col("cell"), "left_semi")) as related:
+                fresh = self.derive(related).join(stale, of_row == F.col("cell"), "left_semi")
+                self._publish(fresh, batch)
+
+    def read(self) -> DataFrame:
+        return self.report.read().drop("revision")
+
+    def _publish(self, fresh: DataFrame, batch: Batch) -> None:
+        self.report.merge(fresh.withColumn("revision", F.lit(self.report.version)), batch)
+
+
+def report_table(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str], layout: Layout
+) -> UpsertTable:
+    """A table for ``Refresh``, in which a recomputed row replaces that with the same ``keys``."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return newest_revisions(rows, keys, ["revision"])
+
+    return UpsertTable(spark, path, f"{schema}, revision bigint", layout, newest)
+
+
+def _shifted(cells: DataFrame, steps: Sequence[int]) -> DataFrame:
+    moved = [F.col("cell").withField("slot", F.col("cell.slot") + step) for step in steps]
+    return cells.select(F.explode(F.array(*moved)).alias("cell")).distinct()

@@ -64,7 +64,9 @@ def quarantine(
     return Intake(kind, valid, rejected, fault, fault_name)
 
 
-def validation(spark: SparkSession, source: Source, path: str, kind: EventKind) -> LiveTable:
+def validation(
+    spark: SparkSession, source: Source, path: str, kind: EventKind, zone: str = "UTC"
+) -> LiveTable:
     """A topic's quarantine under the shop's rules.
 
     An order is kept with the first ``reason`` against it, other events with all ``failed_fields``.
@@ -73,7 +75,7 @@ def validation(spark: SparkSession, source: Source, path: str, kind: EventKind)
         intake = quarantine(spark, kind, path, order_fault())
     else:
         intake = quarantine(spark, kind, path, failed_fields(kind), "failed_fields")
-    return LiveTable(intake.job(source, f"{path}/checkpoint"), intake.rejected.read)
+    return LiveTable(intake.job(source, f"{path}/checkpoint", zone), intake.rejected.read)
 
 
 def landing(spark: SparkSession, kind: EventKind, path: str) -> Intake:

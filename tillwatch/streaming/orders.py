@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from tillwatch.operators.rolling import trailing_counts
 from tillwatch.operators.skew import salted_join
 from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
-from tillwatch.streaming.delivery import Refresh
+from tillwatch.streaming.delivery import Influence, Refresh, report_table
 from tillwatch.streaming.jobs import LiveTable, StreamJob
 
 
@@ -28,6 +27,7 @@ def order_bursts(
     at_least: int = 5,
     within: timedelta = timedelta(minutes=5),
     period: timedelta = HOUR,
+    zone: str = "UTC",
 ) -> LiveTable:
     """An alert for each instant at which a user has placed ``at_least`` orders ``within`` a span.
 
@@ -38,20 +38,20 @@ def order_bursts(
         f"{path}/orders",
         "order_id string, user_id string, event_time timestamp_ntz",
         by_period("event_time", period),
+        lambda rows: rows.distinct(),
     )
-    alerts = UpsertTable(
+    alerts = report_table(
         spark,
         f"{path}/burst_alerts",
         "user_id string, alert_time timestamp_ntz, recent_orders bigint, burst_start timestamp_ntz",
+        ["user_id", "alert_time"],
         by_period("alert_time", period),
     )
 
     def identified(messages: DataFrame) -> DataFrame:
         ids = ["order_id", "user_id"]
-        return timed_events(messages, ORDER, ids).where(present(*ids)).select(*ids, "event_time")
-
-    def without_repeats(rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+        placed = timed_events(messages, ORDER, ids, zone)
+        return placed.where(present(*ids)).select(*ids, "event_time")
 
     def bursts(rows: DataFrame) -> DataFrame:
         counts = trailing_counts(rows, ["user_id"], within)
@@ -59,9 +59,9 @@ def order_bursts(
             {"event_time": "alert_time", "recent": "recent_orders", "since": "burst_start"}
         )
 
-    reach = range(math.ceil(within / period) + 1)
-    refresh = Refresh(orders, alerts, bursts, without_repeats, without_repeats, reach)
-    return LiveTable(StreamJob([source], identified, refresh, f"{path}/checkpoint"), alerts.read)
+    influence = Influence(["user_id"], "event_time", "alert_time", within, reach=(0, 1))
+    refresh = Refresh(orders, alerts, bursts, influence, period)
+    return LiveTable(StreamJob([source], identified, refresh, f"{path}/checkpoint"), refresh.read)
 
 
 def checkout_matches(
@@ -71,12 +71,15 @@ def checkout_matches(
     path: str,
     within: timedelta = timedelta(minutes=10),
     period: timedelta = HOUR,
+    zone: str = "UTC",
+    order_zone: str = "UTC",
 ) -> LiveTable:
     """Each checkout message with its user's first order ``within`` a span after it, or nulls.
 
     A stream-stream join would pair every checkout of a shared account with all of its orders in
     reach, in one task, and would drop late messages. Both streams land in one table instead, and
-    the periods that a batch touches are matched again, whichever stream brought the news.
+    the checkouts near a batch's events are matched again, whichever stream brought the news.
+    ``zone`` is that of activity times without an offset, and ``order_zone`` that of such orders.
     """
     events = UpsertTable(
         spark,
@@ -85,18 +88,19 @@ def checkout_matches(
         "event_time timestamp_ntz, order_id string, amount double",
         by_period("event_time", period),
     )
-    matches = UpsertTable(
+    matches = report_table(
         spark,
         f"{path}/checkout_matches",
         "partition_id bigint, msg_offset bigint, user_id string, checkout_time timestamp_ntz, "
         "order_id string, order_time timestamp_ntz, amount double",
+        ["partition_id", "msg_offset"],
         by_period("checkout_time", period),
     )
 
     def both(activity_messages: DataFrame, order_messages: DataFrame) -> DataFrame:
-        steps = timed_events(activity_messages, ACTIVITY, ["user_id", "event_type"])
+        steps = timed_events(activity_messages, ACTIVITY, ["user_id", "event_type"], zone)
         checkouts = steps.where(F.col("event_type") == "checkout")
-        placed = timed_events(order_messages, ORDER, ["user_id", "order_id", "amount"])
+        placed = timed_events(order_messages, ORDER, ["user_id", "order_id", "amount"], order_zone)
         united = placed.unionByName(checkouts, allowMissingColumns=True)
         return united.where(present("user_id")).select(
             F.isnull("event_type").alias("is_order"),
@@ -123,6 +127,7 @@ def checkout_matches(
             "match.amount",
         )
 
-    refresh = Refresh(events, matches, match, reach=range(-math.ceil(within / period), 1))
+    influence = Influence(["user_id"], "event_time", "checkout_time", within, reach=(-1, 0))
+    refresh = Refresh(events, matches, match, influence, period)
     job = StreamJob([activity, orders], both, refresh, f"{path}/checkpoint")
-    return LiveTable(job, matches.read)
+    return LiveTable(job, refresh.read)

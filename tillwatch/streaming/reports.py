@@ -13,7 +13,10 @@ from tillwatch.streaming.jobs import LiveTable
 
 @dataclass(frozen=True)
 class LiveReport:
-    """``build`` takes a session, a source for each of ``kinds`` and the report's own folder."""
+    """``build`` takes a session, a source for each of ``kinds`` and the report's own folder.
+
+    The zone of times without an offset is ``zone`` for the first kind and ``KIND_zone`` for others.
+    """
 
     build: Callable[..., LiveTable]
     kinds: tuple[EventKind, ...]

@@ -14,9 +14,9 @@ from tillwatch.operators.messages import timed_events
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.operators.windows import BOUNDS, with_window
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable, by_hash, by_period
+from tillwatch.sinks.upsert import UpsertTable, by_hash, by_period, unchanged
 from tillwatch.sources.base import Source
-from tillwatch.streaming.delivery import Append, Merge, unchanged
+from tillwatch.streaming.delivery import Append, Merge
 from tillwatch.streaming.jobs import LiveTable, StreamJob
 
 
@@ -26,6 +26,7 @@ def sliding_revenue(
     path: str,
     length: timedelta = 3 * WINDOW,
     slide: timedelta = WINDOW,
+    zone: str = "UTC",
 ) -> LiveTable:
     """Order count and amounts per category in windows of ``length`` that start every ``slide``.
 
@@ -41,8 +42,8 @@ def sliding_revenue(
     )
 
     def totals(messages: DataFrame) -> DataFrame:
-        orders = with_window(timed_events(messages, ORDER, ["category", "amount"]), length, slide)
-        return orders.groupBy(keys).agg(
+        orders = timed_events(messages, ORDER, ["category", "amount"], zone)
+        return with_window(orders, length, slide).groupBy(keys).agg(
             F.count("*").alias("order_count"),
             F.sum("amount").alias("total_revenue"),
             F.avg("amount").alias("avg_amount"),
@@ -64,13 +65,6 @@ def catalog_checked_revenue(
     Orders are added up per product before the lookup, so a best-seller cannot skew the join even
     when the catalog is too large to broadcast.
     """
-    table = UpsertTable(
-        spark,
-        f"{path}/catalog_revenue",
-        "order_date date, catalog_category string, status string, order_count bigint, "
-        "total_revenue double",
-        by_period("order_date", 13 * WEEK),
-    )
     catalog = products.select("product_id", F.col("category").alias("catalog_category"))
 
     def combine(parts: DataFrame) -> DataFrame:
@@ -92,28 +86,31 @@ def catalog_checked_revenue(
         )
         return combine(per_product.join(catalog, "product_id", "left").withColumn("status", status))
 
-    job = StreamJob([orders], unchanged, Merge(table, summarize, combine), f"{path}/checkpoint")
+    table = UpsertTable(
+        spark,
+        f"{path}/catalog_revenue",
+        "order_date date, catalog_category string, status string, order_count bigint, "
+        "total_revenue double",
+        by_period("order_date", 13 * WEEK),
+        combine,
+    )
+    job = StreamJob([orders], unchanged, Merge(table, summarize), f"{path}/checkpoint")
     return LiveTable(job, table.read)
 
 
-def buyer_profiles(spark: SparkSession, source: Source, path: str, buckets: int = 8) -> LiveTable:
+def buyer_profiles(
+    spark: SparkSession, source: Source, path: str, buckets: int = 4, zone: str = "UTC"
+) -> LiveTable:
     """Each buyer's running totals, first and last order, and the payment method of the last.
 
     The table remembers where the last order stood in the topic, so an older order that arrives
-    later cannot replace its payment method. A batch rewrites the hash ``buckets`` of its buyers.
+    later cannot replace its payment method. A batch writes one row per buyer in it. With several
+    hash ``buckets``, a lookup of one buyer needs to read only one of them.
     """
-    table = UpsertTable(
-        spark,
-        f"{path}/buyer_profiles",
-        "user_id string, order_count bigint, total_revenue double, first_order timestamp_ntz, "
-        "last_order timestamp_ntz, last_partition_id bigint, last_msg_offset bigint, "
-        "last_payment_method string",
-        by_hash("user_id", buckets),
-    )
     place = ("last_partition_id", "last_msg_offset")
 
     def single_orders(messages: DataFrame) -> DataFrame:
-        orders = timed_events(messages, ORDER, ["user_id", "amount", "payment_method"])
+        orders = timed_events(messages, ORDER, ["user_id", "amount", "payment_method"], zone)
         return orders.where(present("user_id")).select(
             "user_id",
             F.lit(1).alias("order_count"),
@@ -134,5 +131,14 @@ def buyer_profiles(spark: SparkSession, source: Source, path: str, buckets: int
         )
         return merged.select("*", "last.*").drop("last")
 
-    job = StreamJob([source], single_orders, Merge(table, combine, combine), f"{path}/checkpoint")
+    table = UpsertTable(
+        spark,
+        f"{path}/buyer_profiles",
+        "user_id string, order_count bigint, total_revenue double, first_order timestamp_ntz, "
+        "last_order timestamp_ntz, last_partition_id bigint, last_msg_offset bigint, "
+        "last_payment_method string",
+        by_hash("user_id", buckets),
+        combine,
+    )
+    job = StreamJob([source], single_orders, Merge(table), f"{path}/checkpoint")
     return LiveTable(job, lambda: table.read().drop(*place))

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ACTIVITY, STEPS, WINDOW
 from tillwatch.functions.ordering import nulls_last, present
-from tillwatch.functions.steps import reached, steps_taken
 from tillwatch.functions.times import (
+    DAY,
     HALF_HOUR,
-    HOUR,
     MICROSECOND,
-    duration_text,
     micros,
-    period_number,
     period_start,
     whole_seconds_between,
 )
@@ -26,18 +25,9 @@ from tillwatch.operators.summaries import ACTIVITY_SUMMARY
 from tillwatch.sinks.files import ParquetLog
 from tillwatch.sinks.upsert import UpsertTable, by_period
 from tillwatch.sources.base import Source
-from tillwatch.streaming.delivery import Append, Refresh
+from tillwatch.streaming.delivery import Merge
 from tillwatch.streaming.jobs import LARGE_STATE, LiveTable, StreamJob
-
-# Merging a session's events within each task keeps a crawler's session out of a single task.
-_SETTINGS = {
-    **LARGE_STATE,
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# Watermarks start in 1970 and would drop earlier times even from a first backlog. The clock of the
-# session windows therefore runs exactly 2,000 years ahead, which shows only in progress reports.
-_CLOCK_LEAD = timedelta(days=730_485)
+from tillwatch.streaming.session_windows import SessionWindows
 
 _FUNNEL_COUNTS = ("logged_in", "searched", "carted", "checked_out", "logged_out")
 
@@ -48,8 +38,12 @@ def closed_sessions(
     path: str,
     idle: timedelta = HALF_HOUR,
     delay: timedelta = ACTIVITY_SUMMARY.delay,
+    zone: str = "UTC",
 ) -> LiveTable:
-    """Each session of a user, appended once when the watermark shows it has been ``idle``."""
+    """Each session of a user, appended once when the watermark shows it has been ``idle``.
+
+    Messages that come too late to count go to ``path/late_messages``.
+    """
     table = ParquetLog(
         spark,
         f"{path}/closed_sessions",
@@ -57,18 +51,20 @@ def closed_sessions(
         "session_end timestamp_ntz, event_count bigint, session_duration_seconds bigint",
     )
 
-    def sessions(messages: DataFrame) -> DataFrame:
-        events = _watched(_session_events(messages, "user_id"), delay)
+    def events(messages: DataFrame) -> DataFrame:
+        return _session_events(messages, zone, "user_id")
+
+    def summarize(sessions: GroupedData) -> DataFrame:
         start, end = F.min("event_time"), F.max("event_time")
-        session = F.session_window("clock", duration_text(idle))
-        return events.groupBy("session_id", "user_id", session).agg(
+        return sessions.agg(
             start.alias("session_start"),
             end.alias("session_end"),
             F.count("*").alias("event_count"),
             whole_seconds_between(start, end).alias("session_duration_seconds"),
         )
 
-    job = StreamJob([source], sessions, Append(table), f"{path}/checkpoint", settings=_SETTINGS)
+    windows = SessionWindows(events, ["session_id", "user_id"], idle, delay)
+    job = windows.job(spark, source, summarize, table, path)
     return LiveTable(job, lambda: table.read().drop("batch_id"))
 
 
@@ -78,11 +74,13 @@ def abandoned_carts(
     path: str,
     patience: timedelta = HALF_HOUR,
     delay: timedelta = ACTIVITY_SUMMARY.delay,
+    zone: str = "UTC",
 ) -> LiveTable:
     """An alert for each cart that is neither added to nor checked out within ``patience``.
 
     Additions and checkouts share a session window for as long as they follow each other within
-    ``patience``. A cart is therefore abandoned exactly if its window ends on an addition.
+    ``patience``. A cart is therefore abandoned exactly if its window ends on an addition. Messages
+    that come too late to count go to ``path/late_messages``.
     """
     table = ParquetLog(
         spark,
@@ -90,78 +88,65 @@ def abandoned_carts(
         "session_id string, cart_time timestamp_ntz, alert_time timestamp_ntz, user_id string",
     )
 
-    def alerts(messages: DataFrame) -> DataFrame:
-        events = _session_events(messages, "user_id", "event_type")
-        events = _watched(cart_events(events), delay)
-        # A window closes when the watermark reaches its end, but a checkout at that very instant
-        # would still save the cart. So windows lie a microsecond later, under the same watermark.
-        watermark = events.schema["clock"].metadata
-        later = (F.col("clock") + MICROSECOND).alias("clock", metadata=watermark)
-        events = events.select("session_id", "user_id", "event_type", "event_time", later)
+    def events(messages: DataFrame) -> DataFrame:
+        return cart_events(_session_events(messages, zone, "user_id", "event_type"))
 
-        window = F.session_window("clock", duration_text(patience))
+    def alerts(sessions: GroupedData) -> DataFrame:
         latest_first = F.struct(-micros("event_time"), nulls_last("user_id"))
         owner = F.min_by("user_id", if_addition(latest_first)).alias("user_id")
-        abandoned = unpaid_carts(events.groupBy("session_id", window), owner)
-        return abandoned.withColumn("alert_time", F.col("cart_time") + patience)
+        return unpaid_carts(sessions, owner).withColumn("alert_time", F.col("cart_time") + patience)
 
-    job = StreamJob([source], alerts, Append(table), f"{path}/checkpoint", settings=_SETTINGS)
+    # A window closes when the watermark reaches its end, but a checkout at that very instant would
+    # still save the cart. So windows lie a microsecond later, under the same watermark.
+    windows = SessionWindows(events, ["session_id"], patience, delay, shift=MICROSECOND)
+    job = windows.job(spark, source, alerts, table, path)
     return LiveTable(job, lambda: table.read().drop("batch_id"))
 
 
 def login_funnel(
-    spark: SparkSession, source: Source, path: str, period: timedelta = HOUR
+    spark: SparkSession, source: Source, path: str, period: timedelta = DAY, zone: str = "UTC"
 ) -> LiveTable:
     """The sessions that reach each step, per window of their first login, in any arrival order.
 
-    The state store keeps each session's steps and first login. An earlier login that arrives late
-    moves the session to another window, so the state also lists the periods that held a login,
-    and those are the ones recounted.
+    The state store keeps the batch in which each step and each login of a session arrived, which
+    tells how the session counted before the current batch and how it counts now. Only that
+    difference is added to the table, also when a late, earlier login moves the session.
     """
-    layout = by_period("window_start", period)
-    counts_schema = ", ".join(f"{name} bigint" for name in _FUNNEL_COUNTS)
-    funnel = UpsertTable(
-        spark, f"{path}/funnel", f"window_start timestamp_ntz, {counts_schema}", layout
-    )
-    sessions = UpsertTable(
-        spark, f"{path}/steps", "session_id string, window_start timestamp_ntz, steps int", layout
-    )
-
-    def progress(messages: DataFrame) -> DataFrame:
-        login = F.when(F.col("event_type") == STEPS[0], period_start("event_time", WINDOW))
-        events = _session_events(messages, "event_type")
-        changed = events.groupBy("session_id").agg(
-            F.min(login).alias("window_start"),
-            steps_taken().alias("steps"),
-            F.collect_set(period_number(login, period)).alias("login_periods"),
-        )
-        return changed.where(present("window_start"))
-
-    def login_periods(changes: DataFrame) -> set[int]:
-        periods = changes.select(F.explode("login_periods")).distinct()
-        return {number for (number,) in periods.collect()}
 
-    def latest_progress(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("session_id").agg(
-            F.min("window_start").alias("window_start"), F.bit_or("steps").alias("steps")
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("window_start").agg(*[F.sum(n).alias(n) for n in _FUNNEL_COUNTS])
+
+    def changes(messages: DataFrame) -> DataFrame:
+        # In a stream this is the batch's time, which the checkpoint keeps for a replay.
+        events = _session_events(messages, zone, "event_type").withColumn("batch", F.now())
+        step = F.col("event_type")
+        login = F.struct(period_start("event_time", WINDOW).alias("window_start"), "batch")
+        sessions = events.groupBy("session_id").agg(
+            F.max("batch").alias("now"),
+            F.collect_set(F.when(step == STEPS[0], login)).alias("logins"),
+            *[F.min(F.when(step == name, F.col("batch"))).alias(name) for name in STEPS],
         )
-
-    def count_steps(rows: DataFrame) -> DataFrame:
-        counts = [
-            F.count_if(reached("steps", number)).alias(name)
-            for number, name in enumerate(_FUNNEL_COUNTS, start=1)
-        ]
-        return rows.groupBy("window_start").agg(*counts)
-
-    refresh = Refresh(sessions, funnel, count_steps, combine=latest_progress, touched=login_periods)
-    job = StreamJob([source], progress, refresh, f"{path}/checkpoint", "update", LARGE_STATE)
-    return LiveTable(job, funnel.read)
-
-
-def _session_events(messages: DataFrame, *fields: str) -> DataFrame:
-    return timed_events(messages, ACTIVITY, ["session_id", *fields]).where(present("session_id"))
-
-
-def _watched(events: DataFrame, delay: timedelta) -> DataFrame:
-    clocked = events.withColumn("clock", F.col("event_time").cast("timestamp") + _CLOCK_LEAD)
-    return clocked.withWatermark("clock", duration_text(delay))
+        now = F.col("now")
+        both = F.array(_standing(now, weight=1), _standing(now - MICROSECOND, weight=-1))
+        return sessions.select(F.inline(both)).where(present("window_start"))
+
+    schema = ", ".join(["window_start timestamp_ntz", *(f"{n} bigint" for n in _FUNNEL_COUNTS)])
+    funnel = UpsertTable(spark, f"{path}/funnel", schema, by_period("window_start", period), add_up)
+    job = StreamJob([source], changes, Merge(funnel), f"{path}/checkpoint", "update", LARGE_STATE)
+    return LiveTable(job, lambda: funnel.read().where(F.col("logged_in") > 0))
+
+
+def _standing(batch: Column, weight: int) -> Column:
+    """A session's window, and ``weight`` for each step that it had reached, up to ``batch``."""
+    logins = F.filter("logins", lambda login: login.batch <= batch)
+    taken = [F.col(step) <= batch for step in STEPS]
+    counts = [
+        F.when(reduce(and_, taken[:number]), weight).otherwise(0).alias(name)
+        for number, name in enumerate(_FUNNEL_COUNTS, start=1)
+    ]
+    return F.struct(F.array_min(logins.window_start).alias("window_start"), *counts)
+
+
+def _session_events(messages: DataFrame, zone: str, *fields: str) -> DataFrame:
+    events = timed_events(messages, ACTIVITY, ["session_id", *fields], zone)
+    return events.where(present("session_id"))

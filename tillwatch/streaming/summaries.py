@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.events import ORDER
-from tillwatch.functions.times import DAY
+from tillwatch.functions.times import DAY, moment
 from tillwatch.operators.messages import timed_events
-from tillwatch.operators.summaries import ORDER_SUMMARY, SUMMARIES, Summary
+from tillwatch.operators.summaries import ORDER_SUMMARY, Summary
 from tillwatch.sinks.base import AppendTable
 from tillwatch.sinks.database import Database, DatabaseTable
 from tillwatch.sinks.files import ParquetLog
-from tillwatch.sinks.upsert import UpsertTable, by_period
+from tillwatch.sinks.upsert import UpsertTable, by_period, unchanged
 from tillwatch.sources.base import Source
-from tillwatch.streaming.delivery import Append, Merge, unchanged
+from tillwatch.storage import Folder
+from tillwatch.streaming.delivery import Append, Merge
 from tillwatch.streaming.jobs import LARGE_STATE, LiveTable, StreamJob, run_jobs
 
 
@@ -28,19 +29,31 @@ def summary_log(
     target: str | Database,
     name: str | None = None,
     connections: int = 1,
+    column_types: Mapping[str, str] | None = None,
+    rejects: str | None = None,
+    track_runs: bool = False,
 ) -> AppendTable:
-    """The table of a summary's revisions, in a folder or a database."""
+    """The table of a summary's revisions, in a folder or a database.
+
+    A new database table gets ``column_types``, and revisions that do not fit its types go to a
+    table of the same name in the folder ``rejects``. With ``track_runs`` it has a ``run_start``.
+    """
     name = name or summary.table
-    if isinstance(target, Database):
-        return DatabaseTable(spark, target, name, summary.schema, connections)
-    return ParquetLog(spark, f"{target}/{name}", summary.schema)
+    schema = f"{summary.schema}, run_start timestamp_ntz" if track_runs else summary.schema
+    if not isinstance(target, Database):
+        return ParquetLog(spark, f"{target}/{name}", schema)
+    rejected = ParquetLog(spark, f"{rejects}/{name}", schema) if rejects else None
+    return DatabaseTable(
+        spark, target, name, schema, connections, column_types, rejected, split_by="window_start"
+    )
 
 
 def summary_table(
     spark: SparkSession, summary: Summary, path: str, period: timedelta = DAY
 ) -> UpsertTable:
-    """The table with one current row per group. A merge rewrites only the periods it touches."""
-    return UpsertTable(spark, path, summary.schema, by_period("window_start", period))
+    """The table with one current row per group. A merge writes only the groups that changed."""
+    layout = by_period("window_start", period)
+    return UpsertTable(spark, path, summary.schema, layout, summary.combine)
 
 
 def summary_job(
@@ -51,15 +64,22 @@ def summary_job(
     *,
     preview: bool = False,
     closed_only: bool = False,
+    run_start: datetime | None = None,
 ) -> StreamJob:
     """Append the running totals of each batch's changed groups to ``log``.
 
     With ``closed_only`` a group is written just once instead, when the watermark closes its window.
+    A ``run_start`` is stored with every revision, for a log that tracks runs.
     """
+
+    def revisions(messages: DataFrame) -> DataFrame:
+        totals = summary.of_messages(messages)
+        return totals.withColumn("run_start", moment(run_start)) if run_start else totals
+
     per_user = "user_id" in summary.dimensions
     return StreamJob(
         sources=[source],
-        transform=summary.of_messages,
+        transform=revisions,
         write=Append(log, summary.preview_rows if preview else 0),
         checkpoint=checkpoint,
         output_mode="append" if closed_only else "update",
@@ -68,6 +88,14 @@ def summary_job(
     )
 
 
+def run_start_of(spark: SparkSession, checkpoint: str, now: datetime | None = None) -> datetime:
+    """When the run on ``checkpoint`` began, in UTC. A new checkpoint notes ``now`` for good."""
+    folder = Folder(spark, checkpoint)
+    if not folder.exists("run_start.txt"):
+        folder.write_text("run_start.txt", str(now or datetime.now(UTC).replace(tzinfo=None)))
+    return datetime.fromisoformat(folder.read_text("run_start.txt"))
+
+
 def catch_up(
     spark: SparkSession,
     summary: Summary,
@@ -89,8 +117,7 @@ def catch_up(
 
 def upsert_job(summary: Summary, source: Source, table: UpsertTable, checkpoint: str) -> StreamJob:
     """Merge each batch into ``table``. The table is the only state, so no message is too late."""
-    merge = Merge(table, summary.of_messages, summary.combine)
-    return StreamJob([source], unchanged, merge, checkpoint)
+    return StreamJob([source], unchanged, Merge(table, summary.of_messages), checkpoint)
 
 
 def deduplicated_order_job(
@@ -115,19 +142,29 @@ def deduplicated_order_job(
         )
         return seen.where("is_new").select("first.*")
 
-    merge = Merge(table, summary.of_events, summary.combine)
+    merge = Merge(table, summary.of_events)
     return StreamJob([source], first_messages, merge, checkpoint, "update", LARGE_STATE)
 
 
-def deduplicated_orders(spark: SparkSession, source: Source, path: str) -> LiveTable:
+def deduplicated_orders(
+    spark: SparkSession, source: Source, path: str, zone: str = "UTC"
+) -> LiveTable:
     """The order summary with one current row per group and each order id counted once."""
     table = summary_table(spark, ORDER_SUMMARY, f"{path}/{ORDER_SUMMARY.table}")
-    return LiveTable(deduplicated_order_job(source, table, f"{path}/checkpoint"), table.read)
+    summary = replace(ORDER_SUMMARY, zone=zone)
+    job = deduplicated_order_job(source, table, f"{path}/checkpoint", summary)
+    return LiveTable(job, table.read)
 
 
 @dataclass(frozen=True)
 class LiveSummaries:
-    """Summary jobs under one configuration, each with its own source and its own checkpoint."""
+    """Summary jobs under one configuration, each with its own source and its own checkpoint.
+
+    ``column_types`` holds those of ``summary_log`` by kind of event. With ``track_runs`` the totals
+    of a run on a new checkpoint are added to those of earlier runs, so it must not read their
+    messages again. Without, a group shows the run with the greater count, which is right if the new
+    run reads the topic from its beginning.
+    """
 
     sources: Mapping[Summary, Source]
     target: str | Database
@@ -135,29 +172,47 @@ class LiveSummaries:
     connections: int = 1
     preview: bool = False
     interval: timedelta | None = None
+    column_types: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    rejects: str | None = None
+    track_runs: bool = False
 
     def run(self, spark: SparkSession, until_stopped: bool = True) -> None:
         """Create missing tables and run all jobs; a failure of one ends all and is raised."""
+        logs = {summary: self.log(spark, summary) for summary in self.sources}
+        set_up_tables(list(logs.values()))
         jobs = []
         for summary, source in self.sources.items():
-            log = self._log(spark, summary)
-            log.create()
             checkpoint = f"{self.checkpoints}/{summary.table}"
-            job = summary_job(summary, source, log, checkpoint, preview=self.preview)
+            start = run_start_of(spark, checkpoint) if self.track_runs else None
+            options = {"preview": self.preview, "run_start": start}
+            job = summary_job(summary, source, logs[summary], checkpoint, **options)
             jobs.append(replace(job, interval=self.interval))
         run_jobs(spark, jobs, until_stopped)
 
     def current(self, spark: SparkSession, summary: Summary) -> DataFrame:
-        return summary.current(self._log(spark, summary).read())
-
-    def _log(self, spark: SparkSession, summary: Summary) -> AppendTable:
-        return summary_log(spark, summary, self.target, connections=self.connections)
+        revisions = self.log(spark, summary).read()
+        if self.track_runs:
+            return summary.combine(summary.current_per_run(revisions))
+        return summary.current(revisions)
+
+    def log(self, spark: SparkSession, summary: Summary) -> AppendTable:
+        return summary_log(
+            spark,
+            summary,
+            self.target,
+            connections=self.connections,
+            column_types=self.column_types.get(summary.kind.name),
+            rejects=self.rejects,
+            track_runs=self.track_runs,
+        )
 
 
-def set_up_tables(spark: SparkSession, target: str | Database, reset: bool = False) -> None:
-    """Create the two summary tables where they are missing. Only ``reset`` empties them."""
-    for summary in SUMMARIES:
-        log = summary_log(spark, summary, target)
+def set_up_tables(logs: Sequence[AppendTable], reset: bool = False) -> None:
+    """Create the ``logs`` that are missing. Only ``reset`` empties them, in a database together."""
+    if all(isinstance(log, DatabaseTable) for log in logs):
+        DatabaseTable.set_up_together(logs, reset)
+        return
+    for log in logs:
         if reset:
             log.reset()
         else:
