@@ -23,19 +23,3 @@ def with_first_place(pieces: DataFrame) -> DataFrame:
     common = materialize(pieces.where(hot.match()))
     firsts = common.groupBy("digest").agg(F.min("place").alias("first"))
     return rare.unionByName(salted_join(common, firsts, ["digest"]))
-
-
-def first_occurrences(pieces: DataFrame, *details: str) -> DataFrame:
-    """Per ``digest`` of ``pieces``, the ``first`` of its places and the number of ``copies``.
-
-    ``details`` are further columns that follow from the digest. Every task reduces its own pieces
-    first, so a piece that is everywhere costs one row per task.
-    """
-    digests = pieces.groupBy("digest", *details)
-    return digests.agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-
-
-def later_occurrences(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The stored ``pieces`` whose ``place`` comes after the ``first`` one of their digest."""
-    repeated = firsts.where(F.col("copies") > 1).select("digest", "first")
-    return salted_join(pieces, repeated, ["digest"]).where(F.col("place") > F.col("first"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tillwatch.llm.batches import JoinedTexts, runs, slices
-from tillwatch.llm.documents import document_key, text_or_empty, unwrap, wrap
-from tillwatch.llm.repeats import first_occurrences, later_occurrences
+from tillwatch.llm.documents import document_key, text_or_empty, unwrap, with_notes, wrap
+from tillwatch.llm.repeats import with_first_place
 from tillwatch.storage import materialize
 
 LINE_END = r"\n"
@@ -97,27 +97,25 @@ def dedup_substrings(
 ) -> DataFrame:
     """Cut out of ``text`` every one of its ``units`` that has an earlier occurrence in the corpus.
 
-    Occurrences are ordered by ``rank`` (an expression over the row, nulls last), then by id, then by
-    place in the text. ``removed`` lists the cuts with their ``start`` and ``end`` in code points of
-    the original text, and where their first unit was first seen: ``first_doc_id``, ``first_start``.
-    ``removed_chars`` is their total length. Only digests and offsets are grouped, and the texts are
-    shuffled once.
+    Occurrences are ordered by ``rank`` (an expression over the row, nulls last), then by id, then
+    by place in the text. ``removed`` lists the cuts with their ``start`` and ``end`` in code points
+    of the original text, and where their first unit was first seen: ``first_doc_id``,
+    ``first_start``. ``removed_chars`` is their total length. Only digests and offsets are grouped,
+    and the texts are shuffled once.
 
     Every row is returned, even if nothing is left, and a null text becomes empty. A null id comes
     last. Rows that repeat rank, id and text are one document and get the same result; other ties
     are broken by a hash of the text. Texts may have any length. Other columns pass through unless a
     result has their name.
     """
-    rank = F.lit(0) if rank is None else rank
-    doc = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), document_key().alias("key"))
+    doc = document_key() if rank is None else document_key(rank)
     texts = docs.select(doc.alias("doc"), text_or_empty().alias("text"))
-    pieces = materialize(_pieces(texts, units))
-    later = later_occurrences(pieces, first_occurrences(pieces))
+    later = with_first_place(materialize(_pieces(texts, units))).where("place > first")
 
-    first = F.col("first.doc.key.doc_id").alias("first_doc_id"), F.col("first.start").alias("at")
-    cuts = F.sort_array(F.collect_set(F.struct("place.start", "end", *first)))
-    by_document = materialize(later.groupBy(F.col("place.doc").alias("doc")).agg(cuts.alias("cuts")))
-    marked = wrap(docs, doc=doc).join(by_document, "doc", "left")
+    first = F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("at")
+    cuts = F.sort_array(F.collect_set(F.struct("place.start", "end", *first))).alias("cuts")
+    by_document = later.groupBy(F.col("place").dropFields("start").alias("doc")).agg(cuts)
+    marked = with_notes(wrap(docs, doc=doc), materialize(by_document), "doc")
 
     cut = F.arrow_udf(_cut_all, from_arrow_type(_CUT))(text_or_empty("row.text"), "cuts")
     return unwrap(marked, text=cut.text, removed=cut.spans, removed_chars=cut.chars)
@@ -141,7 +139,7 @@ def _pieces(texts: DataFrame, units: Units) -> DataFrame:
 
     schema = texts.select("doc").schema.add("start", "integer").add("end", "integer")
     pieces = texts.mapInArrow(divide, schema.add("digest", "binary"))
-    return pieces.select(F.struct("doc", "start").alias("place"), "end", "digest")
+    return pieces.select(F.struct("doc.*", "start").alias("place"), "end", "digest")
 
 
 def _cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
