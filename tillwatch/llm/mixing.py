@@ -43,6 +43,7 @@ def mix_sources(
     block_words: int = 32,
     shards: int = 16,
     seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Decide how many words of each document a weighted mix of the ``source`` column takes.
 
@@ -55,17 +56,20 @@ def mix_sources(
 
     Adds ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats counted) and
     ``draws``, the epoch, shard and words of each use. The order is laid out in many lanes per
-    source, so a large source spreads over all tasks, and the result does not depend on their number.
-    Only the table with one row per source is ranked in a single task.
+    source, so a large source spreads over all tasks, and the result does not depend on their
+    number. Only the table with one row per source is ranked in a single task.
 
     The null source is a source like any other. A null or empty text has size 0 and is never drawn.
     A long text spans several blocks. Ids may be null or repeated, and repeated rows count each
-    time. Other columns pass through unless a result has their name.
+    time. Other columns pass through unless a result has their name. Without ``keep_text`` the
+    texts are left behind, and only numbers are shuffled.
     """
     lot = F.xxhash64(F.lit(seed), document_key())
     lane_bits = (_LANES_PER_TASK * shuffle_width(docs.sparkSession)).bit_length()
     lane = F.struct(F.col("source").alias("source"), F.shiftright(lot, 64 - lane_bits).alias("no"))
     rows = wrap(docs, lane=lane, lot=lot, size=word_count(text_or_empty()))
+    if not keep_text:
+        rows = materialize(rows.withColumn("row", F.col("row").dropFields("text")))
 
     lanes = materialize(rows.groupBy("lane").agg(F.sum("size").alias("lane_size")))
     sources = lanes.groupBy("lane.source").agg(F.sum("lane_size").alias("source_size"))
@@ -74,14 +78,15 @@ def mix_sources(
 
     in_lane = Window.partitionBy("lane").orderBy("lot", "row.doc_id")
     start = F.col("lane_start") + _sum_before(F.col("size"), in_lane)
-    placed = rows.join(materialize(_plan_lanes(lanes, stretches)), "lane").withColumn("start", start)
+    plan = materialize(_plan_lanes(lanes, stretches))
+    placed = rows.join(plan, "lane").withColumn("start", start)
     drawn = placed.withColumn("draws", _draws(F.col("start"), F.col("size")))
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unwrap(drawn, **results, taken=total(F.col("draws.words")), draws=F.col("draws"))
 
 
 def drawn_documents(mix: DataFrame) -> DataFrame:
-    """One row per draw of ``mix_sources``, with its ``epoch``, its ``shard`` and the ``text`` taken."""
+    """One row per draw of ``mix_sources``, with its ``epoch``, ``shard`` and ``text``."""
     draws = wrap(mix, draw=F.explode("draws"))
     text, count = F.col("row.text"), F.col("draw.words")
     pieces = F.split(text, f"(?<={WORD_CHARACTER})(?={BLANK})")

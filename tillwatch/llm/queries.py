@@ -55,14 +55,14 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that ``standard_mix`` takes of each document, and the shards they go to."""
-    mix = standard_mix(read_corpus_table(spark, data_dir))
+    mix = standard_mix(read_corpus_table(spark, data_dir), keep_text=False)
     shards = F.array_join(F.col("draws.shard").cast("array<string>"), ",").alias("shards")
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", shards)
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
-    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, none more than twice its own."""
-    return mix_sources(docs, weights_in_turn(5, 2, 1), budget=1.5, max_epochs=2)
+def standard_mix(docs: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Sources weigh 5, 2 and 1 in turn and share 150% of all words, none over twice its own."""
+    return mix_sources(docs, weights_in_turn(5, 2, 1), 1.5, max_epochs=2, keep_text=keep_text)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,9 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cleaned = dedup_substrings(read_corpus_table(spark, data_dir), Units(min_words=25))
     cuts = F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end))
-    return cleaned.select("doc_id", "removed_chars", F.array_join(cuts, ",").alias("removed"), "text")
+    return cleaned.select(
+        "doc_id", "removed_chars", F.array_join(cuts, ",").alias("removed"), "text"
+    )
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
     scored = train_toxicity(only_noted(docs, labels.where(~held_out), "doc_id")).score(docs)
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
