@@ -76,6 +76,16 @@ class Summary(ABC):
         """The summary as it stands after all revisions in ``log``."""
         return self.newest(log.select(*self.columns)).drop("revisions")
 
+    def current_per_run(self, log: DataFrame) -> DataFrame:
+        """Each group's newest revision per ``run_start``, in a log that several runs have written.
+
+        A run on a new checkpoint counts from zero. If the runs have read different messages,
+        ``combine`` adds these rows up to the summary.
+        """
+        recency = [self.counter, *self._tie_breaks()]
+        revisions = log.select(*self.columns, "run_start")
+        return newest_revisions(revisions, [*self.keys, "run_start"], recency).drop("revisions")
+
     def _add_up(self, groups: GroupedData) -> DataFrame:
         totals = self._totals()
         measures = [value.alias(name) for name, value in totals.items()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -26,8 +25,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_settings_lock = threading.RLock()
-
 
 def build_session(
     app_name: str = "tillwatch",
@@ -52,18 +49,17 @@ def configure(spark: SparkSession) -> SparkSession:
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the session's own values back after it."""
-    with _settings_lock:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
                 spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -46,6 +47,7 @@ _DISK_CHECKPOINTS = {
 }
 
 _POLL_SECONDS = 0.5
+_one_start_at_a_time = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class StreamJob:
         settings = {"spark.sql.shuffle.partitions": str(width), **STATE_UPKEEP, **_BATCH_SETTINGS}
         if Folder(spark, self.checkpoint).is_on_disk():
             settings |= _DISK_CHECKPOINTS
-        with temporary_settings(spark, {**settings, **self.settings}):
+        with _one_start_at_a_time, temporary_settings(spark, {**settings, **self.settings}):
             return writer.start()
 
     @property
