@@ -43,39 +43,34 @@ class SimHash:
         A bit is set if it is set in over half the XXH64 hashes of the text's shingles, with A to Z
         in lower case. A text shorter than a shingle is one shingle; without words it gives zero.
         """
+        width = self.shingle_words
 
         def compute(texts: list[str]) -> np.ndarray:
-            return np.frombuffer(b"".join(map(self._majority_bits, texts)), np.int64)
+            return np.frombuffer(b"".join(_majority_bits(text, width) for text in texts), np.int64)
 
         return over_texts(compute, pa.int64())
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
-        """Pairs of the stored, distinct ``fingerprints`` that connect all those within the distance.
+        """Pairs of the stored, distinct ``fingerprints`` that connect all close ones.
 
         Each task reduces the links that it finds to a spanning forest, so a dense group of near
         copies yields about as many pairs as it has members in a tile, not their square.
         """
+        pivots = np.random.default_rng(_SEED).integers(2**64, size=self.pivots, dtype=np.uint64)
+        max_distance = self.max_distance
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for tiles, prints in _whole_tiles(batches):
-                yield self._spanning_links(tiles, prints)
+                yield _spanning_links(tiles, prints, pivots, max_distance)
 
         tiles = self._tiles(fingerprints).repartition("tile").sortWithinPartitions("tile")
         return tiles.mapInArrow(search, "one bigint, other bigint")
 
-    def _majority_bits(self, text: str) -> bytes:
-        words = text.encode().lower().split()
-        shifted = (words[shift:] for shift in range(min(self.shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
-
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
         """Deal fingerprints into tiles of bounded size so that every close pair shares a tile.
 
-        Differing bits spoil at most ``max_distance`` blocks, so a close pair agrees under one of the
-        masks. Each two parts of a large bucket form a tile.
+        Differing bits spoil at most ``max_distance`` blocks, so a close pair agrees under one of
+        the masks. Each two parts of a large bucket form a tile.
         """
         blocks = self.max_distance + self.key_blocks
         bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
@@ -97,33 +92,6 @@ class SimHash:
             .select(tile.alias("tile"), "fingerprint")
         )
 
-    def _spanning_links(self, tiles: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        """Sweep each tile along its first pivot, discard by the whole table and verify the rest.
-
-        By the triangle inequality, two fingerprints are at least as far apart as the greatest
-        difference between their distances to a pivot.
-        """
-        pivots = np.random.default_rng(_SEED).integers(2**64, size=self.pivots, dtype=np.uint64)
-        table = np.bitwise_count(prints.view(np.uint64)[:, None] ^ pivots).astype(np.int8)
-        order = np.lexsort((table[:, 0], tiles))
-        tiles, prints, table = tiles[order], prints[order], table[order]
-        unsigned, axis = prints.view(np.uint64), table[:, 0].copy()
-
-        parent, active = np.arange(len(prints)), np.arange(len(prints))
-        for step in count(1):
-            active = active[active + step < len(prints)]
-            active = active[tiles[active + step] == tiles[active]]
-            active = active[axis[active + step] - axis[active] <= self.max_distance]
-            if not len(active):
-                break
-            rows = active[parent[active] != parent[active + step]]
-            rows = rows[np.abs(table[rows] - table[rows + step]).max(axis=1) <= self.max_distance]
-            distances = np.bitwise_count(unsigned[rows] ^ unsigned[rows + step])
-            rows = rows[distances <= self.max_distance]
-            parent = unite(parent, rows, rows + step)
-        linked = prints != prints[parent]
-        return pa.record_batch({"one": prints[linked], "other": prints[parent][linked]})
-
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """For every row its ``doc_id``, ``fingerprint`` and ``component_id``.
@@ -135,11 +103,13 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
     """
     prints = _fingerprints(docs, simhash)
     labelled = salted_join(prints, _leaders(prints, simhash), ["fingerprint"])
-    return labelled.select("doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    return labelled.select(
+        "doc.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """One row, with all its columns, of each group of ``near_duplicate_groups``: the first by id."""
+    """The first row by id, with all its columns, of each group of ``near_duplicate_groups``."""
     leaders = _leaders(_fingerprints(docs, simhash), simhash)
     keepers = materialize(leaders.where("first = leader").select(F.col("first").alias("doc")))
     kept = wrap(docs, doc=document_key()).join(keepers, "doc", "left_semi")
@@ -162,6 +132,44 @@ def _leaders(prints: DataFrame, simhash: SimHash) -> DataFrame:
     return distinct.join(led, "fingerprint", "left").withColumn("leader", F.nvl("leader", "first"))
 
 
+def _majority_bits(text: str, shingle_words: int) -> bytes:
+    words = text.encode().lower().split()
+    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_SEED)), np.uint64)
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).tobytes()
+
+
+def _spanning_links(
+    tiles: np.ndarray, prints: np.ndarray, pivots: np.ndarray, max_distance: int
+) -> pa.RecordBatch:
+    """Sweep each tile along its first pivot, discard by the whole table and verify the rest.
+
+    By the triangle inequality, two fingerprints are at least as far apart as the greatest
+    difference between their distances to a pivot.
+    """
+    table = np.bitwise_count(prints.view(np.uint64)[:, None] ^ pivots).astype(np.int8)
+    order = np.lexsort((table[:, 0], tiles))
+    tiles, prints, table = tiles[order], prints[order], table[order]
+    unsigned, axis = prints.view(np.uint64), table[:, 0].copy()
+
+    parent, active = np.arange(len(prints)), np.arange(len(prints))
+    for step in count(1):
+        active = active[active + step < len(prints)]
+        active = active[tiles[active + step] == tiles[active]]
+        active = active[axis[active + step] - axis[active] <= max_distance]
+        if not len(active):
+            break
+        rows = active[parent[active] != parent[active + step]]
+        rows = rows[np.abs(table[rows] - table[rows + step]).max(axis=1) <= max_distance]
+        distances = np.bitwise_count(unsigned[rows] ^ unsigned[rows + step])
+        rows = rows[distances <= max_distance]
+        parent = unite(parent, rows, rows + step)
+    linked = prints != prints[parent]
+    return pa.record_batch({"one": prints[linked], "other": prints[parent][linked]})
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Regroup batches that are sorted by tile so that no tile is cut in two."""
     held = np.empty((2, 0), np.int64)
