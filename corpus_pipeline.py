@@ -3,8 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, with ``n_chars`` kept current.
 
-A null text is empty and goes in the first stage. Null ids, null sources, repeated rows, empty tables
-and further columns pass every stage; the operators in ``tillwatch.llm`` say how.
+A null text is empty and goes in the first stage. Null ids, null sources, repeated rows, empty
+tables and further columns pass every stage; the operators in ``tillwatch.llm`` say how.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line. Emptied documents are left to later stages."""
+    """Remove lines within one edit of an earlier line. Emptied documents go in later stages."""
     return _with_new_text(dedup_lines(_set_aside(docs)))
 
 

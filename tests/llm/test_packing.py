@@ -1,4 +1,4 @@
-"""Token pieces against the tokenizer itself, and packing against its definition and a round trip."""
+"""Token pieces against the tokenizer itself, and packing against its definition."""
 
 from __future__ import annotations
 
@@ -85,7 +85,9 @@ def test_an_item_beyond_the_capacity_is_refused():
 def test_sample_is_packed_almost_without_slack(spark, sample_dir):
     packed = packed_sequences(spark, sample_dir).collect()
 
-    expected = [(*row[:4], zlib.crc32(row[4])) for row in plain_pieces(sample_texts(sample_dir), 2048)]
+    expected = [
+        (*row[:4], zlib.crc32(row[4])) for row in plain_pieces(sample_texts(sample_dir), 2048)
+    ]
     assert_same_rows([row[:5] for row in packed], expected)
     sizes = filled(packed, 2048)
     assert len(sizes) <= math.ceil(sum(sizes) / 2048) + 1

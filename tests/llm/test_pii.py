@@ -48,11 +48,11 @@ def plain_spans(text):
 
 
 def path_scores(scores, transitions):
-    paths = product(range(len(transitions)), repeat=len(scores))
-    return {
-        path: scores[range(len(path)), path].sum() + sum(map(transitions.item, pairwise([0, *path, 0])))
-        for path in paths
-    }
+    def score(path):
+        moves = sum(map(transitions.item, pairwise([0, *path, 0])))
+        return moves + sum(map(scores.item, enumerate(path)))
+
+    return {path: score(path) for path in product(range(len(transitions)), repeat=len(scores))}
 
 
 @pytest.fixture(scope="module")
@@ -106,7 +106,7 @@ def test_held_out_spans_are_found_exactly(spark, tagger):
 def test_the_model_adds_what_patterns_miss(spark, tagger):
     text = (
         "Yesterday Dr. Zoë Example of 12 Sample Street asked us to ring (555) 010-0199 about it. "
-        "The form gave 000-12-3456 and the number 1234 5678 9012 3456, or write to zoe@example.org. "
+        "The form gave 000-12-3456 and then 1234 5678 9012 3456, or write to zoe@example.org. "
         "In 2019, New York had 8,336 visitors on 2019-05-04, who paid $12.50 for version 2.0.1."
     )
 
@@ -124,7 +124,17 @@ def test_the_model_adds_what_patterns_miss(spark, tagger):
 
 def test_pattern_matches_equal_the_plain_patterns(spark, tagger):
     dice = random.Random(3)
-    parts = [*"..@@+ -_(é", "a", "1", "255", "0256", "1.2.", "b.c", "4111 1111 1111 1111", "+4412345"]
+    parts = [
+        *"..@@+ -_(é",
+        "a",
+        "1",
+        "255",
+        "0256",
+        "1.2.",
+        "b.c",
+        "4111 1111 1111 1111",
+        "+4412345",
+    ]
     rows = [(n, "".join(dice.choices(parts, k=16))) for n in range(4000)] + ODD_ROWS
 
     for row in find_pii(documents(spark, rows), tagger).collect():

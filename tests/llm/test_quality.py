@@ -32,7 +32,9 @@ def measures(text):
 
 def test_measures_equal_plain_python(spark, sample_dir):
     dice = random.Random(1)
-    noise = ["".join(dice.choices(["a ", "b ", "\n", "#\t"], [9, 5, 1, 1], k=n)) for n in range(120)]
+    noise = [
+        "".join(dice.choices(["a ", "b ", "\n", "#\t"], [9, 5, 1, 1], k=n)) for n in range(120)
+    ]
     long = prose(dice, 60_000)
     rows = [*sample_texts(sample_dir), *enumerate([*noise, long, f"{long} {long}"]), *ODD_ROWS]
 

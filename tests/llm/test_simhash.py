@@ -53,7 +53,9 @@ def test_sample_groups_equal_brute_force(spark, sample_dir):
 
     result = near_duplicates(spark, sample_dir)
 
-    assert_same_rows(result, [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected])
+    assert_same_rows(
+        result, [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
+    )
 
 
 @pytest.mark.parametrize(

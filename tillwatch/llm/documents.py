@@ -27,7 +27,7 @@ def word_count(text: Column) -> Column:
 
 
 def document_key(*ranks: Column) -> Column:
-    """A value, never null, that identifies a document and sorts by ``ranks``, then id, nulls last."""
+    """A non-null value that identifies a document and sorts by ``ranks`` and id, nulls last."""
     ranking = [part for rank in ranks for part in (rank.isNull(), rank)]
     return F.struct(
         *(part.alias(f"rank{n}") for n, part in enumerate(ranking)),

@@ -42,8 +42,8 @@ class TooMuchToDecode(Exception):
 class Layer:
     """Bytes that ``encoding`` has made of a part of the ``parent`` layer.
 
-    ``edits`` lists, in order, the start and end here and the start and end in the parent of all that
-    was decoded. Bytes outside them were copied.
+    ``edits`` lists, in order, the start and end here and the start and end in the parent of all
+    that was decoded. Bytes outside them were copied.
     """
 
     data: bytes

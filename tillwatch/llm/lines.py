@@ -156,7 +156,8 @@ def _near_an_earlier_line(fragments: DataFrame, max_edits: int) -> DataFrame:
     partners = variants.groupBy("key", "gaps").agg(earliest).drop("gaps")
     distance = F.levenshtein("fragment", "earliest.fragment", max_edits)
     matches = salted_join(variants, partners, ["key"])
-    return matches.where((F.col("earliest.place") < F.col("place")) & (distance >= 0)).select("place")
+    is_later = F.col("place") > F.col("earliest.place")
+    return matches.where(is_later & (distance >= 0)).select("place")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -46,9 +46,9 @@ class VoronoiJoin:
         smaller id, and a query gets all rows if there are fewer than ``k``. Scores of integer
         vectors are exact, and saturate at the ends of the 64-bit range.
 
-        Rows with a null id, a null vector, or a null or non-finite component take no part. Short and
-        empty vectors are padded with zeros. Rows that repeat an id count once, with the greatest of
-        their vectors.
+        Rows with a null id, a null vector, or a null or non-finite component take no part. Short
+        and empty vectors are padded with zeros. Rows that repeat an id count once, with the
+        greatest of their vectors.
         """
         integral = all(map(_holds_integers, (queries, data)))
         number = "bigint" if integral else "double"
@@ -101,7 +101,8 @@ class VoronoiJoin:
         reach = np.full(len(between), -np.inf)
         for cell in asked:
             bounds = np.append(between[cell, homes] + closest, np.full(self.k + 1, np.inf))
-            reach[cell] = np.partition(bounds, self.k)[self.k] + 2 * radii[0, cell] + _ROUNDING_SLACK
+            enough = np.partition(bounds, self.k)[self.k]
+            reach[cell] = enough + 2 * radii[0, cell] + _ROUNDING_SLACK
 
         order = sorted(asked, key=lambda cell: (reach[cell], cell))
         groups, sizes = np.zeros(len(between), np.int32), [0]
@@ -119,7 +120,7 @@ class VoronoiJoin:
 
 @dataclass(frozen=True)
 class _Cells:
-    """Pivots on the unit sphere, for vectors of ``width`` components and at most ``norm`` length."""
+    """Pivots on the unit sphere, for vectors of ``width`` components, at most ``norm`` long."""
 
     width: int
     norm: float
@@ -209,9 +210,11 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
 
 
 def _summaries(placed: DataFrame, closest: int) -> dict:
-    """Per cell, its number of ``rows``, its ``radius`` and the ``closest`` distances to its pivot."""
+    """Per cell, its ``rows``, its ``radius`` and the ``closest`` distances to its pivot."""
     homes = placed.select("home.*")
-    extents = homes.groupBy("cell").agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
+    extents = homes.groupBy("cell").agg(
+        F.count("*").alias("rows"), F.max("distance").alias("radius")
+    )
     inner = top_per_group(homes, ["cell"], ["distance"], closest, "place").groupBy("cell")
     summaries = extents.join(inner.agg(F.collect_list("distance").alias("closest")), "cell")
     return {summary.cell: summary for summary in summaries.collect()}
@@ -246,7 +249,9 @@ def _score_blocks(queries: np.ndarray, data: np.ndarray) -> Iterator[tuple[int,
     width = min(queries.shape[1], data.shape[1])
     peaks = [np.abs(side.astype(np.float64)).max(initial=0) for side in (queries, data)]
     fits = data.dtype.kind == "f" or width * math.prod(peaks) < 2**53
-    left, right = (side[:, :width].astype(np.float64 if fits else object) for side in (queries, data))
+    left, right = (
+        side[:, :width].astype(np.float64 if fits else object) for side in (queries, data)
+    )
     step = max(_CELLS_IN_MEMORY // len(data), 1)
     for first in range(0, len(queries), step):
         scores = left[first : first + step] @ right.T

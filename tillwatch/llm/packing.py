@@ -19,9 +19,9 @@ from tillwatch.storage import materialize
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_384) -> DataFrame:
     """Give each piece a ``sequence_id`` and an ``offset``, using as few sequences as possible.
 
-    ``pieces`` has a ``length`` of at most ``capacity``, as from ``token_pieces``; a longer one is an
-    error. They are dealt evenly into shards of about ``shard_pieces``, whatever their lengths and
-    ids, and each shard is packed by ``minimum_slack_bins``. A shard holds the corpus's mix of
+    ``pieces`` has a ``length`` of at most ``capacity``, as from ``token_pieces``; a longer one is
+    an error. They are dealt evenly into shards of about ``shard_pieces``, whatever their lengths
+    and ids, and each shard is packed by ``minimum_slack_bins``. A shard holds the corpus's mix of
     lengths, so sharding costs less than one sequence in thousands.
 
     Offsets run without gaps from 0. Repeated rows are packed separately, and equal lengths are

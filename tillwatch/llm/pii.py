@@ -86,9 +86,9 @@ class PiiTagger:
 def train_pii_tagger(labelled: DataFrame, max_examples: int = 5000) -> PiiTagger:
     """Fit a tagger on a repeatable sample of at most ``max_examples`` short labelled texts.
 
-    ``labelled`` has ``text`` and ``spans``, each with ``kind``, ``start`` and ``end`` in code points.
-    Null texts are empty, spans with a null are ignored, and of overlapping spans the later one
-    counts. Without any span the tagger finds nothing.
+    ``labelled`` has ``text`` and ``spans``, each with ``kind``, ``start`` and ``end`` in code
+    points. Null texts are empty, spans with a null are ignored, and of overlapping spans the later
+    one counts. Without any span the tagger finds nothing.
     """
     examples = labelled.select(text_or_empty().alias("text"), "spans")
     rows = examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
@@ -102,7 +102,7 @@ def train_pii_tagger(labelled: DataFrame, max_examples: int = 5000) -> PiiTagger
     kinds = tuple(dict.fromkeys([*PII_RULES, *sorted(kind for kind, _, _ in spans)]))
     labels = np.zeros(len(tokens.types), np.intp)
     for kind, start, end in spans:
-        inside = labels[np.searchsorted(tokens.ends, start + 1) : np.searchsorted(tokens.starts, end)]
+        inside = labels[tokens.ends.searchsorted(start + 1) : tokens.starts.searchsorted(end)]
         inside[:1], inside[1:] = 2 * kinds.index(kind) + 1, 2 * kinds.index(kind) + 2
 
     numbers = defaultdict(lambda: len(numbers) + 1)

@@ -18,7 +18,14 @@ from tillwatch.llm.spans import SPANS, Span
 # Ways to write each kind of data. Square brackets enclose the data itself. "#" stands for a digit,
 # "w" for a word, "W" for a capitalized one, "U" for one in capitals and {name} for a cue word.
 FORMS = {
-    "email": ("[w@w.w]", "[w.w@w.w]", "[w.##@w#.w.w]", "[W.W@w-w.w]", "<[w_w##@w.w.w]>", "[w+w@w.w]"),
+    "email": (
+        "[w@w.w]",
+        "[w.w@w.w]",
+        "[w.##@w#.w.w]",
+        "[W.W@w-w.w]",
+        "<[w_w##@w.w.w]>",
+        "[w+w@w.w]",
+    ),
     "ip": ("[###.###.#.##]", "[##.#.#.###]", "[###.##.###.###]", "[#.#.#.#]", "[##.###.##.#]:####"),
     "card": (
         "[################]", "[#### #### #### ####]", "[####-####-####-####]",

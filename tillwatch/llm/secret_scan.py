@@ -51,7 +51,9 @@ class SecretScanner:
             for layer in unwrap_layers(data, self.max_growth * len(data) + self.spare_bytes):
                 for kind, start, end in self._matches(layer.data):
                     path = reversed([outer.encoding for outer in layer.lineage()])
-                    found.append(Span(kind, *layer.origin(start, end), ">".join(path) or BY_PATTERN))
+                    found.append(
+                        Span(kind, *layer.origin(start, end), ">".join(path) or BY_PATTERN)
+                    )
         except TooMuchToDecode:
             found.append(Span(UNSCANNED, 0, len(data), "allowance"))
         offsets = code_point_offsets(data, {place for span in found for place in span[1:3]})

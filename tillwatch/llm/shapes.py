@@ -28,8 +28,9 @@ _FLAG_OF_BYTE[list(b"Xxd")], _FLAG_OF_BYTE[list(_JOINERS.encode())] = 1, 2
 class Tokens:
     """The tokens of some texts: their ``starts``, ``ends`` and ``types``, and ``lengths`` per text.
 
-    A token is a run of letters and digits, with single joiners such as "." or "@" inside it, or else
-    any one visible character. Places count in the ``joined`` texts. ``traits`` describes each type.
+    A token is a run of letters and digits, with single joiners such as "." or "@" inside it, or
+    else any one visible character. Places count in the ``joined`` texts. ``traits`` describes each
+    type.
     """
 
     def __init__(self, texts: Sequence[str]):

@@ -38,9 +38,9 @@ def token_pieces(
     """Encode each document, append ``end_id`` and cut it only if it exceeds ``capacity`` tokens.
 
     ``tokenizer_path`` names a JSON file of the tokenizers library; executors need not see it. Each
-    row has the ``doc_id``, the number of the ``piece``, its ``start`` in the document, its ``length``
-    and its ``ids`` as little-endian unsigned 32-bit integers. All pieces of a document but the first
-    are full.
+    row has the ``doc_id``, the number of the ``piece``, its ``start`` in the document, its
+    ``length`` and its ``ids`` as little-endian unsigned 32-bit integers. All pieces of a document
+    but the first are full.
 
     A null or empty text is the end id alone. Rows are encoded one by one, so ids may be null and
     repeated rows give repeated pieces. Other columns are ignored.
@@ -58,7 +58,9 @@ def token_pieces(
             while some := list(islice(rows, 1024)):
                 yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PIECES)))
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text")
+    )
     return texts.mapInArrow(encode, from_arrow_schema(_PIECES))
 
 
@@ -87,7 +89,9 @@ class ChunkEncoder:
         for many in slices(texts, _BYTES_PER_VOCABULARY):
             chunks, firsts = zip(*map(self._chunks, slices(many)))
             coded = pa.chunked_array(chunks).dictionary_encode()
-            distinct = (word for part in slices(coded.chunk(0).dictionary) for word in part.tolist())
+            distinct = (
+                word for part in slices(coded.chunk(0).dictionary) for word in part.tolist()
+            )
             known = pa.array(map(self._ids_of, distinct), pa.large_binary())
             for part, first_chunks in zip(coded.chunks, firsts):
                 _, offsets, content = known.take(part.indices).buffers()
