@@ -33,7 +33,7 @@ def document_key(*ranks: Column) -> Column:
         *(part.alias(f"rank{n}") for n, part in enumerate(ranking)),
         F.isnull("doc_id").alias("no_id"),
         F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.hash(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash"),
+        F.xxhash64(F.coalesce(F.col("text"), F.lit(""))).alias("text_hash"),
     )
 
 

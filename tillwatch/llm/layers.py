@@ -89,7 +89,7 @@ def unwrap_layers(data: bytes, allowance: int) -> Iterator[Layer]:
         for layer in _inner_layers(outer, allowance):
             allowance -= len(layer.data)
             if allowance < 0:
-                raise TooMuchToDecode(layer)
+                raise TooMuchToDecode
             if not layer.data:
                 continue
             identity = xxhash.xxh3_128_digest(layer.data), layer.origin(0, len(layer.data))

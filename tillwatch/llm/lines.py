@@ -150,6 +150,7 @@ def _near_an_earlier_line(fragments: DataFrame, max_edits: int) -> DataFrame:
 
     Lines that reach a variant through the same gaps align with any third line in the same way, so
     the earliest of them stands for all. A variant thus has few partners, however many lines it has.
+    The key vouches for the text around two fragments, so their distance is that of their lines.
     """
     variants = materialize(_sharing_a_key(_variants(fragments, max_edits)))
     earliest = F.min(F.struct("place", "fragment")).alias("earliest")
