@@ -38,7 +38,7 @@ def test_unseen_spellings_and_long_texts_are_classified(spark):
 
 
 def test_one_class_gives_its_smoothed_share(spark):
-    model = train_toxicity(frame(spark, SCHEMA, [(*row, 0) for row in ODD_ROWS[:8]]))
+    model = train_toxicity(frame(spark, SCHEMA, [(*row, 0) for row in ODD_ROWS]))
 
     assert model.score(documents(spark, [(1, "any")])).first().score == pytest.approx(0.1, abs=0.01)
 
@@ -47,7 +47,9 @@ def test_sample_is_classified_without_its_held_out_labels(spark, sample_dir, tmp
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows(sample_dir, "labels")}
     held_out = {doc_id for doc_id in labels if zlib.crc32(b"%d" % doc_id) % 5 == 0}
     flipped = [1 - toxic if doc_id in held_out else toxic for doc_id, toxic in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), table_path(tmp_path, "labels"))
+    pq.write_table(
+        pa.table({"doc_id": list(labels), "toxic": flipped}), table_path(tmp_path, "labels")
+    )
     shutil.copy(table_path(sample_dir, "documents"), tmp_path)
 
     result = toxicity_scores(spark, sample_dir).collect()

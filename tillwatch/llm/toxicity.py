@@ -74,7 +74,9 @@ class ToxicityModel:
 
         def compute(texts: list[str]) -> np.ndarray:
             find = self.grams.finder(self.buckets)
-            return _logistic(self.bias + np.array([self.weights[find(text)].sum() for text in texts]))
+            return _logistic(
+                self.bias + np.array([self.weights[find(text)].sum() for text in texts])
+            )
 
         return docs.withColumn("score", over_texts(compute, pa.float64()))
 
@@ -94,8 +96,9 @@ def train_toxicity(
     ``max_features`` of them. Each is scaled by its log-count ratio, and a logistic regression with
     an L2 ``penalty`` is fitted on a repeatable sample of at most ``max_examples`` rows.
 
-    A null text is empty, ids may be null, repeated rows count again and other columns are ignored.
-    With one class only, or no rows, all texts get the smoothed share of toxic rows.
+    A null text is empty, ids may be null and other columns are ignored. Repeated rows count again
+    in the frequencies but once in the sample. With one class only, or no rows, all texts get the
+    smoothed share of toxic rows.
     """
     label = (F.col("toxic").cast("int") != 0).cast("int")
     columns = text_or_empty().alias("text"), label.alias("label")
@@ -117,8 +120,10 @@ def train_toxicity(
         return [*map(grams.finder(buckets), texts)]
 
     drawn = examples.where(F.pmod("lot", max(sum(totals), 1)) < max_examples)
-    vectors = drawn.select("lot", "label", over_texts(present, pa.list_(pa.int32())).alias("present"))
-    sample = materialize(vectors).orderBy("lot", "label").limit(max_examples).toArrow()
+    vectors = drawn.select(
+        "lot", "label", over_texts(present, pa.list_(pa.int32())).alias("present")
+    )
+    sample = vectors.distinct().toArrow().sort_by("lot").slice(0, max_examples)
     weights, bias = _fit_logistic(sample, ratios, penalty)
     return ToxicityModel(grams, buckets, weights * ratios, bias)
 
