@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -59,16 +59,23 @@ def test_a_batch_is_written_over_as_many_connections_as_allowed(
     tasks.assert_called_once_with(connections)
 
 
-@pytest.mark.parametrize("connections", [1, 4])
-def test_a_table_is_read_in_even_parts(spark, database, connections):
+@pytest.mark.parametrize(("connections", "waves"), [(1, [1, 1, 1]), (2, [2, 1]), (4, [4])])
+def test_a_table_is_read_in_even_parts_within_the_limit(
+    spark, database, connections, waves, monkeypatch
+):
     log = summary_log(spark, ORDER_SUMMARY, database, connections=connections)
     log.create()
     log.append(revisions(spark, 101))
+    monkeypatch.setattr("tillwatch.sinks.database._ROWS_PER_READER", 40)
 
-    parts = log.read().groupBy(F.spark_partition_id()).count().collect()
+    with patch.object(
+        DataFrameReader, "jdbc", autospec=True, side_effect=DataFrameReader.jdbc
+    ) as jdbc:
+        parts = log.read().groupBy(F.input_file_name()).count().collect()
 
     sizes = [part["count"] for part in parts]
-    assert len(sizes) == connections and sum(sizes) == 101 and max(sizes) - min(sizes) <= 1
+    assert [len(call.kwargs["predicates"]) for call in jdbc.call_args_list] == waves
+    assert len(sizes) == sum(waves) and sum(sizes) == 101 and max(sizes) - min(sizes) <= 2
 
 
 def test_a_replayed_batch_leaves_the_newest_revisions_unchanged(spark, database, inbox, out):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,9 +17,11 @@ from pyspark.sql.types import StructField, StructType
 from tillwatch.session import is_single_process
 from tillwatch.sinks.base import NO_BATCH, AppendTable, Batch
 from tillwatch.sinks.column_types import fits, text_limit
-from tillwatch.storage import Folder
+from tillwatch.storage import Folder, scratch_folder
 
 _ROWS_PER_REQUEST = 10_000
+_ROWS_PER_READER = 2_000_000
+_ALL_ROWS = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,8 @@ class DatabaseTable(AppendTable):
     ``{"total_revenue": "DECIMAL(18,2)"}``. An existing table is used as it is, even one without a
     ``batch_id`` column. A row with a value that its column cannot hold is never cut: it goes to
     ``rejects``, or without those fails the write. A replayed batch is inserted again, so readers
-    take each group's newest revision, which repeats do not change. Reads are split by ranges of the
-    time column ``split_by``.
+    take each group's newest revision, which repeats do not change. Reads are split into ranges of
+    the time column ``split_by``, of a few million rows each, which take turns at the connections.
     """
 
     def __init__(
@@ -141,29 +144,31 @@ class DatabaseTable(AppendTable):
             part.write.save(format="jdbc", mode="append", **self._options)
 
     def read(self) -> DataFrame:
-        stored = self._load()
-        if ranges := self._even_ranges(stored):
-            options = dict(self._options)
-            stored = self._spark.read.jdbc(
-                options["url"], self._name, predicates=ranges, properties=options
-            )
-        if "batch_id" not in map(str.lower, stored.columns):
-            stored = stored.withColumn("batch_id", F.lit(NO_BATCH))
-        return stored.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema])
-
-    def _even_ranges(self, stored: DataFrame) -> list[str]:
+        """A copy of the table in shared scratch space, so that using it costs no connections."""
+        copy, ranges = scratch_folder(self._spark).path, self._even_ranges()
+        for first in range(0, len(ranges), self._connections):
+            url, wave = self._options["url"], ranges[first : first + self._connections]
+            rows = self._spark.read.jdbc(url, self._name, predicates=wave, properties=self._options)
+            if "batch_id" not in map(str.lower, rows.columns):
+                rows = rows.withColumn("batch_id", F.lit(NO_BATCH))
+            typed = [F.col(c.name).cast(c.dataType).alias(c.name) for c in self._schema]
+            rows.select(typed).write.parquet(copy, "append")
+        return self._spark.read.schema(self._schema).parquet(copy)
+
+    def _even_ranges(self) -> list[str]:
         """Conditions that cut the table into even parts, by the database's own counts per time."""
-        if self._split_by is None or self._connections == 1:
-            return []
-        spelled = next(name for name in stored.columns if name.lower() == self._split_by)
+        if self._split_by is None:
+            return [_ALL_ROWS]
+        spelled = next(name for name in self._load().columns if name.lower() == self._split_by)
         time = self._dialect().quoteIdentifier(spelled)
         query = f"SELECT {time}, COUNT(*) AS n FROM {self._name} GROUP BY {time}"
         counts = sorted(self._load(dbtable=f"({query}) counts").dropna().collect())
         *before, size = accumulate((rows for _, rows in counts), initial=0)
-        ends = {n * self._connections // size: value for n, (value, _) in zip(before, counts)}
+        parts = max(self._connections, math.ceil(size / _ROWS_PER_READER))
+        ends = {rows * parts // size: value for rows, (value, _) in zip(before, counts)}
         cuts = [f"{{ts '{value.isoformat(' ')}'}}" for value in ends.values()][:-1]
         if not cuts:
-            return []
+            return [_ALL_ROWS]
         middle = [f"{time} > {low} AND {time} <= {high}" for low, high in pairwise(cuts)]
         return [f"{time} <= {cuts[0]} OR {time} IS NULL", *middle, f"{time} > {cuts[-1]}"]
 
