@@ -13,6 +13,7 @@ from tillwatch.events import ORDER
 from tillwatch.functions.times import DAY, moment
 from tillwatch.operators.messages import timed_events
 from tillwatch.operators.summaries import ORDER_SUMMARY, Summary
+from tillwatch.operators.windows import with_window
 from tillwatch.sinks.base import AppendTable
 from tillwatch.sinks.database import Database, DatabaseTable
 from tillwatch.sinks.files import ParquetLog
@@ -128,22 +129,26 @@ def deduplicated_order_job(
     ``dropDuplicates`` would keep an arbitrary message of a batch and send all repeats of an id to
     one task. A streaming minimum picks the earliest and shrinks repeats before the shuffle. It
     emits an id again when a repeat arrives, so only ids seen in a single batch are passed on.
+    Orders without an id are pooled by batch and group, so they leave no state of their own.
     """
 
     def first_messages(messages: DataFrame) -> DataFrame:
-        orders = timed_events(messages, ORDER, ["order_id", *summary.fields], summary.zone)
-        place = ["partition_id", "msg_offset"]
-        stand_in = F.when(F.isnull("order_id"), F.struct(*place)).alias("stand_in")
+        timed = timed_events(messages, ORDER, ["order_id", *summary.fields], summary.zone)
         # In a stream this is the batch's time, which the checkpoint keeps for a replay.
-        orders = orders.withColumn("batch_time", F.current_timestamp())
-        seen = orders.groupBy("order_id", stand_in).agg(
-            F.min(F.struct("broker_time", *place, "event_time", *summary.fields)).alias("first"),
+        orders = with_window(timed, summary.window).withColumn("batch_time", F.current_timestamp())
+        has_no_id = F.isnull("order_id")
+        pool = F.when(has_no_id, F.struct("batch_time", *summary.keys)).alias("pool")
+        message = F.struct("broker_time", "partition_id", "msg_offset", "amount", *summary.keys)
+        seen = orders.groupBy("order_id", pool).agg(
+            F.min(message).alias("first"),
+            F.when(has_no_id, F.sum("amount")).otherwise(F.min(message).amount).alias("revenue"),
+            F.when(has_no_id, F.count("*")).otherwise(1).alias("order_count"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        return seen.where("is_new").select("first.*")
+        revenue = F.col("revenue").alias("total_revenue")
+        return seen.where("is_new").select("first.*", revenue, "order_count")
 
-    merge = Merge(table, summary.of_events)
-    return StreamJob([source], first_messages, merge, checkpoint, "update", LARGE_STATE)
+    return StreamJob([source], first_messages, Merge(table), checkpoint, "update", LARGE_STATE)
 
 
 def deduplicated_orders(
