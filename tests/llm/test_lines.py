@@ -70,6 +70,17 @@ def test_an_edit_is_found_at_every_place_of_every_length(spark):
     assert_same_rows(result, [(doc_id, pair[0], [1]) for doc_id, pair in enumerate(pairs)])
 
 
+def test_an_edit_is_found_in_lines_whose_blocks_are_cut_again(spark):
+    dice = random.Random(6)
+    lines = [prose(dice, 1500)[:length] for length in range(7100, 8400, 3)]
+    pairs = [dice.sample([line, edited(dice, line)], 2) for line in lines]
+    rows = list(enumerate("\n".join(f"<{line}>" for line in pair) for pair in pairs))
+
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "removed_lines")
+
+    assert_same_rows(result, [(doc_id, [1]) for doc_id, _ in rows])
+
+
 def test_very_long_lines_and_a_line_that_is_everywhere(spark):
     long = prose(random.Random(5), 30_000)
     everywhere = [(doc_id, f"Visitor {chr(0x4E00 + doc_id)}\nWelcome") for doc_id in range(3, 3000)]

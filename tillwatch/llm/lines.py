@@ -24,6 +24,8 @@ from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
 _LENGTH_STEP = 16
+_MOST_BLOCKS = 64
+_LONGEST_FRAGMENT = 128
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -49,7 +51,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     numbered = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     digest = F.unhex(F.md5("line")).alias("digest")
-    halves = _blocks(F.col("line"), lambda _: F.lit(2), keys_only=True).alias("halves")
+    halves = _blocks(F.col("line"), F.lit(0), lambda _: F.lit(2), keys_only=True).alias("halves")
     occurrences = materialize(_placed(numbered).select("place", digest, halves))
     is_first = (F.col("place") == F.col("first")).alias("is_first")
     ranked = materialize(with_first_place(occurrences).select("place", "halves", is_first))
@@ -89,18 +91,32 @@ def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _fragments(texts: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """The stretches of the ``distinct`` lines that need variants, with a ``key`` of the rest."""
+    """The stretches of the ``distinct`` lines that need variants, with a ``key`` of the rest.
+
+    Lines that share a half are cut into blocks, and shared blocks that are still long are cut
+    again. A fragment right at the limit goes both ways, so it meets a partner of either length.
+    """
+    whole = "place", F.lit(0).cast("bigint").alias("key"), F.col("line").alias("fragment")
     if max_edits > 1:
-        whole = F.lit(0).alias("key"), F.col("line").alias("fragment")
-        return materialize(_lines_at(texts, distinct).select("place", *whole))
+        return materialize(_lines_at(texts, distinct).select(*whole))
     halves = distinct.select("place", F.explode("halves").alias("key"))
-    suspects = _lines_at(texts, _sharing_a_key(halves))
-    blocks = _blocks(F.col("line"), lambda length: F.floor(F.sqrt(length)) + 1)
-    return materialize(_sharing_a_key(materialize(suspects.select("place", F.inline(blocks)))))
+    long, short = _lines_at(texts, _sharing_a_key(halves)).select(*whole), []
+
+    def count(length: Column) -> Column:
+        return F.least(F.floor(F.sqrt(length)) + 1, F.lit(_MOST_BLOCKS))
+
+    while not short or not long.isEmpty():
+        blocks = long.select("place", F.inline(_blocks(F.col("fragment"), F.col("key"), count)))
+        shared = materialize(_sharing_a_key(materialize(blocks)))
+        short.append(shared.where(F.length("fragment") <= _LONGEST_FRAGMENT))
+        long = shared.where(F.length("fragment") >= _LONGEST_FRAGMENT)
+    return reduce(DataFrame.union, short)
 
 
-def _blocks(line: Column, count: Callable[[Column], Column], keys_only: bool = False) -> Column:
-    """Cut ``line`` into ``count(length)`` fragments, each with a key of all that surrounds it.
+def _blocks(
+    line: Column, context: Column, count: Callable[[Column], Column], keys_only: bool = False
+) -> Column:
+    """Cut ``line`` into ``count(length)`` fragments, each keyed by ``context`` and all around it.
 
     Lines that are one edit apart agree before and after the edit, so they share the key of the
     block that holds it, provided that they are cut alike. For that, the text before a block is
@@ -113,7 +129,7 @@ def _blocks(line: Column, count: Callable[[Column], Column], keys_only: bool = F
         def block(number: Column) -> Column:
             before = F.floor(length * number / count(length)).cast("int")
             after = (length - F.floor(length * (number + 1) / count(length))).cast("int")
-            key = F.xxhash64(length, number, F.left(line, before), F.right(line, after))
+            key = F.xxhash64(context, length, number, F.left(line, before), F.right(line, after))
             fragment = F.substr(line, before + 1, F.length(line) - before - after)
             return key if keys_only else F.struct(key.alias("key"), fragment.alias("fragment"))
 
