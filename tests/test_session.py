@@ -9,7 +9,7 @@ from tillwatch.plans import all_jobs, equivalent_sql
 from tillwatch.plans.sessions import session_summary
 from tillwatch.session import temporary_settings
 from tillwatch.sinks.database import embedded_database
-from tillwatch.storage import materialize, shared_root
+from tillwatch.storage import Folder, materialize, scratch_scope, shared_root
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -18,6 +18,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_just_the_tables_stored_inside_it(spark):
+    outside = materialize(spark.range(1))
+    before = Folder(spark, shared_root(spark)).names()
+
+    with scratch_scope():
+        assert materialize(outside).count() == 1
+
+    assert Folder(spark, shared_root(spark)).names() == before and outside.count() == 1
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database(spark, out, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -27,6 +27,7 @@ from tillwatch.streaming.summaries import (
     summary_log,
 )
 
+_USUAL_TYPES: Mapping[str, str] = {}
 # Column types that a database administrator might choose for the two tables.
 _NARROW_ORDER_TYPES = {
     "category": "VARCHAR(50)",
@@ -195,7 +196,7 @@ def order_summary_database(
     database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
-    column_types: Mapping[str, str] | None = None,
+    column_types: Mapping[str, str] = _USUAL_TYPES,
 ) -> DataFrame:
     """Stream the order summary into a database table, by default in an embedded database.
 
@@ -218,7 +219,7 @@ def activity_summary_database(
     database: Database | str | None = None,
     table: str | None = None,
     connections: int = 1,
-    column_types: Mapping[str, str] | None = None,
+    column_types: Mapping[str, str] = _USUAL_TYPES,
 ) -> DataFrame:
     """Stream the activity summary into a database table, by default in an embedded database.
 

@@ -9,6 +9,7 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tillwatch.session import is_single_process, temporary_settings
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_scoped_scratch: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_scratch", default=None)
 
 
 class Folder:
@@ -117,7 +119,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
+    own = OwnFolder(spark, tempfile.gettempdir(), "tillwatch")
+    own.remove_at_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()
 
 
@@ -127,27 +131,46 @@ def output_folder(spark: SparkSession, path: str | None = None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new shared folder that lasts as long as the application."""
-    folder = OwnFolder(spark, shared_root(spark), "scratch")
-    folder.remove_at_exit()
+    """A new shared folder that lasts as long as the ``scratch_scope``, or else the application."""
+    folder, scoped = OwnFolder(spark, shared_root(spark), "scratch"), _scoped_scratch.get()
+    if scoped is None:
+        folder.remove_at_exit()
+    else:
+        scoped.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_scratch.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return a scan of the copy.
 
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size of
     the rows, so a later join broadcasts them only if they are small, and otherwise shuffles both
-    sides in a form whose skewed partitions adaptive execution can split. The shuffle files behind
-    the copy are freed at once, so a chain of steps needs the disk of its largest step only.
+    sides in a form whose skewed partitions adaptive execution can split.
     """
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return write_new_table(rows, scratch_folder(rows.sparkSession) / "rows")
+    return write_new_table(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
 def write_new_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table that must not exist yet, and return a scan of it."""
-    rows.write.parquet(path)
+    """Write ``rows`` as a Parquet table that must not exist yet, and return a scan of it.
+
+    Spark frees the shuffle files behind it at once, so a chain of such steps needs the local disk
+    of its largest step only.
+    """
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ from tillwatch.functions.times import duration_text
 from tillwatch.session import shuffle_width, temporary_settings
 from tillwatch.sinks.base import Batch
 from tillwatch.sources.base import PacedSource, Source
-from tillwatch.storage import Folder
+from tillwatch.storage import Folder, scratch_scope
 
 # Keep the state of the last three batches, and tidy it up every five minutes.
 STATE_UPKEEP = {
@@ -103,7 +103,8 @@ class StreamJob:
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(rows, Batch(stream_id, number))
+        with scratch_scope():
+            self.write(rows, Batch(stream_id, number))
         for source in self.paced_sources:
             source.batch_written(number)
 
