@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ BOILERPLATE_PHRASES = (
 
 _SENTENCE_END = r"[.!?:;…。！？।؟][\p{Pe}\p{Pf}\"']*\s*\z"
 _MARK_RUN = r"[!?#*$%&@~^=+_<>]{2,}"
-_MENU_SEPARATOR = r"[|•]|\s[>»›·/]\s"
+_MENU_SEPARATORS = ("|", "•", " > ", " » ", " › ", " · ", " / ")
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ class LineRules:
     def failure(self, line: Column, n_words: Column) -> Column:
         """The name of the rule that ``line`` fails, or null."""
         caption = rf"\A\W*+(?:{_any_of(self.navigation_lines)})\W*+\z"
-        is_menu = let(
-            F.regexp_count(line, F.lit(_MENU_SEPARATOR)),
+        is_menu = reduce(or_, (line.contains(mark.strip()) for mark in _MENU_SEPARATORS)) & let(
+            F.regexp_count(line, F.lit(_any_of(_MENU_SEPARATORS))),
             lambda bars: (bars >= 2) & (n_words - bars <= (bars + 1) * self.menu_item_words),
         )
         is_notice = (n_words <= self.notice_words) & F.lower(line).rlike(
@@ -143,9 +145,8 @@ def _lines_failing(rule: str) -> Column:
 
 def _word_measures(found: Column, width: int) -> Column:
     starts = F.sequence(F.lit(1), F.size(found) - width + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, width)))
     # Hashes can only prove that no window repeats, which spares most texts the exact count.
-    may_repeat = (F.size(found) > width) & (F.size(F.array_distinct(hashes)) < F.size(starts))
+    may_repeat = (F.size(found) > width) & _has_equal_hashes(found, width)
     return F.struct(
         F.size(found).cast("bigint").alias("count"),
         F.length(F.array_join(found, "")).cast("bigint").alias("chars"),
@@ -153,6 +154,20 @@ def _word_measures(found: Column, width: int) -> Column:
     )
 
 
+def _has_equal_hashes(found: Column, width: int) -> Column:
+    """Whether two runs of words hash alike. Their length doubles while it fits ``width``."""
+
+    def doubled(hashes: Column, length: int) -> Column:
+        def join(one: Column, other: Column) -> Column:
+            return F.shiftleft(one, length % 31).bitwiseXOR(other)
+
+        return let(hashes, lambda own: F.zip_with(own, F.slice(own, length + 1, F.size(own)), join))
+
+    single = F.transform(found, lambda word: F.xxhash64(word))
+    runs = reduce(doubled, (2**power for power in range(width.bit_length() - 1)), single)
+    return let(F.array_compact(runs), lambda own: F.size(F.array_distinct(own)) < F.size(own))
+
+
 def _repeated_words(found: Column, starts: Column, width: int) -> Column:
     """Sort the windows, so that equal ones are neighbours, and measure what those cover."""
 
