@@ -37,9 +37,12 @@ def document_key(*ranks: Column) -> Column:
     )
 
 
-def with_notes(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
-    """Left join ``rows`` that hold texts to narrow ``notes``, without sorting the texts."""
-    return rows.join(notes.hint("shuffle_hash"), key, "left")
+def with_notes(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` that hold texts to narrow ``notes``, without sorting the texts."""
+    # Stored structs have nullable fields. Left to the join, that cast would hide the partitioning
+    # from a following window, which would then shuffle the texts again.
+    aligned = rows.withColumn(key, F.col(key).cast(notes.schema[key].dataType))
+    return aligned.join(notes.hint("shuffle_hash"), key, how)
 
 
 def only_noted(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwatch.llm.documents import (
     text_or_empty,
     total,
     unwrap,
+    with_notes,
     word_count,
     wrap,
 )
@@ -79,7 +80,7 @@ def mix_sources(
     in_lane = Window.partitionBy("lane").orderBy("lot", "row.doc_id")
     start = F.col("lane_start") + _sum_before(F.col("size"), in_lane)
     plan = materialize(_plan_lanes(lanes, stretches))
-    placed = rows.join(plan, "lane").withColumn("start", start)
+    placed = with_notes(rows, plan, "lane").withColumn("start", start)
     drawn = placed.withColumn("draws", _draws(F.col("start"), F.col("size")))
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unwrap(drawn, **results, taken=total(F.col("draws.words")), draws=F.col("draws"))
