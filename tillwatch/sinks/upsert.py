@@ -101,14 +101,18 @@ class UpsertTable:
         """For each partition, a text that changes whenever its rows do."""
         return {int(part): [*names][-1] for part, names in self._current().folders.items()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all. Later changes do not show."""
+    def read(self, partitions: Collection[int] | None = None, only: Step = unchanged) -> DataFrame:
+        """The current rows of the given partitions, or of all. Later changes do not show.
+
+        ``only`` picks whole groups, before the work of combining them.
+        """
         folders = self._current().folders
         wanted = folders if partitions is None else folders.keys() & map(str, partitions)
-        settled = self._scan({part: folders[part] for part in wanted if len(folders[part]) == 1})
-        if split := {part: folders[part] for part in wanted if len(folders[part]) > 1}:
-            return settled.union(self._combine(self._scan(split)).select(self._schema.names))
-        return settled
+        split = {part: folders[part] for part in wanted if len(folders[part]) > 1}
+        settled = only(self._scan({part: folders[part] for part in wanted if part not in split}))
+        if not split:
+            return settled
+        return settled.union(self._combine(only(self._scan(split))).select(self._schema.names))
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         return {part for (part,) in rows.select(self.layout.number).distinct().collect()}

@@ -13,7 +13,7 @@ from tillwatch.functions.times import MICROSECOND, floor_divide, period_number
 from tillwatch.operators.revisions import newest_revisions
 from tillwatch.sinks.base import AppendTable, Batch
 from tillwatch.sinks.upsert import Layout, Step, UpsertTable, unchanged
-from tillwatch.storage import cached
+from tillwatch.storage import cached, materialize
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,10 @@ class Influence:
     def cell(self, time: str) -> Column:
         return F.struct(period_number(time, self.slot).alias("slot"), *self.keys)
 
+    def within(self, cells: DataFrame, time: str) -> Step:
+        """A step that keeps the rows whose keys and ``time`` lie in one of the ``cells``."""
+        return lambda rows: rows.join(cells, self.cell(time) == F.col("cell"), "left_semi")
+
     def periods(self, cells: DataFrame, period: timedelta) -> list[int]:
         """The numbers of the periods that the slots of ``cells`` overlap."""
         slot, length = self.slot // MICROSECOND, period // MICROSECOND
@@ -94,15 +98,16 @@ class Refresh:
             self._publish(self.derive(self.facts.read()), batch)
             return
         influence = self.influence
-        of_fact, of_row = map(influence.cell, (influence.fact_time, influence.report_time))
-        stale = _shifted(rows.select(of_fact.alias("cell")), influence.reach)
-        needed = _shifted(stale, [-step for step in influence.reach])
-        with cached(rows), cached(stale):
+        with cached(rows):
             self.facts.merge(rows, batch)
-            stored = self.facts.read(influence.periods(needed, self.period))
-            with cached(stored.join(needed, of_fact == F.col("cell"), "left_semi")) as related:
-                fresh = self.derive(related).join(stale, of_row == F.col("cell"), "left_semi")
-                self._publish(fresh, batch)
+            touched = rows.select(influence.cell(influence.fact_time).alias("cell"))
+            stale = materialize(_shifted(touched, influence.reach))
+        needed = materialize(_shifted(stale, [-step for step in influence.reach]))
+        periods = influence.periods(needed, self.period)
+        related = self.facts.read(periods, influence.within(needed, influence.fact_time))
+        with cached(related):
+            fresh = self.derive(related).transform(influence.within(stale, influence.report_time))
+            self._publish(fresh, batch)
 
     def read(self) -> DataFrame:
         return self.report.read().drop("revision")
