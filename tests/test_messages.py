@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -47,6 +48,32 @@ def test_payload_that_is_no_object_gives_only_nulls(spark):
     assert decoded(spark, [b"{}", b" \n" + whole + b"\n"], "is_object") == [True, True]
 
 
+def test_damaged_payloads_are_objects_exactly_if_a_strict_parser_says_so(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    dice, texts = random.Random(1), []
+    whole = [
+        '{"order_id": "a\\n\\u00e9", "amount":-5.25e1,"x":null}',
+        '{"a":{"b":[1,"]"]},"c":0}',
+        "{}",
+    ]
+    for _ in range(20_000):
+        text = dice.choice(whole)
+        for _ in range(dice.randint(1, 3)):
+            place = dice.randint(0, len(text))
+            insert = dice.choice(["", *'{}[]",:\\ \n\t\f0.e-\'/x'])
+            text = text[:place] + insert + text[place + dice.randint(0, 1) :]
+        texts.append(text)
+
+    found = decoded(spark, map(str.encode, texts), "is_object")
+
+    assert [text for text, verdict in zip(texts, found) if verdict != is_object(text)] == []
+
+
 def test_text_fields_keep_any_json_value(spark):
     values = [b"7", b'"007"', b'""', b"true", b"null", b'{"a":[1]}', b'" Z\\u00fcrich\\n"']
     values += [b"1e3", b"2.50", b"1" * 30]

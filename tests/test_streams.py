@@ -188,6 +188,35 @@ def test_reports_in_a_local_zone_equal_those_of_the_same_instants_in_utc(spark,
         assert_same_rows(all_jobs()["live_reports_local_zone"](spark, tables), expected)
 
 
+def test_reports_in_a_local_zone_add_up_to_their_sql_on_the_sample(spark, sample_dir):
+    sql = equivalent_sql()
+    local = f"""
+        SELECT decoded.* REPLACE (if(
+            regexp_matches(try(decode(payload)), '"timestamp"\\s*:\\s*"[0-9-]+[T ][0-9:.]+"'),
+            timezone('UTC', timezone('Europe/London', event_time)),
+            event_time
+        ) AS event_time)
+        FROM ({sql["activity_decoded"]}) AS decoded
+        JOIN activity_messages USING (partition_id, msg_offset)
+    """
+    measures = [
+        ("closed_sessions", "session_summary_stream", "session_start", "count(*)"),
+        ("abandoned_carts", "abandoned_carts_stream", "cart_time", "count(*)"),
+        ("checked_out", "session_funnel_stream", "window_start", "max(checked_out)"),
+        ("matched_checkouts", "checkout_order_match_stream", "checkout_time", "count(order_time)"),
+    ]
+
+    board = all_jobs()["live_reports_local_zone"](spark, sample_dir).collect()
+
+    for column, report, time, count in measures:
+        rows = sql[report].replace(sql["activity_decoded"], local)
+        query = f"SELECT time_bucket(INTERVAL 5 MINUTE, {time}), {count} AS n FROM ({rows})"
+        _, expected = run_sql(f"{query} GROUP BY 1 HAVING n > 0", sample_dir)
+        assert_same_rows(
+            [(row.window_start, row[column]) for row in board if row[column]], expected
+        )
+
+
 def test_cart_is_undecided_until_the_watermark_has_passed_its_limit(spark, inbox, out):
     def alerts_after(*messages):
         inbox.send(*messages)
