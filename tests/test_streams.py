@@ -190,15 +190,8 @@ def test_reports_in_a_local_zone_equal_those_of_the_same_instants_in_utc(spark,
 
 def test_reports_in_a_local_zone_add_up_to_their_sql_on_the_sample(spark, sample_dir):
     sql = equivalent_sql()
-    local = f"""
-        SELECT decoded.* REPLACE (if(
-            regexp_matches(try(decode(payload)), '"timestamp"\\s*:\\s*"[0-9-]+[T ][0-9:.]+"'),
-            timezone('UTC', timezone('Europe/London', event_time)),
-            event_time
-        ) AS event_time)
-        FROM ({sql["activity_decoded"]}) AS decoded
-        JOIN activity_messages USING (partition_id, msg_offset)
-    """
+    in_utc = "if(lacks_offset, timezone('UTC', timezone('Europe/London', event_time)), event_time)"
+    local = sql["activity_decoded"].replace(" FROM", f" REPLACE ({in_utc} AS event_time) FROM", 1)
     measures = [
         ("closed_sessions", "session_summary_stream", "session_start", "count(*)"),
         ("abandoned_carts", "abandoned_carts_stream", "cart_time", "count(*)"),
