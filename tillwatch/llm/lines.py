@@ -42,8 +42,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
 
     Every row is returned, even if no line is left. Blank lines stay, and a null text becomes empty.
     A null id comes last. Rows that repeat id and text are one document and get the same result;
-    other rows with equal ids are ordered by a hash of their text. Lines may have any length. Other
-    columns pass through unless a result has their name.
+    other rows with equal ids are ordered by a hash of their text. Lines may have any length. An
+    empty table stays empty. Other columns pass through unless a result has their name.
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")

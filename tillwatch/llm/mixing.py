@@ -62,8 +62,8 @@ def mix_sources(
 
     The null source is a source like any other. A null or empty text has size 0 and is never drawn.
     A long text spans several blocks. Ids may be null or repeated, and repeated rows count each
-    time. Other columns pass through unless a result has their name. Without ``keep_text`` the
-    texts are left behind, and only numbers are shuffled.
+    time. An empty table stays empty. Other columns pass through unless a result has their name.
+    Without ``keep_text`` the texts are left behind, and only numbers are shuffled.
     """
     lot = F.xxhash64(F.lit(seed), document_key())
     lane_bits = (_LANES_PER_TASK * shuffle_width(docs.sparkSession)).bit_length()

@@ -48,7 +48,7 @@ class VoronoiJoin:
 
         Rows with a null id, a null vector, or a null or non-finite component take no part. Short
         and empty vectors are padded with zeros. Rows that repeat an id count once, with the
-        greatest of their vectors.
+        greatest of their vectors. If either table is empty, so is the result.
         """
         integral = all(map(_holds_integers, (queries, data)))
         number = "bigint" if integral else "double"

@@ -25,8 +25,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 16_
     lengths, so sharding costs less than one sequence in thousands.
 
     Offsets run without gaps from 0. Repeated rows are packed separately, and equal lengths are
-    interchangeable. A length that is null or below zero takes no room. Other columns, the ids among
-    them, pass through unless a result has their name.
+    interchangeable. A length that is null or below zero takes no room. An empty table stays empty.
+    Other columns, the ids among them, pass through unless a result has their name.
     """
     stored = materialize(wrap(pieces, size=F.greatest(F.col("length").cast("bigint"), F.lit(0))))
     shards = max(math.ceil(stored.count() / shard_pieces), 1)

@@ -118,7 +118,8 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
     Spans have a ``kind``, a ``start`` and an ``end`` in code points, and ``via``: "pattern" for the
     matches of ``PII_RULES``, and "model" for those of ``tagger`` that no such match covers. Spans
     with one start follow the order of the kinds. A null or empty text has none. Rows are scanned
-    one by one, so ids may be null or repeated. Other columns pass through unless called ``pii``.
+    one by one, so ids may be null or repeated, and an empty table stays empty. Other columns pass
+    through unless called ``pii``.
     """
 
     def scan(texts: list[str]) -> list[list[Span]]:

@@ -93,7 +93,8 @@ def assess_quality(
 
     Rows are judged one by one, so ids may be null or repeated. A null or empty text has counts of
     zero and is not kept. Blank lines stay. A value that equals its limit passes. Time grows with
-    n log n in the length of a text. Other columns pass through unless a result has their name.
+    n log n in the length of a text. An empty table stays empty. Other columns pass through unless a
+    result has their name.
     """
     text = text_or_empty()
     measures = F.struct(

@@ -75,6 +75,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner = SecretScanner()) -> D
     Spans have a ``kind``, a ``start`` and an ``end`` in code points of the original text, and
     ``via``, which is "pattern" for those that needed no decoding. Spans with one start follow the
     order of the rules. A null or empty text has none. Rows are scanned one by one, so ids may be
-    null or repeated. Other columns pass through unless they are called ``secrets``.
+    null or repeated, and an empty table stays empty. Other columns pass through unless they are
+    called ``secrets``.
     """
     return docs.withColumn("secrets", over_texts(lambda texts: [*map(scanner.scan, texts)], SPANS))

@@ -105,8 +105,8 @@ def dedup_substrings(
 
     Every row is returned, even if nothing is left, and a null text becomes empty. A null id comes
     last. Rows that repeat rank, id and text are one document and get the same result; other ties
-    are broken by a hash of the text. Texts may have any length. Other columns pass through unless a
-    result has their name.
+    are broken by a hash of the text. Texts may have any length. An empty table stays empty. Other
+    columns pass through unless a result has their name.
     """
     doc = document_key() if rank is None else document_key(rank)
     texts = docs.select(doc.alias("doc"), text_or_empty().alias("text"))

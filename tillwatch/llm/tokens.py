@@ -43,7 +43,7 @@ def token_pieces(
     but the first are full.
 
     A null or empty text is the end id alone. Rows are encoded one by one, so ids may be null and
-    repeated rows give repeated pieces. Other columns are ignored.
+    repeated rows give repeated pieces. An empty table gives none. Other columns are ignored.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))

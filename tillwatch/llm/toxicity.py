@@ -68,8 +68,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, for each whole ``text``, without a shuffle.
 
         An n-gram counts once, so a long text does not dilute an insult. A null or empty text scores
-        the bias alone. Rows are scored one by one, so ids may be null or repeated. Other columns
-        pass through unless they are called ``score``.
+        the bias alone. Rows are scored one by one, so ids may be null or repeated, and an empty
+        table stays empty. Other columns pass through unless they are called ``score``.
         """
 
         def compute(texts: list[str]) -> np.ndarray:
