@@ -22,6 +22,7 @@ from tillwatch.llm.secret_scan import find_secrets
 from tillwatch.llm.simhash import near_duplicate_groups
 from tillwatch.llm.substrings import dedup_substrings
 from tillwatch.llm.toxicity import train_toxicity
+from tillwatch.session import temporary_settings
 
 WORKING_NAMES = (
     "row doc place digest key count lane lot line lines words measures numbers cuts copy first "
@@ -93,3 +94,11 @@ def test_some_operators_need_no_python_in_tasks(spark, sample_dir, job, monkeypa
     job(spark, sample_dir).explain()
 
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["lines", "substrings", "mixing", "simhash_near_dedup"])
+def test_texts_are_shuffled_once_to_meet_the_decisions(spark, name, capsys):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        OPERATORS[name](storage.materialize(table(spark, ODD_ROWS))).explain()
+
+    assert capsys.readouterr().out.count("Exchange") == 2

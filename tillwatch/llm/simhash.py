@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import over_texts
-from tillwatch.llm.documents import document_key, unwrap, wrap
+from tillwatch.llm.documents import document_key, unwrap, with_notes, wrap
 from tillwatch.operators.components import connected_components, unite
 from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
@@ -112,7 +112,7 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """The first row by id, with all its columns, of each group of ``near_duplicate_groups``."""
     leaders = _leaders(_fingerprints(docs, simhash), simhash)
     keepers = materialize(leaders.where("first = leader").select(F.col("first").alias("doc")))
-    kept = wrap(docs, doc=document_key()).join(keepers, "doc", "left_semi")
+    kept = with_notes(wrap(docs, doc=document_key()), keepers, "doc", "inner")
     copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
     return unwrap(kept.withColumn("copy", copy).where(F.col("copy") == 1))
 
