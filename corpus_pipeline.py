@@ -3,8 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns that they were given, with ``n_chars`` kept current.
 
-A null text is empty and goes in the first stage. Null ids, null sources, repeated rows, empty
-tables and further columns pass every stage; the operators in ``tillwatch.llm`` say how.
+Every stage takes texts of any length, nulls in any column and further columns of any name, and
+turns an empty table into an empty table.
 """
 
 from __future__ import annotations
@@ -18,31 +18,49 @@ from tillwatch.llm.mixing import drawn_documents
 from tillwatch.llm.quality import assess_quality
 from tillwatch.llm.queries import packing_manifest, read_corpus_table, standard_mix
 from tillwatch.llm.simhash import drop_near_duplicates
-from tillwatch.storage import materialize
+from tillwatch.storage import scratch_folder, scratch_scope, write_new_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove menus, notices and noise, and the documents that the quality rules reject."""
+    """Remove menus, notices and noise, and the documents that the quality rules reject.
+
+    Null and empty texts are rejected. Rows are judged one by one, whatever their ids.
+    """
     return _with_new_text(assess_quality(_set_aside(docs)).where("kept"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier line. Emptied documents go in later stages."""
+    """Remove lines within one edit of an earlier line.
+
+    Smaller ids are earlier and a null id is last. Repeated rows get the same text. No row goes: a
+    null text, or one that loses all its lines, becomes empty and is left to the later stages.
+    """
     return _with_new_text(dedup_lines(_set_aside(docs)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts form one group. A null id loses to any other, and of repeated rows one
+    stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix draws it: never, once or twice."""
+    """Return each document as often as the mix draws it: never, once or twice.
+
+    The last document drawn from a source is cut to its quota. A null source is a source of its own,
+    repeated rows count each time, and null and empty texts are never drawn.
+    """
     return _with_new_text(drawn_documents(standard_mix(_set_aside(docs, "source"))))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens."""
+    """Place every piece of every row in a sequence of at most 2,048 tokens.
+
+    A null or empty text is one end token. Repeated rows are packed once each, under the same id.
+    """
     return packing_manifest(docs)
 
 
@@ -56,10 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, storing each result as Parquet."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the documents in ``sf_dir``.
+
+    Each result is stored as Parquet in the shared folder and read again by the next stage. The
+    tables that led to it are then removed, so only two editions of the corpus exist at a time.
+    """
+    docs, results = read_corpus_table(spark, sf_dir), scratch_folder(spark)
+    for number, (_, stage) in enumerate(STAGES):
+        with scratch_scope():
+            docs = write_new_table(stage(spark, docs, sf_dir), results / f"stage-{number}")
+        results.remove(f"stage-{number - 1}")
     return docs
 
 

@@ -98,8 +98,9 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     The component is the smallest id that can be reached through links, the row's own included. It
     is null only if all ids in reach are null. Null and blank texts have the fingerprint zero and
-    link like any other. Texts of any length count in full. Repeated rows come back repeated, and
-    other columns are ignored. Copies collapse into one fingerprint before the search.
+    link like any other. Texts of any length count in full. Repeated rows come back repeated, an
+    empty table stays empty, and other columns are ignored. Copies collapse into one fingerprint
+    before the search.
     """
     prints = _fingerprints(docs, simhash)
     labelled = salted_join(prints, _leaders(prints, simhash), ["fingerprint"])
@@ -109,7 +110,11 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """The first row by id, with all its columns, of each group of ``near_duplicate_groups``."""
+    """The first row by id, with all its columns, of each group of ``near_duplicate_groups``.
+
+    A null id loses to any other, equal ids are ordered by a hash of their text, and of repeated
+    rows one stays. An empty table stays empty.
+    """
     leaders = _leaders(_fingerprints(docs, simhash), simhash)
     keepers = materialize(leaders.where("first = leader").select(F.col("first").alias("doc")))
     kept = with_notes(wrap(docs, doc=document_key()), keepers, "doc", "inner")
