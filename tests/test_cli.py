@@ -87,6 +87,15 @@ def test_job_command_saves_its_result(spark, awkward_dir, out):
     assert spark.read.parquet(out).count() == 5
 
 
+def test_obsolete_command_lists_what_a_second_run_has_retired(spark, awkward_dir, out, capsys):
+    for _ in range(2):
+        all_jobs()["current_order_summary"](spark, awkward_dir, out)
+
+    main(["obsolete", out])
+
+    assert capsys.readouterr().out.split() == [f"{out}/_retired"]
+
+
 def test_job_command_passes_parameters_in_their_own_types(spark, awkward_dir, out):
     command = ["job", "hourly_order_forecast", awkward_dir, "--out-dir", out]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,11 +47,11 @@ def decode(
     fields = kind.fields if fields is None else fields
     types = [f"{name}: {field_type(name)}" for name in fields]
     schema = ", ".join([*types, "timestamp: string"])
-    event = F.from_json(_object_text(fields), f"struct<{schema}>", _STRICT_JSON)
+    event = F.from_json(_object_text(tuple(fields)), f"struct<{schema}>", _STRICT_JSON)
     parsed = messages.withColumn("_event", once(event))
 
     event = F.col("_event")
-    timed = parsed.withColumn("event_time", once(_event_time(event["timestamp"], zone)))
+    timed = parsed.withColumn("event_time", once(_event_time("_event.timestamp", zone)))
     return timed.select(
         *messages.columns,
         *[event[name].alias(name) for name in fields],
@@ -98,7 +99,8 @@ def _payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
-def _object_text(fields: Sequence[str]) -> Column:
+@cache
+def _object_text(fields: tuple[str, ...]) -> Column:
     """The payload if all of it is one well-formed JSON object, or else null.
 
     ``from_json`` ignores what follows the first value and reads on after a syntax error, so it
@@ -133,7 +135,9 @@ def _instant(text: Column, zone: str) -> Column:
     return F.when(lacks_offset, F.to_utc_timestamp(instant, zone)).otherwise(instant)
 
 
-def _event_time(text: Column, zone: str) -> Column:
+@cache
+def _event_time(column: str, zone: str) -> Column:
+    text = F.col(column)
     # Spark alone would also read a bare year, single digits and zone names, but no basic format.
     punctuated = F.regexp_replace(text, _BASIC_TIME, "$1-$2-$3T$4:$5:$6$7")
     extended = F.regexp_replace(punctuated, r":(?!\d)", ":00")
