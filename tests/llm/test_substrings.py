@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,15 @@ def test_sample_offsets_lead_from_the_old_text_to_the_new(spark, sample_dir):
             text = text[: int(start)] + text[int(end) :]
         assert text == row.text
     assert not texts and 0 < sum(row.removed_chars > 0 for row in result) < len(result) / 3
+
+
+def test_no_passage_of_fifty_words_occurs_twice_in_the_cleaned_sample(spark, sample_dir):
+    def greatest_count(texts):
+        split = (re.findall(r"[^\W_]+", (text or "").lower()) for text in texts)
+        passages = (tuple(words[at : at + 50]) for words in split for at in range(len(words) - 49))
+        return max(Counter(map(hash, passages)).values())
+
+    cleaned = without_repeated_passages(spark, sample_dir).collect()
+
+    assert greatest_count(text for _, text in sample_texts(sample_dir)) > 1
+    assert greatest_count(row.text for row in cleaned) == 1

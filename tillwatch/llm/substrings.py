@@ -36,7 +36,7 @@ _CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN)), ("chars", p
 
 @dataclass(frozen=True)
 class Units:
-    """How texts are divided for comparison. Case, punctuation and spacing are ignored.
+    """How texts are divided for comparison. Words are runs of letters and digits, in any case.
 
     Every stretch that ends with ``separator`` and has at least ``min_words`` is a unit. A passage
     that is quoted in the middle of a line would escape those, so some windows of ``window_words``
