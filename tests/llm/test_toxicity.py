@@ -37,6 +37,20 @@ def test_unseen_spellings_and_long_texts_are_classified(spark):
     assert all(0 <= row.score <= 1 for row in scored)
 
 
+def test_a_word_said_again_and_again_counts_for_more_than_one_mention(spark):
+    dice = random.Random(2)
+    mentions = [dice.choice([0, 0, 0, 1, 6]) for _ in range(600)]
+    rows = [
+        (n, " pest ".join(prose(dice, 35 // (times + 1)) for _ in range(times + 1)), int(times > 1))
+        for n, times in enumerate(mentions)
+    ]
+    model = train_toxicity(frame(spark, SCHEMA, rows[:500]))
+
+    scored = model.score(frame(spark, SCHEMA, rows[500:])).collect()
+
+    assert all((row.score >= 0.5) == row.toxic for row in scored)
+
+
 def test_one_class_gives_its_smoothed_share(spark):
     model = train_toxicity(frame(spark, SCHEMA, [(*row, 0) for row in ODD_ROWS]))
 

@@ -22,6 +22,7 @@ from tillwatch.storage import materialize
 
 _ODD = np.uint32(0x9E3779B1)
 _STRIPES = 256
+_VECTOR = pa.struct([("features", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 
 
 @dataclass(frozen=True)
@@ -43,14 +44,15 @@ class CharacterGrams:
                 found.append(hashes >> (32 - self.bits))
         return np.concatenate(found, dtype=np.intp)
 
-    def finder(self, wanted: np.ndarray) -> Callable[[str], np.ndarray]:
-        """A function that tells which of the rising ``wanted`` buckets a text has, by place."""
+    def finder(self, wanted: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+        """A function that gives the places in the rising ``wanted`` that a text has, and counts."""
         is_wanted = np.zeros(2**self.bits, bool)
         is_wanted[wanted] = True
 
-        def find(text: str) -> np.ndarray:
+        def find(text: str) -> tuple[np.ndarray, np.ndarray]:
             buckets = self.buckets(text)
-            return np.searchsorted(wanted, np.unique(buckets[is_wanted[buckets]]))
+            found, counts = np.unique(buckets[is_wanted[buckets]], return_counts=True)
+            return np.searchsorted(wanted, found), counts
 
         return find
 
@@ -67,16 +69,16 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for each whole ``text``, without a shuffle.
 
-        An n-gram counts once, so a long text does not dilute an insult. A null or empty text scores
-        the bias alone. Rows are scored one by one, so ids may be null or repeated, and an empty
-        table stays empty. Other columns pass through unless they are called ``score``.
+        An n-gram that occurs n times counts 1 + ln n times, whatever the length of the text, so a
+        long text does not dilute an insult. A null or empty text scores the bias alone. Rows are
+        scored one by one, so ids may be null or repeated, and an empty table stays empty. Other
+        columns pass through unless they are called ``score``.
         """
 
         def compute(texts: list[str]) -> np.ndarray:
-            find = self.grams.finder(self.buckets)
-            return _logistic(
-                self.bias + np.array([self.weights[find(text)].sum() for text in texts])
-            )
+            vectors = map(self.grams.finder(self.buckets), texts)
+            sums = [self.weights[features] @ _damped(counts) for features, counts in vectors]
+            return _logistic(self.bias + np.array(sums))
 
         return docs.withColumn("score", over_texts(compute, pa.float64()))
 
@@ -85,16 +87,17 @@ def train_toxicity(
     labelled: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
     max_features: int = 4096,
-    min_evidence: float = 16.0,
+    min_evidence: float = 10.83,
     max_examples: int = 20_000,
     penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1). Rows without a label are left out.
 
     Document frequencies per class are counted over all rows. The features are the n-grams whose
-    frequencies differ most, by a G-test statistic of at least ``min_evidence``, up to
-    ``max_features`` of them. Each is scaled by its log-count ratio, and a logistic regression with
-    an L2 ``penalty`` is fitted on a repeatable sample of at most ``max_examples`` rows.
+    frequencies differ most, by a G-test statistic of at least ``min_evidence`` (by default the
+    0.1% level), up to ``max_features`` of them. Each is scaled by its log-count ratio, and a
+    logistic regression with an L2 ``penalty`` is fitted on a repeatable sample of at most
+    ``max_examples`` rows.
 
     A null text is empty, ids may be null and other columns are ignored. Repeated rows count again
     in the frequencies but once in the sample. With one class only, or no rows, all texts get the
@@ -116,13 +119,11 @@ def train_toxicity(
     buckets, clean, toxic = (features[name].to_numpy() for name in ("bucket", "clean", "toxic"))
     ratios = np.log((toxic + 1) / (totals[1] + 2)) - np.log((clean + 1) / (totals[0] + 2))
 
-    def present(texts: list[str]) -> list[np.ndarray]:
+    def vectorize(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         return [*map(grams.finder(buckets), texts)]
 
     drawn = examples.where(F.pmod("lot", max(sum(totals), 1)) < max_examples)
-    vectors = drawn.select(
-        "lot", "label", over_texts(present, pa.list_(pa.int32())).alias("present")
-    )
+    vectors = drawn.select("lot", "label", over_texts(vectorize, _VECTOR).alias("vector"))
     sample = vectors.distinct().toArrow().sort_by("lot").slice(0, max_examples)
     weights, bias = _fit_logistic(sample, ratios, penalty)
     return ToxicityModel(grams, buckets, weights * ratios, bias)
@@ -173,21 +174,26 @@ def _g_statistic(all_clean: int, all_toxic: int) -> Column:
 
 def _fit_logistic(sample: pa.Table, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Two more examples without features, one of each class, keep the bias finite."""
-    present = sample["present"].combine_chunks()
+    present, counts = sample["vector"].combine_chunks().flatten()
     rows, features = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
+    values = scales[features] * _damped(counts.flatten().to_numpy())
     labels = np.append(sample["label"].to_numpy(), [0, 1])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        odds = bias + np.bincount(rows, (weights * scales)[features], len(labels))
+        odds = bias + np.bincount(rows, weights[features] * values, len(labels))
         loss = (np.logaddexp(0, odds) - labels * odds).sum() + penalty / 2 * weights @ weights
         errors = _logistic(odds) - labels
-        slopes = scales * np.bincount(features, errors[rows], len(scales)) + penalty * weights
+        slopes = np.bincount(features, errors[rows] * values, len(scales)) + penalty * weights
         return loss, np.append(slopes, errors.sum())
 
     *weights, bias = minimize(objective, len(scales) + 1)
     return np.array(weights), float(bias)
 
 
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return 1 + np.log(counts)
+
+
 def _logistic(odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -odds))
