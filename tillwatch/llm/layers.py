@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import binascii
 import bz2
-import io
+import html
 import lzma
 import re
 import zlib
 from bisect import bisect_right
 from collections import deque
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field, replace
+from itertools import chain, pairwise
 
 import xxhash
 import zstandard
@@ -20,6 +21,9 @@ _ESCAPE = re.compile(
     rb"%(?P<url>[0-9A-Fa-f]{2})"
     rb"|\\(?:x|u00|U000000)(?P<hex>[0-9A-Fa-f]{2})"
     rb"|\\(?P<itself>[\"'/\\])"
+    rb"|\\(?P<blank>[nrt])"
+    rb"|\+(?P<form>(?=%3[ADad])|(?<=%3[ADad]\+))"
+    rb"|&(?P<named>amp|quot|apos|lt|gt|equals|colon|plus|sol|percnt);"
     rb"|&\#(?:[xX]0*(?P<entity>[0-9A-Fa-f]{2})|0*(?P<decimal>1?[0-9]{1,2}));"
     rb"|\xef(?P<fullwidth>\xbc[\x81-\xbf]|\xbd[\x80-\x9e])"
     rb"|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad"
@@ -32,10 +36,9 @@ _STREAM_HEADER = re.compile(
 )
 _FROM_URL_ALPHABET = bytes.maketrans(b"-_", b"+/")
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
-
-
-class TooMuchToDecode(Exception):
-    """The layers of a text add up to more than its allowance."""
+_BLANKS = {b"n": b"\n", b"r": b"\r", b"t": b"\t"}
+# Zstandard takes no limit on its output, but makes at most a few megabytes of this many bytes.
+_FEED_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -43,13 +46,15 @@ class Layer:
     """Bytes that ``encoding`` has made of a part of the ``parent`` layer.
 
     ``edits`` lists, in order, the start and end here and the start and end in the parent of all
-    that was decoded. Bytes outside them were copied.
+    that was decoded. Bytes outside them were copied. A layer that is ``oversized`` may lack its
+    end, and is not unwrapped any further.
     """
 
     data: bytes
     encoding: str = ""
     parent: Layer | None = None
     edits: list[tuple[int, int, int, int]] = field(default_factory=list)
+    oversized: bool = False
 
     def lineage(self) -> Iterator[Layer]:
         """This layer and those around it, without the original text."""
@@ -79,21 +84,23 @@ def unwrap_layers(data: bytes, allowance: int) -> Iterator[Layer]:
     """``data`` and every layer within it, outermost first, until nothing new can be decoded.
 
     A layer is skipped if the same bytes have already come from the same place, which ends cycles
-    such as archives that contain themselves. Decoding more than ``allowance`` bytes in all raises
-    ``TooMuchToDecode``.
+    such as archives that contain themselves. A layer of more than ``allowance`` bytes is marked as
+    oversized. Each layer lowers the allowance by half its size, so the work is bounded, yet no
+    single bomb leaves the layers after it with nothing.
     """
     worklist, seen = deque([Layer(data)]), set()
     yield worklist[0]
     while worklist:
         outer = worklist.popleft()
-        for layer in _inner_layers(outer, allowance):
-            allowance -= len(layer.data)
-            if allowance < 0:
-                raise TooMuchToDecode
+        for layer in _inner_layers(outer, lambda: allowance):
             if not layer.data:
                 continue
+            fits = len(layer.data) <= allowance
+            allowance -= (min(len(layer.data), allowance) + 1) // 2
             identity = xxhash.xxh3_128_digest(layer.data), layer.origin(0, len(layer.data))
-            if identity not in seen:
+            if not fits:
+                yield replace(layer, oversized=True)
+            elif identity not in seen:
                 seen.add(identity)
                 worklist.append(layer)
                 yield layer
@@ -108,7 +115,7 @@ def code_point_offsets(data: bytes, places: set[int]) -> dict[int, int]:
     return offsets
 
 
-def _inner_layers(outer: Layer, allowance: int) -> Iterator[Layer]:
+def _inner_layers(outer: Layer, allowance: Callable[[], int]) -> Iterator[Layer]:
     yield from _unescaped(outer)
     yield from _from_base64_or_hex(outer)
     for found in _UTF16.finditer(outer.data):
@@ -116,7 +123,7 @@ def _inner_layers(outer: Layer, allowance: int) -> Iterator[Layer]:
         narrow = outer.data[start : found.end()].replace(b"\0", b"")
         yield outer._part(narrow, "unicode", start, found.end())
     for header in _STREAM_HEADER.finditer(outer.data):
-        yield from _decompressed(outer, header, allowance + 1)
+        yield _decompressed(outer, header, allowance() + 1)
 
 
 def _unescaped(outer: Layer) -> Iterator[Layer]:
@@ -127,7 +134,7 @@ def _unescaped(outer: Layer) -> Iterator[Layer]:
         meaning, copied = _meaning(escape), escape.end()
         edits.append((len(data), len(data) + len(meaning), *escape.span()))
         data += meaning
-        encodings.add("url" if escape.lastgroup == "url" else "unicode")
+        encodings.add("url" if escape.lastgroup in ("url", "form") else "unicode")
     if edits:
         yield Layer(bytes(data) + outer.data[copied:], "+".join(sorted(encodings)), outer, edits)
 
@@ -140,6 +147,12 @@ def _meaning(escape: re.Match) -> bytes:
             return bytes([int(escape["decimal"])])
         case "itself":
             return escape["itself"]
+        case "blank":
+            return _BLANKS[escape["blank"]]
+        case "form":
+            return b" "
+        case "named":
+            return html.unescape(escape[0].decode()).encode()
         case "fullwidth":
             return bytes([ord(escape[0].decode()) - 0xFEE0])
     return b""
@@ -149,7 +162,7 @@ def _from_base64_or_hex(outer: Layer) -> Iterator[Layer]:
     for found in _BASE64.finditer(outer.data):
         digits = found[0].translate(_FROM_URL_ALPHABET, b"=\r\n")
         # A path or a name may run into the payload, which then starts at any of four alignments.
-        for skipped in range(1 if digits.isalnum() else 4):
+        for skipped in range(4):
             whole = len(digits) - ((len(digits) - skipped) % 4 == 1)
             decoded = binascii.a2b_base64(digits[skipped:whole] + b"==")
             yield outer._part(decoded, "base64", *found.span())
@@ -157,23 +170,35 @@ def _from_base64_or_hex(outer: Layer) -> Iterator[Layer]:
             yield outer._part(binascii.a2b_hex(digits), "hex", *found.span())
 
 
-def _decompressed(outer: Layer, header: re.Match, most: int) -> Iterator[Layer]:
-    """What the stream at ``header`` holds, up to ``most`` bytes; nothing if it is corrupt."""
-    stream = memoryview(outer.data)[header.start() :]
-    try:
-        if header[0].startswith(b"("):
-            reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(stream))
-            name, content, unused = "zstd", reader.read(most), b""
-        else:
-            name, engine = _engine(header[0])
-            content = engine.decompress(stream, most)
-            unused = engine.unused_data
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        return
-    yield outer._part(content, name, header.start(), len(outer.data) - len(unused))
+def _decompressed(outer: Layer, header: re.Match, most: int) -> Layer:
+    """What the stream at ``header`` holds, up to ``most`` bytes or to where it is damaged."""
+    start, size = header.start(), len(outer.data)
+    cuts = chain(range(start, size, _FEED_BYTES), [size])
+    name, content, end, damaged = _feed(header, cuts, most)
+    if damaged:
+        # A failed call returns nothing, so the piece that failed is fed again byte by byte.
+        cuts = chain(range(start, end, _FEED_BYTES), range(end, size + 1))
+        name, content, end, _ = _feed(header, cuts, most)
+    return outer._part(bytes(content[:most]), name, start, end)
+
+
+def _feed(header: re.Match, cuts: Iterable[int], most: int) -> tuple[str, bytearray, int, bool]:
+    """Decompress from cut to cut: the format, the content, its end, and whether it failed there."""
+    (name, engine), content = _engine(header[0]), bytearray()
+    for start, end in pairwise(cuts):
+        limit = () if name == "zstd" else (most - len(content),)
+        try:
+            content += engine.decompress(header.string[start:end], *limit)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            return name, content, start, True
+        if engine.eof or len(content) >= most:
+            break
+    return name, content, end - len(engine.unused_data), False
 
 
 def _engine(header: bytes) -> tuple[str, object]:
+    if header.startswith(b"("):
+        return "zstd", zstandard.ZstdDecompressor().decompressobj()
     if header.startswith(b"BZ"):
         return "bzip2", bz2.BZ2Decompressor()
     if header.startswith(b"\xfd"):

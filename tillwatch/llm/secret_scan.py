@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from tillwatch.llm.batches import over_texts
-from tillwatch.llm.layers import TooMuchToDecode, code_point_offsets, unwrap_layers
+from tillwatch.llm.layers import code_point_offsets, unwrap_layers
 from tillwatch.llm.spans import BY_PATTERN, SPANS, Span, in_order
 
 UNSCANNED = "unscanned"
@@ -29,11 +29,12 @@ SECRET_RULES = {
 class SecretScanner:
     """Applies ``rules`` to a text and to every layer that can be decoded from it.
 
-    Layers are URL escapes; backslash escapes, numeric entities, full-width forms, invisible
+    Layers are URL and form escapes; backslash escapes, entities, full-width forms, invisible
     characters and UTF-16; base64 and hex; and gzip, zlib, bzip2, xz and zstd, nested to any depth.
-    A text may decode to ``max_growth`` times its size plus ``spare_bytes``. One that exceeds this,
-    such as a decompression bomb, is not passed as clean: it gets an ``unscanned`` span over its
-    whole length, beside all that was found up to then.
+    A damaged archive is read as far as it goes. A layer may hold ``max_growth`` times the size of
+    the text plus ``spare_bytes``, less half of what was decoded before it. One that exceeds this,
+    such as a decompression bomb, is not passed as clean: it gets an ``unscanned`` span, and the
+    scan goes on with the other layers.
     """
 
     rules: Mapping[str, tuple[bytes, int]] = field(default_factory=SECRET_RULES.copy)
@@ -47,15 +48,12 @@ class SecretScanner:
         that block.
         """
         data, found = text.encode(), []
-        try:
-            for layer in unwrap_layers(data, self.max_growth * len(data) + self.spare_bytes):
-                for kind, start, end in self._matches(layer.data):
-                    path = reversed([outer.encoding for outer in layer.lineage()])
-                    found.append(
-                        Span(kind, *layer.origin(start, end), ">".join(path) or BY_PATTERN)
-                    )
-        except TooMuchToDecode:
-            found.append(Span(UNSCANNED, 0, len(data), "allowance"))
+        for layer in unwrap_layers(data, self.max_growth * len(data) + self.spare_bytes):
+            for kind, start, end in self._matches(layer.data):
+                path = reversed([outer.encoding for outer in layer.lineage()])
+                found.append(Span(kind, *layer.origin(start, end), ">".join(path) or BY_PATTERN))
+            if layer.oversized:
+                found.append(Span(UNSCANNED, *layer.origin(0, len(layer.data)), "allowance"))
         offsets = code_point_offsets(data, {place for span in found for place in span[1:3]})
         spans = (span._replace(start=offsets[span.start], end=offsets[span.end]) for span in found)
         return in_order(spans, [*self.rules, UNSCANNED])
