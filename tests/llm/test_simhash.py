@@ -59,7 +59,13 @@ def test_sample_groups_equal_brute_force(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "simhash", [SimHash(), SimHash(part_rows=16), SimHash(max_distance=6, key_blocks=1, pivots=3)]
+    "simhash",
+    [
+        SimHash(),
+        SimHash(part_rows=16),
+        SimHash(key_blocks=4),
+        SimHash(max_distance=6, key_blocks=1, pivots=3),
+    ],
 )
 def test_links_connect_what_all_pairs_connect(spark, simhash):
     dice = random.Random(1)
@@ -76,6 +82,14 @@ def test_links_connect_what_all_pairs_connect(spark, simhash):
     assert found == groups(prints, close_pairs(prints, simhash.max_distance))
 
 
+@pytest.mark.parametrize(
+    ("fingerprints", "key_blocks"), [(0, 2), (10**6, 2), (10**9, 3), (10**11, 4), (10**12, 5)]
+)
+def test_keys_widen_so_that_few_fingerprints_meet_by_chance(fingerprints, key_blocks):
+    assert SimHash().cheapest_key_blocks(fingerprints) == key_blocks
+    assert fingerprints / 2 ** (64 * key_blocks / (4 + key_blocks)) < 32
+
+
 def test_odd_rows_long_texts_and_many_copies(spark):
     long = prose(random.Random(2), 50_000)
     copies = [(doc_id, "One two THREE four five") for doc_id in range(10, 400)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, count, repeat
@@ -19,6 +20,8 @@ from tillwatch.operators.skew import salted_join
 from tillwatch.storage import materialize
 
 _SEED = 42
+# Shuffling one more copy of a fingerprint costs about as much as sweeping a bucket of this size.
+_BUCKET_WORTH_A_COPY = 128
 
 
 @dataclass(frozen=True)
@@ -27,13 +30,14 @@ class SimHash:
 
     The other fields change the cost of the search but never its result. Fingerprints meet only if
     they agree in ``key_blocks`` blocks of bits; more of those give smaller buckets and more copies.
-    A bucket is cut into parts of about ``part_rows``, and each task compares fingerprints through
-    their distances to ``pivots`` fixed fingerprints.
+    By default their number follows from the number of fingerprints. A bucket is cut into parts of
+    about ``part_rows``, and each task compares fingerprints through their distances to ``pivots``
+    fixed fingerprints.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
-    key_blocks: int = 2
+    key_blocks: int | None = None
     part_rows: int = 1024
     pivots: int = 16
 
@@ -66,15 +70,30 @@ class SimHash:
         tiles = self._tiles(fingerprints).repartition("tile").sortWithinPartitions("tile")
         return tiles.mapInArrow(search, "one bigint, other bigint")
 
+    def cheapest_key_blocks(self, fingerprints: int) -> int:
+        """The number of key blocks that balances copies against chance meetings in a bucket.
+
+        With keys of a fixed width, unrelated fingerprints would fill every bucket in proportion to
+        the corpus, and the search would grow with its square.
+        """
+
+        def cost(key_blocks: int) -> float:
+            blocks = self.max_distance + key_blocks
+            by_chance = fingerprints / 2 ** (64 * key_blocks / blocks)
+            return math.comb(blocks, key_blocks) * (_BUCKET_WORTH_A_COPY + by_chance)
+
+        return min(range(2, 9), key=cost)
+
     def _tiles(self, fingerprints: DataFrame) -> DataFrame:
         """Deal fingerprints into tiles of bounded size so that every close pair shares a tile.
 
         Differing bits spoil at most ``max_distance`` blocks, so a close pair agrees under one of
         the masks. Each two parts of a large bucket form a tile.
         """
-        blocks = self.max_distance + self.key_blocks
+        key_blocks = self.key_blocks or self.cheapest_key_blocks(fingerprints.count())
+        blocks = self.max_distance + key_blocks
         bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
-        masks = np.array([sum(some) for some in combinations(bits, self.key_blocks)], np.uint64)
+        masks = np.array([sum(some) for some in combinations(bits, key_blocks)], np.uint64)
         keys = [
             F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask))
             for mask in masks.view(np.int64).tolist()
