@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import over_texts
 from tillwatch.llm.crf import ChainModel
 from tillwatch.llm.documents import text_or_empty
+from tillwatch.llm.model_files import load_model, save_model
 from tillwatch.llm.shapes import Tokens
 from tillwatch.llm.spans import SPANS, Span, in_order
 
@@ -82,6 +83,18 @@ class PiiTagger:
             previous = token, owner, kind
         return spans
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger in the folder ``path``; one that was there is retired beside it."""
+        parts = {"kinds": self.kinds, "features": list(self.features.items())}
+        save_model(spark, path, "pii", parts | {"chain": asdict(self.chain)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PiiTagger:
+        parts = load_model(spark, path, "pii")
+        features = {tuple(name): number for name, number in parts["features"]}
+        tables = {name: np.array(rows, np.float32) for name, rows in parts["chain"].items()}
+        return cls(tuple(parts["kinds"]), features, ChainModel(**tables))
+
 
 def train_pii_tagger(labelled: DataFrame, max_examples: int = 5000) -> PiiTagger:
     """Fit a tagger on a repeatable sample of at most ``max_examples`` short labelled texts.

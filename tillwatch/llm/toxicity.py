@@ -7,17 +7,18 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import over_texts
 from tillwatch.llm.documents import document_key, text_or_empty
 from tillwatch.llm.fitting import minimize
+from tillwatch.llm.model_files import load_model, save_model
 from tillwatch.storage import materialize
 
 _ODD = np.uint32(0x9E3779B1)
@@ -82,6 +83,16 @@ class ToxicityModel:
 
         return docs.withColumn("score", over_texts(compute, pa.float64()))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the folder ``path``; one that was there is retired beside it."""
+        save_model(spark, path, "toxicity", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        parts = load_model(spark, path, "toxicity")
+        buckets, weights = np.array(parts["buckets"], np.int64), np.array(parts["weights"])
+        return cls(CharacterGrams(**parts["grams"]), buckets, weights, parts["bias"])
+
 
 def train_toxicity(
     labelled: DataFrame,
