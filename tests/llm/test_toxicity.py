@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+import string
 import zlib
 
 import pyarrow as pa
@@ -20,6 +21,11 @@ SCHEMA = "doc_id bigint, text string, toxic bigint"
 INSULTS = ["blockhead", "nitwit", "dimbulb", "twerp"]
 
 
+def gibberish(dice, words):
+    """Random letters, made up for the test, that share next to no n-gram with other texts."""
+    return " ".join("".join(dice.choices(string.ascii_lowercase, k=7)) for _ in range(words))
+
+
 def test_unseen_spellings_and_long_texts_are_classified(spark):
     dice = random.Random(1)
     rows = [
@@ -51,10 +57,41 @@ def test_a_word_said_again_and_again_counts_for_more_than_one_mention(spark):
     assert all((row.score >= 0.5) == row.toxic for row in scored)
 
 
+def test_a_third_of_the_rows_being_copies_hides_no_insult(spark):
+    dice = random.Random(3)
+    rows = [
+        (n, f"{prose(dice, 40)} {dice.choice(INSULTS) * (n % 4 == 0)}", int(n % 4 == 0))
+        for n in range(1000)
+    ]
+    rant = f"{gibberish(dice, 400)} twerp"
+    copies = [(n, rant, 1) for n in range(1000, 1400)]
+    model = train_toxicity(frame(spark, SCHEMA, [*rows[:800], *copies]))
+
+    scored = model.score(frame(spark, SCHEMA, rows[800:])).collect()
+
+    assert all((row.score >= 0.5) == row.toxic for row in scored)
+    plain = train_toxicity(frame(spark, SCHEMA, [*rows[:800], copies[0]]))
+    assert model.buckets.tolist() == plain.buckets.tolist()
+    assert [model.bias, *model.weights] == pytest.approx([plain.bias, *plain.weights])
+
+
+def test_every_telling_gram_is_a_feature(spark):
+    dice = random.Random(4)
+    rant = gibberish(dice, 400)
+    rows = [(n, f"{prose(dice, 20)} {rant * (n % 2)}", n % 2) for n in range(60)]
+
+    model = train_toxicity(frame(spark, SCHEMA, rows))
+
+    assert len(set(model.grams.buckets(rant)) & set(model.buckets)) > 10_000
+
+
 def test_one_class_gives_its_smoothed_share(spark):
     model = train_toxicity(frame(spark, SCHEMA, [(*row, 0) for row in ODD_ROWS]))
 
-    assert model.score(documents(spark, [(1, "any")])).first().score == pytest.approx(0.1, abs=0.01)
+    score = model.score(documents(spark, [(1, "any")])).first().score
+
+    texts = {text or "" for _, text in ODD_ROWS}
+    assert score == pytest.approx(1 / (len(texts) + 2), abs=0.001)
 
 
 def test_sample_is_classified_without_its_held_out_labels(spark, sample_dir, tmp_path):

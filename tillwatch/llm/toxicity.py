@@ -5,6 +5,7 @@ The scaling follows Wang and Manning, "Baselines and Bigrams" (2012).
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
@@ -16,14 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.batches import over_texts
-from tillwatch.llm.documents import document_key, text_or_empty
+from tillwatch.llm.documents import text_or_empty
 from tillwatch.llm.fitting import minimize
 from tillwatch.llm.model_files import load_model, save_model
 from tillwatch.storage import materialize
 
 _ODD = np.uint32(0x9E3779B1)
 _STRIPES = 256
-_VECTOR = pa.struct([("features", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+_FIT_TASKS = 16
+_FIXED_POINT = 2**32
 
 
 @dataclass(frozen=True)
@@ -97,46 +99,40 @@ class ToxicityModel:
 def train_toxicity(
     labelled: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
-    max_features: int = 4096,
     min_evidence: float = 10.83,
     max_examples: int = 20_000,
     penalty: float = 1.0,
 ) -> ToxicityModel:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1). Rows without a label are left out.
+    """Learn from ``text`` and ``toxic`` (0 or 1). Rows without a label are left out.
 
-    Document frequencies per class are counted over all rows. The features are the n-grams whose
-    frequencies differ most, by a G-test statistic of at least ``min_evidence`` (by default the
-    0.1% level), up to ``max_features`` of them. Each is scaled by its log-count ratio, and a
-    logistic regression with an L2 ``penalty`` is fitted on a repeatable sample of at most
-    ``max_examples`` rows.
+    Document frequencies per class are counted over all distinct texts. The features are all n-grams
+    whose frequencies differ by a G-test statistic of at least ``min_evidence`` (by default the 0.1%
+    level), so only the number of buckets bounds the model. Each is scaled by its log-count ratio,
+    and a logistic regression with an L2 ``penalty`` is fitted on a repeatable sample of at most
+    ``max_examples`` texts.
 
-    A null text is empty, ids may be null and other columns are ignored. Repeated rows count again
-    in the frequencies but once in the sample. With one class only, or no rows, all texts get the
-    smoothed share of toxic rows.
+    A null text is empty and other columns are ignored. A text counts once for each label that it
+    has, so copies do not change the model. With one class only, or no rows, all texts get the
+    smoothed share of toxic texts.
     """
     label = (F.col("toxic").cast("int") != 0).cast("int")
     columns = text_or_empty().alias("text"), label.alias("label")
-    rows = labelled.select(*columns, F.xxhash64(document_key()).alias("lot"))
-    examples = materialize(rows.where(F.col("label").isNotNull()))
+    examples = materialize(labelled.select(*columns).where(F.col("label").isNotNull()).distinct())
     totals = examples.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
 
-    telling = (
-        _document_frequencies(examples, grams)
-        .withColumn("evidence", _g_statistic(*totals))
-        .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "bucket")
-    )
-    features = telling.limit(max_features).toArrow().sort_by("bucket")
+    telling = _document_frequencies(examples, grams).where(_g_statistic(*totals) >= min_evidence)
+    features = telling.toArrow().sort_by("bucket")
     buckets, clean, toxic = (features[name].to_numpy() for name in ("bucket", "clean", "toxic"))
     ratios = np.log((toxic + 1) / (totals[1] + 2)) - np.log((clean + 1) / (totals[0] + 2))
 
-    def vectorize(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [*map(grams.finder(buckets), texts)]
+    def vectorize(texts: list[str]) -> list[bytes]:
+        return [_packed(*vector) for vector in map(grams.finder(buckets), texts)]
 
-    drawn = examples.where(F.pmod("lot", max(sum(totals), 1)) < max_examples)
-    vectors = drawn.select("lot", "label", over_texts(vectorize, _VECTOR).alias("vector"))
-    sample = vectors.distinct().toArrow().sort_by("lot").slice(0, max_examples)
-    weights, bias = _fit_logistic(sample, ratios, penalty)
+    lot = F.xxhash64("text", "label")
+    lots = examples.select(lot.alias("lot")).orderBy("lot").limit(max_examples)
+    drawn = examples.where(lot <= F.lit(lots.agg(F.max("lot")).first()[0]))
+    sample = materialize(drawn.select("label", over_texts(vectorize, pa.binary()).alias("vector")))
+    weights, bias = _fit_logistic(sample.coalesce(_FIT_TASKS), ratios, penalty)
     return ToxicityModel(grams, buckets, weights * ratios, bias)
 
 
@@ -167,7 +163,7 @@ def _document_frequencies(examples: DataFrame, grams: CharacterGrams) -> DataFra
             buckets = seen + stripe * len(clean)
             yield pa.record_batch({"bucket": buckets, "clean": clean[seen], "toxic": toxic[seen]})
 
-    tallies = examples.drop("lot").mapInArrow(tally, "stripe bigint, counts binary")
+    tallies = examples.mapInArrow(tally, "stripe bigint, counts binary")
     return tallies.repartition("stripe").mapInArrow(add_up, "bucket long, clean long, toxic long")
 
 
@@ -183,25 +179,56 @@ def _g_statistic(all_clean: int, all_toxic: int) -> Column:
     return 2 * (apart - likelihood(clean + toxic, all_clean + all_toxic))
 
 
-def _fit_logistic(sample: pa.Table, scales: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Two more examples without features, one of each class, keep the bias finite."""
-    present, counts = sample["vector"].combine_chunks().flatten()
-    rows, features = present.value_parent_indices().to_numpy(), present.flatten().to_numpy()
-    values = scales[features] * _damped(counts.flatten().to_numpy())
-    labels = np.append(sample["label"].to_numpy(), [0, 1])
+def _fit_logistic(
+    sample: DataFrame, scales: np.ndarray, penalty: float
+) -> tuple[np.ndarray, float]:
+    """Two more examples without features, one of each class, keep the bias finite.
+
+    A text can have thousands of features, so the vectors stay in the tasks, which send back losses
+    and slopes. Slopes are added as integers, so the fit does not depend on the order of the rows.
+    """
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, bias = point[:-1], point[-1]
-        odds = bias + np.bincount(rows, weights[features] * values, len(labels))
-        loss = (np.logaddexp(0, odds) - labels * odds).sum() + penalty / 2 * weights @ weights
-        errors = _logistic(odds) - labels
-        slopes = np.bincount(features, errors[rows] * values, len(scales)) + penalty * weights
-        return loss, np.append(slopes, errors.sum())
+        scaled = weights * scales
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            losses, slopes = [], np.zeros(len(scaled) + 1, np.int64)
+            for batch in batches:
+                for label, vector in zip(batch["label"].to_pylist(), batch["vector"]):
+                    features, counts = _unpacked(vector.as_py())
+                    values = _damped(counts)
+                    odds = bias + (scaled[features] * values).sum()
+                    losses.append(np.logaddexp(0, odds) - label * odds)
+                    error = (_logistic(odds) - label) * _FIXED_POINT
+                    np.add.at(slopes, features, (error * values).astype(np.int64))
+                    slopes[-1] += int(error)
+            if losses:
+                yield pa.record_batch({"losses": [losses], "slopes": [slopes]})
+
+        parts = sample.mapInArrow(measure, "losses array<double>, slopes array<long>").toArrow()
+        losses = parts["losses"].combine_chunks().flatten().to_numpy()
+        loss = math.fsum(losses) + 2 * np.logaddexp(0, bias) - bias
+        nothing = np.zeros(len(point), np.int64)
+        slopes = sum((part.values.to_numpy() for part in parts["slopes"]), nothing) / _FIXED_POINT
+        pull = np.append(penalty * weights, 2 * _logistic(bias) - 1)
+        return loss + penalty / 2 * weights @ weights, slopes * np.append(scales, 1) + pull
 
     *weights, bias = minimize(objective, len(scales) + 1)
     return np.array(weights), float(bias)
 
 
+def _packed(features: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between rising ``features`` are small numbers, which compress well."""
+    numbers = np.array([np.diff(features, prepend=0), counts], np.int32)
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
+def _unpacked(vector: bytes) -> tuple[np.ndarray, np.ndarray]:
+    gaps, counts = np.frombuffer(zstandard.decompress(vector), np.int32).reshape(2, -1)
+    return np.cumsum(gaps), counts
+
+
 def _damped(counts: np.ndarray) -> np.ndarray:
     return 1 + np.log(counts)
 
