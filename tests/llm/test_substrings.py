@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from tests.llm.corpus import ODD_ROWS, by_id, documents, prose, sample_texts
 from tests.support import assert_same_rows
 from tillwatch.llm.queries import without_repeated_passages
 from tillwatch.llm.substrings import LINE_END, PARAGRAPH_END, Units, dedup_substrings
+from tillwatch.sources.tables import table_path
 
 
 def brute_force(rows, separator):
@@ -60,6 +63,32 @@ def test_every_passage_of_fifty_words_is_caught_inside_a_line(spark):
             assert [cut.first_doc_id for cut in row.removed] == [row.doc_id - len(passages)]
 
 
+def test_short_lines_go_as_a_run_or_as_a_whole_text_but_not_alone(spark, tmp_path):
+    def line(name, words, between=" "):
+        return between.join(f"{name}{n}" for n in range(words)) + "\n"
+
+    a, b, c, short = line("a", 9), line("b", 8), line("c", 8), line("d", 7)
+    dashed, listed, note = line("e", 13, " - "), line("f", 25, ","), "See you\nsoon"
+    texts = {
+        a + b + c + short + dashed + listed: None,
+        note: None,
+        f"{note}!": "",
+        f"one\n{a}{b}{c}two": "one\ntwo",
+        f"three\n{a}\n{b}---\n{c}four\n{short}": f"three\n\n---\nfour\n{short}",
+        f"five\n{a}{b}{short}": None,
+        f"{a}{b}six\n{c}": None,
+        f"seven\n{dashed}": "seven\n",
+        f"{listed}eight": "eight",
+    }
+    table = pa.table({"doc_id": range(len(texts)), "text": list(texts)})
+    pq.write_table(table, table_path(tmp_path, "documents"))
+
+    result = without_repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+
+    expected = [text if left is None else left for text, left in texts.items()]
+    assert [row.text for row in result] == expected
+
+
 def test_the_best_rank_keeps_a_line_that_is_everywhere(spark):
     docs = documents(spark, [(doc_id, f"Shared line\nown {doc_id}") for doc_id in range(3000)])
 

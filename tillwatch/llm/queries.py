@@ -24,7 +24,7 @@ from tillwatch.llm.quality import assess_quality
 from tillwatch.llm.secret_scan import SECRET_RULES, find_secrets
 from tillwatch.llm.simhash import near_duplicate_groups
 from tillwatch.llm.spans import BY_PATTERN, listing
-from tillwatch.llm.substrings import Units, dedup_substrings
+from tillwatch.llm.substrings import dedup_substrings
 from tillwatch.llm.tokens import token_pieces
 from tillwatch.llm.toxicity import train_toxicity
 from tillwatch.session import configure
@@ -93,11 +93,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the long lines and passages seen before it, and the offsets of the cuts.
+    """Each text without the lines and passages seen before it, and the offsets of the cuts.
 
-    Stock lines of under 25 words are left to ``without_repeated_lines``.
+    Every line is compared. Stock lines that add up to under 25 words in a row, in a text that has
+    other words too, are left to ``without_repeated_lines``.
     """
-    cleaned = dedup_substrings(read_corpus_table(spark, data_dir), Units(min_words=25))
+    cleaned = dedup_substrings(read_corpus_table(spark, data_dir), min_words=25)
     cuts = F.transform("removed", lambda cut: F.concat_ws(":", cut.start, cut.end))
     return cleaned.select(
         "doc_id", "removed_chars", F.array_join(cuts, ",").alias("removed"), "text"

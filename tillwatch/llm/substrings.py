@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ _CUT = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN)), ("chars", p
 class Units:
     """How texts are divided for comparison. Words are runs of letters and digits, in any case.
 
-    Every stretch that ends with ``separator`` and has at least ``min_words`` is a unit. A passage
+    Every stretch that ends with ``separator`` and has a word is a unit, however short. A passage
     that is quoted in the middle of a line would escape those, so some windows of ``window_words``
     are units too. They are chosen by their content alone, such that any two texts that share
     ``passage_words`` consecutive words share a unit (Schleimer et al., "Winnowing: Local Algorithms
@@ -48,7 +49,6 @@ class Units:
     """
 
     separator: str = LINE_END
-    min_words: int = 1
     passage_words: int | None = 50
     window_words: int = 40
 
@@ -65,7 +65,7 @@ class Units:
         ends = [found.end() for found in re.finditer(self.separator, joined.text)]
         bounds = np.union1d(joined.starts, np.array(ends, np.int64))
         first_words = np.searchsorted(word_starts, bounds)
-        whole = np.flatnonzero(np.diff(first_words) >= max(self.min_words, 1))
+        whole = np.flatnonzero(np.diff(first_words))
         windows = self._windows(normal, places, joined.owners(word_starts))
         after = windows + self.window_words
 
@@ -93,7 +93,7 @@ class Units:
 
 
 def dedup_substrings(
-    docs: DataFrame, units: Units = Units(), rank: Column | None = None
+    docs: DataFrame, units: Units = Units(), rank: Column | None = None, min_words: int = 1
 ) -> DataFrame:
     """Cut out of ``text`` every one of its ``units`` that has an earlier occurrence in the corpus.
 
@@ -103,6 +103,9 @@ def dedup_substrings(
     ``first_start``. ``removed_chars`` is their total length. Only digests and offsets are grouped,
     and the texts are shuffled once.
 
+    Repeated units with no word between them form a run. A run stays only if the text has other
+    words too and the run has under ``min_words``, counted both by blanks and as ``units`` does.
+
     Every row is returned, even if nothing is left, and a null text becomes empty. A null id comes
     last. Rows that repeat rank, id and text are one document and get the same result; other ties
     are broken by a hash of the text. Texts may have any length. An empty table stays empty. Other
@@ -117,7 +120,11 @@ def dedup_substrings(
     by_document = later.groupBy(F.col("place").dropFields("start").alias("doc")).agg(cuts)
     marked = with_notes(wrap(docs, doc=doc), materialize(by_document), "doc")
 
-    cut = F.arrow_udf(_cut_all, from_arrow_type(_CUT))(text_or_empty("row.text"), "cuts")
+    def cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        pairs = ((text.as_py(), own.as_py() or []) for text, own in zip(texts, cuts))
+        return pa.array((_cut(text, _due(text, own, min_words)) for text, own in pairs), _CUT)
+
+    cut = F.arrow_udf(cut_all, from_arrow_type(_CUT))(text_or_empty("row.text"), "cuts")
     return unwrap(marked, text=cut.text, removed=cut.spans, removed_chars=cut.chars)
 
 
@@ -142,9 +149,32 @@ def _pieces(texts: DataFrame, units: Units) -> DataFrame:
     return pieces.select(F.struct("doc.*", "start").alias("place"), "end", "digest")
 
 
-def _cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    pairs = zip(texts, cuts)
-    return pa.array((_cut(text.as_py(), own.as_py() or []) for text, own in pairs), _CUT)
+def _due(text: str, cuts: list[dict], min_words: int) -> list[dict]:
+    """Those of the rising ``cuts`` whose run has ``min_words``, or all the words of ``text``."""
+    due = []
+    for start, end, run in _adjacent(text, cuts):
+        passage = text[start:end]
+        is_long = len(passage.split()) >= min_words or _has_words(text, start, end, min_words)
+        if is_long or not (_has_words(text, end, len(text)) or _has_words(text, 0, start)):
+            due += run
+    return due
+
+
+def _adjacent(text: str, cuts: list[dict]) -> list[list]:
+    """The start, end and members of each run of rising ``cuts`` with no word between them."""
+    found, done = [], 0
+    for cut in cuts:
+        if not found or _has_words(text, done, cut["start"]):
+            found.append([cut["start"], done, []])
+        found[-1][1] = done = max(done, min(cut["end"], len(text)))
+        found[-1][2].append(cut)
+    return found
+
+
+def _has_words(text: str, start: int, end: int, count: int = 1) -> bool:
+    """Whether ``text[start:end]`` has ``count`` words. It is read no further than needed."""
+    stretches = groupby(range(start, end), lambda place: _fold(text[place]) != " ")
+    return any(islice((True for is_word, _ in stretches if is_word), count - 1, None))
 
 
 def _cut(text: str, cuts: list[dict]) -> tuple[str, list[tuple], int]:
