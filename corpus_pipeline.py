@@ -50,8 +50,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix draws it: never, once or twice.
 
-    The last document drawn from a source is cut to its quota. A null source is a source of its own,
-    repeated rows count each time, and null and empty texts are never drawn.
+    The last document drawn from a source is cut to its quota only if neither taking nor leaving it
+    whole comes within a block of the target. A null source is a source of its own, repeated rows
+    count each time, and null and empty texts are never drawn.
     """
     return _with_new_text(drawn_documents(standard_mix(_set_aside(docs, "source"))))
 

@@ -103,6 +103,20 @@ def test_drawn_texts_hold_the_words_taken(spark):
     assert max(cut.values()) == 1
 
 
+@pytest.mark.parametrize(
+    ("size", "budget", "expected"),
+    [(42, 2.0, [42] * 10), (100, 0.58, [100] * 3), (100, 0.42, [100] * 2), (100, 0.3, [60, 100])],
+    ids=["two full passes", "taken", "left", "cut"],
+)
+def test_the_last_document_is_cut_only_if_the_target_needs_it(spark, size, budget, expected):
+    dice = random.Random(1)
+    docs = frame(spark, SCHEMA, [(n, prose(dice, size), "web") for n in range(5)])
+
+    drawn = drawn_documents(mix_sources(docs, weights_in_turn(1), budget, 2)).collect()
+
+    assert sorted(len(words_of(row.text)) for row in drawn) == expected
+
+
 def test_the_seed_alone_decides_the_selection(spark):
     docs = frame(spark, SCHEMA, mixed_corpus())
 

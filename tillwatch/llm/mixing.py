@@ -52,8 +52,9 @@ def mix_sources(
     ``weight``, an expression over ``source`` and ``source_size``, and ``block_quotas`` turns the
     targets into whole blocks per shard. The documents of a source are lined up in an order drawn
     from ``seed``, ``max_epochs`` times over, and cut into blocks of ``block_words``, from which the
-    shards draw their quotas in turn. A document goes to the shard in which it starts, so only the
-    last one drawn from a source is cut short.
+    shards draw their quotas in turn. A document goes whole to the shard in which it starts. The one
+    in which a source's quota ends is taken or left whole, whichever is nearer to the target, and is
+    cut at the quota only if both would miss the target by more than a block.
 
     Adds ``size`` (words), ``source_size``, ``target``, ``taken`` (words, repeats counted) and
     ``draws``, the epoch, shard and words of each use. The order is laid out in many lanes per
@@ -81,7 +82,7 @@ def mix_sources(
     start = F.col("lane_start") + _sum_before(F.col("size"), in_lane)
     plan = materialize(_plan_lanes(lanes, stretches))
     placed = with_notes(rows, plan, "lane").withColumn("start", start)
-    drawn = placed.withColumn("draws", _draws(F.col("start"), F.col("size")))
+    drawn = placed.withColumn("draws", _draws(F.col("start"), F.col("size"), block_words))
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unwrap(drawn, **results, taken=total(F.col("draws.words")), draws=F.col("draws"))
 
@@ -184,15 +185,20 @@ def _plan_lanes(lanes: DataFrame, stretches: DataFrame) -> DataFrame:
     )
 
 
-def _draws(start: Column, size: Column) -> Column:
+def _draws(start: Column, size: Column, block_words: int) -> Column:
     def holds_start(stretch: Column) -> Column:
         return (size > 0) & (stretch.start <= start) & (start < stretch.end)
 
     def draw(stretch: Column) -> Column:
-        taken = F.least(size, stretch.last - start).alias("words")
+        room = stretch.last - start
+        due = F.col("target") - stretch.epoch * F.col("source_size") - start
+        whole = F.when(2 * due >= size, size).otherwise(0)
+        at_the_end = F.when(F.abs(whole - due) <= block_words, whole).otherwise(room)
+        taken = F.when(size <= room, size).otherwise(at_the_end).alias("words")
         return F.struct(stretch.epoch.alias("epoch"), stretch.shard.alias("shard"), taken)
 
-    return F.transform(F.filter("stretches", holds_start), draw)
+    draws = F.transform(F.filter("stretches", holds_start), draw)
+    return F.filter(draws, lambda drawn: drawn.words > 0)
 
 
 def _sum_before(value: Column, ordered: Window) -> Column:
