@@ -13,9 +13,10 @@ from tillwatch.functions.aggregates import total
 from tillwatch.functions.ordering import present
 from tillwatch.functions.times import DAY, period_number
 from tillwatch.operators.messages import decode
+from tillwatch.operators.sieve import RepeatSieve
 from tillwatch.sinks.upsert import Layout, UpsertTable, by_period
 from tillwatch.sources.tables import MESSAGE_SCHEMA
-from tillwatch.storage import cached, materialize
+from tillwatch.storage import cached, materialize, scratch_scope
 
 _DAILY_SCHEMA = (
     "event_date date, order_count bigint, total_revenue double, buyers bigint, "
@@ -60,32 +61,43 @@ class EventArchive:
         layout = self.set_aside.read([]).drop("copies")
         unusable = layout.unionByName(versions.where(~usable), allowMissingColumns=True)
         self.set_aside.merge(unusable.groupBy(layout.columns).agg(F.count("*").alias("copies")))
-        self._keep_latest(versions.where(usable).select(*self._kind.columns, "origin"))
+        with scratch_scope():
+            self._keep_latest(versions.where(usable).select(*self._kind.columns, "origin"))
 
     def _keep_latest(self, versions: DataFrame) -> None:
-        """Rewrite the days that gain a version, and those that lose the one it beats."""
+        """Rewrite the days that gain a version, and those that lose the one it beats.
+
+        Only ids that may have several versions are ranked. All other rows go straight to their
+        day, or stay where they are if that day does not change.
+        """
         stored = self.events.read()
+        sieve = RepeatSieve(stored.unionByName(versions), self._id)
+        unrivalled = sieve.singles(versions)
+        best = self._best(sieve.suspects(versions), sieve.suspects(stored))
         if self.events.is_empty():
-            self.events.replace(self._winners(versions, stored))
+            self.events.replace(unrivalled.unionByName(best.select(stored.columns)))
             return
-        rivals = stored.join(versions.select(self._id).distinct(), self._id, "left_semi")
-        winners = materialize(self._winners(versions, rivals))
-        times = F.explode(F.array_compact(F.array("event_time", "beaten"))).alias("event_time")
-        if days := self.events.partitions_of(winners.select(times)):
-            unbeaten = self.events.read(days).join(winners, self._id, "left_anti")
-            self.events.replace(unbeaten.unionByName(winners.drop("beaten")), days)
-
-    def _winners(self, versions: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Each id's best version if it beats the stored rival, whose time is then ``beaten``."""
+        best = materialize(best)
+        times = F.explode(F.array_compact(F.array("event_time", "rival_time"))).alias("event_time")
+        changes = best.where("is_new").select(times).union(unrivalled.select("event_time"))
+        if days := self.events.partitions_of(changes):
+            ranked = best.where(self.events.layout.number.isin(days)).select(stored.columns)
+            staying = sieve.singles(self.events.read(days))
+            self.events.replace(staying.unionByName(unrivalled).unionByName(ranked), days)
+
+    def _best(self, versions: DataFrame, rivals: DataFrame) -> DataFrame:
+        """Each id's best version, whether it ``is_new``, and the stored one's ``rival_time``."""
         values = sorted(self._kind.fields[1:], key=lambda name: name != "amount")
         is_archived = (F.col("origin") == "archive").alias("is_archived")
         rank = F.struct("event_time", is_archived, *values, "origin", "stored_time")
         both = rivals.withColumn("stored_time", F.col("event_time")).unionByName(versions, True)
         best = both.groupBy(self._id).agg(
-            F.max(rank).alias("best"), F.max("stored_time").alias("beaten")
+            F.max(rank).alias("best"), F.max("stored_time").alias("rival_time")
+        )
+        is_new = F.isnull("best.stored_time").alias("is_new")
+        return best.select(self._id, "best.*", "rival_time", is_new).drop(
+            "is_archived", "stored_time"
         )
-        winners = best.select(self._id, "best.*", "beaten").where(F.isnull("stored_time"))
-        return winners.drop("is_archived", "stored_time")
 
 
 class DailyClose:
