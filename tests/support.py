@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ProcessPoolExecutor
 from datetime import datetime, timedelta
+from functools import partial
+from multiprocessing import get_context
 from pathlib import Path
 
 import duckdb
@@ -14,6 +18,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.session import build_session
 from tillwatch.sources.tables import MESSAGE_SCHEMA, SCHEMAS, table_path
 from tillwatch.sources.topics import EARLIEST, RecordedTopic
 
@@ -90,6 +95,41 @@ def forget_last_commits(folder):
             file.unlink()
 
 
+def costs_by_step(job: Callable, folder: Path) -> dict[str, Counter]:
+    """Run ``job(spark, folder, step)`` in a new session, and count what each ``step(name)`` begins.
+
+    The counts are ``rows_read`` and ``bytes_shuffled``.
+    """
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        log = process.submit(_run_with_event_log, job, folder).result()
+    steps, costs = {}, defaultdict(Counter)
+    for event in map(json.loads, log.read_text().splitlines()):
+        if event["Event"] == "SparkListenerJobStart":
+            steps |= dict.fromkeys(event["Stage IDs"], event["Properties"].get("step"))
+        elif event["Event"] == "SparkListenerTaskEnd":
+            cost, metrics = costs[steps[event["Stage ID"]]], event["Task Metrics"]
+            cost["rows_read"] += metrics["Input Metrics"]["Records Read"]
+            cost["bytes_shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    return dict(costs)
+
+
+def _run_with_event_log(job: Callable, folder: Path) -> Path:
+    settings = {
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(folder),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        # Plan as for tables that are too large to broadcast.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+    }
+    with build_session("tillwatch-tests", "local[2]", settings) as spark:
+        job(spark, folder, partial(spark.sparkContext.setLocalProperty, "step"))
+        return folder / spark.sparkContext.applicationId
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a query over a folder of tables."""
     with duckdb.connect() as database:

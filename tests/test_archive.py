@@ -11,12 +11,12 @@ from multiprocessing import get_context
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, payload
+from tests.support import assert_same_rows, at, costs_by_step, frame, payload, write_tables
 from tillwatch.archive import EventArchive
 from tillwatch.events import ORDER, VIEW
 from tillwatch.operators.sieve import RepeatSieve
 from tillwatch.session import build_session
-from tillwatch.sources.tables import MESSAGE_SCHEMA
+from tillwatch.sources.tables import MESSAGE_SCHEMA, read_table
 
 VIEWS, REFERRER_BYTES = 2000, 1000
 
@@ -70,6 +70,25 @@ def test_events_are_shuffled_once_when_loaded_and_not_when_other_days_change(tmp
     assert passes == pytest.approx({"load": 1, "merge": 0}, abs=0.2)
 
 
+def load_views_and_correct_two(spark, folder, step):
+    archive = EventArchive(spark, VIEW, str(folder / "archive"))
+    step("load")
+    archive.merge_events(read_table(spark, folder, "view_events"))
+    step("merge")
+    corrections = [payload(at("11:00", day), view_id=str(day)) for day in (0, 24)]
+    archive.merge_messages(messages(spark, *corrections))
+
+
+def test_a_load_takes_three_scans_and_a_merge_one_of_the_days_it_leaves_alone(tmp_path):
+    views = [{"view_id": str(n), "event_time": at("10:00", n % 25)} for n in range(VIEWS)]
+    write_tables(tmp_path, view_events=[*views, views[0], {"view_id": "no time"}])
+
+    costs = costs_by_step(load_views_and_correct_two, tmp_path)
+
+    assert costs["load"]["rows_read"] < 3.1 * VIEWS
+    assert costs["merge"]["rows_read"] < 1.2 * VIEWS
+
+
 @pytest.mark.parametrize("words", [1, 2**20], ids=["full sieve", "sparse sieve"])
 def test_merge_keeps_the_best_version_of_every_id_and_other_days(spark, out, monkeypatch, words):
     monkeypatch.setattr("tillwatch.archive.RepeatSieve", partial(RepeatSieve, words=words))
@@ -93,6 +112,38 @@ def test_merge_keeps_the_best_version_of_every_id_and_other_days(spark, out, mon
     assert max(archive.events.stamps().items()) == far
 
 
+@pytest.mark.parametrize("words", [1, 2**20], ids=["full sieve", "sparse sieve"])
+def test_unusable_versions_and_new_ids_displace_no_stored_event(spark, out, monkeypatch, words):
+    monkeypatch.setattr("tillwatch.archive.RepeatSieve", partial(RepeatSieve, words=words))
+    time = at("10:00")
+    stored = [("a", time, 1.0), ("a", None, 2.0), ("a", None, 2.0), ("a", None, 3.0)]
+    stored += [(None, time, 4.0), (None, None, None)]
+    archive = EventArchive(spark, ORDER, out)
+    columns = ["order_id", "event_time", "amount"]
+    archive.merge_events(frame(spark, "order_events", [dict(zip(columns, row)) for row in stored]))
+    fresh = [payload(time, order_id=str(n)) for n in range(99)]
+
+    archive.merge_messages(messages(spark, *fresh, *fresh, payload(order_id="a", amount=5), None))
+    archive.merge_messages(messages(spark))
+
+    assert_same_rows(
+        archive.events.read().select(columns),
+        [("a", time, 1.0), *[(str(n), time, None) for n in range(99)]],
+    )
+    assert_same_rows(
+        archive.set_aside.read().select(*columns, "origin", "copies"),
+        [(*row, "archive", copies) for row, copies in Counter(stored[1:]).items()]
+        + [("a", None, 5.0, "topic", 1), (None, None, None, "topic", 1)],
+    )
+
+
+def test_sieve_names_the_partitions_that_hold_repeated_keys(spark):
+    stored = frame(spark, "key string, part bigint", [("alone", 0), ("early", -3), ("late", 5)])
+    rows = frame(spark, "key string", [(key,) for key in ("early", "late", "late", "new", "new")])
+
+    assert RepeatSieve(rows, "key", stored=stored).parts_with_repeats == {-3, 5}
+
+
 @pytest.mark.parametrize(("words", "most_suspects"), [(1, 1102), (8, 400), (2**20, 202)])
 def test_sieve_loses_no_row_and_suspects_every_repeated_key(spark, words, most_suspects):
     keys = [*map(str, range(1000)), *map(str, range(100)), None, None]

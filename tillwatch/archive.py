@@ -57,45 +57,59 @@ class EventArchive:
             self._merge(decoded.withColumn("origin", F.lit("topic")))
 
     def _merge(self, versions: DataFrame) -> None:
+        """Set the unusable ``versions`` aside and keep the latest of the others.
+
+        Only ids that may have several versions are ranked, in the pass that also picks out the
+        unusable ones. Of a stored day that holds no such id, just the ids and times are searched.
+        """
         usable = present(self._id, "event_time")
-        layout = self.set_aside.read([]).drop("copies")
-        unusable = layout.unionByName(versions.where(~usable), allowMissingColumns=True)
-        self.set_aside.merge(unusable.groupBy(layout.columns).agg(F.count("*").alias("copies")))
+        events = versions.where(usable).select(*self._kind.columns, "origin")
+        stored = self.events.read().withColumn("part", self.events.layout.number)
         with scratch_scope():
-            self._keep_latest(versions.where(usable).select(*self._kind.columns, "origin"))
+            sieve = RepeatSieve(events, self._id, stored=None if self.events.is_empty() else stored)
+            rivals = sieve.suspects(self.events.read(sieve.parts_with_repeats))
+            best = materialize(self._best(sieve.suspects(versions, also=~usable), rivals))
+            self.set_aside.merge(best.where(~usable).select("unusable.*", "copies"))
+            self._keep_latest(events, best.where(usable), sieve)
 
-    def _keep_latest(self, versions: DataFrame) -> None:
+    def _keep_latest(self, events: DataFrame, best: DataFrame, sieve: RepeatSieve) -> None:
         """Rewrite the days that gain a version, and those that lose the one it beats.
 
-        Only ids that may have several versions are ranked. All other rows go straight to their
-        day, or stay where they are if that day does not change.
+        ``best`` stands for the suspects among the new ``events`` and on the days with rivals. All
+        other rows go straight to their day, or stay where they are if that day does not change.
         """
-        stored = self.events.read()
-        sieve = RepeatSieve(stored.unionByName(versions), self._id)
-        unrivalled = sieve.singles(versions)
-        best = self._best(sieve.suspects(versions), sieve.suspects(stored))
+        unrivalled = sieve.singles(events)
         if self.events.is_empty():
-            self.events.replace(unrivalled.unionByName(best.select(stored.columns)))
+            self.events.replace(unrivalled.unionByName(best.select(events.columns)))
             return
-        best = materialize(best)
         times = F.explode(F.array_compact(F.array("event_time", "rival_time"))).alias("event_time")
         changes = best.where("is_new").select(times).union(unrivalled.select("event_time"))
         if days := self.events.partitions_of(changes):
-            ranked = best.where(self.events.layout.number.isin(days)).select(stored.columns)
-            staying = sieve.singles(self.events.read(days))
+            ranked = best.where(self.events.layout.number.isin(days)).select(events.columns)
+            staying = sieve.singles(self.events.read(days & sieve.parts_with_repeats))
+            staying = staying.unionByName(self.events.read(days - sieve.parts_with_repeats))
             self.events.replace(staying.unionByName(unrivalled).unionByName(ranked), days)
 
     def _best(self, versions: DataFrame, rivals: DataFrame) -> DataFrame:
-        """Each id's best version, whether it ``is_new``, and the stored one's ``rival_time``."""
+        """Each id's best version, whether it ``is_new``, and the stored one's ``rival_time``.
+
+        An ``unusable`` version competes with none and gets a row of its own, with its ``copies``.
+        """
+        usable = present(self._id, "event_time")
+        layout = self.set_aside.read([]).drop("copies")
+        incoming = layout.unionByName(versions, allowMissingColumns=True).select(layout.columns)
+        unusable = F.when(~usable, F.struct(*layout.columns)).alias("unusable")
         values = sorted(self._kind.fields[1:], key=lambda name: name != "amount")
         is_archived = (F.col("origin") == "archive").alias("is_archived")
         rank = F.struct("event_time", is_archived, *values, "origin", "stored_time")
-        both = rivals.withColumn("stored_time", F.col("event_time")).unionByName(versions, True)
-        best = both.groupBy(self._id).agg(
-            F.max(rank).alias("best"), F.max("stored_time").alias("rival_time")
+        both = rivals.withColumn("stored_time", F.col("event_time")).unionByName(incoming, True)
+        best = both.groupBy(self._id, unusable).agg(
+            F.max(F.when(usable, rank)).alias("best"),
+            F.max("stored_time").alias("rival_time"),
+            F.count("*").alias("copies"),
         )
         is_new = F.isnull("best.stored_time").alias("is_new")
-        return best.select(self._id, "best.*", "rival_time", is_new).drop(
+        return best.select(self._id, "best.*", "rival_time", is_new, "unusable", "copies").drop(
             "is_archived", "stored_time"
         )
 

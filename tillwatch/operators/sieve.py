@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.ordering import present
 from tillwatch.storage import materialize
 
 
@@ -17,21 +18,41 @@ class RepeatSieve:
     key on the same side. Only hashes are shuffled, and at most ``words`` 64-bit words are
     broadcast. The default sieves well up to some ten million repeated keys. Beyond that more rows
     are suspects, but a repeated key is never among the singles.
+
+    Rows that are ``stored`` already, one per key and with the number of their partition in
+    ``part``, count as well. The same pass over them finds the ``parts_with_repeats``.
     """
 
-    def __init__(self, rows: DataFrame, key: str, words: int = 2**20):
+    def __init__(
+        self, rows: DataFrame, key: str, words: int = 2**20, stored: DataFrame | None = None
+    ):
         self._hash, self._words = F.xxhash64(key), words
-        repeated = rows.groupBy(self._hash.alias("hash")).count().where(F.col("count") > 1)
+        self.parts_with_repeats: set[int] = set()
+        counted = rows.groupBy(self._hash.alias("hash")).count()
         word, bits = self._place(F.col("hash"))
-        filled = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._filter = F.broadcast(materialize(filled))
+        filling = F.bit_or(bits).alias("_bits")
+        if stored is None:
+            repeated = counted.where(F.col("count") > 1)
+            filled = materialize(repeated.groupBy(word.alias("_word")).agg(filling))
+        else:
+            # Neither side has a hot hash. With both hinted, a task holds its share of the smaller.
+            placed = stored.select(self._hash.alias("hash"), "part").hint("shuffle_hash")
+            met = counted.hint("shuffle_hash").join(placed, "hash", "left")
+            repeated = met.where((F.col("count") > 1) | present("part")).withColumn("_word", word)
+            groups = repeated.groupingSets([["_word"], ["part"]], "_word", "part")
+            found = materialize(groups.agg(filling))
+            self.parts_with_repeats = {row.part for row in found.where(present("part")).collect()}
+            filled = found.where(present("_word")).drop("part")
+        self._filter = F.broadcast(filled)
 
-    def suspects(self, rows: DataFrame) -> DataFrame:
-        """The rows of every repeated key, and of a few others."""
-        return self._sift(rows, "left_semi")
+    def suspects(self, rows: DataFrame, also: Column | None = None) -> DataFrame:
+        """The rows of every repeated key and of a few others, and those that ``also`` picks."""
+        if also is None:
+            return self._sift(rows, "left_semi")
+        return self._sift(rows, "left").where(present("_word") | also).drop("_word", "_bits")
 
     def singles(self, rows: DataFrame) -> DataFrame:
-        """All other rows, each of which is the only one with its key."""
+        """The rows of all other keys, each of which is the only one with its key."""
         return self._sift(rows, "left_anti")
 
     def _sift(self, rows: DataFrame, how: str) -> DataFrame:
