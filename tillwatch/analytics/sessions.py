@@ -15,7 +15,9 @@ from tillwatch.functions.times import (
     period_start,
     whole_seconds_between,
 )
+from tillwatch.operators.sieve import RepeatSieve
 from tillwatch.operators.timeline import Timeline
+from tillwatch.storage import materialize
 
 
 def timed_session_events(activity: DataFrame) -> DataFrame:
@@ -109,10 +111,13 @@ def hourly_concurrency(activity: DataFrame) -> DataFrame:
 
 
 def inconsistent_sessions(activity: DataFrame) -> DataFrame:
-    """Sessions with several users, devices or locations, or whose steps begin out of order."""
+    """Sessions with several users, devices or locations, or whose steps begin out of order.
+
+    Most sessions have one variant of user, device and location, and are judged by that row where it
+    lies. Only the others go through the distinct counts, which shuffle each row several times.
+    """
     counted = {"users": "user_id", "devices": "device", "locations": "location"}
-    # Most sessions have one variant, so the distinct counts run on a fraction of the rows.
-    variants = (
+    variants = materialize(
         activity.where(present("session_id"))
         .groupBy("session_id", *counted.values())
         .agg(
@@ -122,10 +127,23 @@ def inconsistent_sessions(activity: DataFrame) -> DataFrame:
             ]
         )
     )
-    step_times = F.array_compact(F.array(*[F.min(step) for step in STEPS]))
-    sessions = variants.groupBy("session_id").agg(
-        *[F.count_distinct(column).alias(name) for name, column in counted.items()],
-        (step_times != F.sort_array(step_times)).alias("out_of_order"),
+    sieve = RepeatSieve(variants, "session_id")
+    uniform = sieve.singles(variants).select(
+        "session_id",
+        *[present(column).cast("bigint").alias(name) for name, column in counted.items()],
+        *STEPS,
+    )
+    varied = (
+        sieve.suspects(variants)
+        .groupBy("session_id")
+        .agg(
+            *[F.count_distinct(column).alias(name) for name, column in counted.items()],
+            *[F.min(step).alias(step) for step in STEPS],
+        )
+    )
+    step_times = F.array_compact(F.array(*STEPS))
+    sessions = uniform.unionByName(varied).select(
+        "session_id", *counted, (step_times != F.sort_array(step_times)).alias("out_of_order")
     )
     return sessions.where((F.greatest(*counted) > 1) | F.col("out_of_order"))
 
